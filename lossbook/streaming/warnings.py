@@ -1,0 +1,97 @@
+"""Repeat warnings that follow the utilization log as it grows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.functions.amounts import totals
+from lossbook.functions.dates import days
+from lossbook.operators.as_of import aggregate_as_of
+from lossbook.operators.families import with_values
+from lossbook.operators.requests import requested_numbers
+from lossbook.operators.run_history import ranked_run
+from lossbook.rules import LOOKBACK_DAYS
+from lossbook.schemas import LONG, TEXT, TIME, schema
+from lossbook.stores.commits import CommitFolder, write_dataset
+from lossbook.stores.keyed_table import KeyedTable
+from lossbook.streaming.job import StreamJob
+
+_LAST_RUNS = schema(grplist=TEXT, runts=TIME, username=TEXT, run_count=LONG)
+_WARNINGS = schema(set_id=LONG, grplist=TEXT, runts=TIME, username=TEXT)
+
+# A requested number has a ``set_id``, and a logged run has none.
+_ARRIVALS = "arrivals"
+_ARRIVAL = schema(set_id=LONG, grplist=TEXT, at=TIME, username=TEXT)
+
+
+class LastRuns(StreamJob):
+    """The newest run and the number of distinct runs of every list, from a stream of ``utilization_log``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(root)
+        self._lists = KeyedTable(spark, f"{root}/lists", _LAST_RUNS, ["grplist"])
+
+    def prepare(self, log: DataFrame) -> DataFrame:
+        """Pass each distinct run on once: in the only delivery that has seen it so far.
+
+        ``dropDuplicates`` would send every copy of a row to one task; an aggregate merges them first.
+        """
+        runs = with_values(log, "grplist", "runts").withColumn("delivered", F.current_timestamp())
+        seen = runs.groupBy(*log.columns).agg(F.expr("min(delivered) = max(delivered) AS is_new"))
+        return seen.where("is_new").selectExpr(*log.columns, "1L AS run_count")
+
+    def apply(self, delivery: DataFrame, label: str) -> None:
+        self._lists.merge(delivery, label, [*_of_newest_run("runts", "username"), *totals("run_count")])
+
+    def read(self) -> DataFrame:
+        warn_until = (F.col("runts") + days(LOOKBACK_DAYS)).alias("warn_until")
+        return self._lists.read().select(
+            "grplist", F.col("runts").alias("last_runts"), "username", warn_until, "run_count"
+        )
+
+
+class RequestWarnings(StreamJob):
+    """Each request's newest run in the look-back before it, from streams of requests and of the log.
+
+    A join of the two streams would pair every request for a popular number with every run of it.
+    Here both are stored, and the numbers that a delivery mentions are looked up again as of each
+    request, so a run that comes late still corrects a stored warning.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(root)
+        self._arrivals = CommitFolder(spark, f"{root}/arrivals")
+        self._warnings = KeyedTable(spark, f"{root}/warnings", _WARNINGS, ["set_id"])
+
+    def prepare(self, requests: DataFrame, log: DataFrame) -> DataFrame:
+        with_utilization = requests.where("coalesce(report_type, 'B') IN ('B', 'b', 'U', 'u')")
+        numbers = requested_numbers(with_utilization, ["set_id", "submitted_ts"])
+        runs = with_values(log, "grplist", "runts").selectExpr("NULL", "grplist", "runts", "username")
+        return numbers.selectExpr("set_id", "grpnum", "submitted_ts", "NULL").union(runs).toDF(*_ARRIVAL.names)
+
+    def apply(self, delivery: DataFrame, label: str) -> None:
+        if not self._arrivals.find(label):
+            with self._arrivals.commit(label) as path:
+                write_dataset(delivery, path, _ARRIVALS)
+        new = self._arrivals.read(_ARRIVALS, _ARRIVAL, [self._arrivals.find(label)])
+        lookback = days(LOOKBACK_DAYS)
+        affected = (
+            self._arrivals.read(_ARRIVALS, _ARRIVAL)
+            .where(F.col("at") >= new.select(F.min("at") - lookback).scalar())
+            .join(new, "grplist", "left_semi")
+        )
+        runs = affected.where("set_id IS NULL").selectExpr("*", "at AS runts").withColumn("run", ranked_run())
+        requested = affected.where("set_id IS NOT NULL").drop("username")
+        matches = aggregate_as_of(requested, runs, ["grplist"], {"run": "min"})
+        recent = matches.where(F.col("run.runts") >= F.col("at") - lookback)
+        self._warnings.merge(
+            recent.select("set_id", "run.*"), label, _of_newest_run("grplist", "runts", "username")
+        )
+
+    def read(self) -> DataFrame:
+        return self._warnings.read()
+
+
+def _of_newest_run(*fields: str) -> list[F.Column]:
+    return [F.min(ranked_run())[name].alias(name) for name in fields]
