@@ -77,8 +77,9 @@ def approx_frequent_numbers(
         .groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(grpnum, {counters}) AS sketch"), F.expr("count(*) AS mentions"))
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(mentions) AS total_mentions"
+    # Grouping by a constant gives no row, rather than an unusable sketch, when there are no mentions.
+    merged = sketches.groupBy(F.lit(0)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(mentions) AS total_mentions")
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total_mentions")

@@ -2,7 +2,8 @@
 
 They state each result in the most direct way, with no regard for speed, and the tests hold the
 Spark code to them. Every package keeps its own in ``sql/<name>.sql``. A file that builds on others
-names them in a comment line ``-- uses: first, second`` and then reads them like tables.
+names them in a comment line ``-- uses: first, second`` and then reads them like tables. With
+``-- uses: other as first``, ``other`` takes the place of ``first`` in all that follow.
 """
 
 from __future__ import annotations
@@ -31,9 +32,16 @@ class Definitions:
 
     def statement(self, name: str) -> str:
         """One statement for ``name`` that needs nothing but the tables, as views under their names."""
-        steps = ",\n".join(f"{step} AS (\n{self._texts[step]})" for step in dict.fromkeys(self._steps(name)))
-        return f"WITH {steps}\nSELECT * FROM {name}"
-
-    def _steps(self, name: str) -> list[str]:
-        used = [step for line in _USES.findall(self._texts[name]) for step in line.split(", ")]
-        return [*(step for other in used for step in self._steps(other)), name]
+        steps: dict[str, str] = {}
+        self._add_step(name, name, steps)
+        listed = ",\n".join(f"{alias} AS (\n{text})" for alias, text in steps.items())
+        return f"WITH {listed}\nSELECT * FROM {name}"
+
+    def _add_step(self, name: str, alias: str, steps: dict[str, str]) -> None:
+        if alias in steps:
+            return
+        for line in _USES.findall(self._texts[name]):
+            for use in line.split(", "):
+                used, _, used_as = use.partition(" as ")
+                self._add_step(used, used_as or used, steps)
+        steps[alias] = self._texts[name]
