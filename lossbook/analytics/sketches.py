@@ -78,7 +78,7 @@ def approx_frequent_numbers(
         .agg(F.expr(f"approx_top_k_accumulate(grpnum, {counters}) AS sketch"), F.expr("count(*) AS mentions"))
     )
     # Grouping by a constant gives no row, rather than an unusable sketch, when there are no mentions.
-    merged = sketches.groupBy(F.lit(0)).agg(
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(mentions) AS total_mentions")
     )
     return (
