@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.text import STATE_CODE, ascii_upper
 from lossbook.operators.families import with_values
 from lossbook.operators.skew import hot_keys, salted_join
-from lossbook.session import materialize, task_count
+from lossbook.session import materialize, spread
 
 MIN_SIMILARITY = 0.8
 
@@ -58,18 +58,11 @@ def _family_trigrams(control: DataFrame) -> DataFrame:
 
 def _similar_spellings(spellings: DataFrame) -> DataFrame:
     """Each pair of different trigram sets that are similar enough, once, as ``spelling`` and ``other``."""
-    hashes = f"""
-        transform(sequence(1, {_BANDS * _HASHES_PER_BAND}),
-                  seed -> array_min(transform(trigrams, trigram -> hash(seed, trigram))))
-    """
-    bands = f"""
-        transform(sequence(0, {_BANDS - 1}),
-                  band -> xxhash64(band, slice(hashes, band * {_HASHES_PER_BAND} + 1, {_HASHES_PER_BAND})))
-    """
+    minimums = (f"array_min(transform(codes, code -> hash(code, band, {n})))" for n in range(_HASHES_PER_BAND))
+    bands = f"transform(sequence(1, {_BANDS}), band -> xxhash64(band, {', '.join(minimums)}))"
+    coded = spread(spellings.selectExpr("*", "transform(trigrams, trigram -> hash(trigram)) AS codes"))
     numbered = materialize(
-        spellings.repartition(task_count(spellings.sparkSession), "spelling")
-        .selectExpr("*", f"{hashes} AS hashes")
-        .selectExpr("monotonically_increasing_id() AS id", "spelling", "trigrams", f"{bands} AS buckets")
+        coded.selectExpr("monotonically_increasing_id() AS id", "spelling", "trigrams", f"{bands} AS buckets")
     )
     buckets = numbered.selectExpr("id", "explode(buckets) AS bucket")
     crowded = hot_keys(buckets, ["bucket"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.schemas import MONEY
+from lossbook.session import spread
 
 # Variant types of JSON integers: those beyond 64 bits are parsed as long decimals.
 _INTEGER_TYPES = r"BIGINT|DECIMAL\((19|[23][0-9]),0\)"
@@ -27,7 +28,7 @@ def with_document(files: DataFrame) -> DataFrame:
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # A generator parses each file once; a plain column would be parsed again by every filter on it.
-    sealed = files.selectExpr(
+    sealed = spread(files).selectExpr(
         "*", "explode(array(try_parse_json('[' || payload || ',' || xxhash64(payload) || ']'))) AS _sealed"
     )
     is_whole = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload)"

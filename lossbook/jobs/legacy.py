@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lossbook.functions.amounts import MONEY_COLUMNS, loss_ratio, totals
 from lossbook.operators.experience import (
     EXPERIENCE_CELL,
-    PERIOD,
     experience_summary,
     member_experience,
     printed_figures,
@@ -20,7 +19,7 @@ from lossbook.operators.requests import validate_requests
 from lossbook.plans.book import Book
 from lossbook.plans.rendering import STANDARD_LAYOUT, Layout, render_reports
 from lossbook.plans.reports import with_experience, with_roster
-from lossbook.session import cached
+from lossbook.session import materialize
 from lossbook.sources.legacy_configs import (
     LEGACY_REQUEST_KEY,
     read_legacy_requests,
@@ -31,6 +30,7 @@ from lossbook.stores.commits import CommitFolder, write_dataset
 from lossbook.stores.documents import write_reports
 
 _KEY = list(LEGACY_REQUEST_KEY)
+_HEADER = ("title", "fromdate", "thrudate")
 _NO_UTILIZATION = """
     CAST(NULL AS ARRAY<STRUCT<lob STRING, name STRING,
                               records ARRAY<STRUCT<benefit STRING, utilization BIGINT>>>>)
@@ -56,22 +56,19 @@ def run_legacy_reports(
     """Store one consolidated document per accepted request, and return the printed figures.
 
     Each run adds one commit to ``output`` with the datasets ``documents``, ``figures``,
-    ``refused_files`` and ``rejected_requests``.
+    ``refused_files`` and ``requests``, where the rejected ones have their ``reject_reason``.
     """
     book = Book(tables)
     refused = validate_legacy_configs(configs).where("refusal IS NOT NULL")
-    folder = CommitFolder(configs.sparkSession, output)
-    with folder.commit(clock.isoformat()) as path, cached(_checked_requests(configs, clock)) as checked:
-        write_dataset(refused, path, "refused_files")
-        rejected = checked.where("reject_reason IS NOT NULL")
-        write_dataset(rejected.select(*_KEY, "grpnums", "title", "reject_reason"), path, "rejected_requests")
-
+    with CommitFolder(configs.sparkSession, output).commit(clock.isoformat()) as path:
+        decoded = write_datasets(path, {"refused_files": refused, "requests": _checked_requests(configs, clock)})
+        checked = decoded["requests"]
         summary = experience_summary(checked, book.members, tables["experience"], _KEY)
         figures = write_dataset(summary, path, "figures")
         pages = render_reports(consolidated_experience(checked, book, figures), layout)
-        documents = write_reports(pages.select(*_KEY, "title", *PERIOD, "html"), path)
+        documents = write_reports(pages.select(*_KEY, *_HEADER, "html"), path)
     return figures.join(documents, _KEY).select(
-        *_KEY, *EXPERIENCE_CELL, "title", *PERIOD, *printed_figures()
+        *_KEY, *EXPERIENCE_CELL, *_HEADER, *printed_figures()
     )
 
 
@@ -85,7 +82,7 @@ def consolidated_experience(checked: DataFrame, book: Book, summary: DataFrame)
 
 def legacy_group_reports(configs: DataFrame, tables: Tables, clock: datetime) -> DataFrame:
     """Figures per member group, line description and incurred date, for requests that run separately."""
-    requests = _checked_requests(configs, clock).where("run_separate")
+    requests = materialize(_checked_requests(configs, clock)).where("run_separate")
     members = family_members(tables["group_control"])
     line, measures = ["lobdesc", "incurreddate"], [*MONEY_COLUMNS, "inforcecerts"]
     member_totals = total_by_member(tables["experience"], members, [*line, "expyr"], measures)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS, totals
 from lossbook.operators.experience import EXPERIENCE_CELL
@@ -11,9 +12,8 @@ from lossbook.operators.utilization import UTILIZATION_CELL
 from lossbook.plans.documents import DEFAULT_SETTINGS, ReportSettings
 from lossbook.plans.rendering import render_reports
 from lossbook.plans.reports import REPORT_FIELDS, with_experience, with_roster, with_utilization
-from lossbook.session import cached
 from lossbook.sources.figure_files import read_report_inputs, validate_report_inputs
-from lossbook.stores.commits import CommitFolder, write_dataset
+from lossbook.stores.commits import CommitFolder, write_dataset, write_datasets
 
 _KEY = ["input_id"]
 
@@ -23,14 +23,13 @@ def run_single_reports(
 ) -> DataFrame:
     """Store and return one nested report, with its ``html``, for every usable file.
 
-    Each run adds one commit to ``output`` with the datasets ``reports`` and ``refused_files``.
+    Each run adds one commit to ``output``. Beside the ``reports`` it holds the decoded ``rows`` and
+    the ``files``, of which the unusable ones have their ``refusal`` and keep their ``payload``.
     """
-    files = validate_report_inputs(inputs)
-    refused = files.where("refusal IS NOT NULL").select(*inputs.columns, "refusal")
-    folder = CommitFolder(inputs.sparkSession, output)
-    with folder.commit("single-reports") as path, cached(read_report_inputs(inputs)) as rows:
-        write_dataset(refused, path, "refused_files")
-        reports = _assemble(files.where("refusal IS NULL"), rows, settings)
+    files = validate_report_inputs(inputs).withColumn("payload", F.expr("if(refusal IS NULL, NULL, payload)"))
+    with CommitFolder(inputs.sparkSession, output).commit("single-reports") as path:
+        decoded = write_datasets(path, {"files": files, "rows": read_report_inputs(inputs)})
+        reports = _assemble(decoded["files"].where("refusal IS NULL"), decoded["rows"], settings)
         pages = render_reports(reports, settings.layout)
         return write_dataset(pages.select(*_KEY, *REPORT_FIELDS, "html"), path, "reports")
 

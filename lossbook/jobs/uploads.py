@@ -14,10 +14,10 @@ from lossbook.plans.batch_plan import COMBINED_REPORT
 from lossbook.plans.book import Book
 from lossbook.plans.documents import DEFAULT_SETTINGS, ReportSettings
 from lossbook.plans.run_log import flatten_log
-from lossbook.session import cached
 from lossbook.sources.tables import Tables
 from lossbook.sources.uploads import UPLOAD_REQUEST_KEY, read_batch_requests, validate_uploads
 from lossbook.stores.archives import RECEIPTS, UploadArchive, write_upload_logs
+from lossbook.stores.commits import write_datasets
 
 
 def run_uploaded_batches(
@@ -41,12 +41,10 @@ def add_uploads(
         return
     if archive.folder.live():
         uploads = uploads.join(archive.receipts(), "upload_id", "left_anti")
-    receipts = validate_uploads(uploads).withColumn(
-        "payload", F.expr("if(refusal IS NULL, NULL, payload)")
-    )
-    with archive.folder.commit(label) as path, cached(read_batch_requests(uploads)) as requests:
-        receipts.write.parquet(f"{path}/{RECEIPTS}")
-        checked = validate_requests(requests, F.col("uploaded_ts"))
+    receipts = validate_uploads(uploads).withColumn("payload", F.expr("if(refusal IS NULL, NULL, payload)"))
+    with archive.folder.commit(label) as path:
+        decoded = write_datasets(path, {RECEIPTS: receipts, "requests": read_batch_requests(uploads)})
+        checked = validate_requests(decoded["requests"], F.col("uploaded_ts"))
         write_upload_logs(store_reports(checked, book, path, settings, UPLOAD_REQUEST_KEY), path)
 
 

@@ -27,7 +27,7 @@ from lossbook.operators.requests import REQUEST_KEY, route_sections
 from lossbook.operators.skew import hot_keys, salted_join
 
 EXPERIENCE_CELL = ("lob", "lobdesc", "expyr")
-PERIOD = ("fromdate", "thrudate")
+PERIOD = ("first_year", "last_year")
 
 # The printed figures of a year and their row labels, in printing order.
 FIGURE_LABELS = {
@@ -44,7 +44,7 @@ def family_experience_totals(experience: DataFrame, members: DataFrame) -> DataF
 
 def filter_experience_years(rows: DataFrame) -> DataFrame:
     """Keep the rows whose year lies in their own period. Whole years count, whatever the day."""
-    return rows.where("expyr BETWEEN year(fromdate) AND year(thrudate)")
+    return rows.where("expyr BETWEEN first_year AND last_year")
 
 
 def total_experience(
@@ -57,7 +57,7 @@ def total_experience(
 ) -> DataFrame:
     """Sum family totals per ``key`` and ``by`` over the families and period that each key covers.
 
-    ``coverage`` has one row per key and ``grpuid``, with the key's ``fromdate`` and ``thrudate``.
+    ``coverage`` has one row per key and ``grpuid``, with the key's ``PERIOD``.
     """
     covered = coverage.select(*key, "grpuid", *PERIOD)
     rows = filter_experience_years(salted_join(covered, family_totals, FAMILY_KEY, popular))

@@ -39,7 +39,8 @@ def validate_requests(requests: DataFrame, clock: Clock) -> DataFrame:
     Adds ``reject_reason`` (null when accepted), ``run_ts`` (the clock) and ``request_key`` (the
     request as the run log shows it). ``report_type``, ``run_separate``, ``fromdate`` and
     ``thrudate`` are replaced by their resolved values, and ``wants_experience``,
-    ``wants_utilization`` and ``number_count`` are added; these seven are null when rejected.
+    ``wants_utilization``, ``number_count``, ``first_year`` and ``last_year`` are added; all of these
+    are null for a rejected request.
     """
     now = wall_clock(clock)
     report_type = ascii_upper(F.coalesce("report_type", F.lit("B")))
@@ -48,13 +49,16 @@ def validate_requests(requests: DataFrame, clock: Clock) -> DataFrame:
         .when(~report_type.isin("B", "E", "U"), "bad_report_type")
         .when(~_has_readable_dates(), "bad_date")
     )
+    period = _period(now)
     settings = {
         "report_type": report_type,
         "run_separate": F.expr("coalesce(run_separate, false)"),
         "wants_experience": report_type != "U",
         "wants_utilization": report_type != "E",
         "number_count": F.expr(_NUMBER_COUNT),
-        **_period(now),
+        **period,
+        "first_year": F.year(period["fromdate"]),
+        "last_year": F.year(period["thrudate"]),
     }
     accepted = F.isnull("reject_reason")
     request_key = F.when(accepted, abbreviate_numbers("grpnums")).otherwise(_request_excerpt())

@@ -20,7 +20,10 @@ COMBINED_REPORT = -1
 UNNAMED_PRIMARY = "Could not run REPORTSET"
 LINK_PREFIX = "/reports/"
 
-_SETTINGS = ("report_type", "run_separate", "wants_experience", "wants_utilization", "fromdate", "thrudate", "run_ts")
+_SETTINGS = (
+    *("report_type", "run_separate", "wants_experience", "wants_utilization"),
+    *("fromdate", "thrudate", "first_year", "last_year", "run_ts"),
+)
 
 
 @dataclass(frozen=True)

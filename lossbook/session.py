@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A plan is described anew after each of its stages, and the long form is slow to produce.
+    "spark.sql.ui.explainMode": "simple",
     # One batch compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every expression makes plans four times slower to build.
@@ -46,6 +48,11 @@ def task_count(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly before work that costs far more than moving them."""
+    return rows.repartition(task_count(rows.sparkSession))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach and that lasts until the application ends."""
     return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"

@@ -13,7 +13,7 @@ A folder takes one writer at a time and any number of readers.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -21,6 +21,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lossbook.session import map_concurrently
+
 from lossbook.filesystem import Folder
 
 
@@ -99,3 +101,10 @@ def write_dataset(rows: DataFrame, commit_path: str, dataset: str) -> DataFrame:
     path = f"{commit_path}/{dataset}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_datasets(commit_path: str, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent datasets side by side, and return them as written."""
+    spark = next(iter(datasets.values())).sparkSession
+    written = map_concurrently(spark, lambda name: write_dataset(datasets[name], commit_path, name), datasets)
+    return dict(zip(datasets, written))
