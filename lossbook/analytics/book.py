@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS, loss_ratio, ratio, totals
@@ -54,7 +54,7 @@ def loss_ratio_trend(experience: DataFrame, members: DataFrame) -> DataFrame:
     The frames count calendar years, so a year without data never widens them.
     """
 
-    def over_years(first: str, last: str) -> F.Column:
+    def over_years(first: str, last: str) -> Column:
         frame = f"OVER (PARTITION BY grpuid, lob ORDER BY bigint(expyr) RANGE BETWEEN {first} AND {last})"
         return ratio(f"sum(incclaims) {frame}", f"sum(earnedprem) {frame}")
 

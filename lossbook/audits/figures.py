@@ -46,7 +46,7 @@ def reconcile_report_totals(checked: DataFrame, book: Book, experience: DataFram
         .agg(money_total("premium * listings").alias("reported"), money_total("premium").alias("once"))
     )
     popular = popular_families(requests, members)
-    rows = salted_join(reached, premium, FAMILY_KEY, popular, hot_keys(members, FAMILY_KEY))
+    rows = salted_join(reached, premium, FAMILY_KEY, popular, hot_keys(members, "grpuid"))
     per_number = filter_experience_years(rows).groupBy("set_id", "shared_number", "expyr").agg(
         money_total("reported").alias("reported"),
         money_total("if(listed, reported, 0)").alias("on_roster"),

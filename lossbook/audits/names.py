@@ -34,10 +34,10 @@ def similar_family_names(control: DataFrame) -> DataFrame:
     )
 
     on = ["spelling"]
-    common = hot_keys(families, on)
+    common = hot_keys(families, "spelling")
     first = salted_join(families.selectExpr("spelling", "grpuid AS a"), alike, on, common)
     first = first.selectExpr("a", "similarity", "spelling = other AS is_same", "other AS spelling")
-    pairs = salted_join(first, families.selectExpr("spelling", "grpuid AS b"), on, hot_keys(first, on), common)
+    pairs = salted_join(first, families.selectExpr("spelling", "grpuid AS b"), on, hot_keys(first, "spelling"), common)
     return pairs.where("a < b OR NOT is_same").selectExpr(
         "least(a, b) AS grpuid_a", "greatest(a, b) AS grpuid_b", "similarity"
     )
@@ -65,7 +65,7 @@ def _similar_spellings(spellings: DataFrame) -> DataFrame:
         coded.selectExpr("monotonically_increasing_id() AS id", "spelling", "trigrams", f"{bands} AS buckets")
     )
     buckets = numbered.selectExpr("id", "explode(buckets) AS bucket")
-    crowded = hot_keys(buckets, ["bucket"])
+    crowded = hot_keys(buckets, "bucket")
     candidates = (
         salted_join(buckets, buckets.withColumnRenamed("id", "other_id"), ["bucket"], crowded, crowded)
         .where("id < other_id")

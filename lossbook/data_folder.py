@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.operators.requests import validate_requests
-from lossbook.plans.batch_plan import BatchPlan, plan_batch
-from lossbook.plans.book import Book
+from lossbook.plans.batch_plan import BatchPlan, plan_batch, prepare_batch
+from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.rules import AS_OF
 from lossbook.sources.tables import Tables
 
@@ -28,6 +29,10 @@ class DataFolder:
         """The validated requests."""
         return validate_requests(self["report_requests"], AS_OF)
 
-    def plan(self, *, precompute: bool = False) -> BatchPlan:
+    def plan(self) -> BatchPlan:
         """The plan of the batch."""
-        return plan_batch(self.checked, self.book, precompute=precompute)
+        return plan_batch(self.checked, self.book)
+
+    def prepare(self, sections: Sequence[str] = FACT_TABLES) -> BatchPlan:
+        """The plan of the batch, computed together with the book's totals for ``sections``."""
+        return prepare_batch(self.checked, self.book, sections=sections)

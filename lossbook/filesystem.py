@@ -30,6 +30,12 @@ class Folder:
         """Create an empty file, failing if there is one already."""
         self._files.create(self._child(name), False).close()
 
+    def create(self) -> str:
+        """Make sure that the folder exists, and return its full URI."""
+        folder = self._hadoop_path(self.path)
+        self._files.mkdirs(folder)
+        return self._files.makeQualified(folder).toUri().toASCIIString()
+
     def make_temporary_child(self, prefix: str) -> str:
         """Create a new, uniquely named folder that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from lossbook.operators.requests import REQUEST_KEY, validate_requests
 from lossbook.operators.run_history import last_run_warning
-from lossbook.plans.batch_plan import plan_batch
+from lossbook.plans.batch_plan import plan_batch, prepare_batch
 from lossbook.plans.book import Book
 from lossbook.plans.documents import DEFAULT_SETTINGS, ReportSettings, build_documents
 from lossbook.plans.run_log import run_log
@@ -105,7 +105,7 @@ def store_reports(
     key: Sequence[str] = REQUEST_KEY,
 ) -> DataFrame:
     """Write the documents of checked requests into an open commit, and return their run log."""
-    plan = plan_batch(checked, book, key, precompute=True)
+    plan = prepare_batch(checked, book, key)
     documents = write_reports(build_documents(plan, book, settings), commit_path)
     warnings = last_run_warning(checked, book.last_runs, settings.lookback_days, key)
     return run_log(plan, warnings, documents)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from lossbook.operators.families import family_members, group_roster, total_by_m
 from lossbook.operators.requests import validate_requests
 from lossbook.plans.book import Book
 from lossbook.plans.rendering import STANDARD_LAYOUT, Layout, render_reports
-from lossbook.plans.reports import with_experience, with_roster
+from lossbook.plans.reports import nest_experience, with_roster, with_sections
 from lossbook.session import materialize
 from lossbook.sources.legacy_configs import (
     LEGACY_REQUEST_KEY,
@@ -26,7 +27,7 @@ from lossbook.sources.legacy_configs import (
     validate_legacy_configs,
 )
 from lossbook.sources.tables import Tables
-from lossbook.stores.commits import CommitFolder, write_dataset
+from lossbook.stores.commits import CommitFolder, write_dataset, write_datasets
 from lossbook.stores.documents import write_reports
 
 _KEY = list(LEGACY_REQUEST_KEY)
@@ -46,14 +47,21 @@ _TITLE = """
 """
 
 
+class LegacyRun(NamedTuple):
+    """What a run has stored: one document per accepted request, and the figures printed in them."""
+
+    documents: DataFrame
+    figures: DataFrame
+
+
 def run_legacy_reports(
     configs: DataFrame,
     tables: Tables,
     clock: datetime,
     output: str,
     layout: Layout = STANDARD_LAYOUT,
-) -> DataFrame:
-    """Store one consolidated document per accepted request, and return the printed figures.
+) -> LegacyRun:
+    """Store one consolidated document per accepted request.
 
     Each run adds one commit to ``output`` with the datasets ``documents``, ``figures``,
     ``refused_files`` and ``requests``, where the rejected ones have their ``reject_reason``.
@@ -67,16 +75,16 @@ def run_legacy_reports(
         figures = write_dataset(summary, path, "figures")
         pages = render_reports(consolidated_experience(checked, book, figures), layout)
         documents = write_reports(pages.select(*_KEY, *_HEADER, "html"), path)
-    return figures.join(documents, _KEY).select(
-        *_KEY, *EXPERIENCE_CELL, *_HEADER, *printed_figures()
-    )
+    printed = figures.join(documents, _KEY).select(*_KEY, *EXPERIENCE_CELL, *_HEADER, *printed_figures())
+    return LegacyRun(documents, printed)
 
 
 def consolidated_experience(checked: DataFrame, book: Book, summary: DataFrame) -> DataFrame:
     """One nested, titled report per accepted request, from the requests' ``experience_summary``."""
     accepted = checked.where("reject_reason IS NULL")
     roster = group_roster(accepted, book.members, book.primaries, _KEY)
-    reports = with_experience(with_roster(accepted, roster, _KEY, order_by="pos"), summary, _KEY)
+    reports = with_roster(accepted, roster, _KEY, order_by="pos")
+    reports = with_sections(reports, nest_experience(summary, _KEY), _KEY, "experience")
     return reports.withColumns({"title": F.expr(_TITLE), "utilization": F.expr(_NO_UTILIZATION)})
 
 

@@ -76,7 +76,8 @@ def run_single_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_legacy_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the older command's files through to stored documents; return their printed figures."""
     data = DataFolder(spark, sf_dir)
-    return legacy.run_legacy_reports(data["legacy_configs"], data.tables, AS_OF, scratch_folder(spark, "legacy"))
+    run = legacy.run_legacy_reports(data["legacy_configs"], data.tables, AS_OF, scratch_folder(spark, "legacy"))
+    return run.figures
 
 
 def legacy_group_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def legacy_group_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def store_and_fetch_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every document, then fetch each request's combined report by its name."""
     data = DataFolder(spark, sf_dir)
-    plan = data.plan(precompute=True)
+    plan = data.prepare()
     store = DocumentStore(spark, scratch_folder(spark, "documents"))
     store.store(build_documents(plan, data.book))
     wanted = report_names(plan.statuses.withColumn("report_id", F.lit(COMBINED_REPORT)))
@@ -98,7 +99,7 @@ def store_and_fetch_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_stale_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the documents as of a week ago, then reissue those that this week's postings touch."""
     data = DataFolder(spark, sf_dir)
-    plan = data.plan(precompute=True)
+    plan = data.prepare()
     is_new = F.col("loadts") >= wall_clock(A_WEEK_AGO)
     earlier, arrivals = (Book(data.tables.filtered(rows, *FACT_TABLES)) for rows in (~is_new, is_new))
     store = DocumentStore(spark, scratch_folder(spark, "documents"))

@@ -11,7 +11,7 @@ from lossbook.operators.families import with_values
 from lossbook.operators.utilization import UTILIZATION_CELL
 from lossbook.plans.documents import DEFAULT_SETTINGS, ReportSettings
 from lossbook.plans.rendering import render_reports
-from lossbook.plans.reports import REPORT_FIELDS, with_experience, with_roster, with_utilization
+from lossbook.plans.reports import REPORT_FIELDS, nest_experience, nest_utilization, with_roster, with_sections
 from lossbook.sources.figure_files import read_report_inputs, validate_report_inputs
 from lossbook.stores.commits import CommitFolder, write_dataset, write_datasets
 
@@ -68,5 +68,6 @@ def _assemble(files: DataFrame, rows: DataFrame, settings: ReportSettings) -> Da
         .agg(*totals("utilization"))
     )
     reports = with_roster(files, roster, _KEY, order_by="pos")
-    reports = with_experience(reports, experience, _KEY, tie_break=["pos"])
-    return with_utilization(reports, utilization, _KEY, settings.min_utilization, settings.other_text)
+    reports = with_sections(reports, nest_experience(experience, _KEY, tie_break=["pos"]), _KEY, "experience")
+    folded = nest_utilization(utilization, _KEY, settings.min_utilization, settings.other_text)
+    return with_sections(reports, folded, _KEY, "utilization")

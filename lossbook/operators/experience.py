@@ -24,7 +24,7 @@ from lossbook.operators.families import (
     total_by_member,
 )
 from lossbook.operators.requests import REQUEST_KEY, route_sections
-from lossbook.operators.skew import hot_keys, salted_join
+from lossbook.operators.skew import HotKeys, hot_keys, salted_join
 
 EXPERIENCE_CELL = ("lob", "lobdesc", "expyr")
 PERIOD = ("first_year", "last_year")
@@ -50,7 +50,7 @@ def filter_experience_years(rows: DataFrame) -> DataFrame:
 def total_experience(
     coverage: DataFrame,
     family_totals: DataFrame,
-    popular: DataFrame,
+    popular: HotKeys,
     key: Sequence[str],
     by: Sequence[str] = EXPERIENCE_CELL,
     measures: Sequence[str] = MONEY_COLUMNS,
@@ -83,7 +83,7 @@ def member_experience(
 ) -> DataFrame:
     """Pair each request with the yearly totals of every member of its families, within its period."""
     reached = resolve_families(requests, members, [*key, *PERIOD]).select(*key, "grpuid", *PERIOD)
-    popular, large = popular_families(requests, members), hot_keys(members, FAMILY_KEY)
+    popular, large = popular_families(requests, members), hot_keys(members, "grpuid")
     return filter_experience_years(salted_join(reached, member_totals, FAMILY_KEY, popular, large))
 
 

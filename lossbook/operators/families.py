@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.amounts import totals
 from lossbook.functions.text import clean_group_name
 from lossbook.operators.requests import REQUEST_KEY, requested_numbers
-from lossbook.operators.skew import hot_keys, salted_join
+from lossbook.operators.skew import HotKeys, hot_keys, salted_join
 from lossbook.rules import CURRENT_SYSTEMS
 
 FAMILY_KEY = ("grpuid",)
@@ -78,7 +78,7 @@ def resolve_families(
 
 def popular_families(requests: DataFrame, members: DataFrame) -> DataFrame:
     """The hot keys among the families that the requests ask for."""
-    return hot_keys(requested_numbers(requests, keep=()).join(members, "grpnum"), FAMILY_KEY)
+    return hot_keys(requested_numbers(requests, keep=()).join(members, "grpnum"), "grpuid")
 
 
 def group_roster(
@@ -90,7 +90,7 @@ def group_roster(
     """The numbered head records of the families that each request reaches in a current system."""
     reached = resolve_families(requests, members, key).where("via_current_system")
     roster = join_primaries(
-        reached.select(*key, "grpuid"), primaries, popular_families(requests, members)
+        reached.select(*key, "grpuid"), primaries, popular_families(requests, members), hot_keys(primaries, "grpuid")
     )
     order = Window.partitionBy(*key).orderBy(
         "grpuid", "grpsystem", "grpnum", F.asc_nulls_last("prmgrpname")
@@ -99,13 +99,13 @@ def group_roster(
     return roster.select(*key, position, "grpuid", "grpsystem", "grpnum", "prmgrpname")
 
 
-def join_primaries(families: DataFrame, primaries: DataFrame, popular: DataFrame) -> DataFrame:
+def join_primaries(families: DataFrame, primaries: DataFrame, popular: HotKeys, many_headed: HotKeys) -> DataFrame:
     """Repeat each row for every head record of its family; ``prmgrpname`` is the printable name."""
     # Copies of a record travel as a count, because equal rows would all be given the same salt.
     records = primaries.groupBy(
         "grpuid", "grpsystem", "grpnum", F.col("clean_name").alias("prmgrpname")
     ).agg(F.count("*").alias("_copies"))
-    joined = salted_join(families, records, FAMILY_KEY, popular, hot_keys(records, FAMILY_KEY))
+    joined = salted_join(families, records, FAMILY_KEY, popular, many_headed)
     return joined.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")
 
 

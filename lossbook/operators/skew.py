@@ -15,16 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.session import task_count
+from lossbook.session import materialize_and_measure, task_count
 
 ROWS_PER_SALT = 500
 MAX_HOT_KEYS = 10_000
 _SALTS_PER_TASK = 4
 
+# The result of ``hot_keys``, or None where it is known that no key is hot.
+HotKeys = DataFrame | None
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table that was aggregated by the join key.
 
     Spark would run the join inside the aggregate's partitions, and it cannot split those. Passing
@@ -34,15 +35,15 @@ def lookup_join(
     return rows.join(lookup.withColumn(on[0], F.explode(F.array(on[0]))), list(on), how)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The hashes of the most frequent keys and the number of parts to split each into.
+def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The hashes of the most frequent values of ``key``, and the number of parts to split each into.
 
     The result has at most ``MAX_HOT_KEYS`` rows of twelve bytes, so it is safe to broadcast. A key
     beyond that bound holds less than a ten-thousandth of the rows and is simply joined unsplit.
     """
     most_salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
     return (
-        rows.groupBy(F.xxhash64(*on).alias("_hot_key"))
+        rows.groupBy(F.xxhash64(key).alias("_hot_key"))
         .count()
         .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"), "_hot_key")
@@ -51,41 +52,42 @@ def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_S
     )
 
 
+def stored_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """``hot_keys``, worked out now for many joins to share; they skip salting if there are none."""
+    hot, found = materialize_and_measure(hot_keys(rows.where(f"{key} IS NOT NULL"), key), keys=F.count("*"))
+    return hot if found["keys"] else None
+
+
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    hot_left: DataFrame,
-    hot_right: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot_left: HotKeys, hot_right: HotKeys = None
 ) -> DataFrame:
     """An inner join whose output for a hot key is produced by many tasks.
 
-    ``hot_left`` and ``hot_right`` come from ``hot_keys``, over that side or over any cheaper table
+    The hot keys are those of the first join column, taken from that side or from any cheaper table
     with about as many rows per key. They steer only the balance, never the result. Leave
     ``hot_right`` out when a key has a bounded number of right rows.
     """
-    salts = ["_left_salt"]
-    left, right = _deal_out(left, right, on, hot_left, "_left_salt")
+    tile = list(on)
+    if hot_left is not None:
+        tile.append("_left_salt")
+        left, right = _deal_out(left, right, on[0], hot_left, tile[-1])
     if hot_right is not None:
-        salts.append("_right_salt")
-        right, left = _deal_out(right, left, on, hot_right, "_right_salt")
+        tile.append("_right_salt")
+        right, left = _deal_out(right, left, on[0], hot_right, tile[-1])
 
     # A fixed task count keeps adaptive execution from merging partitions by their small input.
-    tile = [*on, *salts]
     tasks = task_count(left.sparkSession)
     right = right.repartition(tasks, *tile).hint("merge")
-    return left.repartition(tasks, *tile).join(right, tile).drop(*salts)
+    return left.repartition(tasks, *tile).join(right, tile).drop("_left_salt", "_right_salt")
 
 
-def _deal_out(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], hot: DataFrame, salt: str
-) -> tuple[DataFrame, DataFrame]:
+def _deal_out(rows: DataFrame, partners: DataFrame, key: str, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each row one salt of its key, and copy each partner to all of them.
 
     The salt is a hash of the row, so a task that is run again deals its rows out the same way.
     """
     hot = F.broadcast(hot)
-    is_hot = F.xxhash64(*on) == F.col("_hot_key")
+    is_hot = F.expr(f"xxhash64({key}) = _hot_key")
     one_salt = f"int(pmod(xxhash64({', '.join(rows.columns)}), coalesce(_salts, 1)))"
     every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
     own_columns = "* EXCEPT (_hot_key, _salts)"

@@ -20,7 +20,7 @@ from lossbook.operators.families import (
     weigh_by_listings,
 )
 from lossbook.operators.requests import REQUEST_KEY, route_sections
-from lossbook.operators.skew import hot_keys, salted_join
+from lossbook.operators.skew import HotKeys, hot_keys, salted_join
 from lossbook.rules import MIN_UTILIZATION, OTHER_BENEFIT
 
 UTILIZATION_CELL = ("lob", "lobdesc", "benefitdescription")
@@ -34,7 +34,7 @@ def family_utilization_totals(utilization: DataFrame, members: DataFrame) -> Dat
 def total_utilization(
     coverage: DataFrame,
     family_totals: DataFrame,
-    popular: DataFrame,
+    popular: HotKeys,
     key: Sequence[str],
     by: Sequence[str] = UTILIZATION_CELL,
     measures: Sequence[str] = ("utilization",),
@@ -72,7 +72,7 @@ def family_utilization(
         weigh_by_listings(per_group, members, ["row_count", "utilization"]),
         FAMILY_KEY,
         popular_families(requests, members),
-        hot_keys(members, FAMILY_KEY),
+        hot_keys(members, "grpuid"),
     )
     return mark_requested(traced, requests, key).select(
         *key, "grpuid", "grpnum", "requested", "row_count", "utilization", "benefit_count"

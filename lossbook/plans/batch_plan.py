@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from lossbook.functions.dates import batch_stamp
 from lossbook.functions.text import slugify
 from lossbook.operators.families import FAMILY_KEY, popular_families, resolve_families
 from lossbook.operators.requests import REQUEST_KEY
-from lossbook.operators.skew import hot_keys, lookup_join
-from lossbook.plans.book import Book
-from lossbook.session import materialize
+from lossbook.operators.skew import HotKeys, hot_keys, lookup_join, stored_hot_keys
+from lossbook.plans.book import FACT_TABLES, Book
+from lossbook.session import materialize, run_concurrently
 
 COMBINED_REPORT = -1
 UNNAMED_PRIMARY = "Could not run REPORTSET"
@@ -36,15 +37,17 @@ class BatchPlan:
         entries: One row per report and one per failed request, as the run log lists them.
             ``report_id`` is -1 for a request's combined report and counts its families from 0.
         coverage: One row per report and family whose figures it includes. ``on_roster`` tells
-            whether the report also lists the family.
-        popular: The hot keys among the covered families.
+            whether the report also lists the family, and ``is_alone`` whether it covers no other.
+        popular: The families that very many reports cover.
+        many_headed: The families that have very many head records.
     """
 
     key: tuple[str, ...]
     statuses: DataFrame
     entries: DataFrame
     coverage: DataFrame
-    popular: DataFrame
+    popular: HotKeys
+    many_headed: HotKeys
 
     @property
     def report_key(self) -> list[str]:
@@ -65,19 +68,42 @@ class BatchPlan:
         )
 
 
-def plan_batch(
-    checked: DataFrame, book: Book, key: Sequence[str] = REQUEST_KEY, *, precompute: bool = False
+def plan_batch(checked: DataFrame, book: Book, key: Sequence[str] = REQUEST_KEY) -> BatchPlan:
+    """Plan the requests that ``validate_requests`` has checked. Nothing is computed yet."""
+    rows = _request_families(checked, book, key)
+    return _plan_of(rows, key, popular_families(checked, book.members), hot_keys(book.primaries, "grpuid"))
+
+
+def prepare_batch(
+    checked: DataFrame, book: Book, key: Sequence[str] = REQUEST_KEY, sections: Sequence[str] = FACT_TABLES
 ) -> BatchPlan:
-    """Plan the requests that ``validate_requests`` has checked.
+    """Plan the requests for building reports, which read the plan and the book many times.
 
-    ``precompute`` works the plan out now and stores it, which pays off when sections, rosters and
-    log will all be built from it.
+    The plan is computed and stored, while the book does the same with its totals for ``sections``.
     """
-    rows = _request_families(checked, book, key)
-    if precompute:
-        rows = materialize(rows)
-    popular = hot_keys(rows, FAMILY_KEY) if precompute else popular_families(checked, book.members)
 
+    def store_plan() -> tuple[DataFrame, HotKeys]:
+        rows = materialize(_request_families(checked, book, key))
+        return rows, stored_hot_keys(rows, "grpuid")
+
+    (rows, popular), many_headed, *_ = run_concurrently(
+        checked.sparkSession,
+        store_plan,
+        lambda: stored_hot_keys(book.primaries, "grpuid"),
+        *(partial(book.precompute, section) for section in sections),
+    )
+    return _plan_of(rows, key, popular, many_headed)
+
+
+def report_names(reports: DataFrame) -> DataFrame:
+    """Add ``slug``, ``report_name`` and ``report_link``. The ids keep equal titles apart."""
+    name = F.concat_ws("-", batch_stamp(F.col("run_ts")), "set_id", "slug", F.expr("report_id + 1"))
+    return reports.withColumn("slug", slugify(F.col("title"))).withColumns(
+        {"report_name": name, "report_link": F.concat(F.lit(LINK_PREFIX), name)}
+    )
+
+
+def _plan_of(rows: DataFrame, key: Sequence[str], popular: HotKeys, many_headed: HotKeys) -> BatchPlan:
     status = "if(reason = '', 'Success', 'Failure') AS status"
     report_count = "CASE WHEN reason != '' THEN 0 WHEN run_separate THEN 1 + roster_size ELSE 1 END"
     statuses = rows.where("place = 0").selectExpr(
@@ -96,18 +122,10 @@ def plan_batch(
         *_SETTINGS,
     )
     covered = rows.where("reason = '' AND grpuid IS NOT NULL")
-    coverage = _per_report(covered, counts_for_combined="true").select(
-        *key, "report_id", "grpuid", "on_roster", *_SETTINGS
-    )
-    return BatchPlan(tuple(key), statuses, entries, coverage, popular)
-
-
-def report_names(reports: DataFrame) -> DataFrame:
-    """Add ``slug``, ``report_name`` and ``report_link``. The ids keep equal titles apart."""
-    name = F.concat_ws("-", batch_stamp(F.col("run_ts")), "set_id", "slug", F.expr("report_id + 1"))
-    return reports.withColumn("slug", slugify(F.col("title"))).withColumns(
-        {"report_name": name, "report_link": F.concat(F.lit(LINK_PREFIX), name)}
+    coverage = _per_report(covered, counts_for_combined="true").selectExpr(
+        *key, "report_id", "grpuid", "on_roster", f"NOT {is_combined} OR family_count = 1 AS is_alone", *_SETTINGS
     )
+    return BatchPlan(tuple(key), statuses, entries, coverage, popular, many_headed)
 
 
 def _request_families(checked: DataFrame, book: Book, key: Sequence[str]) -> DataFrame:
@@ -130,13 +148,14 @@ def _request_families(checked: DataFrame, book: Book, key: Sequence[str]) -> Dat
     ranked = checked.join(families, list(key), "left").withColumns(
         {
             "place": F.row_number().over(in_order) - 1,
+            "family_count": F.count("grpuid").over(whole_request),
             "roster_size": F.count_if("on_roster").over(whole_request),
             "reason": F.coalesce("reject_reason", unnamed_primary, F.lit("")),
         }
     )
     return ranked.select(
         *key,
-        *("grpuid", "family_name", "on_roster", "place", "roster_size", "reason"),
+        *("grpuid", "family_name", "on_roster", "place", "family_count", "roster_size", "reason"),
         *("request_key", *_SETTINGS),
         F.when(F.expr("place = 0"), _combined_title()).alias("combined_title"),
     )

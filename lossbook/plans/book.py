@@ -12,7 +12,7 @@ from lossbook.operators.families import family_members, primary_records
 from lossbook.operators.requests import requested_numbers
 from lossbook.operators.run_history import last_runs
 from lossbook.operators.utilization import family_utilization_totals
-from lossbook.session import map_concurrently
+from lossbook.session import map_concurrently, materialize
 from lossbook.sources.tables import Tables
 
 FACT_TABLES = ("experience", "utilization")
@@ -31,6 +31,7 @@ class Book:
 
     def __init__(self, tables: Tables):
         self._tables = tables
+        self._stored: set[str] = set()
 
     @cached_property
     def members(self) -> DataFrame:
@@ -57,6 +58,11 @@ class Book:
         """The newest utilization run of every group list."""
         return last_runs(self._tables["utilization_log"])
 
+    def precompute(self, part: str) -> None:
+        """Compute the named part now and read it from scratch space from here on, unless it is stored."""
+        if part not in self._stored:
+            self._use_stored(part, materialize(getattr(self, part)))
+
     def save(self, folder: str) -> None:
         """Compute every part into a new folder, for a caller that will run many batches on them."""
         parts = {name: getattr(self, name) for name in _PARTS}
@@ -68,7 +74,7 @@ class Book:
         book = Book(self._tables)
         for name in _PARTS:
             part = getattr(self, name)
-            setattr(book, name, part.sparkSession.read.schema(part.schema).parquet(f"{folder}/{name}"))
+            book._use_stored(name, part.sparkSession.read.schema(part.schema).parquet(f"{folder}/{name}"))
         return book
 
     def narrowed_to(self, requests: DataFrame) -> Book:
@@ -88,6 +94,10 @@ class Book:
         is_needed = F.col("grpnum").isin(groups)
         return Book(self._tables.filtered(is_needed, *FACT_TABLES))
 
+    def _use_stored(self, part: str, table: DataFrame) -> None:
+        setattr(self, part, table)
+        self._stored.add(part)
+
 
 def _numbers_if_few(rows: DataFrame) -> list[str] | None:
     found = rows.select("grpnum").take(MAX_FILTER_NUMBERS + 1)

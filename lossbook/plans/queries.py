@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.data_folder import DataFolder
@@ -12,6 +15,8 @@ from lossbook.plans import batch_plan, rendering, reports
 REPORT_KEY = ("set_id", "report_id")
 MATRIX_YEARS = range(2017, 2026)
 
+_SECTION = (*REPORT_KEY, "lob", "section_pos", "name")
+
 
 def report_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report with its title: one combined per request and, on demand, one per family."""
@@ -41,45 +46,54 @@ def group_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def experience_by_family(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report's premium, claims and loss ratio by line and year, in printing order."""
-    summary = _experience(spark, sf_dir).select("*", loss_ratio())
-    return experience.order_experience(summary, REPORT_KEY)
+
+    def ordered(summary: DataFrame, key: Sequence[str]) -> DataFrame:
+        return experience.order_experience(summary.select("*", loss_ratio()), key)
+
+    return _experience(spark, sf_dir, ordered)
 
 
 def experience_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report's experience as one named section per line, with printable figures."""
-    summary = reports.by_report(_experience(spark, sf_dir), REPORT_KEY)
-    sections = reports.number_sections(experience.experience_sections(summary, REPORT_KEY), REPORT_KEY)
-    return sections.select(*REPORT_KEY, "lob", "section_pos", "name", "years", *experience.FIGURE_LABELS)
 
+    def sections(summary: DataFrame, key: Sequence[str]) -> DataFrame:
+        return reports.number_sections(experience.experience_sections(reports.by_report(summary, key), key), key)
 
-def experience_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _experience(spark, sf_dir, sections).select(*_SECTION, "years", *experience.FIGURE_LABELS)
+
+
+def experience_matrix(spark: SparkSession, sf_dir: str, years: Sequence[int] = MATRIX_YEARS) -> DataFrame:
     """Every report's experience for spreadsheets: measures down, years across."""
-    summary = reports.by_report(_experience(spark, sf_dir), REPORT_KEY)
-    return experience.experience_matrix(summary, REPORT_KEY, MATRIX_YEARS)
+    return _experience(spark, sf_dir, partial(experience.experience_matrix, years=years))
 
 
 def utilization_by_family(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report's benefit use by line and benefit, before small counts are folded."""
-    data = DataFolder(spark, sf_dir)
-    return reports.utilization_by_family(data.plan(), data.book)
+    return _utilization(spark, sf_dir, reports.unshaped)
 
 
 def bucket_small_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report's benefit use with small counts folded, in printing order."""
-    return utilization.order_utilization(_folded(spark, sf_dir), REPORT_KEY)
+
+    def ordered(summary: DataFrame, key: Sequence[str]) -> DataFrame:
+        return utilization.order_utilization(_folded(summary, key), key)
+
+    return _utilization(spark, sf_dir, ordered)
 
 
 def utilization_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report's folded benefit use as one named section per line."""
-    sections = utilization.utilization_sections(_folded(spark, sf_dir), REPORT_KEY)
-    numbered = reports.number_sections(sections, REPORT_KEY)
-    return numbered.select(*REPORT_KEY, "lob", "section_pos", "name", "records")
+
+    def sections(summary: DataFrame, key: Sequence[str]) -> DataFrame:
+        return reports.number_sections(utilization.utilization_sections(_folded(summary, key), key), key)
+
+    return _utilization(spark, sf_dir, sections).select(*_SECTION, "records")
 
 
 def assemble_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report as one nested record with header, roster and sections."""
     data = DataFolder(spark, sf_dir)
-    assembled = reports.assemble_reports(data.plan(precompute=True), data.book)
+    assembled = reports.assemble_reports(data.prepare(), data.book)
     return assembled.select(*REPORT_KEY, *reports.REPORT_FIELDS)
 
 
@@ -102,11 +116,15 @@ def render_custom_layout(
     return pages.select(*REPORT_KEY, "title", "html")
 
 
-def _experience(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _experience(spark: SparkSession, sf_dir: str, shape: reports.Shape) -> DataFrame:
+    data = DataFolder(spark, sf_dir)
+    return reports.experience_by_family(data.prepare(["experience"]), data.book, shape)
+
+
+def _utilization(spark: SparkSession, sf_dir: str, shape: reports.Shape) -> DataFrame:
     data = DataFolder(spark, sf_dir)
-    return reports.experience_by_family(data.plan(), data.book)
+    return reports.utilization_by_family(data.prepare(["utilization"]), data.book, shape)
 
 
-def _folded(spark: SparkSession, sf_dir: str) -> DataFrame:
-    summary = reports.by_report(utilization_by_family(spark, sf_dir), REPORT_KEY)
-    return utilization.bucket_small_counts(summary, REPORT_KEY).drop("folded_benefits")
+def _folded(summary: DataFrame, key: Sequence[str]) -> DataFrame:
+    return utilization.bucket_small_counts(reports.by_report(summary, key), key).drop("folded_benefits")

@@ -8,6 +8,7 @@ no layout can turn it into markup.
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Callable
 from dataclasses import dataclass
 from importlib import resources
 from string import Template
@@ -106,7 +107,7 @@ def _experience(layout: Layout) -> Column:
 def _roster(layout: Layout) -> Column:
     def row(record: Column) -> Column:
         text = {name: escape_html(record[name]) for name in ("grpsystem", "grpnum", "prmgrpname")}
-        return _fill(layout.roster_row, **text, grpuid=record["grpuid"].cast("string"))
+        return _fill(layout.roster_row, **text, grpuid=F.concat_ws("", record["grpuid"]))
 
     return _each("roster", row)
 
@@ -128,13 +129,13 @@ def _heading(kind: str, section: Column, index: Column) -> dict[str, Column]:
     return {"anchor": anchor, "name": escape_html(section["name"])}
 
 
-def _each(items: Column | str, render) -> Column:
+def _each(items: Column | str, render: Callable[..., Column]) -> Column:
     """The rendered elements of a list, one after another; nothing for a null list."""
-    return F.concat_ws("", F.transform(items, render))
+    return F.coalesce(F.array_join(F.transform(items, render), ""), F.lit(""))
 
 
 def _fill(fragment: str, **values: Column) -> Column:
-    """The fragment with text columns in place of its placeholders; a null prints as nothing."""
+    """The fragment with text columns in place of its placeholders; none of them may be null."""
     pieces = []
     done = 0
     for match in Template.pattern.finditer(fragment):
@@ -143,4 +144,4 @@ def _fill(fragment: str, **values: Column) -> Column:
             raise ValueError(f"'{match[0]}' is no placeholder of this fragment; it has {sorted(values)}.")
         pieces += [F.lit(fragment[done : match.start()]), values[name] if name else F.lit("$")]
         done = match.end()
-    return F.concat_ws("", *pieces, F.lit(fragment[done:]))
+    return F.concat(*pieces, F.lit(fragment[done:]))

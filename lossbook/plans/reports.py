@@ -1,21 +1,35 @@
 """The content of a planned batch's reports, flat and nested.
 
+Most reports cover a single family, and popular families are asked for again and again. Their
+figures are shaped once per family and period and then copied; only a report on several families is
+summed and shaped on its own.
+
 A nested report is one row. Its sections are bounded by the lines, years and benefits that exist,
 not by the number of postings, and its roster by the families that its request reaches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS
-from lossbook.operators.experience import FIGURE_LABELS, experience_sections, total_experience
-from lossbook.operators.families import join_primaries
+from lossbook.operators.experience import (
+    EXPERIENCE_CELL,
+    FIGURE_LABELS,
+    PERIOD,
+    experience_sections,
+    filter_experience_years,
+    total_experience,
+)
+from lossbook.operators.families import FAMILY_KEY, join_primaries
 from lossbook.operators.requests import route_sections
+from lossbook.operators.skew import salted_join
 from lossbook.operators.utilization import (
+    UTILIZATION_CELL,
     bucket_small_counts,
     total_utilization,
     utilization_sections,
@@ -28,82 +42,87 @@ from lossbook.session import task_count
 
 CONTROL_TOTALS = schema(earnedprem=MONEY_TOTAL, incclaims=MONEY_TOTAL, utilization=LONG)
 REPORT_FIELDS = ("title", "fromdate", "thrudate", "roster", "experience", "utilization")
-ROSTER_RECORD = "struct(grpsystem, grpnum, prmgrpname, grpuid)"
 
+# Turns rows of totals into what is wanted of them, treating each value of the given key on its own.
+Shape = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def unshaped(summary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``Shape`` that leaves the totals as they are."""
+    return summary
 
-def experience_by_family(plan: BatchPlan, book: Book) -> DataFrame:
+
+def experience_by_family(plan: BatchPlan, book: Book, shape: Shape = unshaped) -> DataFrame:
     """Premium and claims by line, description and year for every report, combined and per family."""
-    coverage = route_sections(plan.coverage, "experience")
-    return total_experience(coverage, book.experience, plan.popular, plan.report_key)
+    alone, several = _split_coverage(plan, "experience")
+    summed = total_experience(several, book.experience, plan.popular, plan.report_key)
+    subject = [*FAMILY_KEY, *PERIOD]
+    own = filter_experience_years(book.experience.join(alone.select(subject).distinct(), "grpuid"))
+    own = own.select(*subject, *EXPERIENCE_CELL, *MONEY_COLUMNS)
+    return shape(summed, plan.report_key).unionByName(_copy_to(alone, shape(own, subject), subject, plan))
 
 
-def utilization_by_family(plan: BatchPlan, book: Book) -> DataFrame:
+def utilization_by_family(plan: BatchPlan, book: Book, shape: Shape = unshaped) -> DataFrame:
     """Unfolded uses by line, description and benefit for every report, combined and per family."""
-    coverage = route_sections(plan.coverage, "utilization")
-    return total_utilization(coverage, book.utilization, plan.popular, plan.report_key)
+    alone, several = _split_coverage(plan, "utilization")
+    summed = total_utilization(several, book.utilization, plan.popular, plan.report_key)
+    own = book.utilization.join(alone, "grpuid", "left_semi").select(*FAMILY_KEY, *UTILIZATION_CELL, "utilization")
+    return shape(summed, plan.report_key).unionByName(_copy_to(alone, shape(own, FAMILY_KEY), FAMILY_KEY, plan))
 
 
 def group_lists(plan: BatchPlan, book: Book) -> DataFrame:
     """Every report with its ``roster``: the head records of the families it lists, in order."""
     key = plan.report_key
     listed = plan.coverage.where("on_roster").select(*key, "grpuid")
-    records = join_primaries(listed, book.primaries, plan.popular)
+    records = join_primaries(listed, book.primaries, plan.popular, plan.many_headed)
     return with_roster(plan.reports, records, key, order_by="grpuid")
 
 
 def assemble_reports(
-    plan: BatchPlan,
-    book: Book,
-    min_utilization: int = MIN_UTILIZATION,
-    other_text: str = OTHER_BENEFIT,
+    plan: BatchPlan, book: Book, min_utilization: int = MIN_UTILIZATION, other_text: str = OTHER_BENEFIT
 ) -> DataFrame:
     """One nested record per report: ``REPORT_FIELDS`` and the ``control_totals`` of its figures."""
     key = plan.report_key
-    reports = with_experience(group_lists(plan, book), experience_by_family(plan, book), key)
-    reports = with_utilization(
-        reports, utilization_by_family(plan, book), key, min_utilization, other_text
-    )
+    fold_and_nest = partial(nest_utilization, min_utilization=min_utilization, other_text=other_text)
+    reports = group_lists(plan, book)
+    reports = with_sections(reports, experience_by_family(plan, book, nest_experience), key, "experience")
+    reports = with_sections(reports, utilization_by_family(plan, book, fold_and_nest), key, "utilization")
     totals = F.struct(*(F.expr(f"coalesce(total_{name}, 0)") for name in CONTROL_TOTALS.names))
     return reports.withColumn("control_totals", totals.cast(CONTROL_TOTALS))
 
 
-def with_roster(
-    reports: DataFrame, records: DataFrame, key: Sequence[str], order_by: str
+def nest_experience(summary: DataFrame, key: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:
+    """One row per report with data: the list ``experience`` of its sections, and their totals."""
+    sections = experience_sections(by_report(summary, key), key, tie_break)
+    return _nest(sections, key, "experience", ["years", *FIGURE_LABELS], MONEY_COLUMNS)
+
+
+def nest_utilization(
+    summary: DataFrame, key: Sequence[str], min_utilization: int = MIN_UTILIZATION, other_text: str = OTHER_BENEFIT
 ) -> DataFrame:
+    """One row per report with data: the list ``utilization`` of its folded sections, and their total."""
+    folded = bucket_small_counts(by_report(summary, key), key, min_utilization, other_text)
+    return _nest(utilization_sections(folded, key, other_text), key, "utilization", ["records"], ["utilization"])
+
+
+def with_roster(reports: DataFrame, records: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     """Add ``roster``: each report's ``records`` as a list, which is empty if there are none."""
-    ordered = f"sort_array(collect_list(struct({order_by}, {ROSTER_RECORD} AS record))).record"
-    rosters = by_report(records, key).groupBy(*key).agg(F.expr(ordered).alias("roster"))
+    record = "struct(grpsystem, grpnum, prmgrpname, grpuid) AS record"
+    ordered = F.expr(f"sort_array(collect_list(struct({order_by}, {record}))).record AS roster")
+    rosters = by_report(records, key).groupBy(*key).agg(ordered)
     joined = by_report(reports, key).join(rosters.hint("merge"), list(key), "left")
     return joined.withColumn("roster", F.expr("coalesce(roster, array())"))
 
 
-def with_experience(
-    reports: DataFrame, summary: DataFrame, key: Sequence[str], tie_break: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``experience``, the list of each report's experience sections."""
-    sections = experience_sections(by_report(summary, key), key, tie_break)
-    fields = ["years", *FIGURE_LABELS]
-    return _with_sections(reports, sections, key, "experience", fields, MONEY_COLUMNS)
-
-
-def with_utilization(
-    reports: DataFrame,
-    summary: DataFrame,
-    key: Sequence[str],
-    min_utilization: int = MIN_UTILIZATION,
-    other_text: str = OTHER_BENEFIT,
-) -> DataFrame:
-    """Add ``utilization``, the list of each report's utilization sections, small counts folded."""
-    folded = bucket_small_counts(by_report(summary, key), key, min_utilization, other_text)
-    sections = utilization_sections(folded, key, other_text)
-    return _with_sections(reports, sections, key, "utilization", ["records"], ["utilization"])
+def with_sections(reports: DataFrame, nested: DataFrame, key: Sequence[str], kind: str) -> DataFrame:
+    """Add the section list ``kind``: null unless the report asks for it, and empty without data."""
+    joined = reports.join(nested.hint("merge"), list(key), "left")
+    return joined.withColumn(kind, F.expr(f"if(wants_{kind}, coalesce({kind}, array()), NULL)"))
 
 
 def number_sections(sections: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``section_pos``, which numbers each report's sections by line."""
-    return sections.withColumn(
-        "section_pos", F.row_number().over(Window.partitionBy(*key).orderBy("lob"))
-    )
+    return sections.withColumn("section_pos", F.row_number().over(Window.partitionBy(*key).orderBy("lob")))
 
 
 def by_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -111,21 +130,20 @@ def by_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *key)
 
 
-def _with_sections(
-    reports: DataFrame,
-    sections: DataFrame,
-    key: Sequence[str],
-    kind: str,
-    fields: Sequence[str],
-    measures: Sequence[str],
-) -> DataFrame:
-    """Nest sections as the list ``kind``, beside a ``total_`` column for each measure.
+def _split_coverage(plan: BatchPlan, section: str) -> tuple[DataFrame, DataFrame]:
+    """The coverage of the reports with this section: those on one family, and those on several."""
+    coverage = route_sections(plan.coverage, section)
+    return coverage.where("is_alone"), coverage.where("NOT is_alone")
+
+
+def _copy_to(alone: DataFrame, shaped: DataFrame, subject: Sequence[str], plan: BatchPlan) -> DataFrame:
+    return salted_join(alone.select(*plan.report_key, *subject), shaped, subject, plan.popular).drop(*subject)
+
 
-    The list is null unless the report asks for it, and empty if there is no data.
-    """
-    nested = sections.groupBy(*key).agg(
+def _nest(
+    sections: DataFrame, key: Sequence[str], kind: str, fields: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    return sections.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("lob", "name", *fields))).alias(kind),
         *(F.expr(f"sum({name}) AS total_{name}") for name in measures),
     )
-    joined = reports.join(nested.hint("merge"), list(key), "left")
-    return joined.withColumn(kind, F.expr(f"if(wants_{kind}, coalesce({kind}, array()), NULL)"))

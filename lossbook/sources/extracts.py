@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,7 +58,7 @@ def profile_tables(tables: Tables, names: Iterable[str] = tuple(schemas.SOURCE_T
     # A placeholder that counts for nothing gives the columns of an empty table their row too.
     placeholders = values[0].sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
 
-    def described(field: int) -> F.Column:
+    def described(field: int) -> Column:
         return F.get(F.lit([column[field] for column in columns]), "column_id")
 
     return (

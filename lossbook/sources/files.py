@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 def read_payload_files(spark: SparkSession, paths: Sequence[str], id_column: str) -> DataFrame:
     """One row per file under ``paths``: ``id_column``, ``file_name``, ``uploaded_ts``, ``payload``.
 
-    The id is a hash of the file's path and so stays the same from run to run. ``uploaded_ts`` is
-    the time of the last change, in the session's zone. Spark passes over files of zero bytes.
+    ``uploaded_ts`` is the time of the last change, in the session's zone. The id is a hash of that
+    and the path, so it lasts until the file changes. Spark passes over files of zero bytes.
     """
     files = spark.read.format("binaryFile").load(list(paths))
     return files.selectExpr(
-        f"shiftrightunsigned(xxhash64(path), 1) AS {id_column}",
+        f"shiftrightunsigned(xxhash64(path, modificationTime), 1) AS {id_column}",
         "substring_index(path, '/', -1) AS file_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS uploaded_ts",
         "string(content) AS payload",

@@ -33,6 +33,11 @@ class BatchArchive:
         self.folder = CommitFolder(spark, f"{output}/{clock:{STAMP_FORMAT}}")
         self.documents = DocumentStore(spark, self.folder.root)
 
+    @staticmethod
+    def documents_for(spark: SparkSession, output: str, report_name: str) -> DocumentStore:
+        """The documents of the batch that a report belongs to; its name starts with the batch's stamp."""
+        return DocumentStore(spark, f"{output}/{'-'.join(report_name.split('-')[:2])}")
+
     def log(self) -> DataFrame:
         """The stored log entries."""
         return self.folder.read(LOG, LOG_ENTRY, file_format="json", **_JSON)

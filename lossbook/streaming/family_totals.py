@@ -16,7 +16,7 @@ from lossbook.operators.families import (
 )
 from lossbook.operators.utilization import UTILIZATION_CELL, bucket_small_counts
 from lossbook.schemas import INT, LONG, MONEY_TOTAL, TEXT, TIME, schema
-from lossbook.stores.keyed_table import KeyedTable
+from lossbook.sources.tables import Tables
 from lossbook.streaming.job import StreamJob
 
 _FAMILY_LINE = {"grpuid": LONG, "lob": TEXT, "lobdesc": TEXT}
@@ -28,10 +28,12 @@ _PUBLISHED = schema(**_FAMILY_LINE, benefit=TEXT, utilization=LONG)
 class FamilyExperience(StreamJob):
     """Premium, claims and loss ratio per family, line and year, from a stream of ``experience``."""
 
-    def __init__(self, spark: SparkSession, root: str, control: DataFrame):
-        super().__init__(root)
-        self._members = family_members(control)
-        self._totals = KeyedTable(spark, f"{root}/totals", _EXPERIENCE, [*_FAMILY_LINE, "expyr"])
+    inputs = ("experience",)
+
+    def __init__(self, spark: SparkSession, root: str, tables: Tables):
+        super().__init__(spark, root, tables)
+        self._members = family_members(tables["group_control"])
+        self._totals = self._table("totals", _EXPERIENCE, [*_FAMILY_LINE, "expyr"])
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         combine = [*totals(*MONEY_COLUMNS), F.expr("max(last_loadts) AS last_loadts")]
@@ -50,11 +52,13 @@ class UtilizationBuckets(StreamJob):
     always replaced as a whole, so a row that no longer holds goes when its successor comes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, control: DataFrame):
-        super().__init__(root)
-        self._members = family_members(control)
-        self._totals = KeyedTable(spark, f"{root}/private", _USES, list(_FAMILY_LINE))
-        self._published = KeyedTable(spark, f"{root}/published", _PUBLISHED, list(_FAMILY_LINE))
+    inputs = ("utilization",)
+
+    def __init__(self, spark: SparkSession, root: str, tables: Tables):
+        super().__init__(spark, root, tables)
+        self._members = family_members(tables["group_control"])
+        self._totals = self._table("private", _USES, list(_FAMILY_LINE))
+        self._published = self._table("published", _PUBLISHED, list(_FAMILY_LINE))
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         changes = total_by_member(delivery, self._members, UTILIZATION_CELL, ["utilization"])

@@ -10,11 +10,16 @@ exactly once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lossbook import schemas
+from lossbook.sources.tables import Tables
+from lossbook.stores.commits import CommitFolder
+from lossbook.stores.keyed_table import KeyedTable
 
 
 def read_deliveries(
@@ -28,10 +33,17 @@ def read_deliveries(
 
 
 class StreamJob(ABC):
-    """A job that keeps both its output and its progress under ``root``."""
+    """A job that keeps both its output and its progress under ``root``.
 
-    def __init__(self, root: str):
+    ``inputs`` names the tables that it reads as streams; ``tables`` holds those that are at rest.
+    """
+
+    inputs: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, root: str, tables: Tables):
+        self.spark = spark
         self.root = root
+        self.tables = tables
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the last stop. Look for deliveries every ``interval``, or else catch up and end."""
@@ -57,3 +69,9 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The output as of the last finished delivery."""
+
+    def _table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+
+    def _folder(self, name: str) -> CommitFolder:
+        return CommitFolder(self.spark, f"{self.root}/{name}")

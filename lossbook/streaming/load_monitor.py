@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from lossbook.functions.amounts import MONEY_COLUMNS, totals
 from lossbook.schemas import DATE, EXPERIENCE, LONG, MONEY_TOTAL, schema
-from lossbook.stores.commits import CommitFolder, write_dataset
-from lossbook.stores.keyed_table import KeyedTable
+from lossbook.sources.tables import Tables
+from lossbook.stores.commits import write_dataset
 from lossbook.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 183
@@ -29,10 +29,12 @@ class LoadMonitor(StreamJob):
     original, so a delivery reads back only the stretch of time that it covers.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root)
-        self._seen = CommitFolder(spark, f"{root}/seen")
-        self._days = KeyedTable(spark, f"{root}/days", _DAYS, ["load_date"])
+    inputs = ("experience",)
+
+    def __init__(self, spark: SparkSession, root: str, tables: Tables):
+        super().__init__(spark, root, tables)
+        self._seen = self._folder("seen")
+        self._days = self._table("days", _DAYS, ["load_date"])
 
     def apply(self, delivery: DataFrame, label: str) -> None:
         if not self._seen.find(label):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import totals
@@ -13,8 +13,8 @@ from lossbook.operators.requests import requested_numbers
 from lossbook.operators.run_history import ranked_run
 from lossbook.rules import LOOKBACK_DAYS
 from lossbook.schemas import LONG, TEXT, TIME, schema
-from lossbook.stores.commits import CommitFolder, write_dataset
-from lossbook.stores.keyed_table import KeyedTable
+from lossbook.sources.tables import Tables
+from lossbook.stores.commits import write_dataset
 from lossbook.streaming.job import StreamJob
 
 _LAST_RUNS = schema(grplist=TEXT, runts=TIME, username=TEXT, run_count=LONG)
@@ -28,9 +28,11 @@ _ARRIVAL = schema(set_id=LONG, grplist=TEXT, at=TIME, username=TEXT)
 class LastRuns(StreamJob):
     """The newest run and the number of distinct runs of every list, from a stream of ``utilization_log``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root)
-        self._lists = KeyedTable(spark, f"{root}/lists", _LAST_RUNS, ["grplist"])
+    inputs = ("utilization_log",)
+
+    def __init__(self, spark: SparkSession, root: str, tables: Tables):
+        super().__init__(spark, root, tables)
+        self._lists = self._table("lists", _LAST_RUNS, ["grplist"])
 
     def prepare(self, log: DataFrame) -> DataFrame:
         """Pass each distinct run on once: in the only delivery that has seen it so far.
@@ -42,7 +44,9 @@ class LastRuns(StreamJob):
         return seen.where("is_new").selectExpr(*log.columns, "1L AS run_count")
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        self._lists.merge(delivery, label, [*_of_newest_run("runts", "username"), *totals("run_count")])
+        if not self._lists.merge(delivery, label, [*_of_newest_run("runts", "username"), *totals("run_count")]):
+            # The table has this delivery, but Spark's state advances only when its rows are read.
+            delivery.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         warn_until = (F.col("runts") + days(LOOKBACK_DAYS)).alias("warn_until")
@@ -59,10 +63,12 @@ class RequestWarnings(StreamJob):
     request, so a run that comes late still corrects a stored warning.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root)
-        self._arrivals = CommitFolder(spark, f"{root}/arrivals")
-        self._warnings = KeyedTable(spark, f"{root}/warnings", _WARNINGS, ["set_id"])
+    inputs = ("report_requests", "utilization_log")
+
+    def __init__(self, spark: SparkSession, root: str, tables: Tables):
+        super().__init__(spark, root, tables)
+        self._arrivals = self._folder("arrivals")
+        self._warnings = self._table("warnings", _WARNINGS, ["set_id"])
 
     def prepare(self, requests: DataFrame, log: DataFrame) -> DataFrame:
         with_utilization = requests.where("coalesce(report_type, 'B') IN ('B', 'b', 'U', 'u')")
@@ -93,5 +99,5 @@ class RequestWarnings(StreamJob):
         return self._warnings.read()
 
 
-def _of_newest_run(*fields: str) -> list[F.Column]:
+def _of_newest_run(*fields: str) -> list[Column]:
     return [F.min(ranked_run())[name].alias(name) for name in fields]

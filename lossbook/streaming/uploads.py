@@ -22,17 +22,16 @@ class UploadedBatches(StreamJob):
     a scan of the facts. Create the job anew to pick up later postings.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, tables: Tables, settings: ReportSettings = DEFAULT_SETTINGS
-    ):
-        super().__init__(root)
+    inputs = ("batch_uploads",)
+
+    def __init__(self, spark: SparkSession, root: str, tables: Tables, settings: ReportSettings = DEFAULT_SETTINGS):
+        super().__init__(spark, root, tables)
         self.archive = UploadArchive(spark, root)
-        self._tables = tables
         self._settings = settings
 
     @cached_property
     def _book(self) -> Book:
-        book, folder = Book(self._tables), scratch_folder(self.archive.folder.spark, "book")
+        book, folder = Book(self.tables), scratch_folder(self.spark, "book")
         book.save(folder)
         return book.saved_in(folder)
 
