@@ -21,39 +21,45 @@ from lossbook.operators.skew import salted_join
 from lossbook.schemas import MONEY_TOTAL
 from lossbook.session import materialize
 
+_EACH_QUARTER = "PARTITION BY lob, incurred_quarter"
+
 
 def claims_development(experience: DataFrame) -> DataFrame:
     """The claims triangle: what each line and quarter had built up after every lag, in quarters.
 
     Every quarter is followed up to the latest load, including the lags without postings.
     """
-    latest = experience.selectExpr(_quarter_number("max(loadts)")).scalar()
-    postings = with_values(experience, "lob", "incurreddate").selectExpr(
-        "lob",
-        "trunc(incurreddate, 'quarter') AS incurred_quarter",
-        f"greatest({_quarter_number('loadts')} - {_quarter_number('incurreddate')}, 0) AS lag",
-        "incclaims",
+    in_all = f"sum(new_claims) OVER ({_EACH_QUARTER})"
+    return _triangle(experience).select(
+        *("lob", "incurred_quarter", "lag_quarters", "new_claims", "cumulative_claims"),
+        ratio("cumulative_claims", in_all).alias("share_of_latest"),
     )
-    by_lag = "OVER (PARTITION BY lob, incurred_quarter ORDER BY lag)"
-    last_lag = f"greatest(latest - {_quarter_number('incurred_quarter')}, 0)"
-    # Each lag with postings also stands for the empty lags after it, and the first for those before.
-    spans = (
-        postings.groupBy("lob", "incurred_quarter", "lag")
-        .agg(*totals("incclaims"))
-        .withColumn("latest", latest)
-        .selectExpr(
-            "*",
-            f"if(row_number() {by_lag} = 1, 0, lag) AS span_start",
-            f"coalesce(lead(lag) {by_lag} - 1, {last_lag}) AS span_end",
-        )
-    )
-    lags = spans.selectExpr("*", "explode(sequence(span_start, span_end)) AS lag_quarters").selectExpr(
-        "lob", "incurred_quarter", "lag_quarters", "if(lag_quarters = lag, incclaims, 0) AS new_claims"
+
+
+def completed_loss_ratios(experience: DataFrame) -> DataFrame:
+    """What each line and quarter's loss ratio will be once its late claims are in, by the chain ladder.
+
+    Reports understate recent quarters. A line's claims are taken to grow from one lag to the next
+    as they did over all its quarters that have come that far, and not at all where those had no
+    positive claims. ``development_factor`` is the growth that is still to come.
+    """
+    same_lag = "OVER (PARTITION BY lob, lag_quarters)"
+    later_lags = "OVER (PARTITION BY lob ORDER BY lag_quarters DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    steps = _triangle(experience).selectExpr(
+        "*",
+        f"double(sum(cumulative_claims) {same_lag}) AS after",
+        f"double(sum(cumulative_claims - new_claims) {same_lag}) AS before",
+        f"incurred_quarter = min(incurred_quarter) {same_lag} AS speaks_for_lag",
     )
-    so_far = "sum(new_claims) OVER (PARTITION BY lob, incurred_quarter ORDER BY lag_quarters)"
-    in_all = "sum(new_claims) OVER (PARTITION BY lob, incurred_quarter)"
-    return lags.withColumns(
-        {"cumulative_claims": F.expr(so_far).cast(MONEY_TOTAL), "share_of_latest": ratio(so_far, in_all)}
+    growth = "if(speaks_for_lag AND before > 0 AND after > 0, ln(after / before), 0)"
+    latest = steps.selectExpr("*", f"exp(coalesce(sum({growth}) {later_lags}, 0)) AS development_factor")
+    return latest.where("lag_quarters = last_lag").select(
+        *("lob", "incurred_quarter", "earnedprem"),
+        F.expr("cumulative_claims AS incclaims"),
+        ratio("cumulative_claims", "earnedprem").alias("loss_ratio"),
+        "development_factor",
+        F.expr("cumulative_claims * (development_factor - 1) AS outstanding_claims"),
+        ratio("cumulative_claims * development_factor", "earnedprem").alias("completed_ratio"),
     )
 
 
@@ -100,5 +106,38 @@ def restated_requests(checked: DataFrame, members: DataFrame, experience: DataFr
     )
 
 
+def _triangle(experience: DataFrame) -> DataFrame:
+    """One row per line, quarter and lag up to the quarter's ``last_lag``, with the quarter's whole premium."""
+    postings = with_values(experience, "lob", "incurreddate").selectExpr(
+        "lob",
+        "trunc(incurreddate, 'quarter') AS incurred_quarter",
+        f"greatest({_quarter_number('loadts')} - {_quarter_number('incurreddate')}, 0) AS lag",
+        *MONEY_COLUMNS,
+    )
+    latest_load = experience.selectExpr(_quarter_number("max(loadts)")).scalar()
+    last_lag = F.greatest(latest_load - F.expr(_quarter_number("incurred_quarter")), F.lit(0))
+    # Each lag with postings also stands for the empty lags after it, and the first for those before.
+    by_lag = f"OVER ({_EACH_QUARTER} ORDER BY lag)"
+    spans = (
+        postings.groupBy("lob", "incurred_quarter", "lag")
+        .agg(*totals(*MONEY_COLUMNS))
+        .withColumn("last_lag", last_lag)
+        .selectExpr(
+            "*",
+            f"if(row_number() {by_lag} = 1, 0, lag) AS span_start",
+            f"coalesce(lead(lag) {by_lag} - 1, last_lag) AS span_end",
+            f"sum(incclaims) {by_lag} AS claims_so_far",
+            f"sum(earnedprem) OVER ({_EACH_QUARTER}) AS premium",
+        )
+    )
+    money = MONEY_TOTAL.simpleString()
+    return spans.selectExpr("*", "explode(sequence(span_start, span_end)) AS lag_quarters").selectExpr(
+        *("lob", "incurred_quarter", "lag_quarters", "last_lag"),
+        "if(lag_quarters = lag, incclaims, 0) AS new_claims",
+        f"CAST(if(lag_quarters >= lag, claims_so_far, 0) AS {money}) AS cumulative_claims",
+        f"CAST(premium AS {money}) AS earnedprem",
+    )
+
+
 def _quarter_number(moment: str) -> str:
     return f"(4 * year({moment}) + quarter({moment}))"

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.analytics import benchmark, book, development, sketches
+from lossbook.analytics import benchmark, book, development, renewal, sketches
 from lossbook.data_folder import DataFolder
 from lossbook.operators.experience import experience_summary
-from lossbook.rules import AS_OF_YEARS
+from lossbook.rules import AS_OF, AS_OF_YEARS
 from lossbook.session import scratch_folder
 
 
@@ -58,6 +58,22 @@ def claims_development(spark: SparkSession, sf_dir: str) -> DataFrame:
     return development.claims_development(DataFolder(spark, sf_dir)["experience"])
 
 
+def completed_loss_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each quarter's loss ratio will be once its late claims are in."""
+    return development.completed_loss_ratios(DataFolder(spark, sf_dir)["experience"])
+
+
+def pooled_loss_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every family's loss ratio over the default period, with shock claims shared across the line."""
+    data = DataFolder(spark, sf_dir)
+    return renewal.pooled_loss_ratios(data["experience"], data.book.members, AS_OF_YEARS)
+
+
+def group_persistency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many groups each line won, kept and lost from year to year."""
+    return renewal.group_persistency(DataFolder(spark, sf_dir)["experience"], AS_OF.year)
+
+
 def restated_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each request's figures have moved since it was submitted."""
     data = DataFolder(spark, sf_dir)

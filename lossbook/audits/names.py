@@ -7,77 +7,41 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.text import STATE_CODE, ascii_upper
 from lossbook.operators.families import with_values
-from lossbook.operators.skew import hot_keys, salted_join
-from lossbook.session import materialize, spread
-
-MIN_SIMILARITY = 0.8
-
-# Two names are compared if all MinHash values of one band agree. At the least similarity that
-# counts, some band does for 1 - (1 - 0.8**7)**32 = 99.95% of pairs; at 0.25, for 0.2%.
-_BANDS = 32
-_HASHES_PER_BAND = 7
+from lossbook.operators.similarity import similar_sets
+from lossbook.operators.skew import ROWS_PER_SALT, hot_keys, lookup_join, salted_join
+from lossbook.session import materialize_and_measure
 
 
 def similar_family_names(control: DataFrame) -> DataFrame:
-    """Pairs of families whose names share at least ``MIN_SIMILARITY`` of their three-letter runs.
+    """The pairs of families whose names share at least four fifths of their three-letter runs.
 
-    Every similarity is exact, and pairs with equal runs are always found. Families with equal runs
-    are searched for as one, so a name that is copied a million times adds no candidates.
+    Every similarity is exact. Pairs with equal runs are always found; of those right at the
+    threshold about one in 2,000 is missed. Families with equal runs are searched for as one, so a
+    name that is copied a million times adds no comparisons.
     """
-    families = materialize(_family_trigrams(control))
-    spellings = families.select("spelling", "trigrams").distinct()
-    alike = materialize(_similar_spellings(spellings)).unionByName(
-        families.groupBy("spelling")
-        .count()
-        .where("count > 1")
-        .selectExpr("spelling", "spelling AS other", "1D AS similarity")
+    named = _family_trigrams(control)
+    spellings = named.groupBy("tokens").agg(F.min("grpuid").alias("id"), F.count("*").alias("copies"))
+    families, found = materialize_and_measure(lookup_join(named, spellings, ["tokens"]), copies=F.max("copies"))
+    first_families = families.where("grpuid = id")
+    alike = similar_sets(first_families.select("id", "tokens")).union(
+        first_families.where("copies > 1").selectExpr("id", "id AS other_id", "1D")
     )
 
-    on = ["spelling"]
-    common = hot_keys(families, "spelling")
-    first = salted_join(families.selectExpr("spelling", "grpuid AS a"), alike, on, common)
-    first = first.selectExpr("a", "similarity", "spelling = other AS is_same", "other AS spelling")
-    pairs = salted_join(first, families.selectExpr("spelling", "grpuid AS b"), on, hot_keys(first, "spelling"), common)
+    common = hot_keys(families, "id") if (found["copies"] or 0) > ROWS_PER_SALT else None
+    halves = salted_join(families.selectExpr("id", "grpuid AS a"), alike, ["id"], common).selectExpr(
+        "a", "similarity", "id = other_id AS is_same", "other_id AS id"
+    )
+    common_partners = None if common is None else hot_keys(halves, "id")
+    pairs = salted_join(halves, families.selectExpr("id", "grpuid AS b"), ["id"], common_partners, common)
     return pairs.where("a < b OR NOT is_same").selectExpr(
         "least(a, b) AS grpuid_a", "greatest(a, b) AS grpuid_b", "similarity"
     )
 
 
 def _family_trigrams(control: DataFrame) -> DataFrame:
-    """Each named family's sorted set of ``trigrams``, and the same set as one text, ``spelling``."""
+    """The sorted three-letter runs of each family's name, without state codes, case or punctuation."""
     names = with_values(control, "grpuid", "prmgrpname").groupBy("grpuid").agg(F.min("prmgrpname").alias("name"))
     without_codes = ascii_upper(F.regexp_replace("name", STATE_CODE, ""))
     letters = F.regexp_replace(without_codes, r"[\p{ASCII}&&[^A-Z0-9]]", "")
     runs = F.regexp_extract_all(letters, F.lit("(?s)(?=(...))."), 1)
-    return (
-        names.select("grpuid", F.sort_array(F.array_distinct(runs)).alias("trigrams"))
-        .where("size(trigrams) > 0")
-        .selectExpr("*", "array_join(trigrams, '') AS spelling")
-    )
-
-
-def _similar_spellings(spellings: DataFrame) -> DataFrame:
-    """Each pair of different trigram sets that are similar enough, once, as ``spelling`` and ``other``."""
-    minimums = (f"array_min(transform(codes, code -> hash(code, band, {n})))" for n in range(_HASHES_PER_BAND))
-    bands = f"transform(sequence(1, {_BANDS}), band -> xxhash64(band, {', '.join(minimums)}))"
-    coded = spread(spellings.selectExpr("*", "transform(trigrams, trigram -> hash(trigram)) AS codes"))
-    numbered = materialize(
-        coded.selectExpr("monotonically_increasing_id() AS id", "spelling", "trigrams", f"{bands} AS buckets")
-    )
-    buckets = numbered.selectExpr("id", "explode(buckets) AS bucket")
-    crowded = hot_keys(buckets, "bucket")
-    candidates = (
-        salted_join(buckets, buckets.withColumnRenamed("id", "other_id"), ["bucket"], crowded, crowded)
-        .where("id < other_id")
-        .select("id", "other_id")
-        .distinct()
-    )
-    others = numbered.selectExpr("id AS other_id", "spelling AS other", "trigrams AS other_trigrams")
-    shared = "size(array_intersect(trigrams, other_trigrams))"
-    similarity = f"{shared} / (size(trigrams) + size(other_trigrams) - {shared})"
-    return (
-        candidates.join(numbered, "id")
-        .join(others, "other_id")
-        .selectExpr("spelling", "other", f"{similarity} AS similarity")
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-    )
+    return names.where(F.length(letters) >= 3).select("grpuid", F.sort_array(F.array_distinct(runs)).alias("tokens"))

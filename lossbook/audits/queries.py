@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.audits import control, figures, names, requests, runs
+from lossbook.audits import control, figures, names, postings, requests, runs
 from lossbook.data_folder import DataFolder
 from lossbook.rules import AS_OF
 
@@ -53,6 +53,17 @@ def small_count_disclosure(spark: SparkSession, sf_dir: str) -> DataFrame:
     return figures.small_count_disclosure(data.plan(), data.book)
 
 
+def line_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stray spellings of a line that split report sections, each with the usual one."""
+    data = DataFolder(spark, sf_dir)
+    return postings.line_spellings(data["experience"], data["utilization"])
+
+
+def premium_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The unbilled quarters in the middle of a group's cover, which inflate its loss ratio."""
+    return postings.premium_gaps(DataFolder(spark, sf_dir)["experience"])
+
+
 def repeat_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The past utilization runs that repeated an earlier one within the look-back."""
     return runs.repeat_run_audit(DataFolder(spark, sf_dir)["utilization_log"])

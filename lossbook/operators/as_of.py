@@ -4,17 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def aggregate_as_of(
-    probes: DataFrame,
-    events: DataFrame,
-    on: Sequence[str],
-    aggregates: Mapping[str, str],
-    *,
-    forward: bool = False,
+    probes: DataFrame, events: DataFrame, on: Sequence[str], aggregates: Mapping[str, str], *, forward: bool = False
 ) -> DataFrame:
     """Give each probe the aggregates of all events with its key up to its own time, inclusive.
 
@@ -23,42 +18,35 @@ def aggregate_as_of(
     ``forward``, the events from the probe's time onwards count instead.
 
     A range join would pair every probe with every event of its key, and a plain window would sort
-    a hot key in one task. Here a key's rows are sorted a day at a time, and each day starts from
-    the running total of the days before it.
+    a hot key in one task. Here a key's distinct moments are sorted a day at a time, and each day
+    starts from the running total of the days before it.
     """
-    day = [*on, "_day"]
-    direction = F.desc if forward else F.asc
-
-    def combined(window: Window | None = None) -> list[Column]:
-        columns = {name: F.expr(f"{function}({name})") for name, function in aggregates.items()}
-        return [(value.over(window) if window else value).alias(name) for name, value in columns.items()]
-
-    probe_rows = probes.selectExpr("*", "date(at) AS _day", "true AS _is_probe")
-    moments = events.groupBy(*on, "at").agg(*combined()).selectExpr("*", "date(at) AS _day")
-
-    earlier_days = Window.partitionBy(*on).orderBy(direction("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    key, day = ", ".join(on), [*on, "_day"]
+    direction = "DESC" if forward else "ASC"
+
+    def combined(window: str = "") -> list[Column]:
+        return [F.expr(f"{function}({name}) {window} AS {name}") for name, function in aggregates.items()]
+
+    is_probed = F.expr("bool_or(_is_probed) AS _is_probed")
+    moments = (
+        probes.selectExpr(*on, "at", "true AS _is_probed")
+        .unionByName(events.select(*on, "at", *aggregates), allowMissingColumns=True)
+        .groupBy(*on, "at")
+        .agg(F.expr("date(at) AS _day"), is_probed, *combined())
+    )
+    days_before = f"OVER (PARTITION BY {key} ORDER BY _day {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     openings = (
-        _stack(moments, probe_rows.select(*day, "_is_probe"))
-        .groupBy(*day)
-        .agg(*combined(), F.bool_or("_is_probe").alias("_is_probed"))
-        .select(*day, "_is_probed", *combined(earlier_days))
+        moments.groupBy(*day)
+        .agg(is_probed, *combined())
+        .select(*day, "_is_probed", *combined(days_before))
         .where("_is_probed")
+        .drop("_is_probed")
     )
-
-    # An opening row has no time and sorts first; at equal times events sort before probes.
-    by_time = F.desc_nulls_first("at") if forward else F.asc_nulls_first("at")
-    so_far = (
-        Window.partitionBy(*day)
-        .orderBy(by_time, F.asc_nulls_first("_is_probe"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        _stack(_stack(probe_rows, moments), openings)
-        .select(*probes.columns, "_is_probe", *combined(so_far))
-        .where("_is_probe")
-        .drop("_is_probe")
+    # An opening row has no time, and so comes first in its day.
+    so_far = f"OVER (PARTITION BY {key}, _day ORDER BY at {direction} NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    answers = (
+        moments.unionByName(openings, allowMissingColumns=True)
+        .select(*on, "at", "_is_probed", *combined(so_far))
+        .where("_is_probed")
     )
-
-
-def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    return upper.unionByName(lower, allowMissingColumns=True)
+    return probes.join(answers, [*on, "at"]).select(*probes.columns, *aggregates)

@@ -8,6 +8,7 @@ from itertools import combinations
 
 from lossbook.analytics import queries, sketches
 from lossbook.audits.names import similar_family_names
+from lossbook.operators.skew import ROWS_PER_SALT
 from lossbook.sources.tables import Tables
 from tests.support import DEFINITIONS, frame, listing, query, records, values
 
@@ -117,3 +118,18 @@ def test_similar_names_near_the_threshold_and_with_many_copies(spark):
     names = [name for stem in stems for name in (stem, stem[:-2], stem + "xyz", f"(ab) {stem[1:]}")]
     names += [stems[0]] * 40 + [stems[0] + "Q"] * 30 + ["AB", "", "..."] * 2
     check_similar_names(frame(spark, "group_control", [listing("1", n, name=name) for n, name in enumerate(names)]))
+
+
+def test_similar_names_among_many_with_a_common_stem(spark):
+    draw = random.Random(13)
+    endings = ["".join(draw.choices("0123456789", k=draw.randrange(2, 9))) for _ in range(300)]
+    names = [f"CONSOLIDATED FREIGHTWAYS {ending}" for ending in endings]
+    check_similar_names(frame(spark, "group_control", [listing("1", n, name=name) for n, name in enumerate(names)]))
+
+
+def test_a_name_with_very_many_copies_gives_all_its_pairs(spark):
+    copies = ROWS_PER_SALT + 100
+    names = ["NORTHERN DAIRY COOPERATIVE"] * copies + ["Northern Dairy Co-operatives"] * 2
+    control = frame(spark, "group_control", [listing("1", n, name=name) for n, name in enumerate(names)])
+    pairs = similar_family_names(control).selectExpr("count(*)", "count(DISTINCT grpuid_a, grpuid_b)")
+    assert tuple(pairs.first()) == (math.comb(len(names), 2),) * 2
