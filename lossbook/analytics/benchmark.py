@@ -19,9 +19,7 @@ def request_benchmark(summary: DataFrame, experience: DataFrame) -> DataFrame:
     book = (
         experience.groupBy("lob", "expyr")
         .agg(*totals(*MONEY_COLUMNS))
-        .selectExpr(
-            "lob", "expyr", "if(earnedprem > 0, double(incclaims) / double(earnedprem), 0) AS book_ratio"
-        )
+        .selectExpr("lob", "expyr", "if(earnedprem > 0, double(incclaims) / double(earnedprem), 0) AS book_ratio")
     )
     to_expected = f"if(expected_claims >= {MIN_EXPECTED_CLAIMS}, double(incclaims) / expected_claims, NULL)"
     return (

@@ -59,7 +59,7 @@ def loss_ratio_trend(experience: DataFrame, members: DataFrame) -> DataFrame:
         return ratio(f"sum(incclaims) {frame}", f"sum(earnedprem) {frame}")
 
     return total_by_family(experience, members, ["lob", "expyr"], MONEY_COLUMNS).select(
-        *("grpuid", "lob", "expyr", *MONEY_COLUMNS),
+        "grpuid", "lob", "expyr", *MONEY_COLUMNS,
         loss_ratio(),
         over_years("1 PRECEDING", "1 PRECEDING").alias("prior_ratio"),
         over_years("2 PRECEDING", "CURRENT ROW").alias("three_year_ratio"),
@@ -97,7 +97,7 @@ def cost_per_use(experience: DataFrame, utilization: DataFrame, members: DataFra
     facts = experience.unionByName(utilization, allowMissingColumns=True)
     measures = ["incclaims", "inforcecerts", "utilization"]
     return total_by_family(facts, members, ["lob"], measures).selectExpr(
-        *("grpuid", "lob", "incclaims", "utilization"),
+        "grpuid", "lob", "incclaims", "utilization",
         f"inforcecerts / {QUARTERS_PER_YEAR} AS member_years",
         "if(member_years > 0, 1000D * utilization / member_years, NULL) AS uses_per_thousand",
         "if(utilization > 0, double(incclaims) / utilization, NULL) AS cost_per_use",

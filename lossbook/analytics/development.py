@@ -7,17 +7,9 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS, count_total, money_total, ratio, totals
 from lossbook.operators.as_of import aggregate_as_of
-from lossbook.operators.experience import EXPERIENCE_CELL, PERIOD, filter_experience_years
-from lossbook.operators.families import (
-    FAMILY_KEY,
-    popular_families,
-    resolve_families,
-    total_by_family,
-    total_by_member,
-    with_values,
-)
+from lossbook.operators.experience import EXPERIENCE_CELL, member_experience
+from lossbook.operators.families import mark_shared, total_by_member, with_values
 from lossbook.operators.requests import route_sections
-from lossbook.operators.skew import salted_join
 from lossbook.schemas import MONEY_TOTAL
 from lossbook.session import materialize
 
@@ -31,7 +23,7 @@ def claims_development(experience: DataFrame) -> DataFrame:
     """
     in_all = f"sum(new_claims) OVER ({_EACH_QUARTER})"
     return _triangle(experience).select(
-        *("lob", "incurred_quarter", "lag_quarters", "new_claims", "cumulative_claims"),
+        "lob", "incurred_quarter", "lag_quarters", "new_claims", "cumulative_claims",
         ratio("cumulative_claims", in_all).alias("share_of_latest"),
     )
 
@@ -54,7 +46,7 @@ def completed_loss_ratios(experience: DataFrame) -> DataFrame:
     growth = "if(speaks_for_lag AND before > 0 AND after > 0, ln(after / before), 0)"
     latest = steps.selectExpr("*", f"exp(coalesce(sum({growth}) {later_lags}, 0)) AS development_factor")
     return latest.where("lag_quarters = last_lag").select(
-        *("lob", "incurred_quarter", "earnedprem"),
+        "lob", "incurred_quarter", "earnedprem",
         F.expr("cumulative_claims AS incclaims"),
         ratio("cumulative_claims", "earnedprem").alias("loss_ratio"),
         "development_factor",
@@ -67,40 +59,46 @@ def restated_requests(checked: DataFrame, members: DataFrame, experience: DataFr
     """Each request's totals now, and as they stood when it was submitted.
 
     The earlier view is today's less what was loaded later. Only postings after the oldest request
-    are needed one by one for that; all others are read as yearly totals.
+    are needed one by one for that; all others are read as yearly totals. So that no posting is
+    copied, each belongs to one ``account``: its family, or its group if families share that.
     """
     requests = route_sections(checked, "experience")
     postings = with_values(experience, *EXPERIENCE_CELL)
-    reached = resolve_families(requests, members, ["set_id", "submitted_ts", *PERIOD]).selectExpr(
-        "set_id", "grpuid", *PERIOD, "submitted_ts + INTERVAL 1 MICROSECOND AS at"
+    accounts = mark_shared(members).selectExpr(
+        "grpnum", "grpuid", "first_grpuid",
+        "if(is_shared, 'group ' || grpnum, 'family ' || grpuid) AS account",
+        "if(is_shared, 1, listings) AS listings",
+        "if(is_shared, listings, 1) AS weight",
     )
-    yearly = total_by_family(postings, members, ["expyr"], MONEY_COLUMNS).selectExpr(
-        "grpuid", "expyr", "earnedprem AS premium", "incclaims AS claims"
+    yearly = (
+        total_by_member(postings, accounts, ["expyr"], MONEY_COLUMNS)
+        .groupBy("grpuid", "account", "weight", "expyr")
+        .agg(money_total("earnedprem").alias("premium"), money_total("incclaims").alias("claims"))
     )
-    now = filter_experience_years(
-        salted_join(reached, yearly, FAMILY_KEY, popular_families(requests, members))
+    now = member_experience(requests, members, yearly, ["set_id", "submitted_ts"]).selectExpr(
+        "set_id", "account", "weight", "expyr", "premium", "claims", "submitted_ts + INTERVAL 1 MICROSECOND AS at"
     )
 
     recent = postings.where(F.col("loadts") > requests.selectExpr("min(submitted_ts)").scalar())
-    arrivals = total_by_member(recent, members, ["expyr", "loadts"], MONEY_COLUMNS)
+    arrivals = total_by_member(recent, accounts.where("grpuid = first_grpuid"), ["expyr", "loadts"], MONEY_COLUMNS)
     with_later = aggregate_as_of(
-        materialize(now.drop(*PERIOD)),
+        materialize(now),
         arrivals.withColumnRenamed("loadts", "at"),
-        ["grpuid", "expyr"],
+        ["account", "expyr"],
         dict.fromkeys([*MONEY_COLUMNS, "row_count"], "sum"),
         forward=True,
     )
     views = with_later.groupBy("set_id").agg(
-        money_total("premium - coalesce(earnedprem, 0)").alias("premium_then"),
-        money_total("claims - coalesce(incclaims, 0)").alias("claims_then"),
-        money_total("premium").alias("premium_now"),
-        money_total("claims").alias("claims_now"),
-        count_total("row_count").alias("later_rows"),
+        money_total("weight * (premium - coalesce(earnedprem, 0))").alias("premium_then"),
+        money_total("weight * (claims - coalesce(incclaims, 0))").alias("claims_then"),
+        money_total("weight * premium").alias("premium_now"),
+        money_total("weight * claims").alias("claims_now"),
+        count_total("weight * row_count").alias("later_rows"),
     )
     return views.select(
-        *("set_id", "premium_then", "claims_then"),
+        "set_id", "premium_then", "claims_then",
         ratio("claims_then", "premium_then").alias("ratio_then"),
-        *("premium_now", "claims_now"),
+        "premium_now", "claims_now",
         ratio("claims_now", "premium_now").alias("ratio_now"),
         "later_rows",
     )
@@ -132,7 +130,7 @@ def _triangle(experience: DataFrame) -> DataFrame:
     )
     money = MONEY_TOTAL.simpleString()
     return spans.selectExpr("*", "explode(sequence(span_start, span_end)) AS lag_quarters").selectExpr(
-        *("lob", "incurred_quarter", "lag_quarters", "last_lag"),
+        "lob", "incurred_quarter", "lag_quarters", "last_lag",
         "if(lag_quarters = lag, incclaims, 0) AS new_claims",
         f"CAST(if(lag_quarters >= lag, claims_so_far, 0) AS {money}) AS cumulative_claims",
         f"CAST(premium AS {money}) AS earnedprem",

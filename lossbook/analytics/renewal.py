@@ -38,7 +38,7 @@ def pooled_loss_ratios(
         .agg(*totals(*MONEY_COLUMNS), money_total("pooled").alias("pooled_claims"))
     )
     return lookup_join(families, rates, ["lob"]).select(
-        *("grpuid", "lob", *MONEY_COLUMNS),
+        "grpuid", "lob", *MONEY_COLUMNS,
         loss_ratio(),
         "pooled_claims",
         F.expr("earnedprem * rate AS pooling_charge"),

@@ -18,9 +18,7 @@ from lossbook.stores.keyed_table import KeyedTable
 # 2**14 registers: 8 KB a sketch and a standard error of 0.8%.
 _HLL_BITS = 14
 _BENEFIT = ("lob", "benefitdescription")
-_BENEFIT_SKETCH = schema(
-    load_year=INT, lob=TEXT, benefitdescription=TEXT, utilization=LONG, groups=BinaryType()
-)
+_BENEFIT_SKETCH = schema(load_year=INT, lob=TEXT, benefitdescription=TEXT, utilization=LONG, groups=BinaryType())
 
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimated percentile is off by at most one part in this many.
@@ -60,9 +58,7 @@ def approx_loss_ratio_percentiles(experience: DataFrame) -> DataFrame:
     )
 
 
-def approx_frequent_numbers(
-    requests: DataFrame, min_share: float = 0.002, tolerance: float = 0.001
-) -> DataFrame:
+def approx_frequent_numbers(requests: DataFrame, min_share: float = 0.002, tolerance: float = 0.001) -> DataFrame:
     """The numbers that make up at least ``min_share`` of all mentions, in one pass.
 
     A count is off by less than ``tolerance`` of all mentions, and no number is returned whose share

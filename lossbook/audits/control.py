@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import totals
-from lossbook.operators.families import IS_PRIMARY, family_members, shared_numbers, with_values
+from lossbook.operators.families import IS_PRIMARY, mark_shared, with_values
 from lossbook.operators.graphs import connected_components, follow_pointers
 from lossbook.operators.skew import lookup_join
 from lossbook.rules import CURRENT_SYSTEMS
+from lossbook.session import materialize
 
 
 def audit_group_control(control: DataFrame) -> DataFrame:
@@ -25,14 +26,14 @@ def audit_group_control(control: DataFrame) -> DataFrame:
         )
     )
     families = (
-        lookup_join(per_number, shared_numbers(family_members(control)), ["grpnum"], "left")
+        mark_shared(per_number)
         .groupBy("grpuid")
         .agg(
             *totals("row_count"),
             F.expr("count(grpnum) AS number_count"),
             *totals("primary_count", "unnamed_primaries"),
             F.expr("count_if(grpnum IS NOT NULL AND row_count > 1) AS repeated_numbers"),
-            F.expr("count(first_grpuid) AS shared_numbers"),
+            F.expr("count_if(is_shared) AS shared_numbers"),
             F.expr("bool_or(grpnum IS NOT NULL AND current_rows > 0) AS reachable"),
         )
     )
@@ -42,28 +43,18 @@ def audit_group_control(control: DataFrame) -> DataFrame:
 
 def linked_families(control: DataFrame) -> DataFrame:
     """Every family with its cluster: the families tied to it by chains of shared group numbers."""
-    members = family_members(control)
+    listings = materialize(mark_shared(with_values(control, "grpuid").select("grpuid", "grpnum").distinct()))
     # Tying each family to a number's first family connects them without forming all pairs.
-    edges = lookup_join(members, shared_numbers(members), ["grpnum"]).selectExpr(
-        "grpuid AS a", "first_grpuid AS b"
-    )
-    roots = connected_components(edges).withColumnRenamed("node", "grpuid")
-
+    roots = connected_components(listings.selectExpr("grpuid AS a", "first_grpuid AS b"))
     # A number is counted for its first family alone, and so once for the cluster.
-    owners = members.groupBy("grpnum").agg(F.min("grpuid").alias("grpuid"))
     families = (
-        with_values(control, "grpuid")
-        .selectExpr("grpuid", "0 AS number_count")
-        .union(owners.selectExpr("grpuid", "1"))
-        .groupBy("grpuid")
-        .agg(*totals("number_count"))
-        .join(roots, "grpuid", "left")
+        listings.groupBy("grpuid")
+        .agg(F.expr("count(grpnum) FILTER (WHERE grpuid = first_grpuid) AS number_count"))
+        .join(roots.withColumnRenamed("node", "grpuid"), "grpuid", "left")
         .selectExpr("grpuid", "coalesce(root, grpuid) AS cluster_id", "number_count")
     )
     clusters = families.groupBy("cluster_id").agg(F.count("*").alias("family_count"), *totals("number_count"))
-    return lookup_join(families.drop("number_count"), clusters, ["cluster_id"]).select(
-        "grpuid", *clusters.columns
-    )
+    return lookup_join(families.drop("number_count"), clusters, ["cluster_id"]).select("grpuid", *clusters.columns)
 
 
 def ultimate_primary(control: DataFrame) -> DataFrame:

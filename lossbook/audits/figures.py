@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import money_total
 from lossbook.operators.experience import EXPERIENCE_CELL, PERIOD, filter_experience_years
-from lossbook.operators.families import (
-    FAMILY_KEY,
-    popular_families,
-    resolve_families,
-    shared_numbers,
-    with_values,
-)
+from lossbook.operators.families import FAMILY_KEY, mark_shared, popular_families, resolve_families, with_values
 from lossbook.operators.requests import route_sections
 from lossbook.operators.skew import hot_keys, lookup_join, salted_join
 from lossbook.operators.utilization import UTILIZATION_CELL
@@ -34,9 +28,7 @@ def reconcile_report_totals(checked: DataFrame, book: Book, experience: DataFram
         resolve_families(requests, members, ["set_id", *PERIOD]), headed, FAMILY_KEY, "left"
     ).selectExpr("set_id", "grpuid", *PERIOD, "via_current_system AND has_head IS NOT NULL AS listed")
 
-    marked = lookup_join(members, shared_numbers(members), ["grpnum"], "left").selectExpr(
-        "*", "if(first_grpuid IS NULL, NULL, grpnum) AS shared_number"
-    )
+    marked = mark_shared(members).selectExpr("*", "if(is_shared, grpnum, NULL) AS shared_number")
     premium = (
         with_values(experience, "grpnum", *EXPERIENCE_CELL)
         .groupBy("grpnum", "expyr")

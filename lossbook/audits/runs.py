@@ -70,6 +70,4 @@ def missed_run_warnings(
     )
     warned = last_run_warning(checked, last_runs(recent), lookback_days)
     unwarned = route_sections(checked, "utilization").join(warned, "set_id", "left_anti")
-    return lookup_join(resolve_families(unwarned, members), touched, FAMILY_KEY).select(
-        "set_id", *touched.columns
-    )
+    return lookup_join(resolve_families(unwarned, members), touched, FAMILY_KEY).select("set_id", *touched.columns)

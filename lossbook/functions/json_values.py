@@ -32,9 +32,7 @@ def with_document(files: DataFrame) -> DataFrame:
         "*", "explode(array(try_parse_json('[' || payload || ',' || xxhash64(payload) || ']'))) AS _sealed"
     )
     is_whole = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload)"
-    return sealed.selectExpr(
-        "* EXCEPT (_sealed)", f"if({is_whole}, variant_get(_sealed, '$[0]'), NULL) AS document"
-    )
+    return sealed.selectExpr("* EXCEPT (_sealed)", f"if({is_whole}, variant_get(_sealed, '$[0]'), NULL) AS document")
 
 
 def member(value: Column | str, path: str) -> Column:

@@ -69,10 +69,11 @@ def resume_batch(
     parts = int(first.label.removeprefix(_BOOK_FOR_PARTS))
     stored = {commit.label for commit in finished}
     missing = [part for part in range(parts) if f"part-{part}" not in stored]
+    saved_book = book.saved_in(first.path)
     for part in missing[:max_parts]:
         checked = validate_requests(requests.where(f"pmod(xxhash64(set_id), {parts}) = {part}"), clock)
         with folder.commit(f"part-{part}") as path:
-            write_run_log(store_reports(checked, book.saved_in(first.path), path, settings), path)
+            write_run_log(store_reports(checked, saved_book, path, settings), path)
     return archive
 
 

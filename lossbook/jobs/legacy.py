@@ -9,23 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS, loss_ratio, totals
-from lossbook.operators.experience import (
-    EXPERIENCE_CELL,
-    experience_summary,
-    member_experience,
-    printed_figures,
-)
+from lossbook.operators.experience import EXPERIENCE_CELL, experience_summary, member_experience, printed_figures
 from lossbook.operators.families import family_members, group_roster, total_by_member
 from lossbook.operators.requests import validate_requests
 from lossbook.plans.book import Book
 from lossbook.plans.rendering import STANDARD_LAYOUT, Layout, render_reports
 from lossbook.plans.reports import nest_experience, with_roster, with_sections
 from lossbook.session import materialize
-from lossbook.sources.legacy_configs import (
-    LEGACY_REQUEST_KEY,
-    read_legacy_requests,
-    validate_legacy_configs,
-)
+from lossbook.sources.legacy_configs import LEGACY_REQUEST_KEY, read_legacy_requests, validate_legacy_configs
 from lossbook.sources.tables import Tables
 from lossbook.stores.commits import CommitFolder, write_dataset, write_datasets
 from lossbook.stores.documents import write_reports

@@ -12,16 +12,7 @@ from pyspark.sql import functions as F
 
 from lossbook.data_folder import DataFolder
 from lossbook.functions.dates import wall_clock
-from lossbook.jobs import (
-    batch,
-    experience_totals,
-    legacy,
-    quarantine,
-    reissue,
-    run_recording,
-    single_reports,
-    uploads,
-)
+from lossbook.jobs import batch, experience_totals, legacy, quarantine, reissue, run_recording, single_reports, uploads
 from lossbook.plans import run_log
 from lossbook.plans.batch_plan import COMBINED_REPORT, report_names
 from lossbook.plans.book import FACT_TABLES, Book
@@ -46,9 +37,7 @@ def resume_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run half the batch, then the rest, then start it once more; count what each request has stored."""
     data, output = DataFolder(spark, sf_dir), scratch_folder(spark, "batch")
     for max_parts in (1, None, None):
-        archive = batch.resume_batch(
-            data["report_requests"], data.tables, AS_OF, output, parts=2, max_parts=max_parts
-        )
+        archive = batch.resume_batch(data["report_requests"], data.tables, AS_OF, output, parts=2, max_parts=max_parts)
     return archive.inventory()
 
 

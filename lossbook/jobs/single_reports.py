@@ -18,9 +18,7 @@ from lossbook.stores.commits import CommitFolder, write_dataset, write_datasets
 _KEY = ["input_id"]
 
 
-def run_single_reports(
-    inputs: DataFrame, output: str, settings: ReportSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def run_single_reports(inputs: DataFrame, output: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Store and return one nested report, with its ``html``, for every usable file.
 
     Each run adds one commit to ``output``. Beside the ``reports`` it holds the decoded ``rows`` and
@@ -51,16 +49,12 @@ def printed_lines(reports: DataFrame) -> DataFrame:
         exploded = reports.selectExpr(*_KEY, "title", f"posexplode(flatten({per_section})) AS (i, line)")
         return exploded.selectExpr(*_KEY, f"'{kind}' AS section", "i + 1 AS pos", "title", "line.*")
 
-    return lines("experience", experience).unionByName(
-        lines("utilization", utilization), allowMissingColumns=True
-    )
+    return lines("experience", experience).unionByName(lines("utilization", utilization), allowMissingColumns=True)
 
 
 def _assemble(files: DataFrame, rows: DataFrame, settings: ReportSettings) -> DataFrame:
     """Experience rows are printed as they were handed in; uses are totalled, because they are folded."""
-    roster = rows.where("section = 'roster'").withColumnsRenamed(
-        {"prmsystem": "grpsystem", "prmgrpnum": "grpnum"}
-    )
+    roster = rows.where("section = 'roster'").withColumnsRenamed({"prmsystem": "grpsystem", "prmgrpnum": "grpnum"})
     experience = with_values(rows, *EXPERIENCE_CELL).fillna(0, MONEY_COLUMNS)
     utilization = (
         with_values(rows, *UTILIZATION_CELL)

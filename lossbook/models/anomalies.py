@@ -45,9 +45,9 @@ def unusual_experience(
     )
     families = members.groupBy("grpnum").agg(F.min("grpuid").alias("grpuid"))
     return flagged.join(families, "grpnum", "left").selectExpr(
-        *("grpnum", "grpuid", "lob", f"{year:d} AS expyr", "measure", "value", "usual_value"),
+        "grpnum", "grpuid", "lob", f"{year:d} AS expyr", "measure", "value", "usual_value",
         "if(score > 0, 'high', 'low') AS direction",
-        *("score", "peer_count"),
+        "score", "peer_count",
     )
 
 

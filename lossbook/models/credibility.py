@@ -29,7 +29,7 @@ def credibility_loss_ratios(experience: DataFrame) -> DataFrame:
         )
     )
     return lookup_join(groups, _line_structure(groups), ["lob"]).selectExpr(
-        *("grpnum", "lob", "earnedprem", "own_ratio", "line_ratio"),
+        "grpnum", "lob", "earnedprem", "own_ratio", "line_ratio",
         "coalesce(double(earnedprem) / (double(earnedprem) + half_trust_premium), 0) AS credibility",
         "line_ratio + credibility * (own_ratio - line_ratio) AS blended_ratio",
     )

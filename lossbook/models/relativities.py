@@ -28,9 +28,7 @@ _MAX_PASSES = 500
 _MAX_LOG_STEP = 2.0
 
 
-def group_relativities(
-    experience: DataFrame, max_newton_line_years: int = MAX_NEWTON_LINE_YEARS
-) -> DataFrame:
+def group_relativities(experience: DataFrame, max_newton_line_years: int = MAX_NEWTON_LINE_YEARS) -> DataFrame:
     """Factors under which fitted claims add up to the actual ones for every group and line-year.
 
     Only cells with positive premium and claims take part. Newton's method needs a handful of passes

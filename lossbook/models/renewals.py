@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lossbook.analytics.book import group_years
@@ -30,32 +30,37 @@ _SHOCK_LEVEL = 3
 # A slight ridge keeps a fit well defined when features coincide or separate the outcomes.
 _RIDGE = 1e-3
 
-_FORECAST_FEATURES = ("own_level", "group_level", "smallness")
+_FORECAST_FEATURES = ("level_gap", "smallness")
 _RISK_FEATURES = ("log_own_level", "log_group_level", "log_line_ratio", "smallness", "high_loss_share")
 
 
 def forecast_claims(experience: DataFrame, year: int) -> DataFrame:
     """Predict the claims of every group and line with positive premium in ``year``.
 
-    A regression estimates a group's claims relative to its line's. Claims are skewed, so that mean
-    is then scaled to each line's median outcome, which makes the absolute error smallest.
-    ``baseline_claims`` is the premium at the line's loss ratio of the three years before.
+    A regression corrects the group's past level in the line by its level in all lines and by its
+    size. Claims are skewed, so that mean is then scaled to the median outcome, which makes the
+    absolute error smallest. The larger the group, the less skewed its claims and the less the
+    scale counts. ``baseline_claims`` is the premium at the line's ratio of the three years before.
     """
-    renewals = _describe_renewals(experience, year)
+    renewals = _describe_renewals(experience, year).selectExpr("*", "group_level - own_level AS level_gap")
     is_training = f"renewal_year < {year:d} AND expected_claims > 0"
     training = renewals.where(is_training).selectExpr(
-        "*", f"{_level('incclaims / expected_claims')} AS label", "sqrt(expected_claims) AS weight"
+        "*", f"{_level('incclaims / expected_claims')} - own_level AS label", "sqrt(expected_claims) AS weight"
     )
-    level = "group_level"
+    correction = "0"
     if _label_spread(training).is_learnable:
-        level = _linear_predictor(training, _FORECAST_FEATURES, "gaussian")
-    scored = renewals.selectExpr("*", f"expected_claims * greatest({level}, 0) AS mean_claims")
-
-    scales = _median_scales(scored.where(f"{is_training} AND mean_claims > 0"))
-    return scored.where(f"renewal_year = {year:d}").join(materialize(scales), "lob", "left").selectExpr(
-        *("grpnum", "lob", *MONEY_COLUMNS),
-        "earnedprem * line_ratio AS baseline_claims",
-        "bround(mean_claims * coalesce(scale, 1), 2) AS predicted_claims",
+        correction = _linear_predictor(training, _FORECAST_FEATURES, family="gaussian", fitIntercept=False)
+    scored = renewals.selectExpr("*", f"expected_claims * greatest(own_level + {correction}, 0) AS mean_claims")
+
+    scales = materialize(_median_scales(scored.where(f"{is_training} AND mean_claims > 0")))
+    return (
+        scored.where(f"renewal_year = {year:d}")
+        .join(scales, "lob", "left")
+        .selectExpr(
+            "grpnum", "lob", *MONEY_COLUMNS,
+            "earnedprem * line_ratio AS baseline_claims",
+            "bround(mean_claims * pow(coalesce(scale, 1), smallness), 2) AS predicted_claims",
+        )
     )
 
 
@@ -68,13 +73,11 @@ def high_loss_risk(experience: DataFrame, year: int) -> DataFrame:
         "ln(group_level) AS log_group_level",
         "ln(greatest(expected_claims / earnedprem, 0.05)) AS log_line_ratio",
     )
-    training = renewals.where(f"renewal_year < {year:d}").selectExpr(
-        "*", "double(high_loss) AS label", "1D AS weight"
-    )
+    training = renewals.where(f"renewal_year < {year:d}").selectExpr("*", "double(high_loss) AS label", "1D AS weight")
     spread = _label_spread(training)
     risk = f"{spread.smoothed_mean!r}D"
     if spread.is_learnable:
-        risk = f"1 / (1 + exp(-{_linear_predictor(training, _RISK_FEATURES, 'binomial')}))"
+        risk = f"1 / (1 + exp(-{_linear_predictor(training, _RISK_FEATURES, family='binomial')}))"
     return renewals.where(f"renewal_year = {year:d}").selectExpr(
         "grpnum", "lob", "high_loss", f"bround({risk}, 6) AS risk"
     )
@@ -84,7 +87,8 @@ def _describe_renewals(experience: DataFrame, year: int) -> DataFrame:
     """One row per group, line and ``renewal_year`` with positive premium, for ``year`` and its training years.
 
     ``own_level`` is the group's past claims in the line relative to the line's, and ``group_level``
-    the same over all its lines. Both lean towards 1 where there is little history.
+    the same over all its lines. Both lean towards 1 where there is little history. ``smallness`` is
+    1 at the line's typical premium, and tends to 0 above it and to 2 below.
     """
     first_renewal = year - TRAINING_YEARS
     in_reach = F.col("expyr").between(first_renewal - HISTORY_YEARS, year)
@@ -109,12 +113,12 @@ def _describe_renewals(experience: DataFrame, year: int) -> DataFrame:
     )
     all_lines = "OVER (PARTITION BY grpnum, renewal_year)"
     described = per_line.selectExpr(
-        *("grpnum", "lob", "renewal_year", *MONEY_COLUMNS, "line_ratio"),
+        "grpnum", "lob", "renewal_year", *MONEY_COLUMNS, "line_ratio",
         "earnedprem * usual_ratio AS expected_claims",
         "(levels + 1) / (history + 1) AS own_level",
         f"(sum(levels) {all_lines} + 2) / (sum(history) {all_lines} + 2) AS group_level",
         "high_losses / (history + 1) AS high_loss_share",
-        "coalesce(1 / (1 + sqrt(earnedprem / typical_premium)), 0.5) AS smallness",
+        "coalesce(2 / (1 + sqrt(earnedprem / typical_premium)), 1) AS smallness",
     )
     return materialize(described.where("earnedprem IS NOT NULL"))
 
@@ -130,7 +134,7 @@ def _line_levels(cells: DataFrame) -> DataFrame:
     book = "OVER (PARTITION BY renewal_year)"
     book_ratio = f"greatest(try_divide(sum(claims) {book}, sum(premium) {book}), 0)"
     return lines.selectExpr(
-        *("lob", "renewal_year", "typical_premium"),
+        "lob", "renewal_year", "typical_premium",
         "if(premium > 0, claims / premium, 0) AS line_ratio",
         f"if(premium > 0, greatest(claims / premium, 0), {book_ratio}) AS usual_ratio",
     )
@@ -140,7 +144,7 @@ def _level(relative_claims: str) -> str:
     return f"least(greatest({relative_claims}, 0), {_SHOCK_LEVEL})"
 
 
-def _label_spread(training: DataFrame):
+def _label_spread(training: DataFrame) -> Row:
     """Whether there is enough to learn from, and a mean label that is 0.5 without any rows."""
     return training.selectExpr(
         f"count(*) >= {MIN_TRAINING_ROWS} AND min(label) < max(label) AS is_learnable",
@@ -148,19 +152,19 @@ def _label_spread(training: DataFrame):
     ).first()
 
 
-def _linear_predictor(training: DataFrame, features: Sequence[str], family: str) -> str:
+def _linear_predictor(training: DataFrame, features: Sequence[str], **model_settings: object) -> str:
     """Fit a generalised linear model, and return its linear predictor as a SQL expression."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE).fit(vectors)
+    model = GeneralizedLinearRegression(weightCol="weight", regParam=_RIDGE, **model_settings).fit(vectors)
     terms = (f"{float(weight)!r}D * {name}" for name, weight in zip(features, model.coefficients))
     return f"({model.intercept!r}D + {' + '.join(terms)})"
 
 
 def _median_scales(training: DataFrame) -> DataFrame:
-    """Per line, the weighted median of actual over mean claims, from a histogram in steps of 0.01."""
-    outcome = F.expr(f"bround({_level('incclaims / mean_claims')}, 2) AS outcome")
-    histogram = training.groupBy("lob", outcome).agg(
-        F.expr("sum(sqrt(mean_claims)) AS weight"), F.expr("count(*) AS renewals")
+    """Per line, the weighted median of actual over mean claims at typical size, from a histogram."""
+    outcome = _level("pow(greatest(incclaims, 0) / mean_claims, 1 / smallness)")
+    histogram = training.groupBy("lob", F.expr(f"bround({outcome}, 2) AS outcome")).agg(
+        F.expr("sum(sqrt(mean_claims) * smallness) AS weight"), F.expr("count(*) AS renewals")
     )
     past_half = "2 * sum(weight) OVER (PARTITION BY lob ORDER BY outcome) >= sum(weight) OVER (PARTITION BY lob)"
     return (

@@ -59,7 +59,7 @@ def _mixes(utilization: DataFrame, min_uses: int) -> DataFrame:
         F.expr("sort_array(collect_list(struct(benefitdescription AS benefit, utilization AS count))) AS uses"),
     )
     return lines.where(F.col("utilization") >= min_uses).selectExpr(
-        *("grpnum", "lob", "utilization"),
+        "grpnum", "lob", "utilization",
         "transform(uses, use -> struct(use.benefit, use.count / utilization AS share)) AS mix",
         "aggregate(mix, 0D, (sum, use) -> sum + use.share * use.share) AS squares",
     )

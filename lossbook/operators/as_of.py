@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ALL_ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def aggregate_as_of(
     probes: DataFrame, events: DataFrame, on: Sequence[str], aggregates: Mapping[str, str], *, forward: bool = False
@@ -34,7 +36,7 @@ def aggregate_as_of(
         .groupBy(*on, "at")
         .agg(F.expr("date(at) AS _day"), is_probed, *combined())
     )
-    days_before = f"OVER (PARTITION BY {key} ORDER BY _day {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    days_before = f"OVER (PARTITION BY {key} ORDER BY _day {direction} {_ALL_ROWS_BEFORE})"
     openings = (
         moments.groupBy(*day)
         .agg(is_probed, *combined())

@@ -7,14 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.functions.amounts import (
-    MONEY_COLUMNS,
-    format_currency,
-    format_percent,
-    loss_ratio,
-    ratio,
-    totals,
-)
+from lossbook.functions.amounts import MONEY_COLUMNS, format_currency, format_percent, loss_ratio, ratio, totals
 from lossbook.operators.families import (
     FAMILY_KEY,
     mark_requested,
@@ -118,9 +111,7 @@ def printed_figures() -> list[Column]:
     ]
 
 
-def experience_sections(
-    summary: DataFrame, key: Sequence[str], tie_break: Sequence[str] = ()
-) -> DataFrame:
+def experience_sections(summary: DataFrame, key: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:
     """One section per report and line: its name, aligned lists of years and figures, and totals.
 
     A line with two descriptions is one section, named after the first, and may repeat a year.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.amounts import totals
 from lossbook.functions.text import clean_group_name
 from lossbook.operators.requests import REQUEST_KEY, requested_numbers
-from lossbook.operators.skew import HotKeys, hot_keys, salted_join
+from lossbook.operators.skew import HotKeys, hot_keys, lookup_join, salted_join
 from lossbook.rules import CURRENT_SYSTEMS
 
 FAMILY_KEY = ("grpuid",)
@@ -32,13 +32,15 @@ def family_members(control: DataFrame, systems: Sequence[str] = CURRENT_SYSTEMS)
     )
 
 
-def shared_numbers(members: DataFrame) -> DataFrame:
-    """The group numbers that belong to several families, with the smallest as ``first_grpuid``."""
-    return (
+def mark_shared(members: DataFrame) -> DataFrame:
+    """Add ``is_shared``, for a number that is in several families, and the smallest as ``first_grpuid``."""
+    shared = (
         members.groupBy("grpnum")
-        .agg(F.min("grpuid").alias("first_grpuid"), F.max("grpuid").alias("last_grpuid"))
-        .where("first_grpuid < last_grpuid")
-        .drop("last_grpuid")
+        .agg(F.min("grpuid").alias("smallest"), F.max("grpuid").alias("largest"))
+        .where("smallest < largest")
+    )
+    return lookup_join(members, shared, ["grpnum"], "left").selectExpr(
+        *members.columns, "smallest IS NOT NULL AS is_shared", "coalesce(smallest, grpuid) AS first_grpuid"
     )
 
 
@@ -58,9 +60,7 @@ def primary_records(control: DataFrame) -> DataFrame:
     )
 
 
-def resolve_families(
-    requests: DataFrame, members: DataFrame, keep: Sequence[str] = REQUEST_KEY
-) -> DataFrame:
+def resolve_families(requests: DataFrame, members: DataFrame, keep: Sequence[str] = REQUEST_KEY) -> DataFrame:
     """One row per request and family that one of its numbers belongs to.
 
     ``keep`` names the request's key and any other columns to carry along.
@@ -92,9 +92,7 @@ def group_roster(
     roster = join_primaries(
         reached.select(*key, "grpuid"), primaries, popular_families(requests, members), hot_keys(primaries, "grpuid")
     )
-    order = Window.partitionBy(*key).orderBy(
-        "grpuid", "grpsystem", "grpnum", F.asc_nulls_last("prmgrpname")
-    )
+    order = Window.partitionBy(*key).orderBy("grpuid", "grpsystem", "grpnum", F.asc_nulls_last("prmgrpname"))
     position = F.row_number().over(order).alias("pos")
     return roster.select(*key, position, "grpuid", "grpsystem", "grpnum", "prmgrpname")
 
@@ -109,9 +107,7 @@ def join_primaries(families: DataFrame, primaries: DataFrame, popular: HotKeys,
     return joined.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")
 
 
-def total_by_member(
-    facts: DataFrame, members: DataFrame, by: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def total_by_member(facts: DataFrame, members: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """What each member group adds to its family, per value of ``by``.
 
     Rows with a null in ``by`` are left out. The result has the ``measures`` and ``row_count``,
@@ -132,9 +128,7 @@ def weigh_by_listings(per_group: DataFrame, members: DataFrame, measures: Sequen
     return per_group.join(members, "grpnum").withColumns(weighted)
 
 
-def total_by_family(
-    facts: DataFrame, members: DataFrame, by: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def total_by_family(facts: DataFrame, members: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Total ``measures`` per family and ``by``, with the ``row_count`` and ``group_count`` behind them."""
     return (
         total_by_member(facts, members, by, measures)
@@ -148,9 +142,7 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def mark_requested(
-    rows: DataFrame, requests: DataFrame, key: Sequence[str] = REQUEST_KEY
-) -> DataFrame:
+def mark_requested(rows: DataFrame, requests: DataFrame, key: Sequence[str] = REQUEST_KEY) -> DataFrame:
     """Add ``requested``: whether the row's request lists the row's ``grpnum`` itself."""
     listed = requested_numbers(requests, key).withColumn("requested", F.lit(True))
     return rows.join(listed, [*key, "grpnum"], "left").fillna(False, "requested")

@@ -10,13 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.dates import (
-    Clock,
-    default_fromdate,
-    default_thrudate,
-    parse_date,
-    wall_clock,
-)
+from lossbook.functions.dates import Clock, default_fromdate, default_thrudate, parse_date, wall_clock
 from lossbook.functions.text import abbreviate_numbers, ascii_upper
 
 REQUEST_KEY = ("set_id",)
@@ -85,9 +79,7 @@ def report_windows(requests: DataFrame, clock: Clock, key: Sequence[str] = REQUE
     )
 
 
-def abbreviate_keys(
-    requests: DataFrame, front: int = 3, back: int = 1, key: Sequence[str] = REQUEST_KEY
-) -> DataFrame:
+def abbreviate_keys(requests: DataFrame, front: int = 3, back: int = 1, key: Sequence[str] = REQUEST_KEY) -> DataFrame:
     """Shorten each list of group numbers to its first ``front`` and last ``back`` numbers."""
     return requests.where("grpnums IS NOT NULL").select(
         *key,
@@ -98,9 +90,7 @@ def abbreviate_keys(
 
 def requested_numbers(requests: DataFrame, keep: Sequence[str] = REQUEST_KEY) -> DataFrame:
     """One row per request and distinct non-null ``grpnum`` that it lists."""
-    return requests.selectExpr(*keep, "explode(array_distinct(grpnums)) AS grpnum").where(
-        "grpnum IS NOT NULL"
-    )
+    return requests.selectExpr(*keep, "explode(array_distinct(grpnums)) AS grpnum").where("grpnum IS NOT NULL")
 
 
 def _has_readable_dates() -> Column:

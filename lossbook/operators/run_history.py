@@ -62,9 +62,7 @@ def recent_runs(
             F.max("runts").alias("last_runts"),
         )
     )
-    return lookup_join(requested_numbers(requests, key), per_list, ["grpnum"]).select(
-        *key, *per_list.columns
-    )
+    return lookup_join(requested_numbers(requests, key), per_list, ["grpnum"]).select(*key, *per_list.columns)
 
 
 def last_run_warning(

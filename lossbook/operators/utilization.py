@@ -98,25 +98,17 @@ def bucket_small_counts(
     )
 
 
-def order_utilization(
-    folded: DataFrame, key: Sequence[str], other_text: str = OTHER_BENEFIT
-) -> DataFrame:
+def order_utilization(folded: DataFrame, key: Sequence[str], other_text: str = OTHER_BENEFIT) -> DataFrame:
     """Add ``pos``, which numbers each report's rows in printing order."""
     order = Window.partitionBy(*key).orderBy("lob", *_order_in_section(other_text))
     return folded.withColumn("pos", F.row_number().over(order))
 
 
-def utilization_sections(
-    folded: DataFrame, key: Sequence[str], other_text: str = OTHER_BENEFIT
-) -> DataFrame:
+def utilization_sections(folded: DataFrame, key: Sequence[str], other_text: str = OTHER_BENEFIT) -> DataFrame:
     """One section per report and line: its name, its records in printing order, and its total."""
     row = F.struct(*_order_in_section(other_text), F.struct("benefit", "utilization").alias("record"))
-    sections = folded.groupBy(*key, "lob").agg(
-        F.sort_array(F.collect_list(row)).alias("rows"), *totals("utilization")
-    )
-    return sections.selectExpr(
-        *key, "lob", "rows[0].lobdesc AS name", "rows.record AS records", "utilization"
-    )
+    sections = folded.groupBy(*key, "lob").agg(F.sort_array(F.collect_list(row)).alias("rows"), *totals("utilization"))
+    return sections.selectExpr(*key, "lob", "rows[0].lobdesc AS name", "rows.record AS records", "utilization")
 
 
 def _order_in_section(other_text: str) -> list[Column | str]:

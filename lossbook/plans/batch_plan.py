@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from lossbook.functions.dates import batch_stamp
 from lossbook.functions.text import slugify
 from lossbook.operators.families import FAMILY_KEY, popular_families, resolve_families
 from lossbook.operators.requests import REQUEST_KEY
-from lossbook.operators.skew import HotKeys, hot_keys, lookup_join, stored_hot_keys
+from lossbook.operators.skew import HotKeys, lookup_join, stored_hot_keys
 from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.session import materialize, run_concurrently
 
@@ -22,8 +21,8 @@ UNNAMED_PRIMARY = "Could not run REPORTSET"
 LINK_PREFIX = "/reports/"
 
 _SETTINGS = (
-    *("report_type", "run_separate", "wants_experience", "wants_utilization"),
-    *("fromdate", "thrudate", "first_year", "last_year", "run_ts"),
+    "report_type", "run_separate", "wants_experience", "wants_utilization",
+    "fromdate", "thrudate", "first_year", "last_year", "run_ts",
 )
 
 
@@ -39,7 +38,6 @@ class BatchPlan:
         coverage: One row per report and family whose figures it includes. ``on_roster`` tells
             whether the report also lists the family, and ``is_alone`` whether it covers no other.
         popular: The families that very many reports cover.
-        many_headed: The families that have very many head records.
     """
 
     key: tuple[str, ...]
@@ -47,7 +45,6 @@ class BatchPlan:
     entries: DataFrame
     coverage: DataFrame
     popular: HotKeys
-    many_headed: HotKeys
 
     @property
     def report_key(self) -> list[str]:
@@ -70,8 +67,7 @@ class BatchPlan:
 
 def plan_batch(checked: DataFrame, book: Book, key: Sequence[str] = REQUEST_KEY) -> BatchPlan:
     """Plan the requests that ``validate_requests`` has checked. Nothing is computed yet."""
-    rows = _request_families(checked, book, key)
-    return _plan_of(rows, key, popular_families(checked, book.members), hot_keys(book.primaries, "grpuid"))
+    return _plan_of(_request_families(checked, book, key), key, popular_families(checked, book.members))
 
 
 def prepare_batch(
@@ -82,17 +78,12 @@ def prepare_batch(
     The plan is computed and stored, while the book does the same with its totals for ``sections``.
     """
 
-    def store_plan() -> tuple[DataFrame, HotKeys]:
+    def stored_plan() -> BatchPlan:
         rows = materialize(_request_families(checked, book, key))
-        return rows, stored_hot_keys(rows, "grpuid")
+        return _plan_of(rows, key, stored_hot_keys(rows, "grpuid"))
 
-    (rows, popular), many_headed, *_ = run_concurrently(
-        checked.sparkSession,
-        store_plan,
-        lambda: stored_hot_keys(book.primaries, "grpuid"),
-        *(partial(book.precompute, section) for section in sections),
-    )
-    return _plan_of(rows, key, popular, many_headed)
+    steps = (stored_plan, lambda: book.precompute(*sections), lambda: book.many_headed)
+    return run_concurrently(checked.sparkSession, *steps)[0]
 
 
 def report_names(reports: DataFrame) -> DataFrame:
@@ -103,7 +94,7 @@ def report_names(reports: DataFrame) -> DataFrame:
     )
 
 
-def _plan_of(rows: DataFrame, key: Sequence[str], popular: HotKeys, many_headed: HotKeys) -> BatchPlan:
+def _plan_of(rows: DataFrame, key: Sequence[str], popular: HotKeys) -> BatchPlan:
     status = "if(reason = '', 'Success', 'Failure') AS status"
     report_count = "CASE WHEN reason != '' THEN 0 WHEN run_separate THEN 1 + roster_size ELSE 1 END"
     statuses = rows.where("place = 0").selectExpr(
@@ -125,7 +116,7 @@ def _plan_of(rows: DataFrame, key: Sequence[str], popular: HotKeys, many_headed:
     coverage = _per_report(covered, counts_for_combined="true").selectExpr(
         *key, "report_id", "grpuid", "on_roster", f"NOT {is_combined} OR family_count = 1 AS is_alone", *_SETTINGS
     )
-    return BatchPlan(tuple(key), statuses, entries, coverage, popular, many_headed)
+    return BatchPlan(tuple(key), statuses, entries, coverage, popular)
 
 
 def _request_families(checked: DataFrame, book: Book, key: Sequence[str]) -> DataFrame:
@@ -155,8 +146,8 @@ def _request_families(checked: DataFrame, book: Book, key: Sequence[str]) -> Dat
     )
     return ranked.select(
         *key,
-        *("grpuid", "family_name", "on_roster", "place", "family_count", "roster_size", "reason"),
-        *("request_key", *_SETTINGS),
+        "grpuid", "family_name", "on_roster", "place", "family_count", "roster_size", "reason",
+        "request_key", *_SETTINGS,
         F.when(F.expr("place = 0"), _combined_title()).alias("combined_title"),
     )
 
@@ -187,6 +178,4 @@ def _per_report(rows: DataFrame, counts_for_combined: str) -> DataFrame:
     """Repeat each row for the combined report, if it counts there, and for its family's own."""
     combined = f"if({counts_for_combined}, {COMBINED_REPORT}, NULL)"
     own = "if(reason = '' AND run_separate AND on_roster, place, NULL)"
-    return rows.selectExpr("*", f"explode(array({combined}, {own})) AS report_id").where(
-        "report_id IS NOT NULL"
-    )
+    return rows.selectExpr("*", f"explode(array({combined}, {own})) AS report_id").where("report_id IS NOT NULL")

@@ -11,6 +11,7 @@ from lossbook.operators.experience import family_experience_totals
 from lossbook.operators.families import family_members, primary_records
 from lossbook.operators.requests import requested_numbers
 from lossbook.operators.run_history import last_runs
+from lossbook.operators.skew import HotKeys, stored_hot_keys
 from lossbook.operators.utilization import family_utilization_totals
 from lossbook.session import map_concurrently, materialize
 from lossbook.sources.tables import Tables
@@ -58,10 +59,16 @@ class Book:
         """The newest utilization run of every group list."""
         return last_runs(self._tables["utilization_log"])
 
-    def precompute(self, part: str) -> None:
-        """Compute the named part now and read it from scratch space from here on, unless it is stored."""
-        if part not in self._stored:
-            self._use_stored(part, materialize(getattr(self, part)))
+    @cached_property
+    def many_headed(self) -> HotKeys:
+        """The families with very many head records; worked out on first use."""
+        return stored_hot_keys(self.primaries, "grpuid")
+
+    def precompute(self, *parts: str) -> None:
+        """Compute the named parts now and read them from scratch space from here on, unless they are stored."""
+        pending = {name: getattr(self, name) for name in parts if name not in self._stored}
+        for name, table in zip(pending, map_concurrently(self.members.sparkSession, materialize, pending.values())):
+            self._use_stored(name, table)
 
     def save(self, folder: str) -> None:
         """Compute every part into a new folder, for a caller that will run many batches on them."""

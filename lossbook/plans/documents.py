@@ -26,9 +26,7 @@ class ReportSettings:
 DEFAULT_SETTINGS = ReportSettings()
 
 
-def build_documents(
-    plan: BatchPlan, book: Book, settings: ReportSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def build_documents(plan: BatchPlan, book: Book, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per report: its key, ``report_name``, ``html`` and ``control_totals``."""
     reports = assemble_reports(plan, book, settings.min_utilization, settings.other_text)
     documents = render_reports(report_names(reports), settings.layout)

@@ -39,7 +39,7 @@ def report_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ordered group records that each report prints."""
     data = DataFolder(spark, sf_dir)
-    return reports.group_lists(data.plan(), data.book).selectExpr(
+    return reports.group_lists(data.prepare(sections=()), data.book).selectExpr(
         *REPORT_KEY, "roster", "bigint(size(array_distinct(roster.grpuid))) AS family_count"
     )
 
@@ -107,9 +107,7 @@ def render_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def render_custom_layout(
-    spark: SparkSession, sf_dir: str, layout: rendering.Layout | None = None
-) -> DataFrame:
+def render_custom_layout(spark: SparkSession, sf_dir: str, layout: rendering.Layout | None = None) -> DataFrame:
     """Every report as a document in the caller's layout, by default the renewal letter."""
     layout = layout or rendering.Layout.bundled("renewal_letter")
     pages = rendering.render_reports(assemble_reports(spark, sf_dir), layout)

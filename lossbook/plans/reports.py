@@ -2,7 +2,7 @@
 
 Most reports cover a single family, and popular families are asked for again and again. Their
 figures are shaped once per family and period and then copied; only a report on several families is
-summed and shaped on its own.
+summed and shaped on its own. Both kinds read the book's family totals, which are therefore stored first.
 
 A nested report is one row. Its sections are bounded by the lines, years and benefits that exist,
 not by the number of postings, and its roster by the families that its request reaches.
@@ -35,7 +35,7 @@ from lossbook.operators.utilization import (
     utilization_sections,
 )
 from lossbook.plans.batch_plan import BatchPlan
-from lossbook.plans.book import Book
+from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.rules import MIN_UTILIZATION, OTHER_BENEFIT
 from lossbook.schemas import LONG, MONEY_TOTAL, schema
 from lossbook.session import task_count
@@ -54,6 +54,7 @@ def unshaped(summary: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def experience_by_family(plan: BatchPlan, book: Book, shape: Shape = unshaped) -> DataFrame:
     """Premium and claims by line, description and year for every report, combined and per family."""
+    book.precompute("experience")
     alone, several = _split_coverage(plan, "experience")
     summed = total_experience(several, book.experience, plan.popular, plan.report_key)
     subject = [*FAMILY_KEY, *PERIOD]
@@ -64,6 +65,7 @@ def experience_by_family(plan: BatchPlan, book: Book, shape: Shape = unshaped) -
 
 def utilization_by_family(plan: BatchPlan, book: Book, shape: Shape = unshaped) -> DataFrame:
     """Unfolded uses by line, description and benefit for every report, combined and per family."""
+    book.precompute("utilization")
     alone, several = _split_coverage(plan, "utilization")
     summed = total_utilization(several, book.utilization, plan.popular, plan.report_key)
     own = book.utilization.join(alone, "grpuid", "left_semi").select(*FAMILY_KEY, *UTILIZATION_CELL, "utilization")
@@ -74,7 +76,7 @@ def group_lists(plan: BatchPlan, book: Book) -> DataFrame:
     """Every report with its ``roster``: the head records of the families it lists, in order."""
     key = plan.report_key
     listed = plan.coverage.where("on_roster").select(*key, "grpuid")
-    records = join_primaries(listed, book.primaries, plan.popular, plan.many_headed)
+    records = join_primaries(listed, book.primaries, plan.popular, book.many_headed)
     return with_roster(plan.reports, records, key, order_by="grpuid")
 
 
@@ -82,6 +84,7 @@ def assemble_reports(
     plan: BatchPlan, book: Book, min_utilization: int = MIN_UTILIZATION, other_text: str = OTHER_BENEFIT
 ) -> DataFrame:
     """One nested record per report: ``REPORT_FIELDS`` and the ``control_totals`` of its figures."""
+    book.precompute(*FACT_TABLES)
     key = plan.report_key
     fold_and_nest = partial(nest_utilization, min_utilization=min_utilization, other_text=other_text)
     reports = group_lists(plan, book)

@@ -39,9 +39,7 @@ def run_log(plan: BatchPlan, warnings: DataFrame, documents: DataFrame | None =
     ``warnings`` comes from ``last_run_warning``. Control totals are those of the stored
     ``documents``, so the log vouches for what was really written; without documents they are 0.
     """
-    entries = report_names(plan.entries).join(
-        warnings.select(*plan.key, "warning"), list(plan.key), "left"
-    )
+    entries = report_names(plan.entries).join(warnings.select(*plan.key, "warning"), list(plan.key), "left")
     control_totals = _NO_TOTALS
     if documents is not None:
         stored = documents.select(*plan.report_key, "control_totals")

@@ -35,9 +35,7 @@ def schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-GROUP_CONTROL = schema(
-    grpsystem=TEXT, grpnum=TEXT, grpuid=LONG, prmsystem=TEXT, prmgrpnum=TEXT, prmgrpname=TEXT
-)
+GROUP_CONTROL = schema(grpsystem=TEXT, grpnum=TEXT, grpuid=LONG, prmsystem=TEXT, prmgrpnum=TEXT, prmgrpname=TEXT)
 EXPERIENCE = schema(
     grpnum=TEXT,
     lob=TEXT,
@@ -49,9 +47,7 @@ EXPERIENCE = schema(
     inforcecerts=INT,
     loadts=TIME,
 )
-UTILIZATION = schema(
-    grpnum=TEXT, lob=TEXT, lobdesc=TEXT, benefitdescription=TEXT, utilization=LONG, loadts=TIME
-)
+UTILIZATION = schema(grpnum=TEXT, lob=TEXT, lobdesc=TEXT, benefitdescription=TEXT, utilization=LONG, loadts=TIME)
 UTILIZATION_LOG = schema(grplist=TEXT, runts=TIME, username=TEXT)
 
 REPORT_REQUESTS = schema(

@@ -21,10 +21,12 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Totals are small in bytes but costly per row, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A plan is described anew after each of its stages, and the long form is slow to produce.
     "spark.sql.ui.explainMode": "simple",
     # One batch compiles more classes than the default cache of 100 holds.
@@ -37,7 +39,7 @@ SESSION_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``.
 
-    Results are the same in any other session; these settings affect only speed and space.
+    Results are the same in any other session; these settings affect only speed.
     """
     merged = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("lossbook").config(map=merged).getOrCreate()

@@ -27,9 +27,7 @@ class Tables:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Tables:
         """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(
-            lambda name: spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
-        )
+        return cls(lambda name: spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet"))
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Tables:

@@ -22,9 +22,7 @@ def read_batch_requests(uploads: DataFrame) -> DataFrame:
 
     An element that is no object, or a value of the wrong type, gives nulls in its own row only.
     """
-    elements = _decode(uploads).selectExpr(
-        "upload_id", "uploaded_ts", "posexplode(requests) AS (position, request)"
-    )
+    elements = _decode(uploads).selectExpr("upload_id", "uploaded_ts", "posexplode(requests) AS (position, request)")
     return elements.select(
         "upload_id",
         *request_columns(numbers_key="grpnums"),

@@ -44,9 +44,7 @@ class BatchArchive:
 
     def inventory(self) -> DataFrame:
         """Per request, its status and how many log entries and documents were written for it."""
-        entries = self.log().selectExpr(
-            "set_id", "if(report_id = -1, status, NULL) AS status", "true AS is_entry"
-        )
+        entries = self.log().selectExpr("set_id", "if(report_id = -1, status, NULL) AS status", "true AS is_entry")
         documents = self.folder.read(DOCUMENTS, DOCUMENT).selectExpr("set_id", "NULL", "false")
         return entries.union(documents).groupBy("set_id").agg(
             F.expr("max(status) AS status"),

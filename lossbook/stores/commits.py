@@ -95,10 +95,10 @@ class CommitFolder:
         return Commit(int(sequence), unquote(label), kind == "snapshot", f"{self.root}/{sequence}-{token}")
 
 
-def write_dataset(rows: DataFrame, commit_path: str, dataset: str) -> DataFrame:
+def write_dataset(rows: DataFrame, commit_path: str, dataset: str, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet into an open commit, and return them as written."""
     path = f"{commit_path}/{dataset}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,9 +6,6 @@ may be longer than a file system allows.
 
 from __future__ import annotations
 
-import math
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.plans.reports import CONTROL_TOTALS
@@ -17,23 +14,19 @@ from lossbook.stores.commits import write_dataset
 from lossbook.stores.keyed_table import KeyedTable
 
 DOCUMENTS = "documents"
-DOCUMENT = schema(
-    set_id=LONG, report_id=INT, report_name=TEXT, html=TEXT, control_totals=CONTROL_TOTALS
-)
+DOCUMENT = schema(set_id=LONG, report_id=INT, report_name=TEXT, html=TEXT, control_totals=CONTROL_TOTALS)
 
 
 class DocumentStore:
     """The latest document under each name."""
 
     def __init__(self, spark: SparkSession, root: str):
-        # A batch's log shares its commits with the documents, so those are never merged away.
-        self._table = KeyedTable(
-            spark, root, DOCUMENT, ["report_name"], DOCUMENTS, max_live_commits=math.inf
-        )
+        self._table = KeyedTable(spark, root, DOCUMENT, ["report_name"], DOCUMENTS)
 
     def store(self, documents: DataFrame) -> None:
         """Store all ``documents`` or none. One whose name is there already replaces the old one."""
-        self._table.upsert(documents, label=f"documents-{uuid.uuid4().hex}")
+        with self._table.folder.commit("documents") as path:
+            write_reports(documents.select(*DOCUMENT.names), path)
 
     def read(self) -> DataFrame:
         """Every document in the store."""
@@ -47,5 +40,5 @@ class DocumentStore:
 
 
 def write_reports(documents: DataFrame, commit_path: str) -> DataFrame:
-    """Write documents into an open commit and return them as written."""
-    return write_dataset(documents, commit_path, DOCUMENTS)
+    """Write documents into an open commit and return them as written. Markup compresses very well."""
+    return write_dataset(documents, commit_path, DOCUMENTS, compression="zstd")

@@ -30,7 +30,7 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         dataset: str = "rows",
-        max_live_commits: float = MAX_LIVE_COMMITS,
+        max_live_commits: int = MAX_LIVE_COMMITS,
     ):
         self.folder = CommitFolder(spark, root)
         self._schema = schema
@@ -69,9 +69,7 @@ class KeyedTable:
             rows.to(self._schema).write.parquet(f"{path}/{self._dataset}")
         return True
 
-    def merge(
-        self, changes: DataFrame, label: str, combine: Sequence[Column], by: Sequence[str] = ()
-    ) -> bool:
+    def merge(self, changes: DataFrame, label: str, combine: Sequence[Column], by: Sequence[str] = ()) -> bool:
         """Fold ``changes`` into the stored rows, once per label.
 
         The aggregates ``combine`` reduce the changes, and then those with the stored rows, to one

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS, loss_ratio, totals
 from lossbook.operators.experience import EXPERIENCE_CELL
-from lossbook.operators.families import (
-    FAMILY_KEY,
-    family_members,
-    total_by_member,
-    weigh_by_listings,
-    with_values,
-)
+from lossbook.operators.families import FAMILY_KEY, family_members, total_by_member, weigh_by_listings, with_values
 from lossbook.operators.utilization import UTILIZATION_CELL, bucket_small_counts
 from lossbook.schemas import INT, LONG, MONEY_TOTAL, TEXT, TIME, schema
 from lossbook.sources.tables import Tables

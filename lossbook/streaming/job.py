@@ -22,9 +22,7 @@ from lossbook.stores.commits import CommitFolder
 from lossbook.stores.keyed_table import KeyedTable
 
 
-def read_deliveries(
-    spark: SparkSession, inbox: str, table: str, max_files: int | None = None
-) -> DataFrame:
+def read_deliveries(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files of ``table`` that appear under ``inbox``, as a stream with its declared schema."""
     reader = spark.readStream.schema(schemas.TABLES[table]).option("recursiveFileLookup", "true")
     if max_files is not None:

@@ -91,9 +91,7 @@ class RequestWarnings(StreamJob):
         requested = affected.where("set_id IS NOT NULL").drop("username")
         matches = aggregate_as_of(requested, runs, ["grplist"], {"run": "min"})
         recent = matches.where(F.col("run.runts") >= F.col("at") - lookback)
-        self._warnings.merge(
-            recent.select("set_id", "run.*"), label, _of_newest_run("grplist", "runts", "username")
-        )
+        self._warnings.merge(recent.select("set_id", "run.*"), label, _of_newest_run("grplist", "runts", "username"))
 
     def read(self) -> DataFrame:
         return self._warnings.read()

@@ -14,6 +14,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the zone shows.

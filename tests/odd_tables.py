@@ -36,6 +36,7 @@ LINES = [("DN", "Dental")] * 6 + [
 BENEFITS = ["Cleaning", "Cleaning", "X-ray", "Crown", "Other", "other", "Other ", "", "\U0001f9b7 'tooth'", "￮", None]
 YEARS = [2021, 2022, 2023, 2023, 2024, 2024, 2025, 2025, 2019, 0, 9999, -(2**31), 2**31 - 1, None]
 AMOUNTS = [None, *map(Decimal, ["0", "0", "0.01", "-0.01", "100", "-100", "1234.50", "20000", "987654321.09"])]
+INCURRED = [None, date(2024, 7, 1), date(2025, 2, 12), date(2025, 2, 13), date(2027, 1, 1)]
 DATES = [None] * 12 + ["2021-1-1", "2022-03-01", "2024-6-30", "2024-02-29", "2025-12-31", "9999-12-31"] * 3
 BAD_DATES = ["", "2024", "2023-02-29", " 2024-01-01", "2024-01-01\n", "2024-01-01T00:00", "24-1-1", "٢٠٢٤-01-01"]
 TYPES = [None] * 8 + ["B", "E", "U", "b", "e", "u"] * 2 + ["", "E ", "Both"]
@@ -63,7 +64,9 @@ def write_odd_tables(folder, seed=7):
         experience=draw.with_repeats([draw.posting() for _ in range(900)]),
         utilization=draw.with_repeats([draw.use() for _ in range(900)]),
         utilization_log=draw.with_repeats([draw.run() for _ in range(70)]),
-        report_requests=[draw.request() | {"set_id": 3 * n - 4, "submitted_ts": draw.choice(TIMES)} for n in range(150)],
+        report_requests=[
+            draw.request() | {"set_id": 3 * n - 4, "submitted_ts": draw.choice(TIMES)} for n in range(150)
+        ],
         batch_uploads=[draw.upload() | {"upload_id": n} for n in range(40)],
         legacy_configs=[{"config_id": n, "payload": draw.file(draw.legacy_config())} for n in range(60)],
         report_inputs=[{"input_id": n, "payload": draw.file(draw.figures())} for n in range(40)],
@@ -86,7 +89,8 @@ class _Draw(random.Random):
         members += [((self.choice(SYSTEMS), self.number()), self.randrange(22)) for _ in range(35)]
         rows = []
         for record, family in members:
-            head = self.mostly([heads[family % 20]], [record, record, self.choice(heads), (None, "1"), ("GEN", "gone")], 0.3)
+            odd_heads = [record, record, self.choice(heads), (None, "1"), ("GEN", "gone")]
+            head = self.mostly([heads[family % 20]], odd_heads, 0.3)
             grpuid = self.mostly([family - 2], [None, 2**62], 0.08)
             columns = ("grpsystem", "grpnum", "grpuid", "prmsystem", "prmgrpnum", "prmgrpname")
             rows.append(dict(zip(columns, (*record, grpuid, *head, self.mostly(NAMES, [None], 0.08)))))
@@ -101,7 +105,7 @@ class _Draw(random.Random):
             "expyr": self.choice(YEARS),
             "earnedprem": self.choice(AMOUNTS),
             "incclaims": self.choice(AMOUNTS),
-            "incurreddate": self.choice([None, date(2024, 7, 1), date(2025, 2, 12), date(2025, 2, 13), date(2027, 1, 1)]),
+            "incurreddate": self.choice(INCURRED),
             "inforcecerts": self.choice([None, 0, 3, -2, 2**31 - 1]),
         }
 

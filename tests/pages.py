@@ -6,7 +6,8 @@ from itertools import groupby
 
 
 def slug_of(title):
-    plain = [c for c in unicodedata.normalize("NFKD", title) if c.isascii() and (c.isalnum() or c.isspace() or c in "_-")]
+    decomposed = unicodedata.normalize("NFKD", title)
+    plain = [c for c in decomposed if c.isascii() and (c.isalnum() or c.isspace() or c in "_-")]
     runs = groupby("".join(plain).strip().lower(), key=lambda c: c.isspace() or c == "-")
     return "".join("-" if is_gap else "".join(run) for is_gap, run in runs)
 

@@ -63,7 +63,7 @@ def outcomes(log):
     for entry in log:
         name = name_of(entry["run_ts"], entry["set_id"], entry["title"], entry["report_id"])
         assert entry["report_link"] == (f"/reports/{name}" if entry["status"] == "Success" else "")
-    return [{name: value for name, value in entry.items() if name not in ("report_key", "report_link")} for entry in log]
+    return [{name: entry[name] for name in entry if name not in ("report_key", "report_link")} for entry in log]
 
 
 def test_the_log_of_a_batch_and_its_listing(spark, folder):

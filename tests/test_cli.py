@@ -70,7 +70,8 @@ def test_older_files_give_one_document_per_accepted_request(spark, tables, files
         ("Multiple Groups", 1),
         ("Unknown Group", 2),
     ]
-    assert values(spark.read.parquet(f"{output}/0*/refused_files"), "file_name", "refusal") == [("1.json", "no_request")]
+    refused = spark.read.parquet(f"{output}/0*/refused_files")
+    assert values(refused, "file_name", "refusal") == [("1.json", "no_request")]
     assert values(spark.read.parquet(f"{output}/0*/requests"), "reject_reason") == [None] * 4 + ["missing_grpnums"]
 
 
@@ -94,7 +95,12 @@ def test_a_figure_file_becomes_a_report(files, output):
                 "UTILIZATION": [3, 8, 2, 4],
             },
         },
-        "groupData": {"GRPUID": [5, None], "PRMSYSTEM": ["WYN"] * 2, "PRMGRPNUM": ["09"] * 2, "PRMGRPNAME": ["O'K", None]},
+        "groupData": {
+            "GRPUID": [5, None],
+            "PRMSYSTEM": ["WYN"] * 2,
+            "PRMGRPNUM": ["09"] * 2,
+            "PRMGRPNAME": ["O'K", None],
+        },
     }
     main(["single", files(figures), "--output", output, "--html", f"{output}-html"])
     (page,) = pages_in(f"{output}-html")

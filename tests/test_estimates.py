@@ -95,8 +95,8 @@ def similar_pairs(control):
         name = re.sub(r"\([A-Za-z]{2}\)", "", min(spellings))
         letters = [c.upper() if c.isascii() else c for c in name if c.isalnum() or not c.isascii()]
         trigrams[family] = set(zip(letters, letters[1:], letters[2:]))
-    families = sorted(family for family in trigrams if trigrams[family])
-    scored = ((a, b, len(trigrams[a] & trigrams[b]) / len(trigrams[a] | trigrams[b])) for a, b in combinations(families, 2))
+    families = sorted((family, runs) for family, runs in trigrams.items() if runs)
+    scored = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(families, 2))
     return {pair for pair in scored if pair[2] >= 0.8}
 
 
@@ -114,7 +114,8 @@ def test_similar_names_against_all_pairs(spark, folder):
 
 def test_similar_names_near_the_threshold_and_with_many_copies(spark):
     draw = random.Random(11)
-    stems = ["".join(draw.choices(string.ascii_uppercase + "é\U0001d400", k=draw.randrange(10, 30))) for _ in range(150)]
+    letters = string.ascii_uppercase + "é\U0001d400"
+    stems = ["".join(draw.choices(letters, k=draw.randrange(10, 30))) for _ in range(150)]
     names = [name for stem in stems for name in (stem, stem[:-2], stem + "xyz", f"(ab) {stem[1:]}")]
     names += [stems[0]] * 40 + [stems[0] + "Q"] * 30 + ["AB", "", "..."] * 2
     check_similar_names(frame(spark, "group_control", [listing("1", n, name=name) for n, name in enumerate(names)]))

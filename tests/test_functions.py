@@ -106,5 +106,6 @@ JSON_VALUES = ['"7"', "7", "7.0", "1.005", "1e2", "true", "null", "{}", '[1, "b"
     ],
 )
 def test_values_of_another_json_type_are_null(spark, read, expected):
-    found = parsed(spark, [f'{{"A": 0, "a": {value}}}' for value in JSON_VALUES], read(json_values.member("document", "a")))
+    payloads = [f'{{"A": 0, "a": {value}}}' for value in JSON_VALUES]
+    found = parsed(spark, payloads, read(json_values.member("document", "a")))
     assert found == [expected.get(value) for value in JSON_VALUES]

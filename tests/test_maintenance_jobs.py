@@ -15,7 +15,19 @@ from lossbook.operators.requests import validate_requests
 from lossbook.operators.run_history import last_run_warning, last_runs
 from lossbook.plans.book import Book
 from lossbook.stores.commits import CommitFolder
-from tests.support import NOW, assert_same_rows, files_under, frame, listing, posting, request, run, tables_of, use, values
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    files_under,
+    frame,
+    listing,
+    posting,
+    request,
+    run,
+    tables_of,
+    use,
+    values,
+)
 
 
 def test_a_load_counts_once_even_after_a_failed_merge(spark, output):
@@ -71,8 +83,8 @@ def test_usable_rows_are_written_unchanged_and_the_rest_with_a_verdict(spark, ou
         experience=[*usable, posting(None, 1, 1, lob=None), posting("orphan", 1, 1), posting("a", 1, 1, year=None)],
         utilization=[use("a ", "Exam", 1), use("a", None, 1, lobdesc=None)],
     )
-    summary = quarantine_facts(tables, output)
-    assert values(summary.where("source_table = 'utilization'"), "verdict", "row_count") == [("no_line", 1), ("unlisted", 1)]
+    summary = quarantine_facts(tables, output).where("source_table = 'utilization'")
+    assert values(summary, "verdict", "row_count") == [("no_line", 1), ("unlisted", 1)]
 
     written = f"{CommitFolder(spark, output).live()[0].path}/experience"
     assert_same_rows(spark.read.parquet(f"{written}/zone=usable/verdict=usable"), usable)

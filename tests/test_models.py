@@ -98,10 +98,20 @@ def test_every_renewal_gets_a_baseline_and_a_usable_forecast(spark, folder):
     assert found.predicted_claims.between(0, np.inf, inclusive="left").all()
 
 
-def test_the_forecast_beats_the_baseline_on_the_held_out_year(spark, large_folder):
-    found = table(queries.forecast_claims(spark, large_folder))
+def error_against_baseline(forecast):
+    found = table(forecast)
     errors = found[["predicted_claims", "baseline_claims"]].sub(found.incclaims, axis=0).abs().sum()
-    assert errors.predicted_claims < 0.8 * errors.baseline_claims
+    return errors.predicted_claims / errors.baseline_claims
+
+
+def test_the_forecast_beats_the_baseline_on_the_held_out_year(spark, large_folder):
+    assert error_against_baseline(queries.forecast_claims(spark, large_folder)) < 0.8
+
+
+def test_the_forecast_holds_when_one_group_has_a_third_of_the_postings(spark, large_folder):
+    postings = Tables.in_folder(spark, large_folder)["experience"]
+    merged = postings.withColumn("grpnum", F.expr("if(pmod(hash(loadts), 3) = 0, 'giant', grpnum)"))
+    assert error_against_baseline(forecast_claims(merged, 2024)) < 0.85
 
 
 def test_every_renewal_gets_a_risk(spark, odd_folder):
@@ -176,8 +186,9 @@ def test_only_departures_from_both_history_and_peers_are_flagged(spark):
         )
 
     postings, uses = zip(*(year_of(group, year) for group in range(60) for year in range(2021, 2025)))
-    tables = tables_of(spark, experience=[*postings, posting("new", 9e6, 9e7)], utilization=uses, group_control=[listing("2", 7)])
-    flagged = unusual_experience(tables["experience"], tables["utilization"], family_members(tables["group_control"]), 2024)
+    tables = tables_of(spark, experience=[*postings, posting("new", 9e6, 9e7)], utilization=uses)
+    members = family_members(frame(spark, "group_control", [listing("2", 7)]))
+    flagged = unusual_experience(tables["experience"], tables["utilization"], members, 2024)
     assert values(flagged, "grpnum", "grpuid", "measure", "direction") == [
         ("1", None, "premium", "high"),
         ("2", 7, "loss_ratio", "high"),

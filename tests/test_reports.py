@@ -17,6 +17,10 @@ from tests.support import NOW, assert_same_rows, defined, listing, posting, reco
 STANDARD_TAGS = set("html head meta title style body h1 h2 p nav a table thead tbody tr th td".split())
 
 
+def by_report(result):
+    return {(row["set_id"], row["report_id"]): row for row in records(result)}
+
+
 @pytest.fixture(scope="module")
 def batch(spark):
     tables = tables_of(
@@ -53,7 +57,7 @@ def batch(spark):
 
 @pytest.fixture(scope="module")
 def reports(batch):
-    return {(row["set_id"], row["report_id"]): row for row in records(batch[1])}
+    return by_report(batch[1])
 
 
 def test_failures_stop_only_their_own_request(batch):
@@ -107,7 +111,8 @@ def test_names_are_built_from_clock_ids_and_title(spark, folder):
     for report in defined(folder, "report_index"):
         name = name_of(NOW, report["set_id"], report["title"], report["report_id"])
         ids = {key: report[key] for key in ("set_id", "report_id")}
-        expected.append(ids | {"slug": slug_of(report["title"]), "report_name": name, "report_link": f"/reports/{name}"})
+        names = {"slug": slug_of(report["title"]), "report_name": name, "report_link": f"/reports/{name}"}
+        expected.append(ids | names)
     assert len({row["report_name"] for row in expected}) == len(expected)
     assert_same_rows(queries.report_names(spark, folder), expected)
 
@@ -128,7 +133,7 @@ def tables_in(report):
 
 
 def test_documents_read_back_as_their_reports(spark, folder):
-    documents = {(row["set_id"], row["report_id"]): row for row in records(queries.render_reports(spark, folder))}
+    documents = by_report(queries.render_reports(spark, folder))
     expected = defined(folder, "assemble_reports")
     assert len(documents) == len(expected)
     for report in expected:
@@ -146,7 +151,7 @@ def test_documents_read_back_as_their_reports(spark, folder):
 
 
 def test_the_renewal_letter_prints_the_same_figures_downwards(spark, odd_folder):
-    letters = {(row["set_id"], row["report_id"]): row for row in records(queries.render_custom_layout(spark, odd_folder))}
+    letters = by_report(queries.render_custom_layout(spark, odd_folder))
     for report in defined(odd_folder, "assemble_reports"):
         page = Page(letters[report["set_id"], report["report_id"]]["html"])
         across = list(tables_in(report))[: len(report["experience"] or [])]

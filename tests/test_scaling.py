@@ -67,16 +67,20 @@ def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark):
 def hot_folder(tmp_path_factory):
     """One number is in most requests, and another family has most of the control rows."""
     crowd = range(2 * ROWS_PER_SALT + 1)
+    members = [listing(f"m{n}", 3) for n in crowd]
+    popular = [request(n, ["hot", "b"][: 1 + n % 2], run_separate=True) for n in crowd]
     return write_tables(
         tmp_path_factory.mktemp("hot"),
-        group_control=[listing("hot", 1), listing("b", 2), *(listing(f"m{n}", 3) for n in crowd), listing("m0", 2, "b")],
+        group_control=[listing("hot", 1), listing("b", 2), *members, listing("m0", 2, "b")],
         experience=[posting("hot", 3, 1), posting("b", 5, 2), *(posting(f"m{n}", n, 1) for n in crowd)],
         utilization=[use("hot", "Exam", 3), use("b", "Exam", 5), *(use(f"m{n}", "Crown", 1) for n in crowd)],
-        report_requests=[request(-1, ["m0"]), *(request(n, ["hot", "b"][: 1 + n % 2], run_separate=True) for n in crowd)],
+        report_requests=[request(-1, ["m0"]), *popular],
     )
 
 
-@pytest.mark.parametrize("name", ["assemble_reports", "family_experience", "family_utilization", "reconcile_report_totals"])
+@pytest.mark.parametrize(
+    "name", ["assemble_reports", "family_experience", "family_utilization", "reconcile_report_totals"]
+)
 def test_results_stay_whole_when_keys_are_hot_and_nothing_is_small(spark, hot_folder, name):
     with settings(spark, NO_BROADCAST):
         assert_same_rows(QUERIES[name](spark, hot_folder), defined(hot_folder, name))
@@ -96,9 +100,10 @@ def test_as_of_aggregates_equal_a_range_join(spark, forward):
         seen = [int(event["username"]) for event, offset in offsets if (offset if forward else -offset) >= timedelta(0)]
         expected.append((probe["username"], sum(seen) if seen else None, max(seen, default=None)))
 
+    logged = frame(spark, "utilization_log", events)
     found = aggregate_as_of(
         frame(spark, "utilization_log", probes).withColumnRenamed("runts", "at"),
-        frame(spark, "utilization_log", events).selectExpr("grplist", "runts AS at", "int(username) AS total", "total AS top"),
+        logged.selectExpr("grplist", "runts AS at", "int(username) AS total", "total AS top"),
         ["grplist"],
         {"total": "sum", "top": "max"},
         forward=forward,
@@ -118,7 +123,8 @@ def test_pointers_are_followed_however_far(spark):
     chain = {node: max(node - 1, 0) for node in range(70)}
     into_loop = {node: node + 1 for node in range(100, 140)} | {140: 130}
     dead_ends = {node: node + 1 for node in range(200, 240)} | {300: None, 301: 300}
-    walks = follow_pointers(spark.createDataFrame(list((chain | into_loop | dead_ends).items()), "node long, target long"))
+    pointers = chain | into_loop | dead_ends
+    walks = follow_pointers(spark.createDataFrame(list(pointers.items()), "node long, target long"))
     assert values(walks.where("outcome = 'resolved'"), "node", "target", "hops") == [(node, 0, node) for node in chain]
     assert values(walks.where("outcome = 'cycle'"), "node") == list(into_loop)
     assert values(walks.where("outcome = 'broken'"), "node") == list(dead_ends)

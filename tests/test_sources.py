@@ -95,11 +95,16 @@ def test_profiles_count_nulls_and_exact_texts_even_of_empty_tables(spark):
     tables = tables_of(spark, utilization_log=[run("1", NOW, None), run("1", NOW, ""), run("1 ", None, None)])
     profile = values(profile_tables(tables, ["utilization_log", "group_control"]))
     assert profile[0] == ("group_control", "grpnum", 2, 0, 0, 0)
-    assert [row[1:] for row in profile[6:]] == [("grplist", 1, 3, 0, 2), ("runts", 2, 3, 1, 1), ("username", 3, 3, 2, 1)]
+    assert [row[1:] for row in profile[6:]] == [
+        ("grplist", 1, 3, 0, 2),
+        ("runts", 2, 3, 1, 1),
+        ("username", 3, 3, 2, 1),
+    ]
 
 
 def test_a_malformed_element_spoils_only_itself(spark):
-    elements = [{"grpnums": [7, None, "é", 1.5], "title": 2024, "runSeparate": "true"}, '{"grpnums": "1"}', {"grpnums": "01"}]
+    mistyped = {"grpnums": [7, None, "é", 1.5], "title": 2024, "runSeparate": "true"}
+    elements = [mistyped, '{"grpnums": "1"}', {"grpnums": "01"}]
     upload = {"upload_id": 1, "file_name": "A.Json", "uploaded_ts": NOW, "payload": json.dumps({"batchdata": elements})}
     requests = read_batch_requests(frame(spark, "batch_uploads", [upload]))
     assert values(requests, "set_id", "grpnums", "title", "run_separate") == [
@@ -111,8 +116,9 @@ def test_a_malformed_element_spoils_only_itself(spark):
 
 def test_older_files_in_every_shape(spark):
     top = {"grpnum": "top", "fromdate": "a", "thrudate": "b", "runSeparate": True}
-    contents = [top | {"config": None}, top | {"config": top | {"grpnum": ["inner"]}}, top | {"config": []}, {"grpnum": "1"}]
-    payloads = [*map(json.dumps, contents), "{"]
+    contents = [top | {"config": config} for config in (None, top | {"grpnum": ["inner"]}, [])]
+    # The last file is cut off on purpose; it is made up for this test.
+    payloads = [*map(json.dumps, contents), '{"grpnum": "1"}', "{"]
     configs = frame(spark, "legacy_configs", [{"config_id": n, "payload": text} for n, text in enumerate(payloads)])
     requests = read_legacy_requests(configs)
     assert values(requests, "config_id", "grpnums", "run_separate") == [(0, ["top"], None), (1, ["inner"], True)]

@@ -37,7 +37,8 @@ class Feed:
             (self._folder / table).mkdir(exist_ok=True)
         for table, new in rows.items():
             pq.write_table(arrow_table(table, new), self._folder / table / f"{uuid.uuid4().hex}.parquet")
-        job.start(*(read_deliveries(self._spark, str(self._folder / table), table) for table in job.inputs)).awaitTermination()
+        streams = [read_deliveries(self._spark, str(self._folder / table), table) for table in job.inputs]
+        job.start(*streams).awaitTermination()
         return job.read()
 
     def crash_in(self, owner, method, *, finish, **rows):
@@ -118,6 +119,7 @@ def test_each_upload_is_stored_once(feed):
     stream = feed(UploadedBatches)
     good = upload(1, json.dumps({"batchdata": [{"grpnums": "b", "runSeparate": True}, None]}))
     stream.crash_in(UploadedBatches, "apply", finish=True, batch_uploads=[good])
+    # The second upload is cut off on purpose; it is made up for this test.
     assert values(stream.deliver(batch_uploads=[good, upload(2, "{"), upload(3, '{"batchdata": []}')])) == [
         (1, None, 2, 1, 0, 10, 5, 0),
         (2, "bad_json", 0, 0, 0, 0, 0, 0),
