@@ -111,7 +111,7 @@ def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
         archive = resume_batch(*inputs, parts=options.parts)
     else:
         archive = preview_batch(*inputs) if options.preview else run_batch(*inputs)
-    run_log_view(archive.log()).show(truncate=60)
+    run_log_view(archive.log()).show(truncate=False)
     _export(archive.documents.read(), options, "report_name")
 
 
@@ -120,6 +120,7 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     uploads = read_payload_files(spark, options.files, "upload_id")
     archive = run_uploaded_batches(uploads, _tables(spark, options), options.output, _settings(options))
     uploads.select("upload_id", "file_name").join(summarize_uploads(archive), "upload_id").show(truncate=60)
+    run_log_view(archive.logs().join(uploads, "upload_id", "left_semi")).show(truncate=False)
     _export(archive.documents().join(uploads, "upload_id", "left_semi"), options, "upload_id", "report_name")
 
 

@@ -39,7 +39,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 @functools.cache
 def _ascii_forms() -> dict[str, str]:
-    """The ASCII left over from each character's compatibility decomposition, if there is any."""
+    """The ASCII left over from each character's compatibility decomposition, where there is any."""
     forms = (
         (character, unicodedata.normalize("NFKD", character).encode("ascii", "ignore").decode())
         for character in map(chr, _NON_ASCII_CODES)

@@ -34,9 +34,8 @@ def run_batch(
     both, and batches with other clocks are left alone.
     """
     archive = BatchArchive(requests.sparkSession, output, clock)
-    book = Book(tables).narrowed_to(requests)
     with archive.folder.commit(_WHOLE_BATCH, snapshot=True) as path:
-        write_run_log(store_reports(validate_requests(requests, clock), book, path, settings), path)
+        write_run_log(store_reports(validate_requests(requests, clock), Book(tables), path, settings), path)
     return archive
 
 
@@ -106,6 +105,7 @@ def store_reports(
     key: Sequence[str] = REQUEST_KEY,
 ) -> DataFrame:
     """Write the documents of checked requests into an open commit, and return their run log."""
+    book = book.narrowed_to(checked)
     plan = prepare_batch(checked, book, key)
     documents = write_reports(build_documents(plan, book, settings), commit_path)
     warnings = last_run_warning(checked, book.last_runs, settings.lookback_days, key)

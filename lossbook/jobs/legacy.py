@@ -12,7 +12,7 @@ from lossbook.functions.amounts import MONEY_COLUMNS, loss_ratio, totals
 from lossbook.operators.experience import EXPERIENCE_CELL, experience_summary, member_experience, printed_figures
 from lossbook.operators.families import family_members, group_roster, total_by_member
 from lossbook.operators.requests import validate_requests
-from lossbook.plans.book import Book
+from lossbook.plans.book import Book, narrow_facts
 from lossbook.plans.rendering import STANDARD_LAYOUT, Layout, render_reports
 from lossbook.plans.reports import nest_experience, with_roster, with_sections
 from lossbook.session import materialize
@@ -62,7 +62,7 @@ def run_legacy_reports(
     with CommitFolder(configs.sparkSession, output).commit(clock.isoformat()) as path:
         decoded = write_datasets(path, {"refused_files": refused, "requests": _checked_requests(configs, clock)})
         checked = decoded["requests"]
-        summary = experience_summary(checked, book.members, tables["experience"], _KEY)
+        summary = experience_summary(checked, book.members, narrow_facts(tables, checked)["experience"], _KEY)
         figures = write_dataset(summary, path, "figures")
         pages = render_reports(consolidated_experience(checked, book, figures), layout)
         documents = write_reports(pages.select(*_KEY, *_HEADER, "html"), path)

@@ -51,9 +51,9 @@ def _split(facts: DataFrame, name: str, known: DataFrame, commit_path: str) -> D
              ELSE 'usable'
         END
     """
-    judged = facts.join(unlisted, "grpnum", "left").selectExpr(
+    sorted_out = facts.join(unlisted, "grpnum", "left").selectExpr(
         *facts.columns, f"{verdict} AS verdict", "if(verdict = 'usable', 'usable', 'quarantine') AS zone"
     )
     path = f"{commit_path}/{name}"
-    judged.write.partitionBy("zone", "verdict").parquet(path)
-    return facts.sparkSession.read.schema(judged.schema).parquet(path).withColumn("source_table", F.lit(name))
+    sorted_out.write.partitionBy("zone", "verdict").parquet(path)
+    return facts.sparkSession.read.schema(sorted_out.schema).parquet(path).withColumn("source_table", F.lit(name))

@@ -12,7 +12,7 @@ from lossbook.operators.requests import requested_numbers, route_sections, valid
 from lossbook.plans.batch_plan import plan_batch
 from lossbook.plans.book import Book
 from lossbook.schemas import UTILIZATION_LOG
-from lossbook.session import cached
+from lossbook.session import materialize_and_measure
 from lossbook.stores.commits import CommitFolder, write_dataset
 
 BATCH_USER = "batch"
@@ -40,10 +40,10 @@ class RunHistory:
         run = {"runts": wall_clock(clock), "username": F.lit(username)}
         known = self.read().where((F.col("runts") == run["runts"]) & (F.col("username") == username))
         new = numbers.selectExpr("grpnum AS grplist").distinct().join(known, "grplist", "left_anti")
-        with cached(new.withColumns(run)) as rows:
-            if not rows.isEmpty():
-                with self.folder.commit(f"{username}-{clock.isoformat()}") as path:
-                    write_dataset(rows, path, _RUNS)
+        rows, written = materialize_and_measure(new.withColumns(run), count=F.count("*"))
+        if written["count"]:
+            with self.folder.commit(f"{username}-{clock.isoformat()}") as path:
+                write_dataset(rows, path, _RUNS)
 
 
 def record_utilization_runs(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.operators.families import with_values
+from lossbook.operators.families import first_families, with_values
 from lossbook.operators.skew import lookup_join
 from lossbook.rules import REPORT_YEARS
 from lossbook.session import materialize
@@ -43,8 +43,7 @@ def unusual_experience(
         .selectExpr("*", f"{score} AS score")
         .where(F.abs("score") >= min_score)
     )
-    families = members.groupBy("grpnum").agg(F.min("grpuid").alias("grpuid"))
-    return flagged.join(families, "grpnum", "left").selectExpr(
+    return flagged.join(first_families(members), "grpnum", "left").selectExpr(
         "grpnum", "grpuid", "lob", f"{year:d} AS expyr", "measure", "value", "usual_value",
         "if(score > 0, 'high', 'low') AS direction",
         "score", "peer_count",

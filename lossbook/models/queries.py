@@ -26,7 +26,8 @@ def forecast_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def high_loss_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted risk that claims exceed premium in the last full year, beside the outcome."""
-    return renewals.high_loss_risk(DataFolder(spark, sf_dir)["experience"], LAST_FULL_YEAR)
+    data = DataFolder(spark, sf_dir)
+    return renewals.high_loss_risk(data["experience"], data.book.members, LAST_FULL_YEAR)
 
 
 def benefit_mix_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

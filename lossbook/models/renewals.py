@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from lossbook.analytics.book import group_years
 from lossbook.functions.amounts import MONEY_COLUMNS, totals
+from lossbook.operators.families import first_families
+from lossbook.operators.skew import lookup_join
 from lossbook.rules import REPORT_YEARS
 from lossbook.session import materialize
 
@@ -27,11 +29,15 @@ MIN_TRAINING_ROWS = 30
 _YEARLY_DECAY = 0.8
 # Claims beyond this multiple of the line's level are shocks, which say little about the next year.
 _SHOCK_LEVEL = 3
+# Each level starts from this many typical years of average claims, which its own history must outweigh.
+_OWN_PRIOR = 1
+_GROUP_PRIOR = 2
+_SIBLING_PRIOR = 4
 # A slight ridge keeps a fit well defined when features coincide or separate the outcomes.
 _RIDGE = 1e-3
 
 _FORECAST_FEATURES = ("level_gap", "smallness")
-_RISK_FEATURES = ("log_own_level", "log_group_level", "log_line_ratio", "smallness", "high_loss_share")
+_RISK_FEATURES = ("log_own", "log_group", "log_siblings", "log_line_ratio", "smallness", "high_loss_share")
 
 
 def forecast_claims(experience: DataFrame, year: int) -> DataFrame:
@@ -64,13 +70,14 @@ def forecast_claims(experience: DataFrame, year: int) -> DataFrame:
     )
 
 
-def high_loss_risk(experience: DataFrame, year: int) -> DataFrame:
+def high_loss_risk(experience: DataFrame, members: DataFrame, year: int) -> DataFrame:
     """The probability, from a logistic regression, that claims exceed a positive premium in ``year``."""
-    renewals = _describe_renewals(experience, year).selectExpr(
+    renewals = _with_sibling_level(_describe_renewals(experience, year), members).selectExpr(
         "*",
         "incclaims > earnedprem AS high_loss",
-        "ln(own_level) AS log_own_level",
-        "ln(group_level) AS log_group_level",
+        "ln(own_level) AS log_own",
+        "ln(group_level) AS log_group",
+        "ln(sibling_level) AS log_siblings",
         "ln(greatest(expected_claims / earnedprem, 0.05)) AS log_line_ratio",
     )
     training = renewals.where(f"renewal_year < {year:d}").selectExpr("*", "double(high_loss) AS label", "1D AS weight")
@@ -115,12 +122,27 @@ def _describe_renewals(experience: DataFrame, year: int) -> DataFrame:
     described = per_line.selectExpr(
         "grpnum", "lob", "renewal_year", *MONEY_COLUMNS, "line_ratio",
         "earnedprem * usual_ratio AS expected_claims",
-        "(levels + 1) / (history + 1) AS own_level",
-        f"(sum(levels) {all_lines} + 2) / (sum(history) {all_lines} + 2) AS group_level",
-        "high_losses / (history + 1) AS high_loss_share",
+        f"(levels + {_OWN_PRIOR}) / (history + {_OWN_PRIOR}) AS own_level",
+        f"sum(levels) {all_lines} AS group_levels",
+        f"sum(history) {all_lines} AS group_history",
+        f"high_losses / (history + {_OWN_PRIOR}) AS high_loss_share",
         "coalesce(2 / (1 + sqrt(earnedprem / typical_premium)), 1) AS smallness",
     )
-    return materialize(described.where("earnedprem IS NOT NULL"))
+    group_level = f"(group_levels + {_GROUP_PRIOR}) / (group_history + {_GROUP_PRIOR}) AS group_level"
+    return materialize(described.where("earnedprem IS NOT NULL").selectExpr("*", group_level))
+
+
+def _with_sibling_level(renewals: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``sibling_level``: the past level of the other renewing groups in the group's first family."""
+    placed = renewals.join(first_families(members), "grpnum", "left")
+    families = (
+        placed.dropDuplicates(["grpnum", "renewal_year"])
+        .groupBy("grpuid", "renewal_year")
+        .agg(F.expr("sum(group_levels) AS family_levels"), F.expr("sum(group_history) AS family_history"))
+    )
+    level = f"(family_levels - group_levels + {_SIBLING_PRIOR}) / (family_history - group_history + {_SIBLING_PRIOR})"
+    with_families = lookup_join(placed, families, ["grpuid", "renewal_year"], "left")
+    return materialize(with_families.selectExpr(*renewals.columns, f"coalesce({level}, 1) AS sibling_level"))
 
 
 def _line_levels(cells: DataFrame) -> DataFrame:

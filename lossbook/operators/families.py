@@ -44,6 +44,11 @@ def mark_shared(members: DataFrame) -> DataFrame:
     )
 
 
+def first_families(members: DataFrame) -> DataFrame:
+    """Each group with the smallest ``grpuid`` among its families."""
+    return members.groupBy("grpnum").agg(F.min("grpuid").alias("grpuid"))
+
+
 def known_numbers(control: DataFrame) -> DataFrame:
     """The distinct group numbers that belong to a family."""
     return control.where("grpnum IS NOT NULL AND grpuid IS NOT NULL").select("grpnum").distinct()
@@ -78,7 +83,8 @@ def resolve_families(requests: DataFrame, members: DataFrame, keep: Sequence[str
 
 def popular_families(requests: DataFrame, members: DataFrame) -> DataFrame:
     """The hot keys among the families that the requests ask for."""
-    return hot_keys(requested_numbers(requests, keep=()).join(members, "grpnum"), "grpuid")
+    mentions = requested_numbers(requests, keep=()).groupBy("grpnum").count()
+    return hot_keys(lookup_join(members, mentions, ["grpnum"]), "grpuid", weight="count")
 
 
 def group_roster(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +56,21 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         "if(target = node, 0L, 1L) AS hops",
         "CASE WHEN target IS NULL THEN 'broken' WHEN target = node THEN 'resolved' END AS outcome",
     )
-    unfinished = None
+    finished, unfinished = [], None
     while True:
         walks, state = materialize_and_measure(walks, unfinished=F.expr("count_if(outcome IS NULL)"))
+        all_walks = functools.reduce(DataFrame.union, finished, walks)
         if state["unfinished"] in (0, unfinished):
-            return walks.fillna("cycle", "outcome")
-        unfinished = state["unfinished"]
-        onward = walks.selectExpr("node AS target", "struct(target, hops, outcome) AS rest")
-        extended = walks.where("outcome IS NULL").join(onward, "target", "left").selectExpr(
-            "node", "rest.target", "hops + rest.hops", "if(rest IS NULL, 'broken', rest.outcome)"
-        )
-        walks = walks.where("outcome IS NOT NULL").union(extended)
+            return all_walks.fillna("cycle", "outcome")
+        finished.append(walks.where("outcome IS NOT NULL"))
+        walks, unfinished = _extend(walks.where("outcome IS NULL"), all_walks), state["unfinished"]
+
+
+def _extend(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    """Only the nodes that have been reached are shuffled; after the first pass those are few."""
+    reached = all_walks.selectExpr("node AS target", "struct(target, hops, outcome) AS rest").join(
+        walks.select("target").distinct(), "target"
+    )
+    return lookup_join(walks, reached, ["target"], "left").selectExpr(
+        "node", "rest.target", "hops + rest.hops AS hops", "if(rest IS NULL, 'broken', rest.outcome) AS outcome"
+    )

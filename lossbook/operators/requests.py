@@ -28,7 +28,7 @@ _REJECTED_KEY_LENGTH = 30
 
 
 def validate_requests(requests: DataFrame, clock: Clock) -> DataFrame:
-    """Judge every request and resolve the settings of the accepted ones.
+    """Check every request and resolve the settings of the accepted ones.
 
     Adds ``reject_reason`` (null when accepted), ``run_ts`` (the clock) and ``request_key`` (the
     request as the run log shows it). ``report_type``, ``run_separate``, ``fromdate`` and

@@ -35,16 +35,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.withColumn(on[0], F.explode(F.array(on[0]))), list(on), how)
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT, weight: str = "1") -> DataFrame:
     """The hashes of the most frequent values of ``key``, and the number of parts to split each into.
 
-    The result has at most ``MAX_HOT_KEYS`` rows of twelve bytes, so it is safe to broadcast. A key
-    beyond that bound holds less than a ten-thousandth of the rows and is simply joined unsplit.
+    A row counts ``weight`` times. The result has at most ``MAX_HOT_KEYS`` rows of twelve bytes, so
+    it is safe to broadcast. A key beyond that bound holds less than a ten-thousandth of the rows
+    and is simply joined unsplit.
     """
     most_salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
     return (
         rows.groupBy(F.xxhash64(key).alias("_hot_key"))
-        .count()
+        .agg(F.expr(f"sum({weight}) AS count"))
         .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)

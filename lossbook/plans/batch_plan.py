@@ -17,9 +17,11 @@ from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.session import materialize, run_concurrently
 
 COMBINED_REPORT = -1
-UNNAMED_PRIMARY = "Could not run REPORTSET"
 LINK_PREFIX = "/reports/"
 
+# The reason that the run log gives when a request's roster has a head record without a name.
+UNNAMED_PRIMARY = "Could not run REPORTSET"
+
 _SETTINGS = (
     "report_type", "run_separate", "wants_experience", "wants_utilization",
     "fromdate", "thrudate", "first_year", "last_year", "run_ts",

@@ -85,27 +85,29 @@ class Book:
         return book
 
     def narrowed_to(self, requests: DataFrame) -> Book:
-        """A book that gives ``requests`` the same reports, but reads only their groups if they are few.
-
-        The groups become a filter that reaches the files or the database, so one report does not
-        total the whole book. A batch with more groups gets this book unchanged.
-        """
-        listed = _numbers_if_few(requested_numbers(requests, keep=()))
-        if listed is None:
-            return self
-        control = self._tables["group_control"]
-        families = control.where(F.col("grpnum").isin(listed)).select("grpuid")
-        groups = _numbers_if_few(control.join(families, "grpuid", "left_semi"))
-        if groups is None:
-            return self
-        is_needed = F.col("grpnum").isin(groups)
-        return Book(self._tables.filtered(is_needed, *FACT_TABLES))
+        """A book that gives ``requests`` the same reports, from ``narrow_facts`` unless its totals are stored."""
+        return self if self._stored else Book(narrow_facts(self._tables, requests))
 
     def _use_stored(self, part: str, table: DataFrame) -> None:
         setattr(self, part, table)
         self._stored.add(part)
 
 
+def narrow_facts(tables: Tables, requests: DataFrame) -> Tables:
+    """The tables with only the facts of the requested families, if those have few groups.
+
+    The groups become a filter that reaches the files or the database, so one report does not total
+    the whole book. A batch with more groups gets the tables unchanged.
+    """
+    listed = _numbers_if_few(requested_numbers(requests, keep=()))
+    if listed is None:
+        return tables
+    control = tables["group_control"]
+    families = control.where(F.col("grpnum").isin(listed)).select("grpuid")
+    groups = _numbers_if_few(control.join(families, "grpuid", "left_semi"))
+    return tables if groups is None else tables.filtered(F.col("grpnum").isin(groups), *FACT_TABLES)
+
+
 def _numbers_if_few(rows: DataFrame) -> list[str] | None:
     found = rows.select("grpnum").take(MAX_FILTER_NUMBERS + 1)
     return list({row.grpnum for row in found}) if len(found) <= MAX_FILTER_NUMBERS else None

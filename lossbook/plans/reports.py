@@ -68,7 +68,8 @@ def utilization_by_family(plan: BatchPlan, book: Book, shape: Shape = unshaped)
     book.precompute("utilization")
     alone, several = _split_coverage(plan, "utilization")
     summed = total_utilization(several, book.utilization, plan.popular, plan.report_key)
-    own = book.utilization.join(alone, "grpuid", "left_semi").select(*FAMILY_KEY, *UTILIZATION_CELL, "utilization")
+    own = book.utilization.join(alone.select("grpuid").distinct(), "grpuid")
+    own = own.select("grpuid", *UTILIZATION_CELL, "utilization")
     return shape(summed, plan.report_key).unionByName(_copy_to(alone, shape(own, FAMILY_KEY), FAMILY_KEY, plan))
 
 

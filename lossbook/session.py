@@ -96,13 +96,19 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the actions inside the block."""
-    frame.persist()
+def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
-        yield frame
+        yield
     finally:
-        frame.unpersist()
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.json_values import as_int, as_list, as_long, as_money, as_string, as_text, member, with_document
+from lossbook.functions.json_values import as_int, as_list, as_long, as_money, as_string, as_text, member
+from lossbook.sources.files import with_document
 
 # Each section's place in a file and its lists. In a file the list names are in upper case.
 SECTIONS = {

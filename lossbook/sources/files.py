@@ -1,22 +1,55 @@
-"""JSON files on a file system as rows of the request input tables."""
+"""JSON files as rows with a ``payload``: reading them from a file system, and parsing them."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.session import spread
+
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 
 def read_payload_files(spark: SparkSession, paths: Sequence[str], id_column: str) -> DataFrame:
     """One row per file under ``paths``: ``id_column``, ``file_name``, ``uploaded_ts``, ``payload``.
 
     ``uploaded_ts`` is the time of the last change, in the session's zone. The id is a hash of that
-    and the path, so it lasts until the file changes. Spark passes over files of zero bytes.
+    and the path, so it lasts until the file changes.
     """
-    files = spark.read.format("binaryFile").load(list(paths))
-    return files.selectExpr(
+    source = spark.read.format("binaryFile").load(list(paths))
+    contents = source.withColumn("path", F.regexp_replace("path", _SCHEME_AND_HOST, ""))
+    # Spark lists a file of zero bytes but gives it no row. It must be refused, not overlooked.
+    listed = pa.array([unquote(re.sub(_SCHEME_AND_HOST, "", uri)) for uri in source.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"path": listed})).join(contents, "path", "left_anti")
+    return contents.unionByName(empty, allowMissingColumns=True).selectExpr(
         f"shiftrightunsigned(xxhash64(path, modificationTime), 1) AS {id_column}",
         "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS uploaded_ts",
-        "string(content) AS payload",
+        "coalesce(CAST(modificationTime AS TIMESTAMP_NTZ), localtimestamp()) AS uploaded_ts",
+        "coalesce(string(content), '') AS payload",
+    )
+
+
+def with_document(files: DataFrame) -> DataFrame:
+    """Add ``document``: the ``payload`` as a variant, or null unless all of it is strictly valid JSON.
+
+    Spark's parser stops after the first value and overlooks whatever follows. The payload is
+    therefore parsed inside a list that ends in its own hash: the hash is the second element only
+    if the payload is exactly one value.
+
+    JSON allows a key to be repeated, the last one counting. Spark accepts that only through a
+    session setting, which this function switches on.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sealed = "try_parse_json('[' || payload || ',' || xxhash64(payload) || ']')"
+    is_whole = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload)"
+    # A generator parses each file once; a plain column would be parsed again by every filter on it.
+    return (
+        spread(files)
+        .selectExpr("*", f"explode(array({sealed})) AS _sealed")
+        .selectExpr("* EXCEPT (_sealed)", f"if({is_whole}, variant_get(_sealed, '$[0]'), NULL) AS document")
     )

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.json_values import as_list, member, with_document
+from lossbook.functions.json_values import as_list, member
+from lossbook.session import spread
+from lossbook.sources.files import with_document
 from lossbook.sources.uploads import request_columns
 
 LEGACY_REQUEST_KEY = ("config_id", "set_id")
@@ -23,7 +25,7 @@ def validate_legacy_configs(configs: DataFrame) -> DataFrame:
 def read_legacy_requests(configs: DataFrame) -> DataFrame:
     """One unchecked request per request in each file; ``set_id`` is its place, from 0."""
     elements = _decode(configs).selectExpr("config_id", "has_config", "posexplode(requests) AS (position, request)")
-    requests = elements.select("config_id", *request_columns(numbers_key="grpnum"), "has_config")
+    requests = spread(elements).select("config_id", *request_columns(numbers_key="grpnum"), "has_config")
     # A request at the top level cannot ask for separate reports.
     return requests.withColumn("run_separate", F.expr("if(has_config, run_separate, NULL)")).drop("has_config")
 

@@ -10,8 +10,8 @@ from lossbook.sources.tables import Tables
 
 def validate_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which uploaded files can run as a batch, and why the others are refused."""
-    judged = uploads.validate_uploads(Tables.in_folder(spark, sf_dir)["batch_uploads"])
-    return judged.select("upload_id", "refusal", "request_count")
+    checked = uploads.validate_uploads(Tables.in_folder(spark, sf_dir)["batch_uploads"])
+    return checked.select("upload_id", "refusal", "request_count")
 
 
 def read_batch_requests(spark: SparkSession, sf_dir: str) -> DataFrame:

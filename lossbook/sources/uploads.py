@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions import json_values
 from lossbook.functions.json_values import as_boolean, as_list, as_text, as_text_list, member
+from lossbook.session import spread
+from lossbook.sources.files import with_document
 
 UPLOAD_REQUEST_KEY = ("upload_id", "set_id")
 
@@ -23,7 +24,8 @@ def read_batch_requests(uploads: DataFrame) -> DataFrame:
     An element that is no object, or a value of the wrong type, gives nulls in its own row only.
     """
     elements = _decode(uploads).selectExpr("upload_id", "uploaded_ts", "posexplode(requests) AS (position, request)")
-    return elements.select(
+    # One file may hold a large share of all requests.
+    return spread(elements).select(
         "upload_id",
         *request_columns(numbers_key="grpnums"),
         as_text(member("request", "reportType")).alias("report_type"),
@@ -49,4 +51,4 @@ def _decode(uploads: DataFrame) -> DataFrame:
         .when(F.isnull("document"), "bad_json")
         .when(requests.isNull(), "no_batch_list")
     )
-    return json_values.with_document(uploads).withColumns({"requests": requests, "refusal": refusal})
+    return with_document(uploads).withColumns({"requests": requests, "refusal": refusal})

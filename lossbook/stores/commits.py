@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lossbook.filesystem import Folder
@@ -88,6 +89,8 @@ class CommitFolder:
             for commit in (self.live() if commits is None else commits)
             if Folder(self.spark, commit.path).contains(dataset)
         ]
+        if not paths:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return self.spark.read.format(file_format).schema(schema).options(**options).load(paths)
 
     def _parse(self, marker: str) -> Commit:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossbook.session import cached
-from lossbook.stores.commits import Commit, CommitFolder
+from lossbook.stores.commits import Commit, CommitFolder, write_dataset
 
 MAX_LIVE_COMMITS = 16
 
@@ -59,38 +58,41 @@ class KeyedTable:
         return self.folder.read(self._dataset, self._schema, commits)
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
-        """Replace or insert ``rows``, unless a write with this label has been made. Tell which."""
-        if self.folder.find(label):
-            return False
-        rewrite = len(self.folder.live()) >= self._max_live_commits
-        if rewrite:
-            rows = rows.unionByName(self.read().join(rows, self._key, "left_anti"))
-        with self.folder.commit(label, snapshot=rewrite) as path:
-            rows.to(self._schema).write.parquet(f"{path}/{self._dataset}")
-        return True
+        """Replace or insert ``rows``. A label that has been used before changes nothing and returns false."""
+        return self._write(label, lambda path: rows)
 
     def merge(self, changes: DataFrame, label: str, combine: Sequence[Column], by: Sequence[str] = ()) -> bool:
         """Fold ``changes`` into the stored rows, once per label.
 
-        The aggregates ``combine`` reduce the changes, and then those with the stored rows, to one
-        row per key. ``by`` names further grouping columns for a table with several rows a key.
+        The aggregates ``combine`` reduce the changes, which the commit keeps on record, and then
+        those with the stored rows, to one row per key. ``by`` names further grouping columns for a
+        table with several rows a key.
         """
-        if self.folder.find(label):
-            return False
 
         def combined(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*self._key, *by).agg(*combine)
 
-        if not self.folder.live():
-            return self.upsert(combined(changes), label)
-        with cached(combined(changes)) as new:
-            return self.upsert(combined(new.unionByName(self.lookup(new.select(*self._key)))), label)
+        def merged(path: str) -> DataFrame:
+            if not self.folder.live():
+                return combined(changes)
+            new = write_dataset(combined(changes), path, "changes")
+            return combined(self.lookup(new.select(*self._key)).unionByName(new))
+
+        return self._write(label, merged)
+
+    def _write(self, label: str, rows_for: Callable[[str], DataFrame]) -> bool:
+        if self.folder.find(label):
+            return False
+        rewrite = len(self.folder.live()) >= self._max_live_commits
+        with self.folder.commit(label, snapshot=rewrite) as path:
+            rows = rows_for(path).to(self._schema)
+            if rewrite:
+                rows = rows.unionByName(self.read().join(rows, self._key, "left_anti"))
+            rows.write.parquet(f"{path}/{self._dataset}")
+        return True
 
     def _versions(self, commits: list[Commit]) -> DataFrame:
-        versions = (
-            self.written_by([commit]).selectExpr("*", f"{commit.sequence} AS _sequence")
-            for commit in commits
-        )
+        versions = (self.written_by([commit]).selectExpr("*", f"{commit.sequence} AS _sequence") for commit in commits)
         return functools.reduce(DataFrame.union, versions)
 
     def _latest(self, versions: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lossbook import schemas
+from lossbook.session import session_settings, task_count
 from lossbook.sources.tables import Tables
 from lossbook.stores.commits import CommitFolder
 from lossbook.stores.keyed_table import KeyedTable
@@ -46,14 +47,16 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the last stop. Look for deliveries every ``interval``, or else catch up and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(lambda delivery, number: self.apply(delivery, f"delivery-{number}"))
             .option("checkpointLocation", f"{self.root}/_progress")
             .trigger(**trigger)
-            .start()
         )
+        # A stream keeps its first partition count for good, so Spark's default of 200 must not slip in.
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(task_count(self.spark))}):
+            return writer.start()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Turn the job's input streams into the one stream whose deliveries ``apply`` receives."""

@@ -11,6 +11,7 @@ from lossbook.operators.as_of import aggregate_as_of
 from lossbook.operators.families import with_values
 from lossbook.operators.requests import requested_numbers
 from lossbook.operators.run_history import ranked_run
+from lossbook.operators.skew import lookup_join
 from lossbook.rules import LOOKBACK_DAYS
 from lossbook.schemas import LONG, TEXT, TIME, schema
 from lossbook.sources.tables import Tables
@@ -82,11 +83,9 @@ class RequestWarnings(StreamJob):
                 write_dataset(delivery, path, _ARRIVALS)
         new = self._arrivals.read(_ARRIVALS, _ARRIVAL, [self._arrivals.find(label)])
         lookback = days(LOOKBACK_DAYS)
-        affected = (
-            self._arrivals.read(_ARRIVALS, _ARRIVAL)
-            .where(F.col("at") >= new.select(F.min("at") - lookback).scalar())
-            .join(new, "grplist", "left_semi")
-        )
+        earliest = new.select(F.min("at") - lookback).scalar()
+        in_reach = self._arrivals.read(_ARRIVALS, _ARRIVAL).where(F.col("at") >= earliest)
+        affected = lookup_join(in_reach, new.select("grplist").distinct(), ["grplist"])
         runs = affected.where("set_id IS NULL").selectExpr("*", "at AS runts").withColumn("run", ranked_run())
         requested = affected.where("set_id IS NOT NULL").drop("username")
         matches = aggregate_as_of(requested, runs, ["grplist"], {"run": "min"})

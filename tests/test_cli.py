@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lossbook.cli import main
+from lossbook.stores.archives import UploadArchive
 from tests.pages import Page
 from tests.support import NOW, arrow_table, listing, posting, request, run, values, write_tables
 
@@ -26,10 +27,10 @@ def tables(tmp_path_factory):
 @pytest.fixture
 def files(tmp_path):
     def write(*contents):
-        (tmp_path / "in").mkdir()
+        (tmp_path / "in box").mkdir()
         for number, content in enumerate(contents):
-            (tmp_path / "in" / f"{number}.json").write_text(json.dumps(content))
-        return str(tmp_path / "in")
+            (tmp_path / "in box" / f"{number}.json").write_text(json.dumps(content))
+        return str(tmp_path / "in box")
 
     return write
 
@@ -51,11 +52,17 @@ def test_a_batch_is_run_and_its_report_fetched(tables, output, tmp_path, capsys)
         main(["fetch", "990101-000000-0-x-0", "--output", output])
 
 
-def test_batch_files_become_documents(tables, files, output):
+def test_batch_files_become_documents_or_are_refused(spark, tables, files, output):
     uploaded = files({"DSN": "ignored", "batchdata": [{"grpnums": ["01"], "thrudate": "2024-12-31"}]}, [])
+    Path(uploaded, "ünfilled 100%.json").touch()
     main(["uploads", uploaded, "--tables", tables, "--output", output, "--html", f"{output}-html"])
     (page,) = pages_in(f"{output}-html")
     assert page.tables[0][-1] == ["Loss Ratio", "25.00%"]
+    assert values(UploadArchive(spark, output).receipts(), "file_name", "refusal") == [
+        ("0.json", None),
+        ("1.json", "no_batch_list"),
+        ("ünfilled 100%.json", "bad_json"),
+    ]
 
 
 def test_older_files_give_one_document_per_accepted_request(spark, tables, files, output):

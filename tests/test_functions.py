@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook.functions import amounts, dates, json_values, text
+from lossbook.sources.files import with_document
 from tests.pages import slug_of
 
 
@@ -81,7 +82,7 @@ def test_markup_is_escaped_once(spark):
 
 def parsed(spark, payloads, expression):
     files = spark.createDataFrame(list(enumerate(payloads)), "place int, payload string")
-    return [value for _, value in sorted(json_values.with_document(files).select("place", expression).collect())]
+    return [value for _, value in sorted(with_document(files).select("place", expression).collect())]
 
 
 def test_json_must_be_strictly_valid_as_a_whole(spark):

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from lossbook.jobs.experience_totals import experience_totals, merge_load, quarterly_loads
 from lossbook.jobs.quarantine import quarantine_facts
 from lossbook.jobs.run_recording import RunHistory, record_utilization_runs
-from lossbook.operators.experience import family_experience_totals
-from lossbook.operators.families import family_members
 from lossbook.operators.requests import validate_requests
 from lossbook.operators.run_history import last_run_warning, last_runs
 from lossbook.plans.book import Book
+from lossbook.sources.tables import Tables
 from lossbook.stores.commits import CommitFolder
 from tests.support import (
     NOW,
@@ -44,8 +43,9 @@ def test_a_load_counts_once_even_after_a_failed_merge(spark, output):
     columns = ("grpnum", "earnedprem", "incclaims", "row_count", "load_count")
     assert values(table.read(), *columns) == [("a", 20, 6, 3, 2), ("b", 1, 0, 1, 1)]
 
-    members = family_members(frame(spark, "group_control", [listing("a", 1), listing("b", 1)]))
-    assert values(family_experience_totals(table.read(), members), "earnedprem", "incclaims") == [(21, 6)]
+    control = frame(spark, "group_control", [listing("a", 1), listing("b", 1)])
+    from_totals = Book(Tables.of(group_control=control, experience=table.read()))
+    assert values(from_totals.experience, "earnedprem", "incclaims") == [(21, 6)]
 
 
 def test_loads_follow_calendar_quarters_and_skip_empty_ones(spark):

@@ -4,7 +4,6 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from lossbook.models import queries
@@ -125,22 +124,27 @@ def test_risks_rank_and_match_the_held_out_year(spark, large_folder):
     found = table(queries.high_loss_risk(spark, large_folder))
     losses, others = found.high_loss.sum(), (~found.high_loss).sum()
     area = (found.risk.rank()[found.high_loss].sum() - losses * (losses + 1) / 2) / (losses * others)
-    assert area > 0.75
+    assert area > 0.78
     assert abs(found.risk.mean() - found.high_loss.mean()) < 0.03
 
 
-@pytest.mark.parametrize(("model", "column"), [(forecast_claims, "predicted_claims"), (high_loss_risk, "risk")])
-def test_predictions_ignore_the_claims_they_predict(spark, tiny_folder, model, column):
-    postings = Tables.in_folder(spark, tiny_folder)["experience"]
-    altered = postings.withColumn("incclaims", F.expr("if(expyr >= 2024, earnedprem * 5, incclaims)"))
-    before, after = (values(model(rows, 2024), "grpnum", "lob", column) for rows in (postings, altered))
-    assert before and before == after
+def test_predictions_ignore_the_claims_they_predict(spark, tiny_folder):
+    tables = Tables.in_folder(spark, tiny_folder)
+
+    def predictions(postings):
+        risks = high_loss_risk(postings, family_members(tables["group_control"]), 2024)
+        return values(risks.join(forecast_claims(postings, 2024), CELL[:2]), *CELL[:2], "risk", "predicted_claims")
+
+    altered = tables["experience"].withColumn("incclaims", F.expr("if(expyr >= 2024, earnedprem * 5, incclaims)"))
+    before = predictions(tables["experience"])
+    assert before and before == predictions(altered)
 
 
 def test_a_book_without_history_still_gets_predictions(spark):
     postings = frame(spark, "experience", [posting("new", 100, 500)])
     assert values(forecast_claims(postings, 2024), "baseline_claims", "predicted_claims") == [(0, 0)]
-    assert values(high_loss_risk(postings, 2024), "high_loss", "risk") == [(True, 0.5)]
+    members = family_members(frame(spark, "group_control", []))
+    assert values(high_loss_risk(postings, members, 2024), "high_loss", "risk") == [(True, 0.5)]
 
 
 def segment_distances(spark, folder):
@@ -181,7 +185,7 @@ def test_only_departures_from_both_history_and_peers_are_flagged(spark):
         loss_ratio = (0.3 + (group * year) % 7 / 100) * (2 if surprise else 1) * (8 if surprise and group == 2 else 1)
         uses = 0 if surprise and group == 3 else 40 + (group * year) % 5
         return (
-            posting(str(group), premium, round(premium * loss_ratio), year),
+            posting(str(group), premium, int(premium * loss_ratio), year),
             use(str(group), "Exam", uses, loadts=datetime(year, 6, 1)),
         )
 

@@ -11,8 +11,8 @@ from lossbook.catalog import named_queries
 from lossbook.operators.as_of import aggregate_as_of
 from lossbook.operators.graphs import connected_components, follow_pointers
 from lossbook.operators.skew import ROWS_PER_SALT, hot_keys, lookup_join, salted_join
-from lossbook.plans.book import Book
-from lossbook.session import materialize, scratch_folder
+from lossbook.plans.book import Book, narrow_facts
+from lossbook.session import materialize, scratch_folder, session_settings
 from lossbook.sources.tables import Tables
 from tests.support import (
     NOW,
@@ -23,7 +23,6 @@ from tests.support import (
     posting,
     request,
     run,
-    settings,
     use,
     values,
     write_tables,
@@ -56,7 +55,7 @@ def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with settings(spark, NO_BROADCAST | small_partitions):
+    with session_settings(spark, NO_BROADCAST | small_partitions):
         rows = keyed(spark, 50_000, 45_000, "a")
         joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "left")
         assert len(joined.collect()) == 50_000
@@ -82,7 +81,7 @@ def hot_folder(tmp_path_factory):
     "name", ["assemble_reports", "family_experience", "family_utilization", "reconcile_report_totals"]
 )
 def test_results_stay_whole_when_keys_are_hot_and_nothing_is_small(spark, hot_folder, name):
-    with settings(spark, NO_BROADCAST):
+    with session_settings(spark, NO_BROADCAST):
         assert_same_rows(QUERIES[name](spark, hot_folder), defined(hot_folder, name))
 
 
@@ -131,11 +130,12 @@ def test_pointers_are_followed_however_far(spark):
 
 
 def test_a_small_batch_reads_only_its_own_groups(spark, hot_folder):
-    book = Book(Tables.in_folder(spark, hot_folder))
+    tables = Tables.in_folder(spark, hot_folder)
+    book = Book(tables)
     narrowed = book.narrowed_to(frame(spark, "report_requests", [request(1, ["b"])]))
     assert "In(grpnum" in physical_plan(narrowed.experience)
     assert values(narrowed.experience.where("grpuid = 2")) == values(book.experience.where("grpuid = 2"))
-    assert book.narrowed_to(frame(spark, "report_requests", [request(1, ["m1"])])) is book
+    assert narrow_facts(tables, frame(spark, "report_requests", [request(1, ["m1"])])) is tables
 
 
 def test_postings_are_scanned_once_and_only_for_the_columns_needed(spark, tiny_folder):

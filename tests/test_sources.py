@@ -49,6 +49,15 @@ def test_database_tables_are_read_in_parallel_with_filters_pushed_down(spark, co
     assert recent.count() == 3
 
 
+def test_a_database_may_lack_the_columns_that_reports_do_not_need(spark, connection):
+    def opened(columns):
+        return database_tables(spark, connection, {"experience": f"(SELECT {columns} FROM POSTINGS) p"})["experience"]
+
+    assert opened("GRPNUM, LOB, LOBDESC, EXPYR, EARNEDPREM, INCCLAIMS").count() == len(POSTINGS)
+    with pytest.raises(ValueError, match="'incclaims' is missing"):
+        opened("GRPNUM, LOB, LOBDESC, EXPYR, EARNEDPREM")
+
+
 def test_a_query_can_be_read_even_if_it_has_no_rows(spark, connection):
     for condition, years in (("EXPYR < 2", [0, 1]), ("EXPYR < 0", [])):
         query = f"SELECT EXPYR FROM POSTINGS WHERE {condition}"
@@ -135,6 +144,7 @@ def test_unusable_figure_files_get_their_reason(spark):
         {"groupData": roster, "data": {}},
         {"groupData": roster, "data": {"utilization": uses | {"LOB": ["DN"]}}},
     ]
+    # The last file is empty on purpose; all of them are made up for this test.
     payloads = [*map(json.dumps, contents), ""]
     inputs = frame(spark, "report_inputs", [{"input_id": n, "payload": text} for n, text in enumerate(payloads)])
     reasons = [None, "no_roster", "no_figures", "uneven_lists", "bad_json"]
