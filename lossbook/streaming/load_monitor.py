@@ -15,7 +15,7 @@ from lossbook.streaming.job import StreamJob
 LATE_AFTER_DAYS = 183
 
 _POSTINGS = "postings"
-_SEEN = StructType([*EXPERIENCE, *schema(copies=LONG, repeats=LONG)])
+_SEEN = StructType([*EXPERIENCE, *schema(load_date=DATE, copies=LONG, repeats=LONG)])
 _DAYS = schema(
     load_date=DATE, row_count=LONG, repeated_rows=LONG, late_rows=LONG, earnedprem=MONEY_TOTAL, incclaims=MONEY_TOTAL
 )
@@ -25,8 +25,8 @@ class LoadMonitor(StreamJob):
     """Volume, repeated rows and late claims per load day, from a stream of ``experience``.
 
     Telling a repeat needs every distinct posting ever seen, which is too much for a state store.
-    They are kept as Parquet in order of load time instead. A repeat has the load time of its
-    original, so a delivery reads back only the stretch of time that it covers.
+    They are kept as Parquet in order of load date instead. A repeat has the load date of its
+    original, so a delivery reads back only the stretch of days that it covers.
     """
 
     inputs = ("experience",)
@@ -39,12 +39,12 @@ class LoadMonitor(StreamJob):
     def apply(self, delivery: DataFrame, label: str) -> None:
         if not self._seen.find(label):
             with self._seen.commit(label) as path:
-                write_dataset(self._count_copies(delivery).sortWithinPartitions("loadts"), path, _POSTINGS)
+                write_dataset(self._count_copies(delivery).sortWithinPartitions("load_date"), path, _POSTINGS)
         changes = self._seen.read(_POSTINGS, _SEEN, [self._seen.find(label)]).selectExpr(
-            "date(loadts) AS load_date",
+            "load_date",
             "copies AS row_count",
             "repeats AS repeated_rows",
-            f"if(datediff(date(loadts), incurreddate) > {LATE_AFTER_DAYS}, copies, 0) AS late_rows",
+            f"if(datediff(load_date, incurreddate) > {LATE_AFTER_DAYS}, copies, 0) AS late_rows",
             *(f"{name} * copies AS {name}" for name in MONEY_COLUMNS),
         )
         self._days.merge(changes, label, totals(*_DAYS.names[1:]))
@@ -52,14 +52,22 @@ class LoadMonitor(StreamJob):
     def read(self) -> DataFrame:
         return self._days.read()
 
+    def seen_around(self, delivery: DataFrame) -> DataFrame:
+        """The postings seen so far from the delivery's first load date through its last."""
+        first, last = delivery.selectExpr("date(min(loadts))", "date(max(loadts))").first()
+        # Spark skips Parquet data by literal dates, but not by timestamps without a zone.
+        return self._seen.read(_POSTINGS, _SEEN).where(F.col("load_date").between(first, last))
+
     def _count_copies(self, delivery: DataFrame) -> DataFrame:
         """Each distinct posting of the delivery with its ``copies``, and how many of them are ``repeats``."""
-        earliest, latest = (delivery.selectExpr(f"{end}(loadts)").scalar() for end in ("min", "max"))
-        known = self._seen.read(_POSTINGS, EXPERIENCE).where(F.col("loadts").between(earliest, latest))
         return (
             delivery.selectExpr(*EXPERIENCE.names, "1 AS is_new")
-            .union(known.selectExpr("*", "0"))
+            .union(self.seen_around(delivery).selectExpr(*EXPERIENCE.names, "0"))
             .groupBy(*EXPERIENCE.names)
-            .agg(F.expr("sum(is_new) AS copies"), F.expr("sum(is_new) - min(is_new) AS repeats"))
+            .agg(
+                F.expr("date(loadts) AS load_date"),
+                F.expr("sum(is_new) AS copies"),
+                F.expr("sum(is_new) - min(is_new) AS repeats"),
+            )
             .where("copies > 0")
         )

@@ -112,6 +112,18 @@ def test_repeats_are_recognised_across_deliveries(feed):
     assert values(stream.deliver()) == [(date(2024, 2, 1), 4, 2, 0, 40, 0), (NOW.date(), 1, 0, 1, 0, 7)]
 
 
+def test_a_delivery_does_not_read_the_postings_of_other_days(spark, output):
+    monitor = LoadMonitor(spark, output, tables_of(spark))
+    today = frame(spark, "experience", [posting("a", 1, 1, loadts=NOW)])
+    monitor.apply(frame(spark, "experience", [posting("a", premium, 1) for premium in range(50)]), "last year")
+    monitor.apply(today, "today")
+
+    seen = monitor.seen_around(today)
+    assert len(seen.collect()) == 1
+    scan = seen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
 def test_each_upload_is_stored_once(feed):
     def upload(upload_id, payload):
         return {"upload_id": upload_id, "file_name": "a.json", "uploaded_ts": NOW, "payload": payload}
