@@ -14,7 +14,7 @@ from lossbook.streaming.job import read_deliveries
 from lossbook.streaming.load_monitor import LoadMonitor
 from lossbook.streaming.repeat_warnings import LastRuns, RequestWarnings
 from lossbook.streaming.uploads import UploadedBatches
-from tests.support import NOW, arrow_table, listing, posting, request, run, tables_of, use, values
+from tests.support import NOW, arrow_table, frame, listing, posting, request, run, tables_of, use, values
 
 DAY = timedelta(days=1)
 
