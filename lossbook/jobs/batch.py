@@ -30,8 +30,8 @@ def run_batch(
 ) -> BatchArchive:
     """Validate the requests, store a document for every report and write the run log.
 
-    Documents and log appear together or not at all. Running again with the same clock replaces
-    both, and batches with other clocks are left alone.
+    Documents and log appear together or not at all. Running again with the same clock, to the
+    second, replaces both; batches with other clocks are left alone.
     """
     archive = BatchArchive(requests.sparkSession, output, clock)
     with archive.folder.commit(_WHOLE_BATCH, snapshot=True) as path:
@@ -51,6 +51,8 @@ def resume_batch(
 ) -> BatchArchive:
     """Run a batch in ``parts`` that are stored one by one, skipping those that are stored already.
 
+    Every start must be given the same requests and clock.
+
     The first start saves the family totals and the number of parts with the output. A restart
     therefore scans no facts, and its reports agree with the earlier ones even if postings have
     arrived since. ``max_parts`` ends this start early, for instance to fit a maintenance window.

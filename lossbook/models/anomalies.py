@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.analytics.book import QUARTERS_PER_YEAR
 from lossbook.operators.families import first_families, with_values
 from lossbook.operators.skew import lookup_join
 from lossbook.rules import REPORT_YEARS
@@ -28,6 +29,7 @@ def unusual_experience(
     Each ``value`` is set against the group's ``usual_value`` of the years before. That change is
     then set against the changes of its peers, the groups of the same line and order of premium, so
     that a trend of the whole line flags nobody. ``score`` is the gap in robust standard deviations.
+    A year with fewer than four billed quarters is scaled up, so joining or leaving is not unusual.
     Uses count in the year they were loaded. ``grpuid`` is the group's first family, if it has one.
     """
     changes = materialize(_changes(experience, utilization, year))
@@ -61,14 +63,16 @@ def _changes(experience: DataFrame, utilization: DataFrame, year: int) -> DataFr
             F.expr("double(sum(earnedprem)) AS premium"),
             F.expr("double(coalesce(sum(incclaims), 0)) AS claims"),
             F.expr("double(coalesce(sum(utilization), 0)) AS uses"),
+            F.expr("bit_count(bit_or(shiftleft(1, quarter(incurreddate))) FILTER (WHERE earnedprem > 0)) AS billed"),
         )
         .where("premium > 0")
     )
+    to_full_year = f"coalesce({QUARTERS_PER_YEAR} / billed, 1)"
     periods = {"": f"expyr = {year:d}", "usual_": f"expyr < {year:d}"}
     lines = years.groupBy("grpnum", "lob").agg(
         F.expr("count(*) AS years"),
         *(
-            F.expr(f"avg({name}) FILTER (WHERE {period}) AS {prefix}{name}")
+            F.expr(f"avg({name} * {to_full_year}) FILTER (WHERE {period}) AS {prefix}{name}")
             for prefix, period in periods.items()
             for name in ("premium", "claims", "uses")
         ),

@@ -68,7 +68,8 @@ def primary_records(control: DataFrame) -> DataFrame:
 def resolve_families(requests: DataFrame, members: DataFrame, keep: Sequence[str] = REQUEST_KEY) -> DataFrame:
     """One row per request and family that one of its numbers belongs to.
 
-    ``keep`` names the request's key and any other columns to carry along.
+    ``keep`` names the request's key and any other columns to carry along. ``members`` is not
+    partitioned by number alone, so adaptive execution can split the lookup of a popular one.
     """
     return (
         requested_numbers(requests, keep)

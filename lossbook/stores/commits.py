@@ -2,7 +2,7 @@
 
 A job writes its datasets into a fresh subfolder and then creates one empty marker file. Readers
 follow the markers, so they never see half-written output, and a job that stopped can tell what it
-had finished. Nothing is renamed, overwritten or deleted, which also holds on object stores::
+had finished. Publishing renames and deletes nothing, so it is just as safe on an object store::
 
     <root>/_commits/000000002.update.<token>.<label>
     <root>/000000002-<token>/<dataset>/part-...
@@ -12,6 +12,7 @@ A folder takes one writer at a time and any number of readers.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from lossbook.filesystem import Folder
 from lossbook.session import map_concurrently
 
+_COMMIT_NAME = re.compile(r"[0-9]{9}-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -60,9 +63,9 @@ class CommitFolder:
 
     def unused_folders(self) -> list[str]:
         """The replaced and abandoned subfolders, which may be removed while no job is running."""
-        in_use = {self._markers.path, *(commit.path for commit in self.live())}
-        paths = (f"{self.root}/{name}" for name in Folder(self.spark, self.root).names() if name[0].isdigit())
-        return [path for path in paths if path not in in_use]
+        in_use = {commit.path for commit in self.live()}
+        names = filter(_COMMIT_NAME.fullmatch, Folder(self.spark, self.root).names())
+        return [f"{self.root}/{name}" for name in names if f"{self.root}/{name}" not in in_use]
 
     @contextmanager
     def commit(self, label: str, *, snapshot: bool = False) -> Iterator[str]:

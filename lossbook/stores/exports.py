@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lossbook.filesystem import Folder
 
@@ -18,7 +19,7 @@ def export_html(documents: DataFrame, folder: str) -> int:
     """Write each row's ``html`` to ``<folder>/<report_name>.html`` and return the number of files.
 
     The executors write the files, so ``folder`` must be one that they share; it must also be empty.
-    An overlong name is cut and given a digest of the whole name, which keeps it unique.
+    A name that is too long or could leave the folder is mended, and a digest keeps it unique.
     """
     target = Folder(documents.sparkSession, folder)
     if target.names():
@@ -33,6 +34,7 @@ def export_html(documents: DataFrame, folder: str) -> int:
                     file.write(row["html"].encode())
             yield batch.select(["file_name"])
 
-    shortened = f"left(report_name, {_MAX_NAME_LENGTH}) || '~' || md5(report_name)"
-    file_name = f"if(length(report_name) > {_MAX_NAME_LENGTH}, {shortened}, report_name) AS file_name"
-    return documents.selectExpr(file_name, "html").mapInArrow(write_files, "file_name string").count()
+    name = F.col("report_name")
+    safe = F.substring(F.regexp_replace(name, r"[^\w-]", "_"), 1, _MAX_NAME_LENGTH)
+    file_name = F.when(safe == name, name).otherwise(F.concat_ws("~", safe, F.md5(name))).alias("file_name")
+    return documents.select(file_name, "html").mapInArrow(write_files, "file_name string").count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lossbook.catalog import named_queries
 from lossbook.operators.as_of import aggregate_as_of
+from lossbook.operators.families import family_members, resolve_families
 from lossbook.operators.graphs import connected_components, follow_pointers
 from lossbook.operators.skew import ROWS_PER_SALT, hot_keys, lookup_join, salted_join
 from lossbook.plans.book import Book, narrow_facts
@@ -30,6 +31,11 @@ from tests.support import (
 
 QUERIES = named_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def physical_plan(result):
@@ -50,18 +56,21 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, hot_left_rows,
 
 
 def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with session_settings(spark, NO_BROADCAST | small_partitions):
+    with session_settings(spark, NO_BROADCAST | SMALL_PARTITIONS):
         rows = keyed(spark, 50_000, 45_000, "a")
         joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "left")
         assert len(joined.collect()) == 50_000
         assert "skew=true" in physical_plan(joined)
 
 
+def test_adaptive_execution_can_split_the_requests_for_a_popular_number(spark):
+    with session_settings(spark, NO_BROADCAST | SMALL_PARTITIONS):
+        requests = keyed(spark, 50_000, 45_000, "set_id").selectExpr("set_id", "array(string(key)) AS grpnums")
+        reached = resolve_families(requests, family_members(frame(spark, "group_control", [listing("0", 1)])))
+        assert len(reached.collect()) == 45_000
+        assert "skew=true" in physical_plan(reached)
+
+
 @pytest.fixture(scope="module")
 def hot_folder(tmp_path_factory):
     """One number is in most requests, and another family has most of the control rows."""

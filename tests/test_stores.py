@@ -30,6 +30,7 @@ def test_only_finished_commits_are_read(spark, pairs, output):
 
     assert values(folder.read("rows", PAIR)) == [("a", 1)]
     assert [commit.label for commit in folder.history()] == ["load 2025/01: a.b"]
+    Path(output, "2024-someone-elses").mkdir()
     assert folder.unused_folders() == [abandoned]
 
 
@@ -65,10 +66,10 @@ def test_a_write_replaces_all_rows_of_its_keys(spark, pairs, output, max_live_co
 
 
 def test_exported_files_hold_the_documents_whatever_their_names(spark, tmp_path):
-    documents = [("short", "<p>é\r\n</p>"), ("x" * 300 + "1", "one"), ("x" * 300 + "2", "two")]
+    documents = [("short", "<p>é\r\n</p>"), ("x" * 300 + "1", "one"), ("x" * 300 + "2", "two"), ("x/../../y", "up")]
     frame, folder = spark.createDataFrame(documents, "report_name string, html string"), str(tmp_path / "für alle")
-    assert export_html(frame, folder) == 3
+    assert export_html(frame, folder) == 4
     assert Path(folder, "short.html").read_bytes().decode() == "<p>é\r\n</p>"
-    assert sorted(path.read_text() for path in Path(folder).glob("x*.html")) == ["one", "two"]
+    assert sorted(path.read_text() for path in Path(folder).glob("x*.html")) == ["one", "two", "up"]
     with pytest.raises(FileExistsError):
         export_html(frame, folder)
