@@ -53,6 +53,12 @@ def small_count_disclosure(spark: SparkSession, sf_dir: str) -> DataFrame:
     return figures.small_count_disclosure(data.plan(), data.book)
 
 
+def protect_small_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Safe benefit counts for the combined reports from which a small count could be worked out."""
+    data = DataFolder(spark, sf_dir)
+    return figures.protect_small_counts(data.prepare(["utilization"]), data.book)
+
+
 def line_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stray spellings of a line that split report sections, each with the usual one."""
     data = DataFolder(spark, sf_dir)

@@ -30,7 +30,8 @@ def equivalent_requests(checked: DataFrame, members: DataFrame) -> DataFrame:
     """Group the accepted requests that must give the same combined figures.
 
     Those have the same families, the same type and, if they include experience, the same years.
-    The sets of families are compared in full rather than by a hash.
+    The sets of families are compared in full rather than by a hash; each is about as long as the
+    request's roster.
     """
     accepted = checked.where("reject_reason IS NULL")
     families = (

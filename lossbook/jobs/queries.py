@@ -14,7 +14,7 @@ from lossbook.data_folder import DataFolder
 from lossbook.functions.dates import wall_clock
 from lossbook.jobs import batch, experience_totals, legacy, quarantine, reissue, run_recording, single_reports, uploads
 from lossbook.plans import run_log
-from lossbook.plans.batch_plan import COMBINED_REPORT, report_names
+from lossbook.plans.batch_plan import COMBINED_REPORT, prepare_batch, report_names
 from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.plans.documents import build_documents
 from lossbook.plans.rendering import count_tags
@@ -88,9 +88,9 @@ def store_and_fetch_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_stale_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the documents as of a week ago, then reissue those that this week's postings touch."""
     data = DataFolder(spark, sf_dir)
-    plan = data.prepare()
     is_new = F.col("loadts") >= wall_clock(A_WEEK_AGO)
     earlier, arrivals = (Book(data.tables.filtered(rows, *FACT_TABLES)) for rows in (~is_new, is_new))
+    plan = prepare_batch(data.checked, earlier)
     store = DocumentStore(spark, scratch_folder(spark, "documents"))
     store.store(build_documents(plan, earlier))
     return reissue.refresh_stale_reports(store, plan, data.book, arrivals)

@@ -91,8 +91,9 @@ def assemble_reports(
     reports = group_lists(plan, book)
     reports = with_sections(reports, experience_by_family(plan, book, nest_experience), key, "experience")
     reports = with_sections(reports, utilization_by_family(plan, book, fold_and_nest), key, "utilization")
-    totals = F.struct(*(F.expr(f"coalesce(total_{name}, 0)") for name in CONTROL_TOTALS.names))
-    return reports.withColumn("control_totals", totals.cast(CONTROL_TOTALS))
+    names = [f"total_{name}" for name in CONTROL_TOTALS.names]
+    totals = F.struct(*(F.expr(f"coalesce({name}, 0)") for name in names)).cast(CONTROL_TOTALS)
+    return reports.withColumn("control_totals", totals).drop(*names)
 
 
 def nest_experience(summary: DataFrame, key: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:

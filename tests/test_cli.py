@@ -1,11 +1,13 @@
 """The command line, from files on disk to documents."""
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from lossbook import schemas
 from lossbook.cli import main
 from lossbook.stores.archives import UploadArchive
 from tests.pages import Page
@@ -52,7 +54,7 @@ def test_a_batch_is_run_and_its_report_fetched(tables, output, tmp_path, capsys)
         main(["fetch", "990101-000000-0-x-0", "--output", output])
 
 
-def test_batch_files_become_documents_or_are_refused(spark, tables, files, output):
+def test_batch_files_become_documents_or_are_refused(spark, tables, files, output, capsys):
     uploaded = files({"DSN": "ignored", "batchdata": [{"grpnums": ["01"], "thrudate": "2024-12-31"}]}, [])
     Path(uploaded, "ünfilled 100%.json").touch()
     main(["uploads", uploaded, "--tables", tables, "--output", output, "--html", f"{output}-html"])
@@ -64,6 +66,11 @@ def test_batch_files_become_documents_or_are_refused(spark, tables, files, outpu
         ("ünfilled 100%.json", "bad_json"),
     ]
 
+    document = UploadArchive(spark, output).documents().first()
+    assert f"/reports/{document.report_name}" in capsys.readouterr().out
+    main(["fetch", document.report_name, "--upload", str(document.upload_id), "--output", output])
+    assert capsys.readouterr().out == document.html + "\n"
+
 
 def test_older_files_give_one_document_per_accepted_request(spark, tables, files, output):
     config = [{"grpnum": "01"}, {"grpnum": "02"}, {"grpnum": ["01"], "title": "Given"}, {"grpnum": []}, {"title": "?"}]
@@ -132,3 +139,29 @@ def test_a_stream_catches_up_with_its_inbox(tables, output, tmp_path, capsys):
 def test_a_named_query_is_saved(spark, tables, output):
     main(["query", "book_experience", "--tables", tables, "--save", output])
     assert values(spark.read.parquet(output), "grpuid", "loss_ratio") == [(1, 0.25)]
+
+
+def test_a_batch_runs_in_parts_from_a_database(spark, tables, output, tmp_path, monkeypatch):
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    for name in schemas.SOURCE_TABLES:
+        source = spark.read.parquet(f"{tables}/{name}.parquet").withColumnRenamed("grpsystem", "system")
+        source.toDF(*map(str.upper, source.columns)).write.jdbc("jdbc:derby:memory:cli;create=true", f"T_{name}")
+    monkeypatch.setenv("BOOK_DATABASE", "cli")
+    names = "".join(f"{name} = 'T_{name}'\n" for name in schemas.SOURCE_TABLES)
+    # This database keeps text in a type that it cannot compare, so Spark has to do the filtering.
+    connection = "url = 'jdbc:derby:memory:$BOOK_DATABASE'\npushDownPredicate = false"
+    (tmp_path / "book.toml").write_text(f"[connection]\n{connection}\n[tables]\n{names}")
+
+    options = ["--tables", str(tmp_path / "book.toml"), "--output", output, "--clock", str(NOW)]
+    main(["batch", f"{tables}/report_requests.parquet", *options, "--parts", "2", "--html", f"{output}-html"])
+    (page,) = pages_in(f"{output}-html")
+    assert page.tables[0][1] == ["Earned Premium", "$200.00"]
+
+
+def test_extracts_are_loaded(output, tmp_path):
+    for name, schema in schemas.SOURCE_TABLES.items():
+        (tmp_path / name).mkdir()
+        rows = "007,2025-01-01 08:00:00,ann\n" if name == "utilization_log" else ""
+        (tmp_path / name / "extract.csv").write_text(",".join(schema.names).upper() + "\n" + rows)
+    main(["load", str(tmp_path), "--output", output])
+    assert pq.read_table(f"{output}/utilization_log.parquet")["grplist"].to_pylist() == ["007"]
