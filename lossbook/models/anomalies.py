@@ -27,22 +27,20 @@ def unusual_experience(
     """Flag the premium, loss ratio or benefit use of a group and line that stands out in ``year``.
 
     Each ``value`` is set against the group's ``usual_value`` of the years before. That change is
-    then set against the changes of its peers, the groups of the same line and order of premium, so
-    that a trend of the whole line flags nobody. ``score`` is the gap in robust standard deviations.
+    then set against the changes of its peers, so that a trend of the whole line flags nobody. Peers
+    are the groups of the same line and order of premium or, if those are too few, the whole line.
+    ``score`` is the gap in robust standard deviations.
+
     A year with fewer than four billed quarters is scaled up, so joining or leaving is not unusual.
     Uses count in the year they were loaded. ``grpuid`` is the group's first family, if it has one.
     """
     changes = materialize(_changes(experience, utilization, year))
-    peer_group = ["lob", "size_band", "measure"]
-    peers = (
-        changes.groupBy(*peer_group)
-        .agg(F.expr("count(*) AS peer_count"), F.expr("percentile_approx(change, array(0.05, 0.5, 0.95)) AS usual"))
-        .where(f"peer_count >= {MIN_PEERS}")
-    )
-    score = f"(change - usual[1]) / greatest((usual[2] - usual[0]) / {_NORMAL_SPAN}, {_MIN_SPREAD})"
+    compared = _with_peers(changes, ["lob", "size_band", "measure"], "same_size")
+    compared = _with_peers(compared, ["lob", "measure"], "same_line")
+    spread = f"greatest((peers.usual[2] - peers.usual[0]) / {_NORMAL_SPAN}, {_MIN_SPREAD})"
     flagged = (
-        lookup_join(changes, peers, peer_group)
-        .selectExpr("*", f"{score} AS score")
+        compared.selectExpr("*", "coalesce(same_size, same_line) AS peers")
+        .selectExpr("*", f"(change - peers.usual[1]) / {spread} AS score", "peers.count AS peer_count")
         .where(F.abs("score") >= min_score)
     )
     return flagged.join(first_families(members), "grpnum", "left").selectExpr(
@@ -52,6 +50,13 @@ def unusual_experience(
     )
 
 
+def _with_peers(changes: DataFrame, peer_group: list[str], name: str) -> DataFrame:
+    """Add the number of peers and their usual changes as the struct ``name``; null if they are too few."""
+    summary = F.expr("struct(count(*) AS count, percentile_approx(change, array(0.05, 0.5, 0.95)) AS usual)")
+    peers = changes.groupBy(*peer_group).agg(summary.alias(name)).where(f"{name}.count >= {MIN_PEERS}")
+    return lookup_join(changes, peers, peer_group, "left")
+
+
 def _changes(experience: DataFrame, utilization: DataFrame, year: int) -> DataFrame:
     """One row per measure of each group and line that was insured in ``year`` and in two before."""
     facts = experience.unionByName(utilization.withColumn("expyr", F.year("loadts")), allowMissingColumns=True)

@@ -181,6 +181,8 @@ def test_only_departures_from_both_history_and_peers_are_flagged(spark):
     def year_of(group, year):
         surprise = year == 2024
         premium = (2000 + 10 * group) * (9 if surprise and group == 1 else 1)
+        # The second group is so large that it has no peers of its own size.
+        premium *= 1_000 if group == 2 else 1
         # The claims of the whole line double, which is no news about any one group.
         loss_ratio = (0.3 + (group * year) % 7 / 100) * (2 if surprise else 1) * (8 if surprise and group == 2 else 1)
         uses = 0 if surprise and group == 3 else 40 + (group * year) % 5
