@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,8 +34,12 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
+# The folder of the innermost ``temporary_tables`` block.
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``.
@@ -46,9 +51,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a step whose cost is out of proportion to the size of its input."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    """Tasks for a step whose cost is out of proportion to the size of its input.
+
+    This is the number of shuffle partitions. Where nobody has chosen it, every core gets a task at least.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_chosen = spark.conf.get("spark.sql.shuffle.partitions", None) is not None
+    return partitions if is_chosen else max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -57,8 +66,30 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing ``temporary_tables`` block ends, or else the application.
+    """
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that a block has made, as soon as it ends.
+
+    The block is given a function like ``materialize`` for the results that must outlive it.
+    """
+    outside = copy_context()
+    with Folder(spark, _scratch_root(spark)).child_for_block("block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield lambda frame: outside.copy().run(materialize, frame)
+        finally:
+            _block_folder.reset(token)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return _block_folder.get() or _application_folder(spark, _shared_folder(spark))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -66,7 +97,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
@@ -114,7 +145,7 @@ def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit a few independent Spark actions side by side, so that none waits for another's tail."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
