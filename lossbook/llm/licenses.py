@@ -86,7 +86,10 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
         F.min(F.when(F.col("rank") == 0, F.col("digest"))).alias("digest"),
     )
     scope = F.get(F.lit(list(SCOPES)), F.col("main.rank")).alias("scope")
-    return found.select("doc_id", "main.license_id", scope, "licenses", "digest")
+    # In a text that is one licence, a reservation of rights is just a part of its copyright notice.
+    is_one_licence = (F.col("main.rank") == 0) & (F.col("main.license_id") != ALL_RIGHTS_RESERVED)
+    licenses = F.when(is_one_licence, F.array_remove("licenses", ALL_RIGHTS_RESERVED)).otherwise(F.col("licenses"))
+    return found.select("doc_id", "main.license_id", scope, licenses.alias("licenses"), "digest")
 
 
 def _canonical(rows: DataFrame, key: str) -> DataFrame:
