@@ -30,18 +30,22 @@ _WINDOWS_PER_PASS = 512
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The shape of the network and the effort of its training. Windows are measured in words."""
+    """The shape of the network and the effort of its training.
+
+    Windows are measured in words. ``vocabulary_size`` words get an embedding of their own, and as many character
+    n-grams of each length.
+    """
 
     sample: SampleBound = SampleBound(rows_per_class=4_000, total_bytes=16 << 20)
     window: int = 128
     stride: int = 96
     character_ngrams: tuple[int, ...] = (3, 4, 5)
-    vocabulary_size: int = 500
+    vocabulary_size: int = 250
     embedding_size: int = 8
     hidden_size: int = 8
     steps: int = 150
     documents_per_step: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.01
     seed: int = 0
 
 
@@ -128,8 +132,8 @@ def train_toxicity(
     labelled = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("label"))
     texts = documents.select("doc_id", valid_text())
     sample = training_sample(texts, labelled, F.octet_length("text"), settings.sample, settings.seed)
-    distinct = sample.group_by(["text", "label"], use_threads=False).aggregate([("weight", "max")])
-    return fit(distinct["text"].combine_chunks(), distinct["label"].to_numpy(), distinct["weight_max"].to_numpy(), settings)
+    distinct = sample.group_by(["text", "label"], use_threads=False).aggregate([])
+    return fit(distinct["text"].combine_chunks(), distinct["label"].to_numpy(), settings)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -153,8 +157,8 @@ def _verdict(model: ToxicityModel) -> Column:
     return from_text(model.judge, "score double, n_windows bigint, worst_start bigint")
 
 
-def fit(texts: pa.Array, is_toxic: np.ndarray, stands_for: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
-    """Train on a sample in memory, in which each text ``stands_for`` so many documents."""
+def fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
+    """Train on a sample in memory. Both kinds of text weigh the same, however rare the toxic ones are."""
     words, random = plain_words(texts), np.random.default_rng(settings.seed)
     model = _untrained_model(words, is_toxic, settings, random)
     classes = [np.flatnonzero((is_toxic == label) & (words.lengths > 0)) for label in (False, True)]
@@ -173,9 +177,6 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, stands_for: np.ndarray, settings:
         worst = own[_highest(logits, windows.counts[batch])]
         codes = words.codes[ranges(windows.starts[worst], windows.sizes[worst])]
         optimiser.descend(_gradients(model.weights, spellings, codes, windows.sizes[worst], is_toxic[batch]))
-
-    # Training saw both kinds equally often; the true odds are put back at the end.
-    model.weights["output_bias"] += np.log(stands_for[classes[1]].sum() / stands_for[classes[0]].sum())
     return model
 
 
