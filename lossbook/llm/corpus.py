@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lossbook.llm.words import CHUNK_BYTES, chunks
 
@@ -34,7 +35,10 @@ def from_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Col
 
 
 def map_chunks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that ``function`` makes of each chunk of rows with about ``chunk_bytes`` of ``text``."""
     return rows.mapInArrow(lambda batches: map(function, in_chunks(batches, chunk_bytes)), schema)

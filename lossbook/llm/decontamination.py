@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lossbook.llm.arrays import offsets_of, owners_of, positions_in, ranges, run_starts
 from lossbook.llm.corpus import in_chunks, map_chunks, valid_text
@@ -25,13 +27,13 @@ from lossbook.llm.tiling import greedy_tiles
 from lossbook.llm.words import ngram_hashes, plain_words
 from lossbook.session import materialize, temporary_tables
 
-_OVERLAPS = "doc_id bigint, item_id bigint, coverage double, tiles array<struct<item_start:int,doc_start:int,length:int>>"
-_TILE = pa.struct(dict.fromkeys(["item_start", "doc_start", "length"], pa.int32()))
-_OVERLAP_BATCH = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
+_TILES = pa.list_(pa.struct(dict.fromkeys(["item_start", "doc_start", "length"], pa.int32())))
+_LEAK = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": _TILES})
 _FILTER_BITS = 22
 
 # The id and word hashes of a document or an item.
 _Text = tuple[int | None, np.ndarray]
+_Counts = TypeVar("_Counts", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -123,17 +125,19 @@ class _SeedIndex:
         owners, seeds = documents.owners[possible][seeds >= 0], seeds[seeds >= 0]
         starts = run_starts(owners)
         for document, shared in zip(owners[starts], map(np.unique, np.split(seeds, starts[1:]))):
-            items, hits = np.unique(self._holders[ranges(self._starts[shared], self._counts[shared])], return_counts=True)
+            holders = self._holders[ranges(self._starts[shared], self._counts[shared])]
+            items, hits = np.unique(holders, return_counts=True)
             for item in items[_may_reach(hits, self._items.lengths[items], self._settings)]:
                 yield documents[document], self._items[item]
 
 
-def _may_reach(hits, item_words, settings: TilingSettings):
+def _may_reach(hits: _Counts, item_words: _Counts, settings: TilingSettings) -> _Counts:
     """Each position of an item whose seed is in the document adds at most one seed's length to the tiles."""
     return hits * settings.min_match / item_words >= settings.min_coverage
 
 
 def _join_by_broadcast(texts: DataFrame, items: DataFrame, settings: TilingSettings) -> DataFrame:
+    # A broadcast pickles classes by name, and executors need not have this package.
     index = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_SeedIndex(items.toArrow(), settings)))
 
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +145,7 @@ def _join_by_broadcast(texts: DataFrame, items: DataFrame, settings: TilingSetti
         for rows in in_chunks(batches):
             yield _tile(seeds.promising_pairs(_Seeded(rows["doc_id"], rows["text"], settings.min_match)), settings)
 
-    return texts.mapInArrow(leaks, _OVERLAPS)
+    return texts.mapInArrow(leaks, from_arrow_schema(_LEAK))
 
 
 def _join_by_shuffle(texts: DataFrame, items: DataFrame, settings: TilingSettings) -> DataFrame:
@@ -152,12 +156,12 @@ def _join_by_shuffle(texts: DataFrame, items: DataFrame, settings: TilingSetting
         order = np.lexsort((seeded.seeds, seeded.owners))
         starts = run_starts(seeded.owners, seeded.seeds[order])
         owners, seeds = seeded.owners[starts], seeded.seeds[order[starts]].view(np.int64)
-        times = np.diff(starts, append=len(order))
-        return pa.record_batch({"key": rows["key"].take(owners), "words": seeded.lengths[owners], "seed": seeds, "times": times})
+        keys, times = rows["key"].take(owners), np.diff(starts, append=len(order))
+        return pa.record_batch({"key": keys, "words": seeded.lengths[owners], "seed": seeds, "times": times})
 
     def leaks(pairs: pa.RecordBatch) -> pa.RecordBatch:
-        sides = (_Seeded(pairs[ids], pairs[text], settings.min_match) for ids, text in (("doc_id", "text"), ("item_id", "item")))
-        documents, tested = sides
+        documents = _Seeded(pairs["doc_id"], pairs["text"], settings.min_match)
+        tested = _Seeded(pairs["item_id"], pairs["item"], settings.min_match)
         return _tile(((documents[row], tested[row]) for row in range(len(pairs))), settings)
 
     texts, items = (rows.withColumn("key", F.xxhash64(*rows.columns)) for rows in (texts, items))
@@ -172,7 +176,8 @@ def _join_by_shuffle(texts: DataFrame, items: DataFrame, settings: TilingSetting
         .where(_may_reach(F.col("hits"), F.col("words"), settings))
         .join(items.selectExpr("key AS item_key", "item_id", "text AS item"), "item_key")
     )
-    return map_chunks(texts.join(promising, "key").select("doc_id", "text", "item_id", "item"), leaks, _OVERLAPS)
+    pairs = texts.join(promising, "key").select("doc_id", "text", "item_id", "item")
+    return map_chunks(pairs, leaks, from_arrow_schema(_LEAK))
 
 
 def _tile(pairs: Iterable[tuple[_Text, _Text]], settings: TilingSettings) -> pa.RecordBatch:
@@ -182,4 +187,4 @@ def _tile(pairs: Iterable[tuple[_Text, _Text]], settings: TilingSettings) -> pa.
         coverage = sum(tile.length for tile in tiles) / len(item)
         if coverage >= settings.min_coverage:
             leaks.append({"doc_id": doc_id, "item_id": item_id, "coverage": coverage, "tiles": sorted(tiles)})
-    return pa.RecordBatch.from_pylist(leaks, _OVERLAP_BATCH)
+    return pa.RecordBatch.from_pylist(leaks, _LEAK)

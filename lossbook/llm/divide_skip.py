@@ -51,7 +51,8 @@ class InvertedLists:
         starts, ends, counts = np.array(stretches, np.int64).reshape(-1, 3).T
         candidates = ranges(starts, ends - starts)
         # A number is on a list if an odd number of run bounds lie at or before it.
-        probes = np.searchsorted(self._bounds, np.sort(lists[:long_count, None], axis=0) * self._span + candidates, "right")
+        long_lists = np.sort(lists[:long_count])
+        probes = np.searchsorted(self._bounds, long_lists[:, None] * self._span + candidates, "right")
         overlaps = np.repeat(counts, ends - starts) + (probes & 1).sum(axis=0)
         return candidates[overlaps >= needed], overlaps[overlaps >= needed]
 

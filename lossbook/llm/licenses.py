@@ -8,8 +8,6 @@ a licence with one word changed is another licence, and is not found.
 
 from __future__ import annotations
 
-import functools
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,8 +99,10 @@ def _canonical(rows: DataFrame, key: str) -> DataFrame:
 
 def _joined(lines: Column) -> Column:
     """Canonical lines as one string in standard spelling. A reservation of rights counts only if it stands alone."""
-    unreserved = F.regexp_replace(F.replace(lines, F.lit("\n")), f"{_RESERVATION}(?!$)", "")
-    return functools.reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), unreserved)
+    text = F.regexp_replace(F.replace(lines, F.lit("\n")), f"{_RESERVATION}(?!$)", "")
+    for variant, standard in EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(standard))
+    return text
 
 
 def _digest(piece: str) -> Column:

@@ -33,7 +33,9 @@ class SparseRows:
         return np.append(np.bincount(self._columns, self._values * vector[self._rows], self.width), vector.sum())
 
 
-def fit_logistic(rows: SparseRows, targets: np.ndarray, weights: np.ndarray, ridge: float, prior: np.ndarray | None = None) -> np.ndarray:
+def fit_logistic(
+    rows: SparseRows, targets: np.ndarray, weights: np.ndarray, ridge: float, prior: np.ndarray | None = None
+) -> np.ndarray:
     """The coefficients, then the intercept, that minimise weighted cross-entropy plus a ridge around ``prior``."""
     prior = np.zeros(rows.width + 1) if prior is None else prior
 

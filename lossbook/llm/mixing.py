@@ -70,7 +70,10 @@ def plan_mixture(documents: DataFrame, recipe: Recipe, tokens: Column | None = N
     with temporary_tables(documents.sparkSession) as keep:
         sized = materialize(_sized(documents, recipe, tokens))
         leaves = _budgets(sized, recipe).selectExpr(
-            "leaf", "budget div n_tokens AS full_epochs", "budget % n_tokens AS rest", "ceil(sqrt(n_documents)) AS slices"
+            "leaf",
+            "budget div n_tokens AS full_epochs",
+            "budget % n_tokens AS rest",
+            "ceil(sqrt(n_documents)) AS slices",
         )
         placed = sized.join(materialize(leaves), "leaf").withColumn("key", _shuffle_key(recipe, "full_epochs"))
         placed = materialize(placed.withColumn("slice", F.floor(F.col("key") / 2.0**64 * F.col("slices"))))

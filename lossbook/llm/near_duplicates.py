@@ -73,8 +73,9 @@ def jaccard_components(documents: DataFrame, settings: JoinSettings = JoinSettin
             standing.select("twins", "node", "members", "twins_link")
             .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(roots, "node", "left")
-            .selectExpr("twins", "coalesce(root, node) AS root", "nvl(links, 0) + if(twins_link, members - 1, 0) AS links")
+            .withColumn("links", F.expr("nvl(links, 0) + if(twins_link, members - 1, 0)"))
             .where("links > 0")
+            .selectExpr("twins", "coalesce(root, node) AS root", "links")
         )
         return keep(
             members.join(materialize(outcomes), "twins", "left").selectExpr(
@@ -169,7 +170,9 @@ def _visits(standing: DataFrame, settings: JoinSettings) -> DataFrame:
 def _search(standing: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each meeting of shards, the nodes with ``links`` there, and the smallest node, ``root``, that these reach."""
     visitors = standing.join(_visits(standing, settings), "node").selectExpr(
-        "least(shard, other) AS indexed", "greatest(shard, other) AS asking", "shard", "node", "n_shingles", "members", "shared"
+        "least(shard, other) AS indexed",
+        "greatest(shard, other) AS asking",
+        *("shard", "node", "n_shingles", "members", "shared"),
     )
     # A fixed task count keeps adaptive execution from merging partitions by their small input.
     meetings = visitors.repartition(task_count(standing.sparkSession), "indexed", "asking").groupBy("indexed", "asking")

@@ -152,9 +152,11 @@ def _join(blocks: Blocks, counted: CountTable) -> DataFrame:
     """The left join of the exploded n-grams to the count table, partition by partition."""
 
     def look_up(exploded: pa.Table, totals: pa.Table) -> pa.Table:
+        # The last count is the 0 of all n-grams that are not found.
         known, counts = np.zeros(0, np.uint64), np.zeros(1, np.int64)
         if totals.num_rows:
-            known, counts = _unpack_sorted(totals["hashes"][0].as_py()), np.append(unpack(totals["counts"][0].as_py()), 0)
+            known = _unpack_sorted(totals["hashes"][0].as_py())
+            counts = np.append(unpack(totals["counts"][0].as_py()), counts)
         found = [pack(counts[positions_in(known, _unpack_sorted(packed))]) for packed in exploded["hashes"].to_pylist()]
         return exploded.select(["block", "part"]).append_column("counts", pa.array(found, pa.binary()))
 

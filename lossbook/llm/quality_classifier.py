@@ -80,8 +80,8 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTrainingSettings =
     is_set_aside = np.arange(len(sample)) % _CALIBRATION_PART == _CALIBRATION_PART - 1
     examples, set_aside = sample.filter(~is_set_aside), sample.filter(is_set_aside)
 
-    nominees = sample.select(["doc_id", *VIEWS, "label"])[:0]
-    nominees = nominees.append_column("teacher", pa.array([], pa.string())).append_column("round", pa.array([], pa.int32()))
+    shared_fields = sample.select(["doc_id", *VIEWS, "label"]).schema
+    nominees = pa.schema([*shared_fields, ("teacher", pa.string()), ("round", pa.int32())]).empty_table()
     model = _fit(examples, nominees, set_aside, settings)
     for number in range(settings.rounds):
         new = _nominate(views, labels, model, settings).withColumn("round", F.lit(number))
@@ -142,7 +142,8 @@ def _nominate(views: DataFrame, labels: DataFrame, model: QualityModel, settings
         for view in VIEWS
         for sign in (1, -1)
     )
-    return views.join(F.broadcast(functools.reduce(DataFrame.union, surest)), "doc_id").dropDuplicates(["doc_id", "teacher"])
+    nominees = F.broadcast(functools.reduce(DataFrame.union, surest))
+    return views.join(nominees, "doc_id").dropDuplicates(["doc_id", "teacher"])
 
 
 def _logits(views: DataFrame, model: QualityModel) -> DataFrame:

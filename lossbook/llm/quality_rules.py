@@ -36,7 +36,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     * ``n_dup_lines``: lines that have a word and equal an earlier line;
     * ``n_repeat_words``: words in a window of three that occurs twice or more, its first occurrence included.
     """
-    texts = documents.select("doc_id", "lang", "source", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = documents.selectExpr("doc_id", "lang", "source", "coalesce(string(text), '') AS text")
     split = texts.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0),

@@ -27,7 +27,9 @@ _WIDTH = 1 << 16
 # The first columns hold measurements, and the others whatever is hashed to them.
 _MEASURED = 32
 _ENTRY = np.dtype([("column", "<u2"), ("value", "<f2")])
-_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " \t", "\n", ".", ",;:", "!?", "#*$%&|<>", "\"'()[]{}/\\=_+@~^`-")
+_CHARACTER_KINDS = (
+    string.ascii_uppercase, string.digits, " \t", "\n", ".", ",;:", "!?", "#*$%&|<>", "\"'()[]{}/\\=_+@~^`-"
+)
 
 
 def document_views(documents: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
@@ -39,14 +41,15 @@ def document_views(documents: DataFrame, metadata_columns: Sequence[str]) -> Dat
         return pa.record_batch({"doc_id": rows["doc_id"], **vectors})
 
     fields = F.array(*(F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata_columns))
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text(), fields.cast("array<bigint>").alias("fields"))
+    rows = documents.select(F.expr("bigint(doc_id)"), valid_text(), fields.cast("array<bigint>").alias("fields"))
     return map_chunks(rows, views, "doc_id bigint, content binary, metadata binary")
 
 
 def sparse_rows(vectors: pa.Array | pa.ChunkedArray) -> SparseRows:
     """The vectors of one view as a matrix."""
     entries = np.frombuffer(b"".join(vectors.to_pylist()), _ENTRY)
-    return SparseRows(pc.binary_length(vectors).to_numpy() // _ENTRY.itemsize, entries["column"], entries["value"], _WIDTH)
+    lengths = pc.binary_length(vectors).to_numpy() // _ENTRY.itemsize
+    return SparseRows(lengths, entries["column"], entries["value"], _WIDTH)
 
 
 def _content(texts: pa.Array) -> pa.Array:

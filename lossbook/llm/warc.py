@@ -80,8 +80,8 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = "record_type string, record_id string, page_id bigint, "
     responses = read_warc(spark, path, "record_type = 'response'", schema + "payload binary")
-    responses = responses.select("*", F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("sha1"))
-    responses = materialize(responses.withColumn("payload_digest", base32(F.col("sha1"))).drop("payload", "sha1"))
+    measured = responses.selectExpr("*", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS sha1")
+    responses = materialize(measured.withColumn("payload_digest", base32(F.col("sha1"))).drop("payload", "sha1"))
     revisits = materialize(read_warc(spark, path, "record_type = 'revisit'", schema + "refers_to string"))
 
     payloads = responses.selectExpr("record_id AS refers_to", "page_id AS original", "payload_bytes", "payload_digest")

@@ -206,8 +206,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         self._files.create_dir(self._path)
-        rows = (row for batch in iterator for first in range(0, len(batch), 100) for row in batch[first : first + 100].to_pylist())
-        records, written = map(self._encode, rows), []
+        parts = (part for batch in iterator for part in pa.table(batch).to_batches(max_chunksize=100))
+        records, written = (self._encode(row) for part in parts for row in part.to_pylist()), []
         for first in records:
             file = posixpath.join(self._path, uuid.uuid4().hex + (".warc.gz" if self._compress else ".warc"))
             self._fill(file, itertools.chain([first], records))

@@ -61,7 +61,8 @@ def test_each_row_is_scored_by_all_others(spark, order):
 
 
 def test_a_model_of_one_corpus_scores_another(spark):
-    known, rows = [*map(chatter, range(40))], [*map(chatter, range(35, 50)), document(99, prose(1, 20)), document(98, None)]
+    known = [*map(chatter, range(40))]
+    rows = [*map(chatter, range(35, 50)), document(99, prose(1, 20)), document(98, None)]
     found = score_with_model(corpus(spark, rows), train_backoff(corpus(spark, known)))
     assert_same_rows(found, scored_by_definition(rows, known, 3, leave_out=False))
 

@@ -77,10 +77,13 @@ def test_either_join_finds_what_tiling_every_pair_finds(spark, max_broadcast_byt
             expected[doc_id, item_id] = (coverage, sorted(tiles))
 
     documents = with_clashing_columns(corpus(spark, ROWS))
-    found = records(find_leaks(documents, benchmark(spark, ITEMS), TilingSettings(max_broadcast_bytes=max_broadcast_bytes)))
+    found = records(
+        find_leaks(documents, benchmark(spark, ITEMS), TilingSettings(max_broadcast_bytes=max_broadcast_bytes))
+    )
     assert len(found) == len(expected) == 6
     for leak in found:
-        assert (leak["coverage"], [tuple(tile.values()) for tile in leak["tiles"]]) == expected[leak["doc_id"], leak["item_id"]]
+        tiles = [tuple(tile.values()) for tile in leak["tiles"]]
+        assert (leak["coverage"], tiles) == expected[leak["doc_id"], leak["item_id"]]
 
 
 def test_documents_are_flagged_and_dropped(spark):
@@ -94,7 +97,9 @@ def test_documents_are_flagged_and_dropped(spark):
         (7, True, 1, 2, 1, 1),
         (8, True, 2, None, 1, 1),
     ]
-    assert values(drop_contaminated(documents, items)) == [row for row in values(documents) if row[0] not in (1, 2, 3, 7, 8)]
+    assert values(drop_contaminated(documents, items)) == [
+        row for row in values(documents) if row[0] not in (1, 2, 3, 7, 8)
+    ]
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ROWS, [])])

@@ -77,6 +77,8 @@ def test_training_on_no_language_or_one(spark, rows, expected):
 def test_the_named_query_on_its_held_out_quarter(spark, sample_folder):
     predictions = queries.language_predictions(spark, sample_folder)
     assert predictions.columns == ["doc_id", "held_out", "lang_pred", "score"]
-    found = predictions.join(read_table(spark, sample_folder, "documents").select("doc_id", "lang"), "doc_id").toPandas()
+    found = predictions.join(
+        read_table(spark, sample_folder, "documents").select("doc_id", "lang"), "doc_id"
+    ).toPandas()
     assert found.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in found.doc_id]
     assert (found.lang == found.lang_pred)[found.held_out].mean() > 0.98

@@ -33,7 +33,7 @@ def test_a_licence_is_the_same_in_any_dress(spark):
 def test_notices_inside_documents_and_texts_that_only_resemble_one(spark):
     texts = {
         f"{prose(1, 30_000)}\nReleased under the MIT Licence.": ("MIT", "line", ["MIT"]),
-        f"{prose(1, 9)}\n\nLicensed under the\nApache License, Version 2.0\n \nEnd": ("Apache-2.0", "paragraph", ["Apache-2.0"]),
+        "Top\n\nLicensed under the\nApache License, Version 2.0\n \nEnd": ("Apache-2.0", "paragraph", ["Apache-2.0"]),
         f"x\n{CLAIM}. All rights reserved.\ny": (ALL_RIGHTS_RESERVED, "line", [ALL_RIGHTS_RESERVED]),
         "All rights reserved.\nx\n// SPDX-License-Identifier: Zlib": ("Zlib", "line", [ALL_RIGHTS_RESERVED, "Zlib"]),
         "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "text", ["CC-BY-NC-4.0"]),
@@ -51,13 +51,16 @@ def test_every_known_text_stands_for_its_own_licence(spark):
 def test_a_catalogue_of_ones_own_with_odd_rows(spark):
     rows = [("B", "Do as you please."), ("A", "do as you please"), ("A", "do as you please"), ("C", None), ("D", "..."), (None, "x")]
     catalogue = with_clashing_columns(spark.createDataFrame(rows, "license_id string, text string"))
-    assert scanned(spark, ["DO AS YOU PLEASE!", "", "x", MIT], catalogue) == [("A", "text", ["A", "B"])] + [(None, None, [])] * 3
+    found = scanned(spark, ["DO AS YOU PLEASE!", "", "x", MIT], catalogue)
+    assert found == [("A", "text", ["A", "B"])] + [(None, None, [])] * 3
 
 
 def test_odd_rows_and_an_empty_table(spark):
     found = values(scan_licenses(with_clashing_columns(corpus(spark, ODD_ROWS))), "doc_id", "licenses", "digest")
     assert [row[:2] for row in found] == [(doc_id, []) for doc_id in (None, *range(9001, 9009))]
-    assert [doc_id for doc_id, _, digest in found if digest is None] == [support.NULL_TEXT, support.EMPTY, support.BLANK]
+    assert [doc_id for doc_id, _, digest in found if digest is None] == [
+        support.NULL_TEXT, support.EMPTY, support.BLANK
+    ]
     assert scanned(spark, []) == []
 
 

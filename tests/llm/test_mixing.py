@@ -38,12 +38,15 @@ def test_shortages_go_to_siblings_before_ancestors(spark, changes, expected):
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark):
     sources = ["blog"] * 5 + ["forum", "novel", None]
     rows = [document(n, "w " * (n % 17), [None, "en", "en"][n % 3], sources[n % 8]) for n in range(900)] + ODD_ROWS
-    documents, recipe = with_clashing_columns(corpus(spark, rows)), replace(RECIPE, total_tokens=9_001, max_epochs=3, seed=7)
+    documents = with_clashing_columns(corpus(spark, rows))
+    recipe = replace(RECIPE, total_tokens=9_001, max_epochs=3, seed=7)
     budgets = {tuple(row[:2]): row[2] for row in values(leaf_budgets(documents, recipe), "lang", "source", "budget")}
     assert sum(budgets.values()) == 9_001
 
     uses = documents.where("doc_id IS NOT NULL").distinct().withColumn("epoch", F.explode(F.lit([0, 1, 2])))
-    uses = uses.select("lang", "source", "epoch", F.xxhash64(F.lit(7), "epoch", "doc_id").alias("key"), "doc_id", "text")
+    uses = uses.select(
+        "lang", "source", "epoch", F.xxhash64(F.lit(7), "epoch", "doc_id").alias("key"), "doc_id", "text"
+    )
     expected = []
     for leaf, sequence in itertools.groupby(values(uses), lambda use: use[:2]):
         left = budgets.get(leaf, 0)
@@ -62,7 +65,9 @@ def test_mixed_rows_keep_their_columns(spark):
     documents = with_clashing_columns(corpus(spark, [document(1, "a b c")] * 2 + [document(2, None)]))
     mixed = mix_documents(documents, Recipe(total_tokens=6, max_epochs=5), tokens=F.col("n_chars"))
     assert sorted(mixed.columns) == sorted([*documents.columns, "shuffle_key"])
-    assert values(mixed, "doc_id", "text", "uses", "domain", "epoch") == [(1, "a b c", "extra", "other", n) for n in (0, 1)]
+    assert values(mixed, "doc_id", "text", "uses", "domain", "epoch") == [
+        (1, "a b c", "extra", "other", n) for n in (0, 1)
+    ]
 
 
 def test_an_empty_table(spark):

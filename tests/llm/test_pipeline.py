@@ -15,14 +15,18 @@ def example(doc_id):
     lang = "de" if doc_id % 3 == 0 else "en"
     # The insult is made up for this test.
     insult = " zorbak zorbak " * (doc_id in TOXIC)
-    return document(doc_id, f"{prose(doc_id, 40, lang)} {insult}{prose(-doc_id - 0.5, 40, lang)}", lang, f"src{doc_id % 20}")
+    return document(
+        doc_id, f"{prose(doc_id, 40, lang)} {insult}{prose(-doc_id - 0.5, 40, lang)}", lang, f"src{doc_id % 20}"
+    )
 
 
 def folder_with(spark, folder, rows):
     with_clashing_columns(corpus(spark, rows)).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in range(150)]
     spark.createDataFrame(labels, "doc_id bigint, toxic int").coalesce(1).write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").coalesce(1).write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").coalesce(1).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

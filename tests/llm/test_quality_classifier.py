@@ -29,7 +29,9 @@ def test_a_logistic_fit_has_no_gradient_left():
 def test_each_view_learns_what_only_the_other_can_see(spark):
     # The topics differ in their letters alone, which the metadata view cannot see.
     good, poor, new_good, new_poor = "abcdefgh", "ijklmnop", "qrstqrts", "uvwxuvxw"
-    kinds = [(good, "library"), (poor, "farm"), (new_good, "library"), (new_poor, "farm"), (good, "journal"), (poor, "mill")]
+    kinds = [
+        (good, "library"), (poor, "farm"), (new_good, "library"), (new_poor, "farm"), (good, "journal"), (poor, "mill")
+    ]
 
     def page(doc_id, topic, source):
         return document(doc_id, " ".join((topic * 2)[at : at + 3] for at in range(8)), source=source)
@@ -42,7 +44,9 @@ def test_each_view_learns_what_only_the_other_can_see(spark):
     untaught = co_train(views, labels, CoTrainingSettings(rounds=0))
     assert values(score_views(strangers, untaught), "score") == pytest.approx([0.5, 0.5], abs=0.1)
     taught = co_train(views, labels, CoTrainingSettings(rounds=2))
-    (_, *of_good), (_, *of_poor) = values(score_views(strangers, taught), "doc_id", "score", "content_score", "metadata_score")
+    (_, *of_good), (_, *of_poor) = values(
+        score_views(strangers, taught), "doc_id", "score", "content_score", "metadata_score"
+    )
     assert min(of_good) > 0.8 and max(of_poor) < 0.2
     exchanged = {(row["doc_id"] % 6, row["teacher"], row["label"]) for row in taught.pseudo_labels.to_pylist()}
     assert exchanged == {(2, "metadata", True), (3, "metadata", False), (4, "content", True), (5, "content", False)}
@@ -59,7 +63,9 @@ def test_odd_rows_get_scores(spark):
 
 @pytest.mark.parametrize("rows", [[], [document(1, "some text")]])
 def test_without_labels_nothing_is_known(spark, rows):
-    scores = classify_quality(corpus(spark, rows), spark.createDataFrame([], LABEL), CoTrainingSettings(metadata_columns=()))
+    scores = classify_quality(
+        corpus(spark, rows), spark.createDataFrame([], LABEL), CoTrainingSettings(metadata_columns=())
+    )
     assert values(scores, "score") == [0.5] * len(rows)
 
 

@@ -24,7 +24,9 @@ def counted(doc_id, text, *_):
     times = Counter(windows)
     repeated = {at + offset for at, window in enumerate(windows) if times[window] > 1 for offset in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return dict(zip(COUNTS, (doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated))))
+    return dict(
+        zip(COUNTS, (doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)))
+    )
 
 
 def distances_by_numpy(points, support_share):
@@ -48,7 +50,9 @@ def distances_by_numpy(points, support_share):
 
 def test_statistics_of_odd_texts(spark):
     draw = random.Random(2)
-    texts = ["".join(draw.choices(["a", "a", "A", "#", "𝐀", " ", " ", "\n", "\r", "\xa0"], k=size)) for size in range(150)]
+    texts = [
+        "".join(draw.choices(["a", "a", "A", "#", "𝐀", " ", " ", "\n", "\r", "\xa0"], k=size)) for size in range(150)
+    ]
     rows = [*map(document, range(999), [*texts, "a a a a", "a b c a b c", "a b\nc\n\nc\n \n \na b"]), *ODD_ROWS]
     found = text_statistics(with_clashing_columns(corpus(spark, rows)))
     assert values(found, *COUNTS) == values([counted(*row) for row in rows])
@@ -67,14 +71,18 @@ def test_distances_are_those_of_the_tightest_majority(spark):
         points[:120] = draw.normal([centre + 45, centre - 45, centre], 8, (120, 3))
         groups[name] = points
     rows = [(name, at, *point) for name, points in groups.items() for at, point in enumerate(points.tolist())]
-    frame = spark.createDataFrame([*rows, ("a", -1, None, 0.0, 0.0)], "name string, at int, x double, y double, z double")
+    frame = spark.createDataFrame(
+        [*rows, ("a", -1, None, 0.0, 0.0)], "name string, at int, x double, y double, z double"
+    )
     features, settings = [F.col(name) for name in "xyz"], CovarianceSettings(prior_rows=0)
     found = values(robust_distances(frame.coalesce(2), F.array("name"), features, settings), "name", "at", "distance")
 
     assert ("a", -1, None) in found
     for name, points in groups.items():
         distances = np.array([distance for group, at, distance in found if group == name and at >= 0])
-        np.testing.assert_allclose(distances**0.5, distances_by_numpy(points, settings.support) ** 0.5, rtol=0.05, atol=0.05)
+        np.testing.assert_allclose(
+            distances**0.5, distances_by_numpy(points, settings.support) ** 0.5, rtol=0.05, atol=0.05
+        )
         assert distances[:120].min() > 2 * distances[120:].max()
 
 
@@ -82,10 +90,14 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
     def table(seed):
         return prose(seed, 100).replace(" ", "| ")
 
-    rows = [document(n, prose(n, 60 + n)) for n in range(200)] + [document(n, table(n), source="tables") for n in range(200, 290)]
-    strays = [document(500, table(0)), document(501, prose(0, 99).upper()), document(502, prose(0, 99), source="tables")]
+    rows = [document(n, prose(n, 60 + n)) for n in range(200)]
+    rows += [document(n, table(n), source="tables") for n in range(200, 290)]
+    strays = [
+        document(500, table(0)), document(501, prose(0, 99).upper()), document(502, prose(0, 99), source="tables")
+    ]
     edges = [document(600, prose(1, 49)), document(601, prose(1, 50)), document(602, f"{prose(2, 30)} " * 2)]
-    verdicts = values(apply_quality_rules(with_clashing_columns(corpus(spark, rows + strays + edges + ODD_ROWS))), "doc_id", "base_failed", "kept")
+    documents = with_clashing_columns(corpus(spark, rows + strays + edges + ODD_ROWS))
+    verdicts = values(apply_quality_rules(documents), "doc_id", "base_failed", "kept")
 
     assert len(verdicts) == len(rows + strays + edges + ODD_ROWS)
     short = [support.NULL_TEXT, support.EMPTY, support.BLANK, support.NO_LETTERS, support.ODD_SPACES]

@@ -72,7 +72,9 @@ def test_odd_rows_are_scored_and_kept(spark, model):
 
 
 def test_bytes_that_are_no_text_do_no_harm(spark, model):
-    assert values(score_toxicity(spark.sql("SELECT 1L AS doc_id, string(x'61ff20c3') AS text"), model), "predicted") == [0]
+    assert values(
+        score_toxicity(spark.sql("SELECT 1L AS doc_id, string(x'61ff20c3') AS text"), model), "predicted"
+    ) == [0]
 
 
 @pytest.mark.parametrize("rows", [[], [example(1), example(5)]])
@@ -83,7 +85,9 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows):
 
 def test_the_named_query_on_its_held_out_fifth(spark, large_folder):
     scores = queries.toxicity_scores(spark, large_folder)
-    assert scores.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scores.dtypes[:4] == [
+        ("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")
+    ]
     found = scores.join(read_table(spark, large_folder, "labels"), "doc_id", "left").toPandas()
     assert found.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in found.doc_id]
     flagged = found[found.held_out].groupby("toxic").predicted.mean()

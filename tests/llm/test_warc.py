@@ -47,7 +47,8 @@ def listed_by_hand(pages, min_bytes=0):
         first = min(other for other, _, same in pages if other is not None and (same or "") == (html or ""))
         revisits = page_id not in (None, first) and len(payload) >= min_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        rows.append(dict(enumerate((page_id, len(payload), digest, *(("revisit", first) if revisits else ("response", None))))))
+        kind, original = ("revisit", first) if revisits else ("response", None)
+        rows.append({"id": page_id, "bytes": len(payload), "digest": digest, "kind": kind, "original": original})
     return values(rows)
 
 
@@ -96,7 +97,9 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     broken = bytearray(gzip_member(encode_record({"WARC-Type": "resource"}, prose(1, 50_000).encode())))
     broken[-2_000:] = bytes(2_000)
     (tmp_path / "a.warc.gz").write_bytes(broken + gzip_member(encode_record({"WARC-Type": "metadata"}, b"fine")))
-    assert values(read_warc(spark, str(tmp_path), "record_type != 'resource' AND length(payload) > 0"), "payload") == [b"fine"]
+    assert values(
+        read_warc(spark, str(tmp_path), "record_type != 'resource' AND length(payload) > 0"), "payload"
+    ) == [b"fine"]
     assert read_here(tmp_path, "record_type string") == [[("resource",), ("metadata",)]]
     with pytest.raises(ValueError, match="a.warc.gz is damaged"):
         read_here(tmp_path, "payload binary")

@@ -51,7 +51,9 @@ def test_packed_numbers_come_back(numbers):
 
 def test_a_sample_keeps_its_bounds_whatever_the_partitioning(spark):
     rows = spark.range(5_000).selectExpr("id AS doc_id", "repeat('x', if(id % 100 = 1, 900, 10)) AS text")
-    labels = rows.selectExpr("doc_id", "CASE doc_id % 100 WHEN 0 THEN 'rare' WHEN 1 THEN 'long' ELSE 'usual' END AS label")
+    labels = rows.selectExpr(
+        "doc_id", "CASE doc_id % 100 WHEN 0 THEN 'rare' WHEN 1 THEN 'long' ELSE 'usual' END AS label"
+    )
     sample, again = (
         training_sample(rows.repartition(parts), labels, F.length("text"), SampleBound(200, 30_000)) for parts in (1, 5)
     )
