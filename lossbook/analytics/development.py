@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS, count_total, money_total, ratio, totals
@@ -34,33 +34,37 @@ def completed_loss_ratios(experience: DataFrame) -> DataFrame:
     Reports understate recent quarters. A line's claims are taken to grow from one lag to the next
     as they did over all its quarters that have come that far, and not at all where those had no
     positive claims. ``development_factor`` is the growth that is still to come.
+
+    The latest load may fall in mid-quarter, so every earlier lag is cut off just as many days before
+    its quarter's end. The running quarter's premium is incomplete too, and is completed the same way.
     """
-    same_lag = "OVER (PARTITION BY lob, lag_quarters)"
-    later_lags = "OVER (PARTITION BY lob ORDER BY lag_quarters DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    steps = _triangle(experience).selectExpr(
-        "*",
-        f"double(sum(cumulative_claims) {same_lag}) AS after",
-        f"double(sum(cumulative_claims - new_claims) {same_lag}) AS before",
-        f"incurred_quarter = min(incurred_quarter) {same_lag} AS speaks_for_lag",
-    )
-    growth = "if(speaks_for_lag AND before > 0 AND after > 0, ln(after / before), 0)"
-    latest = steps.selectExpr("*", f"exp(coalesce(sum({growth}) {later_lags}, 0)) AS development_factor")
-    return latest.where("lag_quarters = last_lag").select(
-        "lob", "incurred_quarter", "earnedprem",
+    days_left = "datediff(add_months(trunc({0}, 'quarter'), 3), {0})"
+    left_at_cut = experience.selectExpr(days_left.format("date(max(loadts))")).scalar()
+    is_past_cut = F.expr(days_left.format("date(loadts)")) < left_at_cut
+    triangle = _triangle(experience, delay=is_past_cut.cast("int"))
+    latest = _with_growth(_with_growth(triangle, "claims"), "premium").where("lag_quarters = last_lag")
+    return latest.select(
+        "lob", "incurred_quarter",
+        F.expr("cumulative_premium AS earnedprem"),
         F.expr("cumulative_claims AS incclaims"),
-        ratio("cumulative_claims", "earnedprem").alias("loss_ratio"),
-        "development_factor",
-        F.expr("cumulative_claims * (development_factor - 1) AS outstanding_claims"),
-        ratio("cumulative_claims * development_factor", "earnedprem").alias("completed_ratio"),
+        ratio("cumulative_claims", "cumulative_premium").alias("loss_ratio"),
+        F.expr("claims_growth AS development_factor"),
+        F.expr("cumulative_claims * (claims_growth - 1) AS outstanding_claims"),
+        ratio("cumulative_claims * claims_growth", "cumulative_premium * premium_growth").alias("completed_ratio"),
     )
 
 
+def completion_factors(experience: DataFrame) -> DataFrame:
+    """The ``development_factor`` of each line and quarter, for postings that were cut off at a quarter's end."""
+    latest = _with_growth(_triangle(experience), "claims").where("lag_quarters = last_lag")
+    return latest.selectExpr("lob", "incurred_quarter", "claims_growth AS development_factor")
+
+
 def restated_requests(checked: DataFrame, members: DataFrame, experience: DataFrame) -> DataFrame:
     """Each request's totals now, and as they stood when it was submitted.
 
-    The earlier view is today's less what was loaded later. Only postings after the oldest request
-    are needed one by one for that; all others are read as yearly totals. So that no posting is
-    copied, each belongs to one ``account``: its family, or its group if families share that.
+    The earlier view is today's less what was loaded later. So that no posting is copied, each
+    belongs to one ``account``: its family, or its group if families share that.
     """
     requests = route_sections(checked, "experience")
     postings = with_values(experience, *EXPERIENCE_CELL)
@@ -75,15 +79,15 @@ def restated_requests(checked: DataFrame, members: DataFrame, experience: DataFr
         .groupBy("grpuid", "account", "weight", "expyr")
         .agg(money_total("earnedprem").alias("premium"), money_total("incclaims").alias("claims"))
     )
-    now = member_experience(requests, members, yearly, ["set_id", "submitted_ts"]).selectExpr(
-        "set_id", "account", "weight", "expyr", "premium", "claims", "submitted_ts + INTERVAL 1 MICROSECOND AS at"
+    now = materialize(
+        member_experience(requests, members, yearly, ["set_id", "submitted_ts"]).selectExpr(
+            "set_id", "account", "weight", "expyr", "premium", "claims", "submitted_ts + INTERVAL 1 MICROSECOND AS at"
+        )
     )
-
-    recent = postings.where(F.col("loadts") > requests.selectExpr("min(submitted_ts)").scalar())
-    arrivals = total_by_member(recent, accounts.where("grpuid = first_grpuid"), ["expyr", "loadts"], MONEY_COLUMNS)
+    groups = accounts.where("grpuid = first_grpuid").select("grpnum", "account", "listings")
     with_later = aggregate_as_of(
-        materialize(now),
-        arrivals.withColumnRenamed("loadts", "at"),
+        now,
+        _arrivals(postings, groups, now),
         ["account", "expyr"],
         dict.fromkeys([*MONEY_COLUMNS, "row_count"], "sum"),
         forward=True,
@@ -104,12 +108,50 @@ def restated_requests(checked: DataFrame, members: DataFrame, experience: DataFr
     )
 
 
-def _triangle(experience: DataFrame) -> DataFrame:
-    """One row per line, quarter and lag up to the quarter's ``last_lag``, with the quarter's whole premium."""
-    postings = with_values(experience, "lob", "incurreddate").selectExpr(
+def _arrivals(postings: DataFrame, groups: DataFrame, asked: DataFrame) -> DataFrame:
+    """What was loaded ``at`` each moment into the accounts and years that are asked about, since they first were.
+
+    A day's postings are one event, unless their account was asked about on that very day. Those
+    are joined by group and day, so even the largest group is spread over many tasks.
+    """
+    measures = [*MONEY_COLUMNS, "row_count"]
+    asked = asked.selectExpr("account", "expyr", "date(at) AS day")
+    dated = postings.withColumn("day", F.expr("date(loadts)")).where(F.col("day") >= asked.agg(F.min("day")).scalar())
+    asked_days = asked.select("account", "day").distinct()
+    single = dated.join(asked_days.join(groups, "account"), ["grpnum", "day"]).selectExpr(
+        "account", "expyr", "loadts AS at", *(f"{name} * listings AS {name}" for name in MONEY_COLUMNS), "listings"
+    )
+    first_days = asked.groupBy("account", "expyr").agg(F.min("day").alias("first_day"))
+    daily = (
+        total_by_member(dated, groups, ["expyr", "day"], MONEY_COLUMNS)
+        .join(first_days, ["account", "expyr"])
+        .where("day > first_day")
+        .join(asked_days, ["account", "day"], "left_anti")
+    )
+    return daily.selectExpr("account", "expyr", "CAST(day AS TIMESTAMP_NTZ) AS at", *measures).union(single)
+
+
+def _with_growth(triangle: DataFrame, measure: str) -> DataFrame:
+    """Add ``<measure>_growth``: the product of the line's volume-weighted steps after each row's lag."""
+    same_lag = "OVER (PARTITION BY lob, lag_quarters)"
+    later_lags = "OVER (PARTITION BY lob ORDER BY lag_quarters DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    steps = triangle.selectExpr(
+        "*",
+        f"double(sum(cumulative_{measure}) {same_lag}) AS after",
+        f"double(sum(cumulative_{measure} - new_{measure}) {same_lag}) AS before",
+        f"incurred_quarter = min(incurred_quarter) {same_lag} AS speaks_for_lag",
+    )
+    step = "if(speaks_for_lag AND before > 0 AND after > 0, ln(after / before), 0)"
+    return steps.selectExpr(*triangle.columns, f"exp(coalesce(sum({step}) {later_lags}, 0)) AS {measure}_growth")
+
+
+def _triangle(experience: DataFrame, delay: Column | int = 0) -> DataFrame:
+    """New and cumulative amounts per line, quarter and lag up to its ``last_lag``; ``delay`` adds to each lag."""
+    lag = F.expr(f"{_quarter_number('loadts')} - {_quarter_number('incurreddate')}") + delay
+    postings = with_values(experience, "lob", "incurreddate").select(
         "lob",
-        "trunc(incurreddate, 'quarter') AS incurred_quarter",
-        f"greatest({_quarter_number('loadts')} - {_quarter_number('incurreddate')}, 0) AS lag",
+        F.trunc("incurreddate", "quarter").alias("incurred_quarter"),
+        F.greatest(lag, F.lit(0)).alias("lag"),
         *MONEY_COLUMNS,
     )
     latest_load = experience.selectExpr(_quarter_number("max(loadts)")).scalar()
@@ -125,7 +167,7 @@ def _triangle(experience: DataFrame) -> DataFrame:
             f"if(row_number() {by_lag} = 1, 0, lag) AS span_start",
             f"coalesce(lead(lag) {by_lag} - 1, last_lag) AS span_end",
             f"sum(incclaims) {by_lag} AS claims_so_far",
-            f"sum(earnedprem) OVER ({_EACH_QUARTER}) AS premium",
+            f"sum(earnedprem) {by_lag} AS premium_so_far",
         )
     )
     money = MONEY_TOTAL.simpleString()
@@ -133,7 +175,8 @@ def _triangle(experience: DataFrame) -> DataFrame:
         "lob", "incurred_quarter", "lag_quarters", "last_lag",
         "if(lag_quarters = lag, incclaims, 0) AS new_claims",
         f"CAST(if(lag_quarters >= lag, claims_so_far, 0) AS {money}) AS cumulative_claims",
-        f"CAST(premium AS {money}) AS earnedprem",
+        "if(lag_quarters = lag, earnedprem, 0) AS new_premium",
+        f"CAST(if(lag_quarters >= lag, premium_so_far, 0) AS {money}) AS cumulative_premium",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossbook.analytics import benchmark, book, development, renewal, sketches
 from lossbook.data_folder import DataFolder
 from lossbook.operators.experience import experience_summary
-from lossbook.rules import AS_OF, AS_OF_YEARS
+from lossbook.rules import AS_OF_YEARS, BOOK_YEARS
 from lossbook.session import scratch_folder
 
 
@@ -49,7 +49,7 @@ def cost_per_use(spark: SparkSession, sf_dir: str) -> DataFrame:
 def request_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's claims against what its premium would have cost at the book's loss ratios."""
     data = DataFolder(spark, sf_dir)
-    summary = experience_summary(data.checked, data.book.members, data["experience"])
+    summary = experience_summary(data.checked, data.book.members, data.requested.tables["experience"])
     return benchmark.request_benchmark(summary, data["experience"])
 
 
@@ -71,13 +71,13 @@ def pooled_loss_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def group_persistency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many groups each line won, kept and lost from year to year."""
-    return renewal.group_persistency(DataFolder(spark, sf_dir)["experience"], AS_OF.year)
+    return renewal.group_persistency(DataFolder(spark, sf_dir)["experience"], BOOK_YEARS)
 
 
 def restated_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each request's figures have moved since it was submitted."""
     data = DataFolder(spark, sf_dir)
-    return development.restated_requests(data.checked, data.book.members, data["experience"])
+    return development.restated_requests(data.checked, data.book.members, data.requested.tables["experience"])
 
 
 def approx_distinct_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

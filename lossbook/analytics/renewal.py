@@ -46,13 +46,15 @@ def pooled_loss_ratios(
     )
 
 
-def group_persistency(experience: DataFrame, last_year: int) -> DataFrame:
-    """Per line and year up to ``last_year``: the groups in force, and those won and lost since the year before.
+def group_persistency(experience: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Per line and year of a period: the groups in force, and those won and lost since the year before.
 
     A group is in force in a year with positive premium. ``premium_persistency`` is the share of the
-    year before's premium that belongs to groups which stayed.
+    year before's premium that belongs to groups which stayed. The first year is the opening stock,
+    in which nothing counts as won or lost. ``stray_years`` accounts for what lies outside the period.
     """
-    in_force = group_years(experience.where(F.col("expyr") <= last_year)).where("earnedprem > 0")
+    first_year, last_year = years
+    in_force = group_years(experience.where(F.col("expyr").between(*years))).where("earnedprem > 0")
     by_year = "OVER (PARTITION BY grpnum, lob ORDER BY expyr)"
     # A year in force speaks for itself and, as the year before, for the next one.
     moves = in_force.selectExpr("*", f"lead(expyr) {by_year} <=> expyr + 1 AS stays").selectExpr(
@@ -63,7 +65,7 @@ def group_persistency(experience: DataFrame, last_year: int) -> DataFrame:
         .groupBy("lob", F.col("year").alias("expyr"))
         .agg(
             F.expr("count_if(NOT is_prior) AS groups_in_force"),
-            F.expr("count_if(NOT is_prior) - count_if(is_prior AND stays) AS new_groups"),
+            F.expr(f"count_if(NOT is_prior AND year > {first_year:d}) - count_if(is_prior AND stays) AS new_groups"),
             F.expr("count_if(is_prior AND NOT stays) AS lapsed_groups"),
             money_total("if(is_prior AND NOT stays, earnedprem, 0)").alias("lapsed_premium"),
             ratio("sum(if(is_prior AND stays, earnedprem, 0))", "sum(if(is_prior, earnedprem, 0))").alias(

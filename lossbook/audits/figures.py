@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.amounts import money_total, totals
+from lossbook.functions.amounts import money_total
 from lossbook.operators.experience import EXPERIENCE_CELL, PERIOD, filter_experience_years
 from lossbook.operators.families import FAMILY_KEY, mark_shared, popular_families, resolve_families, with_values
 from lossbook.operators.requests import route_sections
 from lossbook.operators.skew import hot_keys, lookup_join, salted_join
-from lossbook.operators.utilization import UTILIZATION_CELL, order_utilization, total_utilization
+from lossbook.operators.utilization import UTILIZATION_CELL, bucket_small_counts, order_utilization
 from lossbook.plans.batch_plan import COMBINED_REPORT, BatchPlan
 from lossbook.plans.book import Book
+from lossbook.plans.reports import utilization_by_family, withheld_benefits
 from lossbook.rules import MIN_UTILIZATION, OTHER_BENEFIT
-from lossbook.session import materialize
 
 
 def reconcile_report_totals(checked: DataFrame, book: Book, experience: DataFrame) -> DataFrame:
@@ -90,23 +92,12 @@ def small_count_disclosure(
 def protect_small_counts(
     plan: BatchPlan, book: Book, min_utilization: int = MIN_UTILIZATION, other_text: str = OTHER_BENEFIT
 ) -> DataFrame:
-    """Folded benefit counts to print in place of those combined reports that disclose a small count.
+    """The benefit counts that reports print under ``ReportSettings.protect_small_counts``, in printing order.
 
-    Each disclosing benefit is folded in the combined report too, however large it is there, which
-    leaves nothing to subtract from. ``withheld_benefits`` counts them in the folded row. Family
-    reports and all other combined reports need no change and get no row.
+    Requests whose reports give nothing away need no change and get no row.
     """
-    key = list(plan.key)
-    disclosed = materialize(
-        small_count_disclosure(plan, book, min_utilization, other_text).select(*key, *UTILIZATION_CELL)
-    )
-    affected = plan.coverage.where(f"report_id = {COMBINED_REPORT}").join(disclosed, key, "left_semi")
-    combined = total_utilization(affected, book.utilization, plan.popular, key).join(
-        disclosed.withColumn("withheld", F.lit(True)), disclosed.columns, "left"
-    )
-    is_folded = F.col("withheld") | (F.col("utilization") < min_utilization)
-    benefit = F.when(is_folded, other_text).otherwise(F.col("benefitdescription")).alias("benefit")
-    folded = combined.groupBy(*key, "lob", "lobdesc", benefit).agg(
-        *totals("utilization"), F.count("withheld").alias("withheld_benefits")
-    )
-    return order_utilization(folded, key, other_text)
+    withheld = withheld_benefits(plan, book, min_utilization, other_text)
+    affected = replace(plan, coverage=plan.coverage.join(withheld, list(plan.key), "left_semi"))
+    uses = utilization_by_family(affected, book, renamed=withheld)
+    folded = bucket_small_counts(uses, plan.report_key, min_utilization, other_text).drop("folded_benefits")
+    return order_utilization(folded, plan.report_key, other_text)

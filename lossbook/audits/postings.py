@@ -41,6 +41,14 @@ def line_spellings(experience: DataFrame, utilization: DataFrame) -> DataFrame:
     )
 
 
+def stray_years(experience: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Per line and year, the postings whose year is missing or outside ``years``, which analyses by year leave out."""
+    strays = experience.where(F.isnull("expyr") | ~F.col("expyr").between(*years))
+    return strays.groupBy("lob", "expyr").agg(
+        F.count("*").alias("row_count"), F.count_distinct("grpnum").alias("group_count"), *totals(*MONEY_COLUMNS)
+    )
+
+
 def premium_gaps(experience: DataFrame) -> DataFrame:
     """The runs of quarters in which a group's line has no positive premium, between two in which it has.
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.audits import control, figures, names, postings, requests, runs
+from lossbook.audits import control, figures, movements, names, postings, requests, runs
 from lossbook.data_folder import DataFolder
-from lossbook.rules import AS_OF
+from lossbook.rules import AS_OF, AS_OF_YEARS, BOOK_YEARS
 
 
 def audit_group_control(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,6 +24,13 @@ def ultimate_primary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return control.ultimate_primary(DataFolder(spark, sf_dir)["group_control"])
 
 
+def family_movements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups that joined or left each family since the earlier listing, and the amounts that they move."""
+    data = DataFolder(spark, sf_dir)
+    old, new = data["prior_group_control"], data["group_control"]
+    return movements.family_movements(old, new, data["experience"], AS_OF_YEARS)
+
+
 def similar_family_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of families with nearly the same name."""
     return names.similar_family_names(DataFolder(spark, sf_dir)["group_control"])
@@ -54,9 +61,9 @@ def small_count_disclosure(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def protect_small_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Safe benefit counts for the combined reports from which a small count could be worked out."""
+    """Safe benefit counts for all reports of the requests in which a small count could be worked out."""
     data = DataFolder(spark, sf_dir)
-    return figures.protect_small_counts(data.prepare(["utilization"]), data.book)
+    return figures.protect_small_counts(data.prepare(["utilization"]), data.requested)
 
 
 def line_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,6 +72,11 @@ def line_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return postings.line_spellings(data["experience"], data["utilization"])
 
 
+def stray_years(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The postings whose year is missing or lies outside the years of the book."""
+    return postings.stray_years(DataFolder(spark, sf_dir)["experience"], BOOK_YEARS)
+
+
 def premium_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unbilled quarters in the middle of a group's cover, which inflate its loss ratio."""
     return postings.premium_gaps(DataFolder(spark, sf_dir)["experience"])

@@ -26,7 +26,7 @@ from lossbook.plans.run_log import run_log_view
 from lossbook.session import build_session
 from lossbook.sources.extracts import EXTRACT_FORMATS, load_extracts, profile_tables
 from lossbook.sources.files import read_payload_files
-from lossbook.sources.jdbc import database_tables
+from lossbook.sources.jdbc import DEFAULT_CONNECTIONS, database_tables
 from lossbook.sources.tables import Tables
 from lossbook.stores.archives import BatchArchive, UploadArchive
 from lossbook.stores.exports import export_html
@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--clock": {"type": datetime.fromisoformat, "help": "the time of the run (default: now)"},
     "--layout": {"type": Path, "help": "a .toml file with page fragments to use in place of the standard ones"},
     "--html": {"help": "also write every document as a file into this empty folder"},
+    "--protect-small-counts": {"action": "store_true", "help": "name no benefit that a related report hides"},
 }
 
 
@@ -69,16 +70,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
-        subparser.set_defaults(command=command, clock=datetime.now().replace(microsecond=0))
+        subparser.set_defaults(command=command, clock=datetime.now().replace(microsecond=0), protect_small_counts=False)
         return subparser
 
-    batch = add("batch", _batch, "--tables", "--output", "--clock", "--layout", "--html")
+    batch = add("batch", _batch, "--tables", "--output", "--clock", "--layout", "--html", "--protect-small-counts")
     batch.add_argument("requests", help="a Parquet table of requests")
     manner = batch.add_mutually_exclusive_group()
     manner.add_argument("--parts", type=int, help="store in this many parts; the same --clock resumes after a stop")
     manner.add_argument("--preview", action="store_true", help="write only the log, without reading any facts")
 
-    add("uploads", _uploads, "files", "--tables", "--output", "--layout", "--html")
+    add("uploads", _uploads, "files", "--tables", "--output", "--layout", "--html", "--protect-small-counts")
     add("legacy", _legacy, "files", "--tables", "--output", "--clock", "--layout", "--html")
     add("single", _single, "files", "--output", "--layout", "--html")
 
@@ -121,7 +122,7 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     archive = run_uploaded_batches(uploads, _tables(spark, options), options.output, _settings(options))
     uploads.select("upload_id", "file_name").join(summarize_uploads(archive), "upload_id").show(truncate=60)
     run_log_view(archive.logs().join(uploads, "upload_id", "left_semi")).show(truncate=False)
-    _export(archive.documents().join(uploads, "upload_id", "left_semi"), options, "upload_id", "report_name")
+    _export(archive.documents.read().join(uploads, "upload_id", "left_semi"), options, "upload_id", "report_name")
 
 
 def _legacy(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,7 +131,8 @@ def _legacy(spark: SparkSession, options: argparse.Namespace) -> None:
     layout = _settings(options).layout
     run = run_legacy_reports(configs, _tables(spark, options), options.clock, options.output, layout)
     run.figures.show(truncate=60)
-    _export(run.documents, options, "config_id", "set_id")
+    documents = run.documents.unionByName(run.member_documents, allowMissingColumns=True)
+    _export(documents, options, "config_id", "set_id", "grpnum")
 
 
 def _single(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -145,11 +147,12 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print one stored document."""
     name = options.link.removeprefix(LINK_PREFIX)
     if options.upload is None:
-        documents = BatchArchive.documents_for(spark, options.output, name).read()
+        store = BatchArchive.documents_for(spark, options.output, name)
     else:
-        documents = UploadArchive(spark, options.output).documents().where(F.col("upload_id") == options.upload)
-    document = documents.where(F.col("report_name") == name).select("html").first()
-    if document is None:
+        store = UploadArchive(spark, options.output).documents
+    key = {"upload_id": F.lit(options.upload), "report_name": F.lit(name)}
+    document = store.fetch(spark.range(1, numPartitions=1).withColumns(key)).first()
+    if not document.found:
         raise SystemExit(f"There is no report {name} in {options.output}.")
     print(document.html)
 
@@ -183,11 +186,12 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
         return Tables.in_folder(spark, options.tables)
     database = tomllib.loads(Path(options.tables).read_text("utf-8"))
     connection = {name: expandvars(str(value)) for name, value in database.get("connection", {}).items()}
-    return database_tables(spark, connection, database.get("tables"))
+    return database_tables(spark, connection, database.get("tables"), database.get("connections", DEFAULT_CONNECTIONS))
 
 
 def _settings(options: argparse.Namespace) -> ReportSettings:
-    return ReportSettings(Layout.from_toml(options.layout.read_text("utf-8")) if options.layout else STANDARD_LAYOUT)
+    layout = Layout.from_toml(options.layout.read_text("utf-8")) if options.layout else STANDARD_LAYOUT
+    return ReportSettings(layout, protect_small_counts=options.protect_small_counts)
 
 
 def _export(documents: DataFrame, options: argparse.Namespace, *name_parts: str) -> None:

@@ -33,6 +33,11 @@ class DataFolder:
         """The plan of the batch."""
         return plan_batch(self.checked, self.book)
 
+    @cached_property
+    def requested(self) -> Book:
+        """The book with only the facts that the requests ask for."""
+        return self.book.narrowed_to(self.checked)
+
     def prepare(self, sections: Sequence[str] = FACT_TABLES) -> BatchPlan:
-        """The plan of the batch, computed together with the book's totals for ``sections``."""
-        return prepare_batch(self.checked, self.book, sections=sections)
+        """The plan of the batch, computed together with the ``requested`` book's totals for ``sections``."""
+        return prepare_batch(self.checked, self.requested, sections=sections)

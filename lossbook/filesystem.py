@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +18,12 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        folder = self._hadoop_path(self.path)
-        if not self._files.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted relative paths that match a glob pattern; none if the folder does not exist."""
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._hadoop_path(f"{folder}/{pattern}")) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def contains(self, name: str) -> bool:
         """Whether a file or folder lies at the relative path ``name``."""
@@ -32,6 +33,16 @@ class Folder:
         """Create an empty file, failing if there is one already."""
         self._files.create(self._child(name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, failing if there is one already."""
+        with closing(self._files.create(self._child(name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The whole content of a small file."""
+        with closing(self._files.open(self._child(name))) as file:
+            return file.readAllBytes().decode()
+
     def create(self) -> str:
         """Make sure that the folder exists, and return its full URI."""
         folder = self._hadoop_path(self.path)

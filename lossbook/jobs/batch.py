@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lossbook.operators.requests import REQUEST_KEY, validate_requests
+from lossbook.operators.requests import REQUEST_FIELDS, REQUEST_KEY, validate_requests
 from lossbook.operators.run_history import last_run_warning
 from lossbook.plans.batch_plan import plan_batch, prepare_batch
 from lossbook.plans.book import Book
 from lossbook.plans.documents import DEFAULT_SETTINGS, ReportSettings, build_documents
 from lossbook.plans.run_log import run_log
+from lossbook.session import run_concurrently, temporary_tables
 from lossbook.sources.tables import Tables
 from lossbook.stores.archives import BatchArchive, write_run_log
-from lossbook.stores.documents import write_reports
 
-_WHOLE_BATCH = "whole-batch"
-_BOOK_FOR_PARTS = "book-for-parts-"
+# The first commit of a batch is labelled with its fingerprint and the number of parts that are to follow.
+_FIRST_LABEL = "{fingerprint}-{parts}"
 
 
 def run_batch(
@@ -32,10 +34,19 @@ def run_batch(
 
     Documents and log appear together or not at all. Running again with the same clock, to the
     second, replaces both; batches with other clocks are left alone.
+
+    Only the tables, families and years that the requests need are read. If one of those tables
+    cannot be opened, the requests that need it fail and the others get their reports.
     """
-    archive = BatchArchive(requests.sparkSession, output, clock)
-    with archive.folder.commit(_WHOLE_BATCH, snapshot=True) as path:
-        write_run_log(store_reports(validate_requests(requests, clock), Book(tables), path, settings), path)
+    spark, checked = requests.sparkSession, validate_requests(requests, clock)
+    archive = BatchArchive(spark, output, clock)
+    book, fingerprint = run_concurrently(
+        spark, lambda: Book(tables).as_far_as_readable(checked), lambda: _fingerprint(requests, settings)
+    )
+    label = _FIRST_LABEL.format(fingerprint=fingerprint, parts=0)
+    with temporary_tables(spark), archive.folder.commit(label, snapshot=True) as path:
+        write = partial(archive.documents.write_reports, commit_path=path, replace_all=True)
+        write_run_log(store_reports(checked, book, write, settings), path)
     return archive
 
 
@@ -51,30 +62,35 @@ def resume_batch(
 ) -> BatchArchive:
     """Run a batch in ``parts`` that are stored one by one, skipping those that are stored already.
 
-    Every start must be given the same requests and clock.
+    A start with the same clock but other requests or settings than the first raises ``ValueError``.
+    A table that cannot be read is an error too, since the batch can be started again once it can.
 
     The first start saves the family totals and the number of parts with the output. A restart
     therefore scans no facts, and its reports agree with the earlier ones even if postings have
     arrived since. ``max_parts`` ends this start early, for instance to fit a maintenance window.
     """
-    archive = BatchArchive(requests.sparkSession, output, clock)
-    folder = archive.folder
-    book = Book(tables)
+    spark, checked = requests.sparkSession, validate_requests(requests, clock)
+    archive, book = BatchArchive(spark, output, clock), Book(tables)
+    folder, fingerprint = archive.folder, _fingerprint(requests, settings)
     if not folder.live():
-        with folder.commit(f"{_BOOK_FOR_PARTS}{parts}", snapshot=True) as path:
-            book.save(path)
+        needed = book.as_far_as_readable(checked)
+        if needed.unreadable:
+            raise PermissionError(f"These tables cannot be read: {', '.join(needed.unreadable)}.")
+        label = _FIRST_LABEL.format(fingerprint=fingerprint, parts=parts)
+        with temporary_tables(spark), folder.commit(label, snapshot=True) as path:
+            needed.save(path)
     first, *finished = folder.live()
-    if first.label == _WHOLE_BATCH:
-        return archive
+    started_with, _, started_parts = first.label.rpartition("-")
+    if started_with != fingerprint:
+        raise ValueError(f"The batch in {folder.root} was started with other requests or settings.")
 
-    parts = int(first.label.removeprefix(_BOOK_FOR_PARTS))
-    stored = {commit.label for commit in finished}
+    parts, stored = int(started_parts), {commit.label for commit in finished}
     missing = [part for part in range(parts) if f"part-{part}" not in stored]
-    saved_book = book.saved_in(first.path)
     for part in missing[:max_parts]:
-        checked = validate_requests(requests.where(f"pmod(xxhash64(set_id), {parts}) = {part}"), clock)
-        with folder.commit(f"part-{part}") as path:
-            write_run_log(store_reports(checked, saved_book, path, settings), path)
+        own = checked.where(f"pmod(xxhash64(set_id), {parts}) = {part}")
+        with temporary_tables(spark), folder.commit(f"part-{part}") as path:
+            write = partial(archive.documents.write_reports, commit_path=path)
+            write_run_log(store_reports(own, book.saved_in(first.path), write, settings), path)
     return archive
 
 
@@ -94,7 +110,7 @@ def preview_batch(
     book = Book(tables)
     checked = validate_requests(requests, clock)
     warnings = last_run_warning(checked, book.last_runs, settings.lookback_days)
-    with archive.folder.commit(_WHOLE_BATCH, snapshot=True) as path:
+    with archive.folder.commit("preview", snapshot=True) as path:
         write_run_log(run_log(plan_batch(checked, book), warnings), path)
     return archive
 
@@ -102,13 +118,19 @@ def preview_batch(
 def store_reports(
     checked: DataFrame,
     book: Book,
-    commit_path: str,
+    write: Callable[[DataFrame], DataFrame],
     settings: ReportSettings,
     key: Sequence[str] = REQUEST_KEY,
 ) -> DataFrame:
-    """Write the documents of checked requests into an open commit, and return their run log."""
-    book = book.narrowed_to(checked)
+    """Build the documents of checked requests, have them written by ``write``, and return their run log."""
     plan = prepare_batch(checked, book, key)
-    documents = write_reports(build_documents(plan, book, settings), commit_path)
+    documents = write(build_documents(plan, book, settings))
     warnings = last_run_warning(checked, book.last_runs, settings.lookback_days, key)
     return run_log(plan, warnings, documents)
+
+
+def _fingerprint(requests: DataFrame, settings: ReportSettings) -> str:
+    """A digest of the settings and of the requests in any order."""
+    request = f"to_json(struct({', '.join(REQUEST_KEY + REQUEST_FIELDS)}))"
+    count, hashes = requests.selectExpr("count(*)", f"sum(CAST(xxhash64({request}) AS DECIMAL(20)))").first()
+    return hashlib.sha256(repr((count, hashes, settings)).encode()).hexdigest()[:32]

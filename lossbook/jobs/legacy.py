@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS, loss_ratio, totals
 from lossbook.operators.experience import EXPERIENCE_CELL, experience_summary, member_experience, printed_figures
-from lossbook.operators.families import family_members, group_roster, total_by_member
+from lossbook.operators.families import group_roster, total_by_member
 from lossbook.operators.requests import validate_requests
-from lossbook.plans.book import Book, narrow_facts
-from lossbook.plans.rendering import STANDARD_LAYOUT, Layout, render_reports
-from lossbook.plans.reports import nest_experience, with_roster, with_sections
-from lossbook.session import materialize
+from lossbook.plans.book import Book
+from lossbook.plans.rendering import STANDARD_LAYOUT, Layout, render_member_reports, render_reports
+from lossbook.plans.reports import by_report, nest_experience, with_roster, with_sections
+from lossbook.schemas import LONG, MONEY_TOTAL, TEXT, schema
+from lossbook.session import empty_table, materialize, temporary_tables
 from lossbook.sources.legacy_configs import LEGACY_REQUEST_KEY, read_legacy_requests, validate_legacy_configs
 from lossbook.sources.tables import Tables
 from lossbook.stores.commits import CommitFolder, write_dataset, write_datasets
-from lossbook.stores.documents import write_reports
 
 _KEY = list(LEGACY_REQUEST_KEY)
 _HEADER = ("title", "fromdate", "thrudate")
+_MEMBER_DOCUMENT = schema(
+    config_id=LONG, set_id=LONG, grpnum=TEXT, title=TEXT, html=TEXT, earnedprem=MONEY_TOTAL, incclaims=MONEY_TOTAL
+)
 _NO_UTILIZATION = """
     CAST(NULL AS ARRAY<STRUCT<lob STRING, name STRING,
                               records ARRAY<STRUCT<benefit STRING, utilization BIGINT>>>>)
@@ -39,10 +42,14 @@ _TITLE = """
 
 
 class LegacyRun(NamedTuple):
-    """What a run has stored: one document per accepted request, and the figures printed in them."""
+    """What a run has stored: one document per accepted request, and the figures printed in them.
+
+    ``member_documents`` has those of single member groups, with the totals of what they print.
+    """
 
     documents: DataFrame
     figures: DataFrame
+    member_documents: DataFrame
 
 
 def run_legacy_reports(
@@ -51,23 +58,33 @@ def run_legacy_reports(
     clock: datetime,
     output: str,
     layout: Layout = STANDARD_LAYOUT,
+    *,
+    consolidated_only: bool = False,
 ) -> LegacyRun:
     """Store one consolidated document per accepted request.
 
     Each run adds one commit to ``output`` with the datasets ``documents``, ``figures``,
     ``refused_files`` and ``requests``, where the rejected ones have their ``reject_reason``.
+    A request with ``runSeparate`` also gets a document for every member group with figures, in
+    ``member_documents`` and ``member_figures``, unless the run is ``consolidated_only``.
     """
-    book = Book(tables)
     refused = validate_legacy_configs(configs).where("refusal IS NOT NULL")
-    with CommitFolder(configs.sparkSession, output).commit(clock.isoformat()) as path:
+    spark = configs.sparkSession
+    separate = empty_table(spark, _MEMBER_DOCUMENT)
+    with temporary_tables(spark), CommitFolder(spark, output).commit(clock.isoformat()) as path:
         decoded = write_datasets(path, {"refused_files": refused, "requests": _checked_requests(configs, clock)})
         checked = decoded["requests"]
-        summary = experience_summary(checked, book.members, narrow_facts(tables, checked)["experience"], _KEY)
+        book = Book(tables).narrowed_to(checked)
+        summary = experience_summary(checked, book.members, book.tables["experience"], _KEY)
         figures = write_dataset(summary, path, "figures")
         pages = render_reports(consolidated_experience(checked, book, figures), layout)
-        documents = write_reports(pages.select(*_KEY, *_HEADER, "html"), path)
+        documents = write_dataset(pages.select(*_KEY, *_HEADER, "html"), path, "documents", compression="zstd")
+        if not consolidated_only and not checked.where("run_separate").isEmpty():
+            lines = write_dataset(_member_figures(checked, tables), path, "member_figures")
+            pages = render_member_reports(_member_reports(checked.where("run_separate"), book, lines), layout)
+            separate = write_dataset(pages.to(_MEMBER_DOCUMENT), path, "member_documents", compression="zstd")
     printed = figures.join(documents, _KEY).select(*_KEY, *EXPERIENCE_CELL, *_HEADER, *printed_figures())
-    return LegacyRun(documents, printed)
+    return LegacyRun(documents, printed, separate)
 
 
 def consolidated_experience(checked: DataFrame, book: Book, summary: DataFrame) -> DataFrame:
@@ -81,17 +98,38 @@ def consolidated_experience(checked: DataFrame, book: Book, summary: DataFrame)
 
 def legacy_group_reports(configs: DataFrame, tables: Tables, clock: datetime) -> DataFrame:
     """Figures per member group, line description and incurred date, for requests that run separately."""
-    requests = materialize(_checked_requests(configs, clock)).where("run_separate")
-    members = family_members(tables["group_control"])
+    return _member_figures(materialize(_checked_requests(configs, clock)), tables)
+
+
+def _member_figures(checked: DataFrame, tables: Tables) -> DataFrame:
+    requests = checked.where("run_separate")
+    book = Book(tables).narrowed_to(requests)
     line, measures = ["lobdesc", "incurreddate"], [*MONEY_COLUMNS, "inforcecerts"]
-    member_totals = total_by_member(tables["experience"], members, [*line, "expyr"], measures)
+    member_totals = total_by_member(book.tables["experience"], book.members, [*line, "expyr"], measures)
     return (
-        member_experience(requests, members, member_totals, _KEY)
+        member_experience(requests, book.members, member_totals, _KEY)
         .groupBy(*_KEY, "grpnum", *line)
         .agg(*totals(*measures))
         .select("*", loss_ratio())
     )
 
 
+def _member_reports(requests: DataFrame, book: Book, figures: DataFrame) -> DataFrame:
+    """One nested report per request and member group. Only a group that heads a listed family has a name."""
+    key = [*_KEY, "grpnum"]
+    row = F.struct("incurreddate", *printed_figures(), "inforcecerts")
+    reports = (
+        by_report(figures, key)
+        .groupBy(*key, "lobdesc")
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"), *totals(*MONEY_COLUMNS))
+        .groupBy(*key)
+        .agg(F.expr("sort_array(collect_list(struct(lobdesc AS name, rows))) AS sections"), *totals(*MONEY_COLUMNS))
+    )
+    roster = group_roster(requests, book.members, book.primaries, _KEY)
+    names = roster.groupBy(*key).agg(F.min_by("prmgrpname", "pos").alias("title"))
+    dated = reports.join(names, key, "left").join(requests.select(*_KEY, "fromdate", "thrudate"), _KEY)
+    return dated.fillna("Unknown Group", "title")
+
+
 def _checked_requests(configs: DataFrame, clock: datetime) -> DataFrame:
     return validate_requests(read_legacy_requests(configs).withColumn("report_type", F.lit("E")), clock)

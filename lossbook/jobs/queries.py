@@ -1,6 +1,6 @@
 """Named queries that run a job on a folder of tables and return what it stored.
 
-The output goes to scratch space. Call the jobs themselves, or the command line, to keep it.
+A job writes to the folder ``output``. Without one it uses scratch space, which ends with the application.
 """
 
 from __future__ import annotations
@@ -12,109 +12,161 @@ from pyspark.sql import functions as F
 
 from lossbook.data_folder import DataFolder
 from lossbook.functions.dates import wall_clock
-from lossbook.jobs import batch, experience_totals, legacy, quarantine, reissue, run_recording, single_reports, uploads
+from lossbook.jobs import (
+    batch,
+    comparison,
+    experience_totals,
+    legacy,
+    quarantine,
+    reissue,
+    run_recording,
+    single_reports,
+    uploads,
+)
 from lossbook.plans import run_log
 from lossbook.plans.batch_plan import COMBINED_REPORT, prepare_batch, report_names
 from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.plans.documents import build_documents
 from lossbook.plans.rendering import count_tags
-from lossbook.rules import AS_OF
-from lossbook.session import scratch_folder
+from lossbook.plans.reports import CONTROL_TOTALS
+from lossbook.rules import AS_OF, PRIOR_AS_OF
+from lossbook.session import map_concurrently, scratch_folder
+from lossbook.sources.tables import Tables
 from lossbook.stores.documents import DocumentStore
 
 START_OF_YEAR = datetime(2025, 1, 1)
 A_WEEK_AGO = datetime(2025, 8, 8)
+# The tables, besides the control table, that each kind of restricted user may read.
+ACCESS = {"E": ["experience"], "U": ["utilization", "utilization_log"]}
 
 
-def run_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_batch(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run all requests as one batch; return the written log with each report's control totals."""
-    data = DataFolder(spark, sf_dir)
-    archive = batch.run_batch(data["report_requests"], data.tables, AS_OF, scratch_folder(spark, "batch"))
+    data, output = DataFolder(spark, sf_dir), output or scratch_folder(spark, "batch")
+    archive = batch.run_batch(data["report_requests"], data.tables, AS_OF, output)
     return run_log.flatten_log(archive.log())
 
 
-def resume_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_restricted_batch(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run all requests for a user who can open only experience, and for one who can open only utilization."""
+    data, output = DataFolder(spark, sf_dir), output or scratch_folder(spark, "batches")
+
+    def log_for(access: str) -> DataFrame:
+        tables = Tables.of(**{name: data[name] for name in ("group_control", *ACCESS[access])})
+        archive = batch.run_batch(data["report_requests"], tables, AS_OF, f"{output}/{access}")
+        return run_log.flatten_log(archive.log()).select(
+            F.lit(access).alias("access"), "set_id", "report_id", "title", "report_link", "status", "reason",
+            *CONTROL_TOTALS.names,
+        )
+
+    return DataFrame.union(*map_concurrently(spark, log_for, ACCESS))
+
+
+def compare_batches(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run the batch as of the earlier listing and as of now; explain how each report has changed."""
+    data, output = DataFolder(spark, sf_dir), output or scratch_folder(spark, "batches")
+    earlier = data.tables.filtered(F.col("loadts") <= wall_clock(PRIOR_AS_OF), *FACT_TABLES)
+    states = {PRIOR_AS_OF: earlier.replaced(group_control=data["prior_group_control"]), AS_OF: data.tables}
+
+    def run_at(clock: datetime) -> comparison.StoredRun:
+        requests, tables = data["report_requests"], states[clock]
+        return comparison.StoredRun(batch.run_batch(requests, tables, clock, output), requests, tables)
+
+    return comparison.compare_batches(*map_concurrently(spark, run_at, states))
+
+
+def resume_batch(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run half the batch, then the rest, then start it once more; count what each request has stored."""
-    data, output = DataFolder(spark, sf_dir), scratch_folder(spark, "batch")
+    data, output = DataFolder(spark, sf_dir), output or scratch_folder(spark, "batch")
     for max_parts in (1, None, None):
         archive = batch.resume_batch(data["report_requests"], data.tables, AS_OF, output, parts=2, max_parts=max_parts)
     return archive.inventory()
 
 
-def run_log_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_log_view(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The listing that users see of the batch's stored JSON log."""
-    data = DataFolder(spark, sf_dir)
-    archive = batch.preview_batch(data["report_requests"], data.tables, AS_OF, scratch_folder(spark, "batch"))
+    data, output = DataFolder(spark, sf_dir), output or scratch_folder(spark, "batch")
+    archive = batch.preview_batch(data["report_requests"], data.tables, AS_OF, output)
     return run_log.run_log_view(archive.log())
 
 
-def run_uploaded_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_uploaded_batches(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run every uploaded file as a batch of its own; return the written logs."""
-    data = DataFolder(spark, sf_dir)
-    archive = uploads.run_uploaded_batches(data["batch_uploads"], data.tables, scratch_folder(spark, "uploads"))
+    data, output = DataFolder(spark, sf_dir), output or scratch_folder(spark, "uploads")
+    archive = uploads.run_uploaded_batches(data["batch_uploads"], data.tables, output)
     return run_log.flatten_log(archive.logs())
 
 
-def run_single_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_single_reports(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Turn the handed-in figure files into stored reports; return the lines that they print."""
     inputs = DataFolder(spark, sf_dir)["report_inputs"]
-    reports = single_reports.run_single_reports(inputs, scratch_folder(spark, "single-reports"))
+    reports = single_reports.run_single_reports(inputs, output or scratch_folder(spark, "single-reports"))
     return single_reports.printed_lines(reports)
 
 
-def run_legacy_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_legacy_reports(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run the older command's files through to stored documents; return their printed figures."""
-    data = DataFolder(spark, sf_dir)
-    run = legacy.run_legacy_reports(data["legacy_configs"], data.tables, AS_OF, scratch_folder(spark, "legacy"))
+    data, output = DataFolder(spark, sf_dir), output or scratch_folder(spark, "legacy")
+    run = legacy.run_legacy_reports(data["legacy_configs"], data.tables, AS_OF, output, consolidated_only=True)
     return run.figures
 
 
+def legacy_member_documents(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run the older command's files; return the stored document of each member group that is reported alone."""
+    data, output = DataFolder(spark, sf_dir), output or scratch_folder(spark, "legacy")
+    documents = legacy.run_legacy_reports(data["legacy_configs"], data.tables, AS_OF, output).member_documents
+    counts = count_tags("table").alias("table_count"), (count_tags("tr") - count_tags("thead")).alias("line_count")
+    return documents.select("config_id", "set_id", "grpnum", "title", "html", *counts, "earnedprem", "incclaims")
+
+
 def legacy_group_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The older command's separate figures for each member group."""
     data = DataFolder(spark, sf_dir)
     return legacy.legacy_group_reports(data["legacy_configs"], data.tables, AS_OF)
 
 
-def store_and_fetch_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def store_and_fetch_reports(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store every document, then fetch each request's combined report by its name."""
     data = DataFolder(spark, sf_dir)
     plan = data.prepare()
-    store = DocumentStore(spark, scratch_folder(spark, "documents"))
-    store.store(build_documents(plan, data.book))
+    store = DocumentStore(spark, output or scratch_folder(spark, "documents"))
+    store.store(build_documents(plan, data.requested))
     wanted = report_names(plan.statuses.withColumn("report_id", F.lit(COMBINED_REPORT)))
     return store.fetch(wanted.select("set_id", "report_name")).withColumn("table_count", count_tags("table"))
 
 
-def refresh_stale_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_stale_reports(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store the documents as of a week ago, then reissue those that this week's postings touch."""
     data = DataFolder(spark, sf_dir)
     is_new = F.col("loadts") >= wall_clock(A_WEEK_AGO)
     earlier, arrivals = (Book(data.tables.filtered(rows, *FACT_TABLES)) for rows in (~is_new, is_new))
+    earlier = earlier.narrowed_to(data.checked)
     plan = prepare_batch(data.checked, earlier)
-    store = DocumentStore(spark, scratch_folder(spark, "documents"))
+    store = DocumentStore(spark, output or scratch_folder(spark, "documents"))
     store.store(build_documents(plan, earlier))
     return reissue.refresh_stale_reports(store, plan, data.book, arrivals)
 
 
-def refresh_experience_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_experience_totals(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored yearly totals from earlier years and this year's loads, retrying the last."""
-    table = experience_totals.experience_totals(spark, scratch_folder(spark, "totals"))
+    table = experience_totals.experience_totals(spark, output or scratch_folder(spark, "totals"))
     loads = list(experience_totals.quarterly_loads(DataFolder(spark, sf_dir)["experience"], START_OF_YEAR))
     for name, postings in [*loads, loads[-1]]:
         experience_totals.merge_load(table, name, postings)
     return table.read()
 
 
-def record_utilization_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def record_utilization_runs(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The run history after the batch's utilization runs have been recorded, and the recording retried."""
     data = DataFolder(spark, sf_dir)
-    history = run_recording.RunHistory(spark, scratch_folder(spark, "history"))
+    history = run_recording.RunHistory(spark, output or scratch_folder(spark, "history"))
     history.start_from(data["utilization_log"])
     for _ in range(2):
         run_recording.record_utilization_runs(history, data["report_requests"], data.book, AS_OF)
     return history.read()
 
 
-def quarantine_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_facts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Split the fact tables into usable and quarantined rows; account for every row and amount."""
-    return quarantine.quarantine_facts(DataFolder(spark, sf_dir).tables, scratch_folder(spark, "quarantine"))
+    tables = DataFolder(spark, sf_dir).tables
+    return quarantine.quarantine_facts(tables, output or scratch_folder(spark, "quarantine"))

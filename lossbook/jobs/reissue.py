@@ -8,9 +8,9 @@ from lossbook.operators.experience import total_experience
 from lossbook.operators.requests import route_sections
 from lossbook.operators.utilization import total_utilization
 from lossbook.plans.batch_plan import BatchPlan
-from lossbook.plans.book import FACT_TABLES, Book
+from lossbook.plans.book import Book
 from lossbook.plans.documents import DEFAULT_SETTINGS, ReportSettings, build_documents
-from lossbook.session import materialize, run_concurrently
+from lossbook.session import temporary_tables
 from lossbook.stores.documents import DocumentStore
 
 
@@ -24,13 +24,12 @@ def refresh_stale_reports(
     """Rebuild and replace just the documents that new rows touch; return ``count_new_rows``.
 
     ``book`` is over all fact rows, and ``arrivals`` over those that came after the stored edition.
+    Only the families of the stale reports are totalled again.
     """
-    counts, _ = run_concurrently(
-        plan.entries.sparkSession,
-        lambda: materialize(count_new_rows(plan, arrivals)),
-        lambda: book.precompute(*FACT_TABLES),
-    )
-    store.store(build_documents(plan.restricted_to(counts.where("reissued")), book, settings))
+    with temporary_tables(plan.entries.sparkSession) as keep:
+        counts = keep(count_new_rows(plan, arrivals))
+        stale = plan.restricted_to(counts.where("reissued"))
+        store.store(build_documents(stale, book.covering(stale.coverage), settings))
     return counts
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lossbook.plans.batch_plan import COMBINED_REPORT
 from lossbook.plans.book import Book
 from lossbook.plans.documents import DEFAULT_SETTINGS, ReportSettings
 from lossbook.plans.run_log import flatten_log
+from lossbook.session import temporary_tables
 from lossbook.sources.tables import Tables
 from lossbook.sources.uploads import UPLOAD_REQUEST_KEY, read_batch_requests, validate_uploads
 from lossbook.stores.archives import RECEIPTS, UploadArchive, write_upload_logs
@@ -42,10 +44,12 @@ def add_uploads(
     if archive.folder.live():
         uploads = uploads.join(archive.receipts(), "upload_id", "left_anti")
     receipts = validate_uploads(uploads).withColumn("payload", F.expr("if(refusal IS NULL, NULL, payload)"))
-    with archive.folder.commit(label) as path:
+    with temporary_tables(uploads.sparkSession), archive.folder.commit(label) as path:
         decoded = write_datasets(path, {RECEIPTS: receipts, "requests": read_batch_requests(uploads)})
         checked = validate_requests(decoded["requests"], F.col("uploaded_ts"))
-        write_upload_logs(store_reports(checked, book, path, settings, UPLOAD_REQUEST_KEY), path)
+        write = partial(archive.documents.write_reports, commit_path=path)
+        log = store_reports(checked, book.as_far_as_readable(checked), write, settings, UPLOAD_REQUEST_KEY)
+        write_upload_logs(log, decoded[RECEIPTS], path)
 
 
 def summarize_uploads(archive: UploadArchive) -> DataFrame:

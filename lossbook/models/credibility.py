@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.analytics.book import group_years
-from lossbook.functions.amounts import MONEY_COLUMNS, ratio, totals
+from lossbook.functions.amounts import ratio, totals
 from lossbook.operators.skew import lookup_join
 from lossbook.session import materialize
 
@@ -17,19 +17,24 @@ def credibility_loss_ratios(experience: DataFrame) -> DataFrame:
     A group's weight grows with its premium, and with how much more the line's groups differ from
     one another than they vary from year to year.
     """
+    return blend_by_credibility(group_years(experience), "grpnum")
+
+
+def blend_by_credibility(years: DataFrame, insured: str) -> DataFrame:
+    """The same for any yearly premium and claims per line, of groups that the column ``insured`` tells apart."""
     groups = materialize(
-        group_years(experience)
-        .where("earnedprem > 0")
-        .groupBy("grpnum", "lob")
+        years.where("earnedprem > 0")
+        .groupBy(insured, "lob")
         .agg(
-            *totals(*MONEY_COLUMNS),
+            *totals("earnedprem"),
+            F.sum("incclaims").alias("incclaims"),
             ratio("sum(incclaims)", "sum(earnedprem)").alias("own_ratio"),
             F.expr("count(*) AS years"),
             F.expr("sum(pow(incclaims, 2) / double(earnedprem)) AS yearly_squares"),
         )
     )
     return lookup_join(groups, _line_structure(groups), ["lob"]).selectExpr(
-        "grpnum", "lob", "earnedprem", "own_ratio", "line_ratio",
+        insured, "lob", "earnedprem", "own_ratio", "line_ratio",
         "coalesce(double(earnedprem) / (double(earnedprem) + half_trust_premium), 0) AS credibility",
         "line_ratio + credibility * (own_ratio - line_ratio) AS blended_ratio",
     )

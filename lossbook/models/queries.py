@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.data_folder import DataFolder
-from lossbook.models import anomalies, credibility, relativities, renewals, segments
-from lossbook.rules import LAST_FULL_YEAR
+from lossbook.models import anomalies, credibility, rate_actions, relativities, renewals, segments
+from lossbook.rules import LAST_FULL_YEAR, RATING_PERIOD, VALUATION
 
 
 def group_relativities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,6 +19,11 @@ def credibility_loss_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
     return credibility.credibility_loss_ratios(DataFolder(spark, sf_dir)["experience"])
 
 
+def renewal_rate_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each family's rate change per line, from its completed, pooled and credibility-weighted loss ratio."""
+    return rate_actions.renewal_rate_actions(DataFolder(spark, sf_dir).tables, VALUATION, RATING_PERIOD)
+
+
 def forecast_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each group's claims per line as predicted for the last full year, beside the actual ones."""
     return renewals.forecast_claims(DataFolder(spark, sf_dir)["experience"], LAST_FULL_YEAR)

@@ -15,6 +15,7 @@ from lossbook.rules import CURRENT_SYSTEMS
 
 FAMILY_KEY = ("grpuid",)
 IS_PRIMARY = "grpnum = prmgrpnum AND grpsystem = prmsystem"
+_NUMBER_SLOTS = 1 << 21
 
 
 def family_members(control: DataFrame, systems: Sequence[str] = CURRENT_SYSTEMS) -> DataFrame:
@@ -114,6 +115,17 @@ def join_primaries(families: DataFrame, primaries: DataFrame, popular: HotKeys,
     return joined.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")
 
 
+def facts_of(facts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Drop the facts of other groups in the scan, without a shuffle.
+
+    What is broadcast is the groups' places in a hash table of fixed size, so it is bounded however
+    many they are. A group that shares a place with one of them keeps all its facts too.
+    """
+    slot = F.expr(f"pmod(hash(grpnum), {_NUMBER_SLOTS})")
+    taken = groups.select(slot.alias("_slot")).distinct()
+    return facts.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
+
+
 def total_by_member(facts: DataFrame, members: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """What each member group adds to its family, per value of ``by``.
 

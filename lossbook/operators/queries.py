@@ -68,22 +68,22 @@ def last_run_warning(spark: SparkSession, sf_dir: str) -> DataFrame:
 def family_experience(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's premium and claims by the member groups they come from."""
     data = DataFolder(spark, sf_dir)
-    return experience.family_experience(data.checked, data.book.members, data["experience"])
+    return experience.family_experience(data.checked, data.book.members, data.requested.tables["experience"])
 
 
 def experience_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's premium, claims and loss ratio by line and year, over its whole families."""
     data = DataFolder(spark, sf_dir)
-    return experience.experience_summary(data.checked, data.book.members, data["experience"])
+    return experience.experience_summary(data.checked, data.book.members, data.requested.tables["experience"])
 
 
 def family_utilization(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's benefit use by the member groups it comes from."""
     data = DataFolder(spark, sf_dir)
-    return utilization.family_utilization(data.checked, data.book.members, data["utilization"])
+    return utilization.family_utilization(data.checked, data.book.members, data.requested.tables["utilization"])
 
 
 def utilization_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's benefit use by line and benefit, over its whole families."""
     data = DataFolder(spark, sf_dir)
-    return utilization.utilization_summary(data.checked, data.book.members, data["utilization"])
+    return utilization.utilization_summary(data.checked, data.book.members, data.requested.tables["utilization"])

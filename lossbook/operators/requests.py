@@ -38,12 +38,12 @@ def validate_requests(requests: DataFrame, clock: Clock) -> DataFrame:
     """
     now = wall_clock(clock)
     report_type = ascii_upper(F.coalesce("report_type", F.lit("B")))
+    period = _period(now)
     reject_reason = (
         F.when(F.isnull("grpnums"), "missing_grpnums")
         .when(~report_type.isin("B", "E", "U"), "bad_report_type")
-        .when(~_has_readable_dates(), "bad_date")
+        .when(~_has_readable_dates() | (F.year(period["fromdate"]) < 1), "bad_date")
     )
-    period = _period(now)
     settings = {
         "report_type": report_type,
         "run_separate": F.expr("coalesce(run_separate, false)"),

@@ -19,8 +19,8 @@ from lossbook.session import materialize, run_concurrently
 COMBINED_REPORT = -1
 LINK_PREFIX = "/reports/"
 
-# The reason that the run log gives when a request's roster has a head record without a name.
-UNNAMED_PRIMARY = "Could not run REPORTSET"
+# The reason that the run log gives for a head record without a name, and for a table that cannot be read.
+CANNOT_RUN = "Could not run REPORTSET"
 
 _SETTINGS = (
     "report_type", "run_separate", "wants_experience", "wants_utilization",
@@ -111,6 +111,7 @@ def _plan_of(rows: DataFrame, key: Sequence[str], popular: HotKeys) -> BatchPlan
         f"if({is_combined}, combined_title, family_name) AS title",
         status,
         "reason",
+        "source_error",
         "request_key",
         *_SETTINGS,
     )
@@ -137,7 +138,7 @@ def _request_families(checked: DataFrame, book: Book, key: Sequence[str]) -> Dat
     )
     in_order = Window.partitionBy(*key).orderBy(F.desc("on_roster"), "grpuid")
     whole_request = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    unnamed_primary = F.when(F.bool_or("unnamed").over(whole_request), UNNAMED_PRIMARY)
+    unnamed_primary = F.when(F.bool_or("unnamed").over(whole_request), CANNOT_RUN)
     ranked = checked.join(families, list(key), "left").withColumns(
         {
             "place": F.row_number().over(in_order) - 1,
@@ -146,9 +147,10 @@ def _request_families(checked: DataFrame, book: Book, key: Sequence[str]) -> Dat
             "reason": F.coalesce("reject_reason", unnamed_primary, F.lit("")),
         }
     )
-    return ranked.select(
+    return ranked.withColumn("source_error", F.when(F.col("reason") == "", book.source_error())).select(
         *key,
-        "grpuid", "family_name", "on_roster", "place", "family_count", "roster_size", "reason",
+        "grpuid", "family_name", "on_roster", "place", "family_count", "roster_size", "source_error",
+        F.when(F.isnull("source_error"), F.col("reason")).otherwise(CANNOT_RUN).alias("reason"),
         "request_key", *_SETTINGS,
         F.when(F.expr("place = 0"), _combined_title()).alias("combined_title"),
     )

@@ -2,68 +2,85 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.operators.experience import family_experience_totals
-from lossbook.operators.families import family_members, primary_records
+from lossbook import schemas
+from lossbook.operators.experience import PERIOD, family_experience_totals
+from lossbook.operators.families import facts_of, family_members, primary_records
 from lossbook.operators.requests import requested_numbers
 from lossbook.operators.run_history import last_runs
-from lossbook.operators.skew import HotKeys, stored_hot_keys
+from lossbook.operators.skew import HotKeys, lookup_join, stored_hot_keys
 from lossbook.operators.utilization import family_utilization_totals
-from lossbook.session import map_concurrently, materialize
+from lossbook.session import empty_table, map_concurrently, materialize, materialize_and_measure
 from lossbook.sources.tables import Tables
 
 FACT_TABLES = ("experience", "utilization")
 
-# The most group numbers that are worth spelling out in a filter on the fact tables.
+# The most group numbers that are worth spelling out for the files or the database to filter by.
 MAX_FILTER_NUMBERS = 500
 
 _PARTS = ("members", "primaries", "experience", "utilization", "last_runs")
+# The column by which a request says that it needs a table.
+_NEEDS = {"experience": "wants_experience", "utilization": "wants_utilization", "utilization_log": "wants_utilization"}
+_DEMAND = {
+    "wants_experience": "bool_or(wants_experience)",
+    "wants_utilization": "bool_or(wants_utilization)",
+    "first_year": "min(if(wants_experience, first_year, NULL))",
+    "last_year": "max(if(wants_experience, last_year, NULL))",
+}
 
 
 class Book:
     """Everything reports need from the source tables, reduced to family level and planned lazily.
 
-    None of it depends on a request, so one scan of each fact table serves a batch of any size.
+    One scan of each fact table serves a batch of any size. Requests that need one of the
+    ``unreadable`` tables fail.
     """
 
-    def __init__(self, tables: Tables):
-        self._tables = tables
+    def __init__(self, tables: Tables, unreadable: Collection[str] = ()):
+        self.tables = tables
+        self.unreadable = unreadable
         self._stored: set[str] = set()
 
     @cached_property
     def members(self) -> DataFrame:
         """The member groups of every family."""
-        return family_members(self._tables["group_control"])
+        return family_members(self.tables["group_control"])
 
     @cached_property
     def primaries(self) -> DataFrame:
         """The head records of every family."""
-        return primary_records(self._tables["group_control"])
+        return primary_records(self.tables["group_control"])
 
     @cached_property
     def experience(self) -> DataFrame:
         """Premium and claims per family, line, description and year."""
-        return family_experience_totals(self._tables["experience"], self.members)
+        return family_experience_totals(self.tables["experience"], self._counted_members())
 
     @cached_property
     def utilization(self) -> DataFrame:
         """Uses per family, line, description and benefit."""
-        return family_utilization_totals(self._tables["utilization"], self.members)
+        return family_utilization_totals(self.tables["utilization"], self._counted_members())
 
     @cached_property
     def last_runs(self) -> DataFrame:
         """The newest utilization run of every group list."""
-        return last_runs(self._tables["utilization_log"])
+        return last_runs(self.tables["utilization_log"])
 
     @cached_property
     def many_headed(self) -> HotKeys:
         """The families with very many head records; worked out on first use."""
         return stored_hot_keys(self.primaries, "grpuid")
 
+    def source_error(self) -> Column:
+        """For a checked request that needs unreadable tables, a text that names them; null for any other."""
+        errors = (F.when(F.col(_NEEDS[name]), f"The table {name} cannot be read.") for name in self.unreadable)
+        return F.nullif(F.concat_ws(" ", *errors), F.lit(""))
+
     def precompute(self, *parts: str) -> None:
         """Compute the named parts now and read them from scratch space from here on, unless they are stored."""
         pending = {name: getattr(self, name) for name in parts if name not in self._stored}
@@ -77,37 +94,78 @@ class Book:
         map_concurrently(spark, lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts)
 
     def saved_in(self, folder: str) -> Book:
-        """This book as ``save`` left it in ``folder``; reports from it scan no source table."""
-        book = Book(self._tables)
+        """This book as ``save`` left it in ``folder``; reports from it open no fact table."""
+        book, spark = Book(self.tables), self.members.sparkSession
+        shapes = Book(Tables(lambda name: empty_table(spark, schemas.TABLES[name])))
         for name in _PARTS:
-            part = getattr(self, name)
-            book._use_stored(name, part.sparkSession.read.schema(part.schema).parquet(f"{folder}/{name}"))
+            book._use_stored(name, spark.read.schema(getattr(shapes, name).schema).parquet(f"{folder}/{name}"))
         return book
 
-    def narrowed_to(self, requests: DataFrame) -> Book:
-        """A book that gives ``requests`` the same reports, from ``narrow_facts`` unless its totals are stored."""
-        return self if self._stored else Book(narrow_facts(self._tables, requests))
+    def narrowed_to(self, checked: DataFrame) -> Book:
+        """A book that gives these requests the same reports, and totals only their families and years."""
+        if self._stored:
+            return self
+        numbers = requested_numbers(checked, list(_DEMAND)).groupBy("grpnum").agg(*_demands())
+        return self.covering(lookup_join(self.tables["group_control"], numbers, ["grpnum"]))
+
+    def covering(self, demand: DataFrame) -> Book:
+        """A book for rows that each want some sections and a ``PERIOD`` of a ``grpuid``, as a plan's coverage does."""
+        return _NarrowedBook(self, demand)
+
+    def as_far_as_readable(self, checked: DataFrame) -> Book:
+        """As ``narrowed_to``, after trying the tables that the requests need. The others are never opened."""
+        if self._stored:
+            return self
+        spark, wanted = checked.sparkSession, checked.agg(*_demands()).first()
+        needed = [name for name, column in _NEEDS.items() if wanted[column]]
+        works = dict(zip(needed, map_concurrently(spark, self.tables.is_readable, needed)))
+        # No request that succeeds reads one of these stand-ins.
+        unused = {name: empty_table(spark, schemas.TABLES[name]) for name in _NEEDS if not works.get(name)}
+        book = Book(self.tables.replaced(**unused), [name for name in needed if not works[name]])
+        return book.narrowed_to(checked.where(book.source_error().isNull()))
+
+    def _counted_members(self) -> DataFrame:
+        return self.members
 
     def _use_stored(self, part: str, table: DataFrame) -> None:
         setattr(self, part, table)
         self._stored.add(part)
 
 
-def narrow_facts(tables: Tables, requests: DataFrame) -> Tables:
-    """The tables with only the facts of the requested families, if those have few groups.
+class _NarrowedBook(Book):
+    """A book of only the facts that are in demand. A fact table that nobody wants is not opened.
 
-    The groups become a filter that reaches the files or the database, so one report does not total
-    the whole book. A batch with more groups gets the tables unchanged.
+    The span of years is a filter that reaches the files or the database. Other groups are dropped in
+    the scan, before anything is totalled, and few groups are named to the source as well.
     """
-    listed = _numbers_if_few(requested_numbers(requests, keep=()))
-    if listed is None:
-        return tables
-    control = tables["group_control"]
-    families = control.where(F.col("grpnum").isin(listed)).select("grpuid")
-    groups = _numbers_if_few(control.join(families, "grpuid", "left_semi"))
-    return tables if groups is None else tables.filtered(F.col("grpnum").isin(groups), *FACT_TABLES)
-
-
-def _numbers_if_few(rows: DataFrame) -> list[str] | None:
-    found = rows.select("grpnum").take(MAX_FILTER_NUMBERS + 1)
-    return list({row.grpnum for row in found}) if len(found) <= MAX_FILTER_NUMBERS else None
+
+    def __init__(self, whole: Book, demand: DataFrame):
+        super().__init__(Tables(self._open), whole.unreadable)
+        self._source, self._demand = whole.tables, demand
+
+    @cached_property
+    def _wanted(self) -> tuple[DataFrame, dict]:
+        """The members of the families in demand, with their numbers per fact table and the span of years."""
+        members = lookup_join(self.members, self._demand.groupBy("grpuid").agg(*_demands()), ["grpuid"])
+        counts = {name: F.count_if(_NEEDS[name]) for name in FACT_TABLES}
+        return materialize_and_measure(members, **counts, **{name: F.expr(_DEMAND[name]) for name in PERIOD})
+
+    def _counted_members(self) -> DataFrame:
+        return self._wanted[0].select(*self.members.columns)
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in FACT_TABLES:
+            return self._source[name]
+        members, found = self._wanted
+        if not found[name]:
+            return empty_table(members.sparkSession, schemas.TABLES[name])
+        facts, groups = self._source[name], members.where(_NEEDS[name]).select("grpnum")
+        if name == "experience":
+            facts = facts.where(F.col("expyr").between(found["first_year"], found["last_year"]))
+        if found[name] <= MAX_FILTER_NUMBERS:
+            facts = facts.where(F.col("grpnum").isin([row.grpnum for row in groups.collect()]))
+        return facts_of(facts, groups)
+
+
+def _demands() -> list[Column]:
+    return [F.expr(aggregate).alias(name) for name, aggregate in _DEMAND.items()]

@@ -15,12 +15,16 @@ from lossbook.rules import LOOKBACK_DAYS, MIN_UTILIZATION, OTHER_BENEFIT
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """What a site may choose about its reports."""
+    """What a site may choose about its reports.
+
+    ``protect_small_counts`` folds a benefit in all reports of a request if one of them has to hide it.
+    """
 
     layout: Layout = STANDARD_LAYOUT
     min_utilization: int = MIN_UTILIZATION
     other_text: str = OTHER_BENEFIT
     lookback_days: int = LOOKBACK_DAYS
+    protect_small_counts: bool = False
 
 
 DEFAULT_SETTINGS = ReportSettings()
@@ -28,6 +32,6 @@ DEFAULT_SETTINGS = ReportSettings()
 
 def build_documents(plan: BatchPlan, book: Book, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per report: its key, ``report_name``, ``html`` and ``control_totals``."""
-    reports = assemble_reports(plan, book, settings.min_utilization, settings.other_text)
+    reports = assemble_reports(plan, book, settings.min_utilization, settings.other_text, settings.protect_small_counts)
     documents = render_reports(report_names(reports), settings.layout)
     return documents.select(*plan.report_key, "report_name", "html", "control_totals")

@@ -39,7 +39,7 @@ def report_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ordered group records that each report prints."""
     data = DataFolder(spark, sf_dir)
-    return reports.group_lists(data.prepare(sections=()), data.book).selectExpr(
+    return reports.group_lists(data.prepare(sections=()), data.requested).selectExpr(
         *REPORT_KEY, "roster", "bigint(size(array_distinct(roster.grpuid))) AS family_count"
     )
 
@@ -93,7 +93,7 @@ def utilization_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def assemble_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report as one nested record with header, roster and sections."""
     data = DataFolder(spark, sf_dir)
-    assembled = reports.assemble_reports(data.prepare(), data.book)
+    assembled = reports.assemble_reports(data.prepare(), data.requested)
     return assembled.select(*REPORT_KEY, *reports.REPORT_FIELDS)
 
 
@@ -116,12 +116,12 @@ def render_custom_layout(spark: SparkSession, sf_dir: str, layout: rendering.Lay
 
 def _experience(spark: SparkSession, sf_dir: str, shape: reports.Shape) -> DataFrame:
     data = DataFolder(spark, sf_dir)
-    return reports.experience_by_family(data.prepare(["experience"]), data.book, shape)
+    return reports.experience_by_family(data.prepare(["experience"]), data.requested, shape)
 
 
 def _utilization(spark: SparkSession, sf_dir: str, shape: reports.Shape) -> DataFrame:
     data = DataFolder(spark, sf_dir)
-    return reports.utilization_by_family(data.prepare(["utilization"]), data.book, shape)
+    return reports.utilization_by_family(data.prepare(["utilization"]), data.requested, shape)
 
 
 def _folded(summary: DataFrame, key: Sequence[str]) -> DataFrame:

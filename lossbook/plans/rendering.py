@@ -33,6 +33,9 @@ class Layout:
     roster_row: str
     utilization_section: str
     benefit_row: str
+    member_page: str
+    member_section: str
+    member_row: str
 
     @classmethod
     def from_toml(cls, text: str) -> Layout:
@@ -56,9 +59,7 @@ def render_reports(reports: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Data
     """Add ``html``, the complete document of each nested report."""
     page = _fill(
         layout.page,
-        title=escape_html("title"),
-        fromdate=escape_html(F.expr("string(fromdate)")),
-        thrudate=escape_html(F.expr("string(thrudate)")),
+        **_escaped("title", "fromdate", "thrudate"),
         experience_links=_links(layout, "experience"),
         utilization_links=_links(layout, "utilization"),
         experience=_experience(layout),
@@ -68,6 +69,20 @@ def render_reports(reports: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Data
     return reports.withColumn("html", page)
 
 
+def render_member_reports(reports: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """Add ``html`` to reports on one member group each, whose ``sections`` have a row per incurred date."""
+
+    def row(figures: Column) -> Column:
+        cells = {name: figures[name].cast("string") for name in ("incurreddate", *FIGURE_LABELS, "inforcecerts")}
+        return _fill(layout.member_row, **cells)
+
+    def table(section: Column) -> Column:
+        return _fill(layout.member_section, name=escape_html(section["name"]), rows=_each(section["rows"], row))
+
+    heading = _escaped("title", "grpnum", "fromdate", "thrudate")
+    return reports.withColumn("html", _fill(layout.member_page, **heading, sections=_each("sections", table)))
+
+
 def count_tags(tag: str) -> Column:
     """How many ``tag`` elements the ``html`` column opens. Data never counts, as it is escaped."""
     opening = f"<{tag}"
@@ -75,6 +90,10 @@ def count_tags(tag: str) -> Column:
     return F.expr(f"int(({removed}) DIV {len(opening)})")
 
 
+def _escaped(*columns: str) -> dict[str, Column]:
+    return {name: escape_html(F.col(name).cast("string")) for name in columns}
+
+
 def _links(layout: Layout, kind: str) -> Column:
     def link(section: Column, index: Column) -> Column:
         return _fill(layout.link, **_heading(kind, section, index))

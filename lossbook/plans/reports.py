@@ -11,6 +11,7 @@ not by the number of postings, and its roster by the families that its request r
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -38,7 +39,7 @@ from lossbook.plans.batch_plan import BatchPlan
 from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.rules import MIN_UTILIZATION, OTHER_BENEFIT
 from lossbook.schemas import LONG, MONEY_TOTAL, schema
-from lossbook.session import task_count
+from lossbook.session import materialize, task_count
 
 CONTROL_TOTALS = schema(earnedprem=MONEY_TOTAL, incclaims=MONEY_TOTAL, utilization=LONG)
 REPORT_FIELDS = ("title", "fromdate", "thrudate", "roster", "experience", "utilization")
@@ -63,16 +64,55 @@ def experience_by_family(plan: BatchPlan, book: Book, shape: Shape = unshaped) -
     return shape(summed, plan.report_key).unionByName(_copy_to(alone, shape(own, subject), subject, plan))
 
 
-def utilization_by_family(plan: BatchPlan, book: Book, shape: Shape = unshaped) -> DataFrame:
-    """Unfolded uses by line, description and benefit for every report, combined and per family."""
+def utilization_by_family(
+    plan: BatchPlan, book: Book, shape: Shape = unshaped, renamed: DataFrame | None = None
+) -> DataFrame:
+    """Unfolded uses by line, description and benefit for every report, combined and per family.
+
+    The benefits in ``renamed``, from ``withheld_benefits``, get their ``printed_as`` for a description.
+    """
     book.precompute("utilization")
+    if renamed is not None:
+        # A report with a benefit renamed cannot share its shape with the other reports on its family.
+        affected = renamed.select(*plan.key).distinct().withColumn("is_affected", F.lit(True))
+        coverage = plan.coverage.join(affected, list(plan.key), "left")
+        plan = replace(plan, coverage=coverage.withColumn("is_alone", F.expr("is_alone AND is_affected IS NULL")))
     alone, several = _split_coverage(plan, "utilization")
     summed = total_utilization(several, book.utilization, plan.popular, plan.report_key)
+    if renamed is not None:
+        printed = F.coalesce("printed_as", "benefitdescription")
+        joined = summed.join(renamed, [*plan.key, *UTILIZATION_CELL], "left")
+        summed = joined.withColumn("benefitdescription", printed).select(*summed.columns)
     own = book.utilization.join(alone.select("grpuid").distinct(), "grpuid")
     own = own.select("grpuid", *UTILIZATION_CELL, "utilization")
     return shape(summed, plan.report_key).unionByName(_copy_to(alone, shape(own, FAMILY_KEY), FAMILY_KEY, plan))
 
 
+def withheld_benefits(
+    plan: BatchPlan, book: Book, min_utilization: int = MIN_UTILIZATION, other_text: str = OTHER_BENEFIT
+) -> DataFrame:
+    """The benefits that some report of a request would name although another must hide its count.
+
+    Laid side by side, a request's reports give small counts away: those that a family report folds,
+    and those of the families without a report together. Such a benefit is ``printed_as`` the folded
+    row in every report of the request, however often it was used, so that nothing points to it.
+    """
+    book.precompute("utilization")
+    families = (
+        route_sections(plan.coverage, "utilization")
+        .where("run_separate")
+        .groupBy(*plan.key, "grpuid")
+        .agg(F.max("report_id").alias("part"))
+    )
+    parts = total_utilization(families, book.utilization, plan.popular, [*plan.key, "part"])
+    benefits = parts.groupBy(*plan.key, *UTILIZATION_CELL).agg(
+        F.expr(f"bool_or(utilization BETWEEN 1 AND {min_utilization - 1:d}) AS is_hidden"),
+        F.expr(f"greatest(sum(utilization), max(utilization)) >= {min_utilization:d} AS is_named"),
+    )
+    withheld = benefits.where("is_hidden AND is_named").where(F.col("benefitdescription") != other_text)
+    return materialize(withheld.select(*plan.key, *UTILIZATION_CELL, F.lit(other_text).alias("printed_as")))
+
+
 def group_lists(plan: BatchPlan, book: Book) -> DataFrame:
     """Every report with its ``roster``: the head records of the families it lists, in order."""
     key = plan.report_key
@@ -82,15 +122,23 @@ def group_lists(plan: BatchPlan, book: Book) -> DataFrame:
 
 
 def assemble_reports(
-    plan: BatchPlan, book: Book, min_utilization: int = MIN_UTILIZATION, other_text: str = OTHER_BENEFIT
+    plan: BatchPlan,
+    book: Book,
+    min_utilization: int = MIN_UTILIZATION,
+    other_text: str = OTHER_BENEFIT,
+    protect_small_counts: bool = False,
 ) -> DataFrame:
-    """One nested record per report: ``REPORT_FIELDS`` and the ``control_totals`` of its figures."""
+    """One nested record per report: ``REPORT_FIELDS`` and the ``control_totals`` of its figures.
+
+    With ``protect_small_counts``, the ``withheld_benefits`` are folded too.
+    """
     book.precompute(*FACT_TABLES)
+    withheld = withheld_benefits(plan, book, min_utilization, other_text) if protect_small_counts else None
     key = plan.report_key
     fold_and_nest = partial(nest_utilization, min_utilization=min_utilization, other_text=other_text)
     reports = group_lists(plan, book)
     reports = with_sections(reports, experience_by_family(plan, book, nest_experience), key, "experience")
-    reports = with_sections(reports, utilization_by_family(plan, book, fold_and_nest), key, "utilization")
+    reports = with_sections(reports, utilization_by_family(plan, book, fold_and_nest, withheld), key, "utilization")
     names = [f"total_{name}" for name in CONTROL_TOTALS.names]
     totals = F.struct(*(F.expr(f"coalesce({name}, 0)") for name in names)).cast(CONTROL_TOTALS)
     return reports.withColumn("control_totals", totals).drop(*names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from lossbook.operators.requests import REJECTIONS
-from lossbook.plans.batch_plan import UNNAMED_PRIMARY, BatchPlan, report_names
+from lossbook.plans.batch_plan import CANNOT_RUN, BatchPlan, report_names
 from lossbook.plans.reports import CONTROL_TOTALS
 from lossbook.schemas import INT, LONG, TEXT, TIME, schema
 
@@ -29,7 +29,7 @@ LOG_ENTRY = schema(
     control_totals=CONTROL_TOTALS,
 )
 
-_ERRORS = {**REJECTIONS, UNNAMED_PRIMARY: "A head record of a requested family has no name.", "": ""}
+_ERRORS = {**REJECTIONS, CANNOT_RUN: "A head record of a requested family has no name.", "": ""}
 _NO_TOTALS = f"CAST(struct(0, 0, 0) AS {CONTROL_TOTALS.simpleString()})"
 
 
@@ -46,7 +46,7 @@ def run_log(plan: BatchPlan, warnings: DataFrame, documents: DataFrame | None =
         entries = entries.join(stored, plan.report_key, "left")
         control_totals = f"coalesce(control_totals, {_NO_TOTALS})"
     errors = F.create_map(*map(F.lit, chain.from_iterable(_ERRORS.items())))
-    return entries.withColumn("error", errors[F.col("reason")]).selectExpr(
+    return entries.withColumn("error", F.coalesce("source_error", errors[F.col("reason")])).selectExpr(
         *(name for name in plan.key if name not in LOG_ENTRY.names),
         "concat(set_id + 1BD, '-', report_id + 1) AS id",
         "set_id",

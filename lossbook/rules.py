@@ -1,6 +1,6 @@
 """Business constants that several jobs share."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 # Administration systems that are still in use. A roster lists only families reached through one.
 CURRENT_SYSTEMS = ("WYN", "GEN")
@@ -20,3 +20,9 @@ REPORT_YEARS = 3
 AS_OF = datetime(2025, 8, 15, 9, 30)
 AS_OF_YEARS = (2023, 2025)
 LAST_FULL_YEAR = 2024
+BOOK_YEARS = (2018, 2025)
+# The moment at which the table prior_group_control was taken.
+PRIOR_AS_OF = datetime(2025, 2, 14, 9, 30)
+# Rates rest on whole quarters.
+VALUATION = datetime(2025, 7, 1)
+RATING_PERIOD = (date(2023, 1, 1), date(2025, 6, 30))

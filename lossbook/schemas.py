@@ -49,6 +49,7 @@ EXPERIENCE = schema(
 )
 UTILIZATION = schema(grpnum=TEXT, lob=TEXT, lobdesc=TEXT, benefitdescription=TEXT, utilization=LONG, loadts=TIME)
 UTILIZATION_LOG = schema(grplist=TEXT, runts=TIME, username=TEXT)
+LARGE_CLAIMS = schema(claim_id=LONG, grpnum=TEXT, lob=TEXT, incurreddate=DATE, amount=MONEY, loadts=TIME)
 
 REPORT_REQUESTS = schema(
     set_id=LONG,
@@ -72,6 +73,8 @@ SOURCE_TABLES = {
 }
 TABLES = {
     **SOURCE_TABLES,
+    "prior_group_control": GROUP_CONTROL,
+    "large_claims": LARGE_CLAIMS,
     "report_requests": REPORT_REQUESTS,
     "batch_uploads": BATCH_UPLOADS,
     "legacy_configs": LEGACY_CONFIGS,

@@ -13,6 +13,7 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from lossbook.filesystem import Folder
 
@@ -35,6 +36,7 @@ SESSION_SETTINGS = {
     # Recording a Python call site for every expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.python.filterPushdown.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # The folder of the innermost ``temporary_tables`` block.
@@ -65,6 +67,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach.
 

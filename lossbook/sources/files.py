@@ -10,13 +10,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.session import spread
+from lossbook.session import materialize, session_settings, spread
 
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# How a file starts, in hexadecimal: with a byte-order mark, or else with zero bytes around its first character.
+_STARTS = (
+    ("UTF-32LE", "FFFE0000"),
+    ("UTF-16LE", "FFFE"),
+    ("UTF-16BE", "FEFF"),
+    ("UTF-32BE", "0000...."),
+    ("UTF-16BE", "00.."),
+    ("UTF-32LE", "..000000"),
+    ("UTF-16LE", "..00"),
+)
 
 
 def read_payload_files(spark: SparkSession, paths: Sequence[str], id_column: str) -> DataFrame:
-    """One row per file under ``paths``: ``id_column``, ``file_name``, ``uploaded_ts``, ``payload``.
+    """One row per file under ``paths``: ``id_column``, ``file_name``, ``uploaded_ts`` and what ``decode_files`` adds.
 
     ``uploaded_ts`` is the time of the last change, in the session's zone. The id is a hash of that
     and the path, so it lasts until the file changes.
@@ -26,12 +38,35 @@ def read_payload_files(spark: SparkSession, paths: Sequence[str], id_column: str
     # Spark lists a file of zero bytes but gives it no row. It must be refused, not overlooked.
     listed = pa.array([unquote(re.sub(_SCHEME_AND_HOST, "", uri)) for uri in source.inputFiles()], pa.string())
     empty = spark.createDataFrame(pa.table({"path": listed})).join(contents, "path", "left_anti")
-    return contents.unionByName(empty, allowMissingColumns=True).selectExpr(
+    files = contents.unionByName(empty, allowMissingColumns=True).selectExpr(
         f"shiftrightunsigned(xxhash64(path, modificationTime), 1) AS {id_column}",
         "substring_index(path, '/', -1) AS file_name",
         "coalesce(CAST(modificationTime AS TIMESTAMP_NTZ), localtimestamp()) AS uploaded_ts",
-        "coalesce(string(content), '') AS payload",
+        "coalesce(content, X'') AS content",
     )
+    return decode_files(files)
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Turn the bytes in ``content`` into the text ``payload``, in the ``encoding`` that their start suggests.
+
+    One byte-order mark is dropped. If any bytes are invalid, the payload is null and all are kept as ``undecoded``.
+    """
+
+    def strictly(contents: pa.Array, encodings: pa.Array) -> pa.Array:
+        texts = []
+        for content, encoding in zip(contents, encodings.to_pylist()):
+            try:
+                texts.append((content.as_py() or b"").decode(encoding).removeprefix("\ufeff"))
+            except UnicodeDecodeError:
+                texts.append(None)
+        return pa.array(texts, pa.string())
+
+    start = F.hex(F.substring("content", 1, 4))
+    encoding = F.coalesce(*(F.when(start.rlike(f"^({pattern})"), name) for name, pattern in _STARTS), F.lit("UTF-8"))
+    payload = F.arrow_udf(strictly, "string")("content", "encoding")
+    decoded = files.withColumn("encoding", encoding).withColumn("payload", payload)
+    return decoded.withColumn("undecoded", F.when(F.isnull("payload"), F.col("content"))).drop("content")
 
 
 def with_document(files: DataFrame) -> DataFrame:
@@ -42,14 +77,17 @@ def with_document(files: DataFrame) -> DataFrame:
     if the payload is exactly one value.
 
     JSON allows a key to be repeated, the last one counting. Spark accepts that only through a
-    session setting, which this function switches on.
+    setting. In a session without it, the files are parsed at once, with the setting on for that long.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = "try_parse_json('[' || payload || ',' || xxhash64(payload) || ']')"
     is_whole = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload)"
-    # A generator parses each file once; a plain column would be parsed again by every filter on it.
-    return (
-        spread(files)
-        .selectExpr("*", f"explode(array({sealed})) AS _sealed")
-        .selectExpr("* EXCEPT (_sealed)", f"if({is_whole}, variant_get(_sealed, '$[0]'), NULL) AS document")
-    )
+    spark = files.sparkSession
+    can_wait = spark.conf.get(_REPEATED_KEYS).lower() == "true"
+    with session_settings(spark, {} if can_wait else {_REPEATED_KEYS: "true"}):
+        # A generator parses each file once; a plain column would be parsed again by every filter on it.
+        parsed = (
+            spread(files)
+            .selectExpr("*", f"explode(array({sealed})) AS _sealed")
+            .selectExpr("* EXCEPT (_sealed)", f"if({is_whole}, variant_get(_sealed, '$[0]'), NULL) AS document")
+        )
+        return parsed if can_wait else materialize(parsed)

@@ -25,7 +25,8 @@ def validate_legacy_configs(configs: DataFrame) -> DataFrame:
 def read_legacy_requests(configs: DataFrame) -> DataFrame:
     """One unchecked request per request in each file; ``set_id`` is its place, from 0."""
     elements = _decode(configs).selectExpr("config_id", "has_config", "posexplode(requests) AS (position, request)")
-    requests = spread(elements).select("config_id", *request_columns(numbers_key="grpnum"), "has_config")
+    fields = request_columns(F.col("request"), F.col("position"), numbers_key="grpnum")
+    requests = spread(elements).select("config_id", *fields, "has_config")
     # A request at the top level cannot ask for separate reports.
     return requests.withColumn("run_separate", F.expr("if(has_config, run_separate, NULL)")).drop("has_config")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -34,6 +36,18 @@ class Tables:
         """Tables that the caller has opened already."""
         return cls(frames.__getitem__)
 
+    def is_readable(self, name: str) -> bool:
+        """Whether the table can be opened and read from."""
+        try:
+            self[name].head(1)
+        except (PySparkException, Py4JJavaError, OSError, KeyError):
+            return False
+        return True
+
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """These tables, with ``frames`` in place of those of the same names."""
+        return Tables(lambda name: frames[name] if name in frames else self[name])
+
     def filtered(self, condition: Column, *names: str) -> Tables:
         """These tables, with only the rows that meet ``condition`` left in the named ones."""
         return Tables(lambda name: self[name].where(condition) if name in names else self[name])

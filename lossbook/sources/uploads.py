@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.json_values import as_boolean, as_list, as_text, as_text_list, member
 from lossbook.session import spread
-from lossbook.sources.files import with_document
+from lossbook.sources.files import decode_files, with_document
 
 UPLOAD_REQUEST_KEY = ("upload_id", "set_id")
 
@@ -25,24 +25,30 @@ def read_batch_requests(uploads: DataFrame) -> DataFrame:
     """
     elements = _decode(uploads).selectExpr("upload_id", "uploaded_ts", "posexplode(requests) AS (position, request)")
     # One file may hold a large share of all requests.
-    return spread(elements).select(
-        "upload_id",
-        *request_columns(numbers_key="grpnums"),
-        as_text(member("request", "reportType")).alias("report_type"),
-        "uploaded_ts",
-    )
+    return spread(elements).select("upload_id", *_batch_request(F.col("request"), F.col("position")), "uploaded_ts")
+
+
+def decode_batch_files(files: DataFrame) -> DataFrame:
+    """Read uploads from their raw ``content``: each has its ``refusal``, or else its ``encoding`` and ``requests``."""
+    requests = F.transform("requests", lambda request, position: F.struct(*_batch_request(request, position)))
+    encoding = F.when(F.isnull("refusal"), F.col("encoding"))
+    return _decode(decode_files(files)).withColumns({"encoding": encoding, "requests": requests}).drop("document")
 
 
-def request_columns(numbers_key: str) -> list[Column]:
-    """The fields that every kind of request file has, from its ``position`` and JSON ``request``."""
+def request_columns(request: Column, position: Column, numbers_key: str) -> list[Column]:
+    """The fields that every kind of request file has, from a JSON request and its place in the file."""
     return [
-        F.expr("bigint(position) AS set_id"),
-        as_text_list(member("request", numbers_key)).alias("grpnums"),
-        *(as_text(member("request", name)).alias(name) for name in ("fromdate", "thrudate", "title")),
-        as_boolean(member("request", "runSeparate")).alias("run_separate"),
+        position.cast("bigint").alias("set_id"),
+        as_text_list(member(request, numbers_key)).alias("grpnums"),
+        *(as_text(member(request, name)).alias(name) for name in ("fromdate", "thrudate", "title")),
+        as_boolean(member(request, "runSeparate")).alias("run_separate"),
     ]
 
 
+def _batch_request(request: Column, position: Column) -> list[Column]:
+    return [*request_columns(request, position, "grpnums"), as_text(member(request, "reportType")).alias("report_type")]
+
+
 def _decode(uploads: DataFrame) -> DataFrame:
     is_json_file = F.col("file_name").rlike(r"(?i)\.json\z")
     requests = F.when(is_json_file, as_list(member("document", "batchdata")))

@@ -6,30 +6,29 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from lossbook.plans.run_log import LOG_ENTRY
 from lossbook.schemas import BATCH_UPLOADS, INT, LONG, TEXT, schema
 from lossbook.stores.commits import CommitFolder
-from lossbook.stores.documents import DOCUMENT, DOCUMENTS, DocumentStore
+from lossbook.stores.documents import DocumentStore
 
 STAMP_FORMAT = "%y%m%d-%H%M%S"
 LOG = "log"
 RECEIPTS = "receipts"
-REQUESTS_PER_LOG_PAGE = 1_000
 
 # JSON options under which a log keeps its microseconds and is never read back damaged.
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
-_RECEIPT = StructType([*BATCH_UPLOADS, *schema(refusal=TEXT, request_count=INT)])
-_UPLOAD_DOCUMENT = StructType([BATCH_UPLOADS["upload_id"], *DOCUMENT])
-_UPLOAD_LOG = schema(upload_id=LONG, page=LONG, log=ArrayType(LOG_ENTRY))
+_RECEIPT = StructType([*BATCH_UPLOADS, *schema(refusal=TEXT, request_count=INT, undecoded=BinaryType())])
+_UPLOAD_LOG = schema(upload_id=LONG, log=ArrayType(LOG_ENTRY))
 
 
 class BatchArchive:
     """The output of one batch, kept in ``<output>/<yyMMdd-HHmmss of its clock>``."""
 
     def __init__(self, spark: SparkSession, output: str, clock: datetime):
+        self.clock = clock
         self.folder = CommitFolder(spark, f"{output}/{clock:{STAMP_FORMAT}}")
         self.documents = DocumentStore(spark, self.folder.root)
 
@@ -45,7 +44,7 @@ class BatchArchive:
     def inventory(self) -> DataFrame:
         """Per request, its status and how many log entries and documents were written for it."""
         entries = self.log().selectExpr("set_id", "if(report_id = -1, status, NULL) AS status", "true AS is_entry")
-        documents = self.folder.read(DOCUMENTS, DOCUMENT).selectExpr("set_id", "NULL", "false")
+        documents = self.documents.read().selectExpr("set_id", "NULL", "false")
         return entries.union(documents).groupBy("set_id").agg(
             F.expr("max(status) AS status"),
             F.expr("count_if(is_entry) AS log_rows"),
@@ -58,19 +57,15 @@ class UploadArchive:
 
     def __init__(self, spark: SparkSession, output: str):
         self.folder = CommitFolder(spark, output)
+        self.documents = DocumentStore(spark, output, scope=[BATCH_UPLOADS["upload_id"]])
 
     def receipts(self) -> DataFrame:
-        """One row per upload. A refused one has its ``refusal`` and keeps its ``payload``."""
+        """One row per upload. A refused one has its ``refusal`` and keeps its ``payload`` or ``undecoded`` bytes."""
         return self.folder.read(RECEIPTS, _RECEIPT)
 
-    def documents(self) -> DataFrame:
-        """The documents, identified by ``upload_id`` and ``report_name``."""
-        return self.folder.read(DOCUMENTS, _UPLOAD_DOCUMENT)
-
     def logs(self) -> DataFrame:
         """The log entries of all uploads, each with its ``upload_id``."""
-        pages = self.folder.read(LOG, _UPLOAD_LOG, file_format="json", **_JSON)
-        return pages.selectExpr("upload_id", "inline(log)")
+        return self.folder.read(LOG, _UPLOAD_LOG, file_format="json", **_JSON).selectExpr("upload_id", "inline(log)")
 
 
 def write_run_log(log: DataFrame, commit_path: str) -> None:
@@ -78,13 +73,14 @@ def write_run_log(log: DataFrame, commit_path: str) -> None:
     log.write.options(**_JSON).json(f"{commit_path}/{LOG}")
 
 
-def write_upload_logs(log: DataFrame, commit_path: str) -> None:
-    """Write one JSON object ``{"upload_id": ..., "page": 0, "log": [...]}`` per upload.
+def write_upload_logs(log: DataFrame, receipts: DataFrame, commit_path: str) -> None:
+    """Write one JSON object ``{"upload_id": ..., "log": [...]}`` per accepted upload, an empty one too.
 
-    The objects are lines of shared files. A very long upload goes on in further pages.
+    The objects are lines of shared files. Like the upload itself, its log is one row.
     """
-    page = F.expr(f"set_id DIV {REQUESTS_PER_LOG_PAGE} AS page")
-    entries = f"collect_list(struct({', '.join(LOG_ENTRY.names)}))"
+    entry = f"struct({', '.join(LOG_ENTRY.names)})"
     in_order = "(a, b) -> if(a.set_id = b.set_id, a.report_id - b.report_id, int(a.set_id - b.set_id))"
-    pages = log.groupBy("upload_id", page).agg(F.expr(f"array_sort({entries}, {in_order}) AS log"))
-    write_run_log(pages, commit_path)
+    entries = log.selectExpr("upload_id", f"{entry} AS entry")
+    entries = entries.unionByName(receipts.where("refusal IS NULL").select("upload_id"), allowMissingColumns=True)
+    logs = entries.groupBy("upload_id").agg(F.expr(f"array_sort(collect_list(entry), {in_order}) AS log"))
+    write_run_log(logs, commit_path)

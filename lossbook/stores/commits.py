@@ -20,11 +20,10 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lossbook.filesystem import Folder
-from lossbook.session import map_concurrently
+from lossbook.session import empty_table, map_concurrently
 
 _COMMIT_NAME = re.compile(r"[0-9]{9}-[0-9a-f]{32}")
 
@@ -46,10 +45,15 @@ class CommitFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._markers = Folder(spark, f"{self.root}/_commits")
+        self._known: list[Commit] = []
 
     def history(self) -> list[Commit]:
-        """Every commit, oldest first."""
-        return [self._parse(marker) for marker in self._markers.names()]
+        """Every commit, oldest first. Markers never change, so only new ones are asked for after the first time."""
+        commits = list(self._known) or [self._parse(marker) for marker in self._markers.names()]
+        while newer := self._markers.names(f"{len(commits):09d}.*"):
+            commits += map(self._parse, newer)
+        self._known = commits
+        return commits
 
     def live(self) -> list[Commit]:
         """The commits that make up the current content: the last snapshot and all since."""
@@ -70,11 +74,11 @@ class CommitFolder:
     @contextmanager
     def commit(self, label: str, *, snapshot: bool = False) -> Iterator[str]:
         """Yield a new folder to write datasets into, and publish it if the block ends normally."""
-        earlier = self._markers.names()
+        earlier = self.history()
         kind = "snapshot" if snapshot else "update"
         marker = f"{len(earlier):09d}.{kind}.{uuid.uuid4().hex}.{quote(label, safe='')}"
         yield self._parse(marker).path
-        if self._markers.names() != earlier:
+        if self.history() != earlier:
             raise RuntimeError(f"Another job wrote to {self.root} meanwhile; nothing was published.")
         self._markers.touch(marker)
 
@@ -93,7 +97,7 @@ class CommitFolder:
             if Folder(self.spark, commit.path).contains(dataset)
         ]
         if not paths:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+            return empty_table(self.spark, schema)
         return self.spark.read.format(file_format).schema(schema).options(**options).load(paths)
 
     def _parse(self, marker: str) -> Commit:
@@ -101,6 +105,11 @@ class CommitFolder:
         return Commit(int(sequence), unquote(label), kind == "snapshot", f"{self.root}/{sequence}-{token}")
 
 
+def sequence_of(commit_path: str) -> int:
+    """The number of the commit, open or finished, that has this path."""
+    return int(commit_path.rpartition("/")[2].partition("-")[0])
+
+
 def write_dataset(rows: DataFrame, commit_path: str, dataset: str, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet into an open commit, and return them as written."""
     path = f"{commit_path}/{dataset}"

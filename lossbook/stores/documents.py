@@ -6,11 +6,13 @@ may be longer than a file system allows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from lossbook.plans.reports import CONTROL_TOTALS
 from lossbook.schemas import INT, LONG, TEXT, schema
-from lossbook.stores.commits import write_dataset
 from lossbook.stores.keyed_table import KeyedTable
 
 DOCUMENTS = "documents"
@@ -18,27 +20,28 @@ DOCUMENT = schema(set_id=LONG, report_id=INT, report_name=TEXT, html=TEXT, contr
 
 
 class DocumentStore:
-    """The latest document under each name."""
+    """The latest document under each name. Names may repeat under different values of the ``scope`` columns."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = KeyedTable(spark, root, DOCUMENT, ["report_name"], DOCUMENTS)
+    def __init__(self, spark: SparkSession, root: str, scope: Sequence[StructField] = ()):
+        self._key = [*(field.name for field in scope), "report_name"]
+        self.table = KeyedTable(spark, root, StructType([*scope, *DOCUMENT]), self._key, DOCUMENTS)
 
     def store(self, documents: DataFrame) -> None:
         """Store all ``documents`` or none. One whose name is there already replaces the old one."""
-        with self._table.folder.commit("documents") as path:
-            write_reports(documents.select(*DOCUMENT.names), path)
+        with self.table.folder.commit("documents") as path:
+            self.write_reports(documents, path)
+
+    def write_reports(self, documents: DataFrame, commit_path: str, *, replace_all: bool = False) -> DataFrame:
+        """Write documents into an open commit of the store's folder, and return them as written."""
+        self.table.write_into(commit_path, documents, replace_all=replace_all)
+        return self.table.written_by(commit_path)
 
     def read(self) -> DataFrame:
         """Every document in the store."""
-        return self._table.read()
+        return self.table.read()
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add ``found`` and ``html`` to rows that have a ``report_name``; unknown names are no error."""
-        documents = self._table.lookup(wanted.select("report_name")).select("report_name", "html")
-        fetched = wanted.join(documents.hint("merge"), "report_name", "left")
+        """Add ``found`` and ``html`` to rows that name a document, reading only the buckets of those names."""
+        documents = self.table.lookup(wanted).select(*self._key, "html")
+        fetched = wanted.join(documents.hint("merge"), self._key, "left")
         return fetched.selectExpr(*wanted.columns, "html IS NOT NULL AS found", "html")
-
-
-def write_reports(documents: DataFrame, commit_path: str) -> DataFrame:
-    """Write documents into an open commit and return them as written. Markup compresses very well."""
-    return write_dataset(documents, commit_path, DOCUMENTS, compression="zstd")

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lossbook.filesystem import Folder
@@ -20,6 +20,7 @@ def export_html(documents: DataFrame, folder: str) -> int:
 
     The executors write the files, so ``folder`` must be one that they share; it must also be empty.
     A name that is too long or could leave the folder is mended, and a digest keeps it unique.
+    The JSON lines in ``<folder>/manifest`` give the ``file_name`` of every ``report_name``.
     """
     target = Folder(documents.sparkSession, folder)
     if target.names():
@@ -30,11 +31,15 @@ def export_html(documents: DataFrame, folder: str) -> int:
         files, root = pyarrow.fs.FileSystem.from_uri(location)
         for batch in batches:
             for row in batch.to_pylist():
-                with files.open_output_stream(f"{root}/{row['file_name']}.html") as file:
+                with files.open_output_stream(f"{root}/{row['file_name']}") as file:
                     file.write(row["html"].encode())
-            yield batch.select(["file_name"])
+            yield batch.drop_columns("html")
 
     name = F.col("report_name")
     safe = F.substring(F.regexp_replace(name, r"[^\w-]", "_"), 1, _MAX_NAME_LENGTH)
-    file_name = F.when(safe == name, name).otherwise(F.concat_ws("~", safe, F.md5(name))).alias("file_name")
-    return documents.select(file_name, "html").mapInArrow(write_files, "file_name string").count()
+    stem = F.when(safe == name, name).otherwise(F.concat_ws("~", safe, F.md5(name)))
+    named = documents.select(name, F.concat(stem, F.lit(".html")).alias("file_name"), "html")
+    written = Observation()
+    manifest = named.mapInArrow(write_files, "report_name string, file_name string")
+    manifest.observe(written, F.count("*").alias("files")).write.json(f"{target.path}/manifest")
+    return written.get["files"]

@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable, Sequence
+import json
+import posixpath
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossbook.stores.commits import Commit, CommitFolder, write_dataset
+from lossbook.filesystem import Folder
+from lossbook.schemas import INT
+from lossbook.session import empty_table, materialize, task_count, temporary_tables
+from lossbook.stores.commits import CommitFolder, sequence_of, write_dataset
 
-MAX_LIVE_COMMITS = 16
+MAX_VERSIONS = 16
+_CONTENTS = "_contents.json"
+
+
+class _Contents(NamedTuple):
+    """For each bucket that has rows, the commits that hold them, oldest first."""
+
+    bucket_count: int
+    holders: dict[str, list[str]]
 
 
 class KeyedTable:
     """A table in which a write replaces all stored rows that share a key with a written row.
 
-    A write stores only the keys it changes, and readers take each key from its latest commit. So
-    that reads stay cheap, the whole table is written anew after every ``max_live_commits`` writes.
-    Keys must not be null.
+    Keys, which must not be null, are hashed to buckets and sorted within them. A write stores only
+    the keys it changes, and a lookup or merge opens only the buckets of its keys. A bucket that has
+    been written ``max_versions`` times is folded into one version by the next write. The first write
+    fixes the number of ``buckets``, by default at the session's shuffle partitions.
     """
 
     def __init__(
@@ -29,37 +43,37 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         dataset: str = "rows",
-        max_live_commits: int = MAX_LIVE_COMMITS,
+        buckets: int | None = None,
+        max_versions: int = MAX_VERSIONS,
     ):
         self.folder = CommitFolder(spark, root)
+        self._spark = spark
         self._schema = schema
         self._key = list(key)
         self._dataset = dataset
-        self._max_live_commits = max_live_commits
+        self._buckets = buckets
+        self._max_versions = max_versions
 
     def read(self) -> DataFrame:
-        """The current rows. The oldest commit, which holds most of them, is filtered but not sorted."""
-        commits = self.folder.live()
-        base = self.written_by(commits[:1])
-        if len(commits) <= 1:
-            return base
-        untouched = base.join(self.written_by(commits[1:]), self._key, "left_anti")
-        return self._latest(self._versions(commits[1:])).unionByName(untouched)
+        """The current rows."""
+        contents = self._contents()
+        return self._current(contents, contents.holders).drop("_sequence")
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys``, which has some or all of the key columns."""
-        commits = self.folder.live()
-        if len(commits) <= 1:
-            return self.written_by(commits).join(keys, keys.columns, "left_semi")
-        return self._latest(self._versions(commits).join(keys, keys.columns, "left_semi"))
+        """The current rows whose key is in ``keys``."""
+        contents = self._contents()
+        keys = keys.select(*self._key).to(StructType([self._schema[name] for name in self._key]))
+        touched = [f"bucket={row[0]}" for row in keys.select(self._bucket(contents)).distinct().collect()]
+        return self._current(contents, touched).join(keys, self._key, "left_semi").select(*self._schema.names)
 
-    def written_by(self, commits: list[Commit]) -> DataFrame:
-        """The rows that these commits wrote, whether or not they still hold."""
-        return self.folder.read(self._dataset, self._schema, commits)
+    def written_by(self, commit_path: str) -> DataFrame:
+        """The rows that a commit, open or finished, has written, whether or not they still hold."""
+        rows = self._scan([f"{commit_path}/{self._dataset}"])
+        return rows.where(F.col("_sequence") == sequence_of(commit_path)).select(*self._schema.names)
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Replace or insert ``rows``. A label that has been used before changes nothing and returns false."""
-        return self._write(label, lambda path: rows)
+        return self._write_once(label, lambda path: rows)
 
     def merge(self, changes: DataFrame, label: str, combine: Sequence[Column], by: Sequence[str] = ()) -> bool:
         """Fold ``changes`` into the stored rows, once per label.
@@ -76,26 +90,72 @@ class KeyedTable:
             if not self.folder.live():
                 return combined(changes)
             new = write_dataset(combined(changes), path, "changes")
-            return combined(self.lookup(new.select(*self._key)).unionByName(new))
-
-        return self._write(label, merged)
-
-    def _write(self, label: str, rows_for: Callable[[str], DataFrame]) -> bool:
+            return combined(self.lookup(new).unionByName(new))
+
+        return self._write_once(label, merged)
+
+    def write_into(self, commit_path: str, rows: DataFrame, *, replace_all: bool = False) -> None:
+        """Write ``rows`` as part of an open commit of this table's folder."""
+        contents = self._no_contents() if replace_all else self._contents()
+        crowded = [bucket for bucket, holders in contents.holders.items() if len(holders) >= self._max_versions]
+        rows = rows.to(self._schema).withColumn("_sequence", F.lit(sequence_of(commit_path)))
+        target = Folder(self._spark, f"{commit_path}/{self._dataset}")
+        with temporary_tables(self._spark):
+            if crowded:
+                rows = materialize(rows)
+                rows = rows.unionByName(self._current(contents, crowded).join(rows, self._key, "left_anti"))
+            # The bucket is the very hash that Spark partitions by, so each task writes one file.
+            placed = rows.repartition(contents.bucket_count, *self._key).withColumn("bucket", self._bucket(contents))
+            writer = placed.sortWithinPartitions("bucket", *self._key).write.partitionBy("bucket")
+            writer.parquet(target.path, compression="zstd")
+
+        holders = {bucket: names for bucket, names in contents.holders.items() if bucket not in crowded}
+        for bucket in target.names("bucket=*"):
+            holders[bucket] = [*holders.get(bucket, []), posixpath.basename(commit_path)]
+        target.write_text(_CONTENTS, json.dumps(contents._replace(holders=holders)._asdict()))
+
+    def unused_folders(self) -> list[str]:
+        """The commits that hold no current row, which may be removed while no job is running."""
+        in_use = {f"{self.folder.root}/{name}" for names in self._contents().holders.values() for name in names}
+        superseded = [commit.path for commit in self.folder.live()[:-1] if commit.path not in in_use]
+        return sorted(superseded + self.folder.unused_folders())
+
+    def _write_once(self, label: str, rows_for: Callable[[str], DataFrame]) -> bool:
         if self.folder.find(label):
             return False
-        rewrite = len(self.folder.live()) >= self._max_live_commits
-        with self.folder.commit(label, snapshot=rewrite) as path:
-            rows = rows_for(path).to(self._schema)
-            if rewrite:
-                rows = rows.unionByName(self.read().join(rows, self._key, "left_anti"))
-            rows.write.parquet(f"{path}/{self._dataset}")
+        with self.folder.commit(label) as path:
+            self.write_into(path, rows_for(path))
         return True
 
-    def _versions(self, commits: list[Commit]) -> DataFrame:
-        versions = (self.written_by([commit]).selectExpr("*", f"{commit.sequence} AS _sequence") for commit in commits)
-        return functools.reduce(DataFrame.union, versions)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_sequence"))
-        ranked = versions.withColumn("_age", F.rank().over(newest_first))
-        return ranked.where("_age = 1").select(*self._schema.names)
+    def _no_contents(self) -> _Contents:
+        return _Contents(self._buckets or task_count(self._spark), {})
+
+    def _contents(self) -> _Contents:
+        for commit in reversed(self.folder.live()):
+            dataset = Folder(self._spark, f"{commit.path}/{self._dataset}")
+            if dataset.contains(_CONTENTS):
+                return _Contents(**json.loads(dataset.read_text(_CONTENTS)))
+        return self._no_contents()
+
+    def _bucket(self, contents: _Contents) -> Column:
+        return F.pmod(F.hash(*self._key), F.lit(contents.bucket_count))
+
+    def _current(self, contents: _Contents, buckets: Iterable[str]) -> DataFrame:
+        """The rows of some buckets that no later version replaces; only keys are read to tell that."""
+        versions = [
+            [f"{self.folder.root}/{name}/{self._dataset}/{bucket}" for name in contents.holders.get(bucket, [])]
+            for bucket in buckets
+        ]
+        rows = self._scan([path for paths in versions for path in paths])
+        later_paths = [path for paths in versions for path in paths[1:]]
+        if not later_paths:
+            return rows
+        later = self._scan(later_paths).select(*self._key, "_sequence")
+        is_replaced = [rows["_sequence"] < later["_sequence"], *(rows[name] == later[name] for name in self._key)]
+        return rows.join(later, is_replaced, "left_anti")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        stored = StructType([*self._schema]).add("_sequence", INT)
+        if not paths:
+            return empty_table(self._spark, stored)
+        return self._spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)

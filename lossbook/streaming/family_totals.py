@@ -57,7 +57,7 @@ class UtilizationBuckets(StreamJob):
     def apply(self, delivery: DataFrame, label: str) -> None:
         changes = total_by_member(delivery, self._members, UTILIZATION_CELL, ["utilization"])
         self._totals.merge(changes, label, totals("utilization"), by=["benefitdescription"])
-        changed_lines = self._totals.written_by([self._totals.folder.find(label)])
+        changed_lines = self._totals.written_by(self._totals.folder.find(label).path)
         self._published.upsert(bucket_small_counts(changed_lines, FAMILY_KEY), label)
 
     def read(self) -> DataFrame:

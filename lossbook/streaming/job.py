@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lossbook import schemas
-from lossbook.session import session_settings, task_count
+from lossbook.session import task_count, temporary_tables
 from lossbook.sources.tables import Tables
-from lossbook.stores.commits import CommitFolder
+from lossbook.stores.dated_rows import DatedRows
 from lossbook.stores.keyed_table import KeyedTable
 
 
@@ -47,16 +47,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the last stop. Look for deliveries every ``interval``, or else catch up and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.prepare(*streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda delivery, number: self.apply(delivery, f"delivery-{number}"))
-            .option("checkpointLocation", f"{self.root}/_progress")
-            .trigger(**trigger)
-        )
-        # A stream keeps its first partition count for good, so Spark's default of 200 must not slip in.
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(task_count(self.spark))}):
-            return writer.start()
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._deliver)
+        return writer.option("checkpointLocation", f"{self.root}/_progress").trigger(**trigger).start()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Turn the job's input streams into the one stream whose deliveries ``apply`` receives."""
@@ -71,8 +63,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The output as of the last finished delivery."""
 
+    def _deliver(self, delivery: DataFrame, number: int) -> None:
+        # Spark restores a stream's first partition count. No job has state that needs it, so the current one holds.
+        delivery.sparkSession.conf.set("spark.sql.shuffle.partitions", task_count(self.spark))
+        with temporary_tables(self.spark):
+            self.apply(delivery, f"delivery-{number}")
+
     def _table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
 
-    def _folder(self, name: str) -> CommitFolder:
-        return CommitFolder(self.spark, f"{self.root}/{name}")
+    def _dated_rows(self, name: str, schema: StructType, time: str) -> DatedRows:
+        return DatedRows(self.spark, f"{self.root}/{name}", schema, time)

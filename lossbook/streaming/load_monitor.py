@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from lossbook.functions.amounts import MONEY_COLUMNS, totals
 from lossbook.schemas import DATE, EXPERIENCE, LONG, MONEY_TOTAL, schema
 from lossbook.sources.tables import Tables
-from lossbook.stores.commits import write_dataset
 from lossbook.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 183
 
-_POSTINGS = "postings"
-_SEEN = StructType([*EXPERIENCE, *schema(load_date=DATE, copies=LONG, repeats=LONG)])
+_SEEN = StructType([*EXPERIENCE, *schema(copies=LONG, is_new=BooleanType())])
 _DAYS = schema(
     load_date=DATE, row_count=LONG, repeated_rows=LONG, late_rows=LONG, earnedprem=MONEY_TOTAL, incclaims=MONEY_TOTAL
 )
@@ -25,25 +22,23 @@ class LoadMonitor(StreamJob):
     """Volume, repeated rows and late claims per load day, from a stream of ``experience``.
 
     Telling a repeat needs every distinct posting ever seen, which is too much for a state store.
-    They are kept as Parquet in order of load date instead. A repeat has the load date of its
-    original, so a delivery reads back only the stretch of days that it covers.
+    They are kept as Parquet by load date instead. A repeat has the load date of its original, so a
+    delivery reads back only the days that it has rows of.
     """
 
     inputs = ("experience",)
 
     def __init__(self, spark: SparkSession, root: str, tables: Tables):
         super().__init__(spark, root, tables)
-        self._seen = self._folder("seen")
+        self.seen = self._dated_rows("seen", _SEEN, "loadts")
         self._days = self._table("days", _DAYS, ["load_date"])
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        if not self._seen.find(label):
-            with self._seen.commit(label) as path:
-                write_dataset(self._count_copies(delivery).sortWithinPartitions("load_date"), path, _POSTINGS)
-        changes = self._seen.read(_POSTINGS, _SEEN, [self._seen.find(label)]).selectExpr(
-            "load_date",
+        counted = self.seen.add_once(label, lambda: self.seen.count_copies(delivery, EXPERIENCE.names))
+        changes = counted.selectExpr(
+            "date(loadts) AS load_date",
             "copies AS row_count",
-            "repeats AS repeated_rows",
+            "copies - int(is_new) AS repeated_rows",
             f"if(datediff(load_date, incurreddate) > {LATE_AFTER_DAYS}, copies, 0) AS late_rows",
             *(f"{name} * copies AS {name}" for name in MONEY_COLUMNS),
         )
@@ -51,23 +46,3 @@ class LoadMonitor(StreamJob):
 
     def read(self) -> DataFrame:
         return self._days.read()
-
-    def seen_around(self, delivery: DataFrame) -> DataFrame:
-        """The postings seen so far from the delivery's first load date through its last."""
-        first, last = delivery.selectExpr("date(min(loadts))", "date(max(loadts))").first()
-        # Spark skips Parquet data by literal dates, but not by timestamps without a zone.
-        return self._seen.read(_POSTINGS, _SEEN).where(F.col("load_date").between(first, last))
-
-    def _count_copies(self, delivery: DataFrame) -> DataFrame:
-        """Each distinct posting of the delivery with its ``copies``, and how many of them are ``repeats``."""
-        return (
-            delivery.selectExpr(*EXPERIENCE.names, "1 AS is_new")
-            .union(self.seen_around(delivery).selectExpr(*EXPERIENCE.names, "0"))
-            .groupBy(*EXPERIENCE.names)
-            .agg(
-                F.expr("date(loadts) AS load_date"),
-                F.expr("sum(is_new) AS copies"),
-                F.expr("sum(is_new) - min(is_new) AS repeats"),
-            )
-            .where("copies > 0")
-        )

@@ -13,41 +13,38 @@ from lossbook.operators.requests import requested_numbers
 from lossbook.operators.run_history import ranked_run
 from lossbook.operators.skew import lookup_join
 from lossbook.rules import LOOKBACK_DAYS
-from lossbook.schemas import LONG, TEXT, TIME, schema
+from lossbook.schemas import LONG, TEXT, TIME, UTILIZATION_LOG, schema
 from lossbook.sources.tables import Tables
-from lossbook.stores.commits import write_dataset
 from lossbook.streaming.job import StreamJob
 
 _LAST_RUNS = schema(grplist=TEXT, runts=TIME, username=TEXT, run_count=LONG)
 _WARNINGS = schema(set_id=LONG, grplist=TEXT, runts=TIME, username=TEXT)
 
 # A requested number has a ``set_id``, and a logged run has none.
-_ARRIVALS = "arrivals"
 _ARRIVAL = schema(set_id=LONG, grplist=TEXT, at=TIME, username=TEXT)
 
 
 class LastRuns(StreamJob):
-    """The newest run and the number of distinct runs of every list, from a stream of ``utilization_log``."""
+    """The newest run and the number of distinct runs of every list, from a stream of ``utilization_log``.
+
+    The distinct runs are stored by day, and a delivery is held against its own days only.
+    """
 
     inputs = ("utilization_log",)
 
     def __init__(self, spark: SparkSession, root: str, tables: Tables):
         super().__init__(spark, root, tables)
+        self._seen = self._dated_rows("seen", UTILIZATION_LOG, "runts")
         self._lists = self._table("lists", _LAST_RUNS, ["grplist"])
 
-    def prepare(self, log: DataFrame) -> DataFrame:
-        """Pass each distinct run on once: in the only delivery that has seen it so far.
-
-        ``dropDuplicates`` would send every copy of a row to one task; an aggregate merges them first.
-        """
-        runs = with_values(log, "grplist", "runts").withColumn("delivered", F.current_timestamp())
-        seen = runs.groupBy(*log.columns).agg(F.expr("min(delivered) = max(delivered) AS is_new"))
-        return seen.where("is_new").selectExpr(*log.columns, "1L AS run_count")
-
     def apply(self, delivery: DataFrame, label: str) -> None:
-        if not self._lists.merge(delivery, label, [*_of_newest_run("runts", "username"), *totals("run_count")]):
-            # The table has this delivery, but Spark's state advances only when its rows are read.
-            delivery.write.format("noop").mode("append").save()
+        def unseen_runs() -> DataFrame:
+            counted = self._seen.count_copies(with_values(delivery, "grplist", "runts"), UTILIZATION_LOG.names)
+            return counted.where("is_new").select(*UTILIZATION_LOG.names)
+
+        new = self._seen.add_once(label, unseen_runs)
+        combine = [*_of_newest_run("runts", "username"), *totals("run_count")]
+        self._lists.merge(new.selectExpr("*", "1L AS run_count"), label, combine)
 
     def read(self) -> DataFrame:
         warn_until = (F.col("runts") + days(LOOKBACK_DAYS)).alias("warn_until")
@@ -60,15 +57,15 @@ class RequestWarnings(StreamJob):
     """Each request's newest run in the look-back before it, from streams of requests and of the log.
 
     A join of the two streams would pair every request for a popular number with every run of it.
-    Here both are stored, and the numbers that a delivery mentions are looked up again as of each
-    request, so a run that comes late still corrects a stored warning.
+    Here both are stored by day, and the numbers that a delivery mentions are looked up again as of
+    each request, so a run that comes late still corrects a stored warning.
     """
 
     inputs = ("report_requests", "utilization_log")
 
     def __init__(self, spark: SparkSession, root: str, tables: Tables):
         super().__init__(spark, root, tables)
-        self._arrivals = self._folder("arrivals")
+        self._arrivals = self._dated_rows("arrivals", _ARRIVAL, "at")
         self._warnings = self._table("warnings", _WARNINGS, ["set_id"])
 
     def prepare(self, requests: DataFrame, log: DataFrame) -> DataFrame:
@@ -78,13 +75,10 @@ class RequestWarnings(StreamJob):
         return numbers.selectExpr("set_id", "grpnum", "submitted_ts", "NULL").union(runs).toDF(*_ARRIVAL.names)
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        if not self._arrivals.find(label):
-            with self._arrivals.commit(label) as path:
-                write_dataset(delivery, path, _ARRIVALS)
-        new = self._arrivals.read(_ARRIVALS, _ARRIVAL, [self._arrivals.find(label)])
-        lookback = days(LOOKBACK_DAYS)
-        earliest = new.select(F.min("at") - lookback).scalar()
-        in_reach = self._arrivals.read(_ARRIVALS, _ARRIVAL).where(F.col("at") >= earliest)
+        new, lookback = self._arrivals.add_once(label, lambda: delivery), days(LOOKBACK_DAYS)
+        # A new request looks back for runs, and a new run ahead for requests.
+        reach = range(-LOOKBACK_DAYS, LOOKBACK_DAYS + 1)
+        in_reach = self._arrivals.on_days({day + offset for day in self._arrivals.days_of(new) for offset in reach})
         affected = lookup_join(in_reach, new.select("grplist").distinct(), ["grplist"])
         runs = affected.where("set_id IS NULL").selectExpr("*", "at AS runts").withColumn("run", ranked_run())
         requested = affected.where("set_id IS NOT NULL").drop("username")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,17 @@ class UploadedBatches(StreamJob):
         super().__init__(spark, root, tables)
         self.archive = UploadArchive(spark, root)
         self._settings = settings
+        self._book_folder = scratch_folder(spark, "book")
 
     @cached_property
-    def _book(self) -> Book:
-        book, folder = Book(self.tables), scratch_folder(self.spark, "book")
-        book.save(folder)
-        return book.saved_in(folder)
+    def _saved_book(self) -> str:
+        """The folder of the totals, which outlast the delivery that first needs them."""
+        folder = f"{self._book_folder}/{uuid.uuid4().hex}"
+        Book(self.tables).save(folder)
+        return folder
 
     def apply(self, delivery: DataFrame, label: str) -> None:
-        add_uploads(self.archive, delivery, self._book, label, self._settings)
+        add_uploads(self.archive, delivery, Book(self.tables).saved_in(self._saved_book), label, self._settings)
 
     def read(self) -> DataFrame:
         return summarize_uploads(self.archive)

@@ -58,9 +58,10 @@ TIMES = [moment + step * _TICK for moment in _LANDMARKS for step in (-1, 0, 1)]
 
 def write_odd_tables(folder, seed=7):
     draw = _Draw(seed)
+    control = draw.with_repeats(draw.control())
     return write_tables(
         folder,
-        group_control=draw.with_repeats(draw.control()),
+        group_control=control,
         experience=draw.with_repeats([draw.posting() for _ in range(900)]),
         utilization=draw.with_repeats([draw.use() for _ in range(900)]),
         utilization_log=draw.with_repeats([draw.run() for _ in range(70)]),
@@ -70,6 +71,8 @@ def write_odd_tables(folder, seed=7):
         batch_uploads=[draw.upload() | {"upload_id": n} for n in range(40)],
         legacy_configs=[{"config_id": n, "payload": draw.file(draw.legacy_config())} for n in range(60)],
         report_inputs=[{"input_id": n, "payload": draw.file(draw.figures())} for n in range(40)],
+        prior_group_control=draw.with_repeats(draw.sample(control, len(control) - 8) + draw.sample(draw.control(), 8)),
+        large_claims=draw.with_repeats([draw.large_claim() for _ in range(300)]),
     )
 
 
@@ -109,6 +112,10 @@ class _Draw(random.Random):
             "inforcecerts": self.choice([None, 0, 3, -2, 2**31 - 1]),
         }
 
+    def large_claim(self):
+        claim = {"claim_id": self.choice([None, 1, 2]), "amount": self.choice(AMOUNTS)}
+        return self.fact() | claim | {"incurreddate": self.choice(INCURRED)}
+
     def use(self):
         count = self.choice([None, 0, -3, 1, 1, 1, 2, 4, 5])
         return self.fact() | {"benefitdescription": self.choice(BENEFITS), "utilization": count}

@@ -121,6 +121,26 @@ def assert_same_rows(actual, expected):
         assert found == wanted or all(map(_is_close, found, wanted)), f"{found} instead of {wanted}"
 
 
+def rows_scanned(result):
+    """Run a query, and count the rows that its file scans return."""
+
+    def scanned(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return scanned(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(child)) for child in range(node.children().size()))
+
+    result.collect()
+    return scanned(result._jdf.queryExecution().executedPlan())
+
+
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def files_under(folder):
     """Every file below a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

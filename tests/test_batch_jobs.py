@@ -1,5 +1,6 @@
 """Batches and uploads, from requests to stored documents and logs."""
 
+import itertools
 import json
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook.functions.dates import wall_clock
-from lossbook.jobs import batch, queries
+from lossbook.jobs import batch, queries, reissue
 from lossbook.jobs.reissue import refresh_stale_reports
 from lossbook.jobs.uploads import run_uploaded_batches
 from lossbook.operators.requests import REJECTIONS, validate_requests
@@ -16,6 +17,7 @@ from lossbook.plans.batch_plan import prepare_batch
 from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.plans.documents import ReportSettings, build_documents
 from lossbook.plans.queries import render_reports
+from lossbook.sources.tables import Tables
 from lossbook.stores.archives import BatchArchive
 from lossbook.stores.commits import CommitFolder
 from lossbook.stores.documents import DocumentStore
@@ -159,6 +161,93 @@ def test_a_batch_that_ran_whole_needs_no_resuming(tables, unbroken):
     assert files_under(unbroken.folder.root) == before
 
 
+def test_a_changed_batch_cannot_be_resumed(tables, unbroken, output):
+    requests = tables["report_requests"]
+    batch.resume_batch(requests.where("set_id < 2"), tables, NOW, output, max_parts=0)
+    with pytest.raises(ValueError, match="other requests or settings"):
+        batch.resume_batch(requests, tables, NOW, output)
+    with pytest.raises(ValueError, match="other requests or settings"):
+        batch.resume_batch(
+            requests, tables, NOW, str(Path(unbroken.folder.root).parent), ReportSettings(other_text="Rest")
+        )
+
+
+def test_restricted_users_get_what_they_may_read(spark, odd_folder):
+    log = records(queries.run_restricted_batch(spark, odd_folder))
+    types = {row["set_id"]: row["report_type"] for row in defined(odd_folder, "validate_requests")}
+    failure = dict(status="Failure", reason="Could not run REPORTSET", earnedprem=0, incclaims=0, utilization=0)
+    expected = []
+    for access, entry in itertools.product("EU", defined(odd_folder, "log_outcomes")):
+        if entry["status"] == "Failure" or types[entry["set_id"]] == access:
+            expected.append(entry | {"access": access})
+        elif entry["report_id"] == -1:
+            expected.append(entry | {"access": access} | failure)
+    found = outcomes([entry | {"run_ts": NOW} for entry in log])
+    assert values(found) == values(expected, *found[0])
+
+
+def test_a_table_is_opened_only_if_a_request_needs_it(spark, tables, output, tmp_path):
+    def open_table(name):
+        opened.add(name)
+        return Tables.in_folder(spark, str(tmp_path))[name] if name == "utilization" else tables[name]
+
+    opened, requests = set(), tables["report_requests"]
+    log = batch.run_batch(requests.where("set_id = 2"), Tables(open_table), NOW, output).log()
+    assert values(log, "status") == ["Success"] and opened == {"group_control", "experience"}
+
+    archive = batch.run_batch(requests.where("set_id IN (0, 2)"), Tables(open_table), NOW, output)
+    assert values(archive.log(), "set_id", "error") == [(0, "The table utilization cannot be read."), (2, "")]
+    assert values(archive.documents.read(), "set_id") == [2]
+
+
+def test_no_stored_page_of_a_protected_set_points_to_a_small_count(spark, output):
+    tables = tables_of(
+        spark,
+        group_control=[listing("a", 1), listing("b", 2), listing("old", 3, system="ARC")],
+        utilization=[
+            use("a", "Exam", 5), use("b", "Exam", 1), use("a", "Crown", 9), use("a", "X-ray", 7), use("old", "X-ray", 2)
+        ],
+        report_requests=[request(0, ["a", "b", "old"], run_separate=True), request(1, ["a"], run_separate=True)],
+    )
+    archive = batch.run_batch(tables["report_requests"], tables, NOW, output, ReportSettings(protect_small_counts=True))
+    printed = [
+        Page(html).tables[-1][1:] for *_, html in values(archive.documents.read(), "set_id", "report_id", "html")
+    ]
+    assert printed[:3] == [[["Crown", "9"], ["Other", "15"]], [["Crown", "9"], ["Other", "12"]], [["Other", "1"]]]
+    assert printed[3:] == [[["Crown", "9"], ["X-ray", "7"], ["Exam", "5"]]] * 2
+
+
+def test_member_documents_print_the_separate_figures(spark, odd_folder):
+    def member(row):
+        return row["config_id"], row["set_id"], row["grpnum"]
+
+    figures = sorted(defined(odd_folder, "legacy_group_reports"), key=lambda row: (row["lobdesc"], row["incurreddate"]))
+    documents = records(queries.legacy_member_documents(spark, odd_folder))
+    headings = {member(row): row for row in defined(odd_folder, "legacy_member_headings")}
+    assert sorted(map(member, documents)) == sorted(headings) != []
+    for document in documents:
+        page, heading = Page(document["html"]), headings[member(document)]
+        lines = [line for line in figures if member(line) == member(document)]
+        assert [document["title"]] == page.texts["h1"] == [heading["title"]]
+        assert page.texts["p"] == [f"Group {heading['grpnum']}", f"{heading['fromdate']} through {heading['thrudate']}"]
+        assert page.texts["h2"] == sorted({line["lobdesc"] for line in lines})
+        assert [(row[0], row[1], row[4]) for table in page.tables for row in table[1:]] == [
+            (str(line["incurreddate"]), f"${line['earnedprem']:,}", str(line["inforcecerts"])) for line in lines
+        ]
+        assert (document["table_count"], document["line_count"]) == (len(page.tables), len(lines))
+        assert all(document[name] == sum(line[name] for line in lines) for name in ("earnedprem", "incclaims"))
+
+
+def test_every_accepted_upload_has_one_log_whatever_its_size(spark, tables, output):
+    uploads = [
+        {"upload_id": size, "file_name": "a.json", "uploaded_ts": NOW, "payload": json.dumps({"batchdata": [5] * size})}
+        for size in (0, 1_001)
+    ]
+    run_uploaded_batches(frame(spark, "batch_uploads", uploads), tables, output)
+    logs = [json.loads(line) for path in Path(output).glob("*/log/*.json") for line in path.read_text().splitlines()]
+    assert sorted((log["upload_id"], len(log["log"])) for log in logs) == [(0, 0), (1_001, 1_001)]
+
+
 def test_equal_uploads_stay_apart_and_none_runs_twice(spark, tables, output):
     def upload(upload_id, file_name="a.json"):
         payload = json.dumps({"batchdata": [{"grpnums": "b"}, 5]})
@@ -167,7 +256,9 @@ def test_equal_uploads_stay_apart_and_none_runs_twice(spark, tables, output):
     run_uploaded_batches(frame(spark, "batch_uploads", [upload(1), upload(9, "a.txt")]), tables, output)
     archive = run_uploaded_batches(frame(spark, "batch_uploads", [upload(1), upload(2)]), tables, output)
 
-    assert values(archive.documents(), "upload_id", "report_name") == [(n, "250815-093000-0-bolt-0") for n in (1, 2)]
+    assert values(archive.documents.read(), "upload_id", "report_name") == [
+        (n, "250815-093000-0-bolt-0") for n in (1, 2)
+    ]
     assert values(archive.receipts(), "upload_id", "refusal", "payload") == [
         (1, None, None),
         (2, None, None),
@@ -198,3 +289,16 @@ def test_only_touched_reports_are_reissued(spark, tables, output):
     rebuilt = spark.read.parquet(f"{CommitFolder(spark, output).live()[-1].path}/documents")
     assert values(rebuilt, "set_id", "report_id") == [(0, -1), (0, 1)]
     assert_same_rows(store.read(), build_documents(plan, book))
+
+
+def test_a_reissue_totals_only_the_families_of_stale_reports(spark, tables, output, monkeypatch):
+    def watched(plan, book, settings):
+        totalled.extend(values(book.experience, "grpuid"))
+        return build_documents(plan, book, settings)
+
+    totalled, book = [], Book(tables)
+    monkeypatch.setattr(reissue, "build_documents", watched)
+    checked = validate_requests(frame(spark, "report_requests", [request(1, ["a"]), request(2, ["b"])]), NOW)
+    arrivals = Book(tables.filtered(F.col("loadts") == wall_clock(NOW), *FACT_TABLES))
+    refresh_stale_reports(DocumentStore(spark, output), prepare_batch(checked, book, sections=()), book, arrivals)
+    assert totalled == [2]

@@ -56,6 +56,9 @@ def test_a_batch_is_run_and_its_report_fetched(tables, output, tmp_path, capsys)
 
 def test_batch_files_become_documents_or_are_refused(spark, tables, files, output, capsys):
     uploaded = files({"DSN": "ignored", "batchdata": [{"grpnums": ["01"], "thrudate": "2024-12-31"}]}, [])
+    Path(uploaded, "0.json").write_text(Path(uploaded, "0.json").read_text(), "utf-16")
+    Path(uploaded, "2.json").write_text('{"batchdata": []}', "utf-8-sig")
+    Path(uploaded, "3.json").write_text('{"batchdata": [], "by": "Zoé"}', "latin-1")
     Path(uploaded, "ünfilled 100%.json").touch()
     main(["uploads", uploaded, "--tables", tables, "--output", output, "--html", f"{output}-html"])
     (page,) = pages_in(f"{output}-html")
@@ -63,10 +66,14 @@ def test_batch_files_become_documents_or_are_refused(spark, tables, files, outpu
     assert values(UploadArchive(spark, output).receipts(), "file_name", "refusal") == [
         ("0.json", None),
         ("1.json", "no_batch_list"),
+        ("2.json", None),
+        ("3.json", "bad_json"),
         ("ünfilled 100%.json", "bad_json"),
     ]
+    kept = UploadArchive(spark, output).receipts().dropna(subset="undecoded")
+    assert values(kept, "undecoded") == [Path(uploaded, "3.json").read_bytes()]
 
-    document = UploadArchive(spark, output).documents().first()
+    document = UploadArchive(spark, output).documents.read().first()
     assert f"/reports/{document.report_name}" in capsys.readouterr().out
     main(["fetch", document.report_name, "--upload", str(document.upload_id), "--output", output])
     assert capsys.readouterr().out == document.html + "\n"
@@ -89,6 +96,16 @@ def test_older_files_give_one_document_per_accepted_request(spark, tables, files
     assert values(spark.read.parquet(f"{output}/0*/requests"), "reject_reason") == [None] * 4 + ["missing_grpnums"]
 
 
+def test_an_older_request_that_runs_separately_gives_a_document_per_member(spark, tables, files, output):
+    configs = files({"config": {"grpnum": "01", "title": "Whole", "runSeparate": True}})
+    main(["legacy", configs, "--tables", tables, "--output", output, "--clock", str(NOW), "--html", f"{output}-html"])
+
+    member, whole = pages_in(f"{output}-html")
+    assert (member.texts["h1"], whole.texts["h1"]) == (["Unknown Group"], ["Whole"])
+    assert member.tables[0][1:] == [["2024-01-01", "$200.00", "$50.00", "25.00%", "4"]]
+    assert values(spark.read.parquet(f"{output}/0*/member_figures"), "grpnum", "earnedprem") == [("02", 200)]
+
+
 def test_a_figure_file_becomes_a_report(files, output):
     figures = {
         "title": "Handed <in>",
@@ -150,7 +167,7 @@ def test_a_batch_runs_in_parts_from_a_database(spark, tables, output, tmp_path,
     names = "".join(f"{name} = 'T_{name}'\n" for name in schemas.SOURCE_TABLES)
     # This database keeps text in a type that it cannot compare, so Spark has to do the filtering.
     connection = "url = 'jdbc:derby:memory:$BOOK_DATABASE'\npushDownPredicate = false"
-    (tmp_path / "book.toml").write_text(f"[connection]\n{connection}\n[tables]\n{names}")
+    (tmp_path / "book.toml").write_text(f"connections = 2\n[connection]\n{connection}\n[tables]\n{names}")
 
     options = ["--tables", str(tmp_path / "book.toml"), "--output", output, "--clock", str(NOW)]
     main(["batch", f"{tables}/report_requests.parquet", *options, "--parts", "2", "--html", f"{output}-html"])

@@ -11,16 +11,19 @@ from lossbook.catalog import named_queries
 from lossbook.operators.as_of import aggregate_as_of
 from lossbook.operators.families import family_members, resolve_families
 from lossbook.operators.graphs import connected_components, follow_pointers
+from lossbook.operators.requests import validate_requests
 from lossbook.operators.skew import ROWS_PER_SALT, hot_keys, lookup_join, salted_join
-from lossbook.plans.book import Book, narrow_facts
-from lossbook.session import materialize, scratch_folder, session_settings
+from lossbook.plans.book import Book
+from lossbook.session import materialize, run_concurrently, session_settings, task_count, temporary_tables
 from lossbook.sources.tables import Tables
 from tests.support import (
     NOW,
     assert_same_rows,
     defined,
+    files_under,
     frame,
     listing,
+    physical_plan,
     posting,
     request,
     run,
@@ -38,10 +41,6 @@ SMALL_PARTITIONS = {
 }
 
 
-def physical_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def keyed(spark, rows, hot_rows, name):
     return spark.range(rows, numPartitions=8).selectExpr(f"if(id < {hot_rows}, 0, id) AS key", f"id AS {name}")
 
@@ -138,13 +137,26 @@ def test_pointers_are_followed_however_far(spark):
     assert values(walks.where("outcome = 'broken'"), "node") == list(dead_ends)
 
 
-def test_a_small_batch_reads_only_its_own_groups(spark, hot_folder):
-    tables = Tables.in_folder(spark, hot_folder)
-    book = Book(tables)
-    narrowed = book.narrowed_to(frame(spark, "report_requests", [request(1, ["b"])]))
-    assert "In(grpnum" in physical_plan(narrowed.experience)
-    assert values(narrowed.experience.where("grpuid = 2")) == values(book.experience.where("grpuid = 2"))
-    assert narrow_facts(tables, frame(spark, "report_requests", [request(1, ["m1"])])) is tables
+@pytest.mark.parametrize("count", [1, 5_000])
+def test_a_batch_of_any_size_totals_only_its_own_families_and_years(spark, tmp_path, count):
+    folder = write_tables(
+        tmp_path,
+        group_control=[listing(f"g{number}", number // 2) for number in range(12_000)],
+        experience=[posting(f"g{number}", 1, 1, year) for number in range(12_000) for year in (2022, 2023)],
+        report_requests=[request(family, [f"g{2 * family}"], report_type="E") for family in range(count)],
+    )
+    stored = Tables.in_folder(spark, folder)
+    tables = Tables.of(group_control=stored["group_control"], experience=stored["experience"])
+    book = Book(tables).narrowed_to(validate_requests(stored["report_requests"], NOW))
+
+    assert values(book.experience, "grpuid", "expyr", "earnedprem") == [(family, 2023, 2) for family in range(count)]
+    assert values(book.utilization) == []
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        (scan,) = (
+            line for line in physical_plan(book.tables["experience"]).splitlines() if "experience.parquet" in line
+        )
+    assert "GreaterThanOrEqual(expyr,2023), LessThanOrEqual(expyr,2025)" in scan
+    assert ("In(grpnum" in scan) == (count == 1)
 
 
 def test_postings_are_scanned_once_and_only_for_the_columns_needed(spark, tiny_folder):
@@ -160,7 +172,18 @@ def test_documents_are_built_without_python_or_a_single_partition(spark, tiny_fo
         assert unwanted not in plan
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None) or ""
-    assert scratch_folder(spark, "test").startswith(shared)
-    assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), temporary_tables(spark) as keep:
+            (step,) = run_concurrently(spark, lambda: materialize(spark.range(3, numPartitions=1)))
+            kept = keep(step)
+            assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert [path.as_uri() for path in files_under(tmp_path) if path.suffix == ".parquet"] == kept.inputFiles()
+    assert values(kept, "id") == [0, 1, 2]
+
+
+def test_without_a_chosen_partition_count_sparks_own_is_the_least(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert task_count(spark) == 3
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        assert task_count(spark) == max(200, spark.sparkContext.defaultParallelism)

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lossbook import schemas
+from lossbook.session import session_settings
 from lossbook.sources.extracts import load_extracts, profile_tables, read_extract
 from lossbook.sources.figure_files import validate_report_inputs
 from lossbook.sources.jdbc import database_tables, read_sql_source
 from lossbook.sources.legacy_configs import read_legacy_requests, validate_legacy_configs
 from lossbook.sources.tables import Tables, conform_table
-from lossbook.sources.uploads import read_batch_requests
+from lossbook.sources.uploads import decode_batch_files, read_batch_requests
 from tests.support import NOW, assert_same_rows, frame, posting, run, tables_of, values
 
 POSTINGS = [
@@ -149,3 +150,27 @@ def test_unusable_figure_files_get_their_reason(spark):
     inputs = frame(spark, "report_inputs", [{"input_id": n, "payload": text} for n, text in enumerate(payloads)])
     reasons = [None, "no_roster", "no_figures", "uneven_lists", "bad_json"]
     assert values(validate_report_inputs(inputs), "input_id", "refusal") == list(enumerate(reasons))
+
+
+def test_batch_files_are_decoded_by_their_first_bytes_and_never_mended(spark):
+    text = ' {"batchdata": [{"title": "é\U0001d400"}]}'
+    names = ["UTF-8", "UTF-16LE", "UTF-16BE", "UTF-32LE", "UTF-32BE"]
+    sound = [(mark + text).encode(name) for mark in ("", "\ufeff") for name in names]
+    # These files are corrupted on purpose; they are made up for this test.
+    lone_surrogate = text.replace("é", "\ud800").encode("utf-16-le", "surrogatepass")
+    broken = [b"", text.encode("latin-1", "replace"), sound[1] + b" ", lone_surrogate, f"\ufeff\ufeff{text}".encode()]
+    files = spark.createDataFrame(
+        [(number, "a.json", content) for number, content in enumerate(sound + broken)],
+        "upload_id bigint, file_name string, content binary",
+    )
+    decoded = decode_batch_files(files).select("upload_id", "refusal", "encoding", "requests.title")
+    expected = [(None, name, ["é\U0001d400"]) for name in names * 2] + [("bad_json", None, None)] * len(broken)
+    assert [row[1:] for row in values(decoded)] == expected
+
+
+def test_repeated_keys_need_no_lasting_change_to_the_session(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    upload = {"upload_id": 1, "file_name": "a.json", "payload": '{"batchdata": [{"title": "first", "title": "last"}]}'}
+    with session_settings(spark, {setting: "false"}):
+        assert values(read_batch_requests(frame(spark, "batch_uploads", [upload])), "title") == ["last"]
+        assert spark.conf.get(setting) == "false"

@@ -1,14 +1,17 @@
 """Commit folders, keyed tables and exported files."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lossbook.schemas import LONG, TEXT, schema
 from lossbook.stores.commits import CommitFolder, write_dataset
+from lossbook.stores.documents import DocumentStore
 from lossbook.stores.exports import export_html
-from lossbook.stores.keyed_table import KeyedTable
-from tests.support import values
+from lossbook.stores.keyed_table import MAX_VERSIONS, KeyedTable
+from tests.support import physical_plan, rows_scanned, values
 
 PAIR = schema(name=TEXT, amount=LONG)
 
@@ -51,25 +54,54 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, output):
     assert [commit.label for commit in folder.history()] == ["fast"]
 
 
-@pytest.mark.parametrize("max_live_commits", [2, 16])
-def test_a_write_replaces_all_rows_of_its_keys(spark, pairs, output, max_live_commits):
-    table = KeyedTable(spark, output, PAIR, ["name"], max_live_commits=max_live_commits)
+@pytest.mark.parametrize("max_versions", [2, 16])
+def test_a_write_replaces_all_rows_of_its_keys(spark, pairs, output, max_versions):
+    table = KeyedTable(spark, output, PAIR, ["name"], max_versions=max_versions)
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4)), "first")
     table.upsert(pairs(("a", 5)), "second")
     table.upsert(pairs(("b", 6), ("b", 7), ("d", 8)), "third")
     table.upsert(pairs(("d", 9)), "fourth")
     assert not table.upsert(pairs(("a", 0)), "first")
 
-    assert len(table.folder.live()) <= max_live_commits
+    assert max(Counter(Path(file).parent.name for file in table.read().inputFiles()).values()) <= max_versions
     assert values(table.read()) == [("a", 5), ("b", 6), ("b", 7), ("c", 4), ("d", 9)]
     assert values(table.lookup(pairs(("a", 0), ("c", 0), ("z", 0)).select("name"))) == [("a", 5), ("c", 4)]
 
 
+def test_merging_one_key_reads_and_compacts_one_bucket(spark, pairs, output):
+    table = KeyedTable(spark, output, PAIR, ["name"], buckets=10, max_versions=2)
+    table.upsert(spark.range(10_000).selectExpr("string(id) AS name", "id AS amount"), "all")
+    for label in ("once", "twice"):
+        assert rows_scanned(table.lookup(pairs(("7", 0)))) < 1_200
+        table.merge(pairs(("7", 1)), label, [F.sum("amount").alias("amount")])
+        assert len(list(Path(table.folder.find(label).path).glob("rows/bucket=*"))) == 1
+
+    assert values(table.written_by(table.folder.find("twice").path)) == [("7", 9)]
+    assert values(table.read().agg(F.count("*"), F.sum("amount"))) == [(10_000, sum(range(10_000)) + 2)]
+    assert table.unused_folders() == [table.folder.find("once").path]
+
+
+def test_fetching_stays_cheap_after_forty_reissues(spark, output):
+    def documents(count, html):
+        return spark.range(count, numPartitions=1).selectExpr("string(id) AS report_name", f"'{html}' AS html")
+
+    store = DocumentStore(spark, output)
+    store.store(documents(4_000, "first"))
+    for edition in range(40):
+        store.store(documents(1, edition))
+    fetched = store.fetch(documents(1, "").drop("html"))
+    assert physical_plan(fetched).count("FileScan") == 2 and len(fetched.inputFiles()) <= MAX_VERSIONS
+    assert rows_scanned(fetched) < 1_200
+    assert values(fetched) == [("0", True, "39")]
+
+
 def test_exported_files_hold_the_documents_whatever_their_names(spark, tmp_path):
     documents = [("short", "<p>é\r\n</p>"), ("x" * 300 + "1", "one"), ("x" * 300 + "2", "two"), ("x/../../y", "up")]
     frame, folder = spark.createDataFrame(documents, "report_name string, html string"), str(tmp_path / "für alle")
     assert export_html(frame, folder) == 4
     assert Path(folder, "short.html").read_bytes().decode() == "<p>é\r\n</p>"
     assert sorted(path.read_text() for path in Path(folder).glob("x*.html")) == ["one", "two", "up"]
+    manifest = values(spark.read.json(f"{folder}/manifest"), "report_name", "file_name")
+    assert [(name, Path(folder, file).read_bytes().decode()) for name, file in manifest] == sorted(documents)
     with pytest.raises(FileExistsError):
         export_html(frame, folder)

@@ -8,13 +8,28 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lossbook.session import materialize
+from lossbook.stores.dated_rows import DatedRows
 from lossbook.stores.keyed_table import KeyedTable
 from lossbook.streaming.family_totals import FamilyExperience, UtilizationBuckets
 from lossbook.streaming.job import read_deliveries
 from lossbook.streaming.load_monitor import LoadMonitor
 from lossbook.streaming.repeat_warnings import LastRuns, RequestWarnings
 from lossbook.streaming.uploads import UploadedBatches
-from tests.support import NOW, arrow_table, frame, listing, posting, request, run, tables_of, use, values
+from tests.support import (
+    NOW,
+    arrow_table,
+    files_under,
+    frame,
+    listing,
+    posting,
+    request,
+    rows_scanned,
+    run,
+    tables_of,
+    use,
+    values,
+)
 
 DAY = timedelta(days=1)
 
@@ -112,16 +127,38 @@ def test_repeats_are_recognised_across_deliveries(feed):
     assert values(stream.deliver()) == [(date(2024, 2, 1), 4, 2, 0, 40, 0), (NOW.date(), 1, 0, 1, 0, 7)]
 
 
-def test_a_delivery_does_not_read_the_postings_of_other_days(spark, output):
+def test_a_delivery_with_one_old_row_reads_two_days_of_postings(spark, output):
     monitor = LoadMonitor(spark, output, tables_of(spark))
-    today = frame(spark, "experience", [posting("a", 1, 1, loadts=NOW)])
-    monitor.apply(frame(spark, "experience", [posting("a", premium, 1) for premium in range(50)]), "last year")
-    monitor.apply(today, "today")
-
-    seen = monitor.seen_around(today)
-    assert len(seen.collect()) == 1
-    scan = seen._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 1
+    history = [
+        posting("a", premium, 1, loadts=NOW - age * DAY) for age in range(0, 300, 10) for premium in range(1_000)
+    ]
+    monitor.apply(frame(spark, "experience", history), "history")
+
+    days = monitor.seen.days_of(frame(spark, "experience", [history[0], history[-3_001]]))
+    assert monitor.seen.on_days(days).count() == 2_000
+    assert rows_scanned(monitor.seen.on_days(days)) == 2_000
+
+
+def test_warnings_read_only_the_days_within_reach(spark, output, monkeypatch):
+    def deliver(label, requests, runs):
+        job.apply(job.prepare(frame(spark, "report_requests", requests), frame(spark, "utilization_log", runs)), label)
+
+    job, reads, on_days = RequestWarnings(spark, output, tables_of(spark)), [], DatedRows.on_days
+    deliver("history", [], [run("a", NOW - age * DAY) for age in (100, 400, 700, 1_000)])
+    monkeypatch.setattr(DatedRows, "on_days", lambda *arguments: reads.append(on_days(*arguments)) or reads[-1])
+    deliver("today", [request(1, ["a"])], [])
+    assert [rows_scanned(rows) for rows in reads] == [2]
+    assert values(job.read(), "runts") == [NOW - 100 * DAY]
+
+
+def test_a_finished_delivery_leaves_neither_state_nor_scratch_tables(spark, feed, tmp_path):
+    scratch = files_under(spark.conf.get("spark.checkpoint.dir"))
+    with pytest.MonkeyPatch.context() as patch:
+        apply = LastRuns.apply
+        patch.setattr(LastRuns, "apply", lambda job, delivery, label: apply(job, materialize(delivery), label))
+        assert values(feed(LastRuns).deliver(utilization_log=[run("a", NOW)]), "run_count") == [1]
+    assert files_under(spark.conf.get("spark.checkpoint.dir")) == scratch
+    assert not (tmp_path / "output" / "_progress" / "state").exists()
 
 
 def test_each_upload_is_stored_once(feed):
