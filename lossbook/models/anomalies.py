@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,58 +13,75 @@ from lossbook.operators.skew import lookup_join
 from lossbook.rules import REPORT_YEARS
 from lossbook.session import materialize
 
-MIN_PEERS = 20
-
 # Below these sizes a measure's changes count in absolute terms, and above them in proportion.
-_SMALL_VALUES = {"premium": 100, "loss_ratio": 0.5, "uses": 5}
-# The distance between the 5th and 95th percentile of a normal distribution, in standard deviations.
-_NORMAL_SPAN = 3.29
+_SMALL_VALUES = {"premium": 100, "loss_ratio": 0.5, "uses": 5, "uses_per_premium": 0.005}
+# The measures that can be judged without a history, and what is ordinary for a group that has no peers either.
+_ORDINARY_VALUES = {"loss_ratio": 0.7, "uses_per_premium": 0.005}
+_ORDINARY_SPREAD = 0.3
+
+# Circles of peers, from the widest to the narrowest: the columns that they share, the share at either end that their
+# spread leaves out, and how many peers it takes to count as much as all wider circles.
+_PEER_CIRCLES = (([], 0.1, 5), ([], 0.05, 30), (["lob"], 0.05, 30), (["lob", "size_band"], 0.05, 30))
 # Peers that all move alike must not make a change of a few percent look extreme.
-_MIN_SPREAD = 0.05
+_MIN_SPREAD = 0.1
 
 
 def unusual_experience(
-    experience: DataFrame, utilization: DataFrame, members: DataFrame, year: int, min_score: float = 3.5
+    experience: DataFrame,
+    utilization: DataFrame,
+    members: DataFrame,
+    year: int,
+    min_score: float = 3.5,
+    history_years: int = REPORT_YEARS,
 ) -> DataFrame:
-    """Flag the premium, loss ratio or benefit use of a group and line that stands out in ``year``.
+    """Flag the premium, loss ratio or benefit use that stands out, of every group and line with any in ``year``.
 
-    Each ``value`` is set against the group's ``usual_value`` of the years before. That change is
-    then set against the changes of its peers, so that a trend of the whole line flags nobody. Peers
-    are the groups of the same line and order of premium or, if those are too few, the whole line.
-    ``score`` is the gap in robust standard deviations.
+    On the ``basis`` of ``history``, a ``value`` is set against the group's ``usual_value`` of the
+    ``history_years`` before, and that change against the changes of its peers, so that a trend of
+    the whole line flags nobody. A group without a history is set against the levels of its
+    ``peers``. ``score`` is the gap in robust standard deviations. Peers are the groups of the same
+    line and order of premium; the fewer they are, the more the line and then the book count.
 
     A year with fewer than four billed quarters is scaled up, so joining or leaving is not unusual.
-    Uses count in the year they were loaded. ``grpuid`` is the group's first family, if it has one.
+    Claims without premium are set against the usual premium. Uses count in the year they were
+    loaded. ``grpuid`` is the group's first family, if it has one.
     """
-    changes = materialize(_changes(experience, utilization, year))
-    compared = _with_peers(changes, ["lob", "size_band", "measure"], "same_size")
-    compared = _with_peers(compared, ["lob", "measure"], "same_line")
-    spread = f"greatest((peers.usual[2] - peers.usual[0]) / {_NORMAL_SPAN}, {_MIN_SPREAD})"
-    flagged = (
-        compared.selectExpr("*", "coalesce(same_size, same_line) AS peers")
-        .selectExpr("*", f"(change - peers.usual[1]) / {spread} AS score", "peers.count AS peer_count")
-        .where(F.abs("score") >= min_score)
-    )
-    return flagged.join(first_families(members), "grpnum", "left").selectExpr(
-        "grpnum", "grpuid", "lob", f"{year:d} AS expyr", "measure", "value", "usual_value",
+    changes = materialize(_changes(_group_lines(experience, utilization, year, history_years)))
+    compared = changes.withColumns({"centre": F.lit(0.0), "spread": F.lit(_ORDINARY_SPREAD)})
+    for shared, tail, half_trust_peers in _PEER_CIRCLES:
+        compared = _towards_peers(compared, changes, ["measure", "basis", *shared], tail, half_trust_peers)
+    flagged = compared.selectExpr("*", "(change - centre) / spread AS score").where(F.abs("score") >= min_score)
+    return flagged.where("is_judged").join(first_families(members), "grpnum", "left").selectExpr(
+        "grpnum", "grpuid", "lob", f"{year:d} AS expyr", "measure", "basis", "value",
+        "if(basis = 'history', usual_value, small * sinh(asinh(usual_value / small) + centre)) AS usual_value",
         "if(score > 0, 'high', 'low') AS direction",
         "score", "peer_count",
     )
 
 
-def _with_peers(changes: DataFrame, peer_group: list[str], name: str) -> DataFrame:
-    """Add the number of peers and their usual changes as the struct ``name``; null if they are too few."""
-    summary = F.expr("struct(count(*) AS count, percentile_approx(change, array(0.05, 0.5, 0.95)) AS usual)")
-    peers = changes.groupBy(*peer_group).agg(summary.alias(name)).where(f"{name}.count >= {MIN_PEERS}")
-    return lookup_join(changes, peers, peer_group, "left")
+def _towards_peers(
+    compared: DataFrame, changes: DataFrame, circle: list[str], tail: float, half_trust_peers: int
+) -> DataFrame:
+    """Move each row's ``centre`` and ``spread`` towards those of its peers in one circle."""
+    peers = changes.groupBy(*circle).agg(
+        F.expr("count(*) - 1 AS peer_count"), F.percentile_approx("change", [tail, 0.5, 1 - tail]).alias("usual")
+    )
+    trust = F.expr(f"pow(peer_count, 2) / (pow(peer_count, 2) + pow({half_trust_peers}, 2))")
+    normal_span = 2 * NormalDist().inv_cdf(1 - tail)
+    their_spread = F.greatest(F.expr("usual[2] - usual[0]") / normal_span, F.lit(_MIN_SPREAD))
+    moved = {
+        "centre": F.col("centre") + trust * F.expr("usual[1] - centre"),
+        "spread": F.col("spread") * F.pow(their_spread / F.col("spread"), trust),
+    }
+    return lookup_join(compared.drop("peer_count"), peers, circle).withColumns(moved).drop("usual")
 
 
-def _changes(experience: DataFrame, utilization: DataFrame, year: int) -> DataFrame:
-    """One row per measure of each group and line that was insured in ``year`` and in two before."""
+def _group_lines(experience: DataFrame, utilization: DataFrame, year: int, history_years: int) -> DataFrame:
+    """Each group and line's premium, claims and uses in ``year``, and their ``usual_`` amounts or nulls."""
     facts = experience.unionByName(utilization.withColumn("expyr", F.year("loadts")), allowMissingColumns=True)
     years = (
         with_values(facts, "grpnum", "lob")
-        .where(F.col("expyr").between(year - REPORT_YEARS, year))
+        .where(F.col("expyr").between(year - history_years, year))
         .groupBy("grpnum", "lob", "expyr")
         .agg(
             F.expr("double(sum(earnedprem)) AS premium"),
@@ -70,25 +89,48 @@ def _changes(experience: DataFrame, utilization: DataFrame, year: int) -> DataFr
             F.expr("double(coalesce(sum(utilization), 0)) AS uses"),
             F.expr("bit_count(bit_or(shiftleft(1, quarter(incurreddate))) FILTER (WHERE earnedprem > 0)) AS billed"),
         )
-        .where("premium > 0")
     )
     to_full_year = f"coalesce({QUARTERS_PER_YEAR} / billed, 1)"
     periods = {"": f"expyr = {year:d}", "usual_": f"expyr < {year:d}"}
-    lines = years.groupBy("grpnum", "lob").agg(
-        F.expr("count(*) AS years"),
+    return years.groupBy("grpnum", "lob").agg(
         *(
-            F.expr(f"avg({name} * {to_full_year}) FILTER (WHERE {period}) AS {prefix}{name}")
+            F.expr(f"avg({name} * {to_full_year}) FILTER (WHERE {period} AND (premium > 0 OR {name} > 0))").alias(
+                prefix + name
+            )
             for prefix, period in periods.items()
             for name in ("premium", "claims", "uses")
-        ),
+        )
+    )
+
+
+def _changes(lines: DataFrame) -> DataFrame:
+    """One row per measure and basis. A row that ``is_judged`` on another basis still serves as a peer."""
+    measured = lines.withColumns(
+        {
+            "exposure": F.expr(f"coalesce(premium, usual_premium, {_SMALL_VALUES['premium']})"),
+            "premium": F.expr("coalesce(premium, if(claims > 0, 0, NULL))"),
+            # Uses are still loaded for a while after a group has left, and only more than usual would be news.
+            "uses": F.expr("if(premium IS NULL AND claims IS NULL AND uses < usual_uses, NULL, uses)"),
+        }
+    ).selectExpr(
+        "*",
+        "claims / exposure AS loss_ratio",
+        "usual_claims / usual_premium AS usual_loss_ratio",
+        "uses / exposure AS uses_per_premium",
     )
-    measures = ", ".join(f"'{name}', {name}, usual_{name}, {small}D" for name, small in _SMALL_VALUES.items())
+    rows = [
+        f"'{name}', 'history', {name}, usual_{name}, {_SMALL_VALUES[name]}D, true"
+        for name in ("premium", "loss_ratio", "uses")
+    ]
+    rows += [
+        f"'{name}', 'peers', {name}, {ordinary}D, {_SMALL_VALUES[name]}D, usual_premium IS NULL"
+        for name, ordinary in _ORDINARY_VALUES.items()
+    ]
     return (
-        lines.where("premium IS NOT NULL AND years >= 3")
-        .selectExpr("*", "claims / premium AS loss_ratio", "usual_claims / usual_premium AS usual_loss_ratio")
-        .selectExpr(
-            *("grpnum", "lob", "floor(log10(usual_premium)) AS size_band"),
-            f"stack({len(_SMALL_VALUES)}, {measures}) AS (measure, value, usual_value, small)",
+        measured.selectExpr(
+            *("grpnum", "lob", "floor(log10(coalesce(usual_premium, exposure))) AS size_band"),
+            f"stack({len(rows)}, {', '.join(rows)}) AS (measure, basis, value, usual_value, small, is_judged)",
         )
-        .selectExpr("* EXCEPT (small)", "asinh(value / small) - asinh(usual_value / small) AS change")
+        .selectExpr("*", "asinh(value / small) - asinh(usual_value / small) AS change")
+        .where("change IS NOT NULL")
     )

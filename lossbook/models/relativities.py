@@ -2,13 +2,14 @@
 
 Fitted claims are premium times a group factor times a factor for the line and year. Once the
 line-year factors are known, each group's factor follows from its own cells, so only the former are
-searched for.
+searched for, by Newton's method. Its matrix is never formed: the groups, which stay on the
+executors, multiply it by a block of directions in one pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,38 +18,35 @@ from pyspark.sql import functions as F
 
 from lossbook.analytics.book import group_years
 from lossbook.functions.amounts import ratio
-from lossbook.session import materialize, materialize_and_measure
+from lossbook.session import materialize
 
-# Newton's method keeps a square matrix over the line-years in memory: 8 MB at this bound.
-MAX_NEWTON_LINE_YEARS = 1_000
-TOLERANCE = 1e-4
+# The search ends with the first step that changes no fitted claims by more than this share. Convergence is
+# quadratic, so what is left after that step is about its square.
+LAST_CHANGE = 0.01
+DIRECTIONS_PER_PASS = 256
 
 _LINE_YEAR = ["lob", "expyr"]
-_MAX_PASSES = 500
+_MAX_STEPS = 500
 _MAX_LOG_STEP = 2.0
+_NOISE = 1e-12
+_GROUPS_PER_PRODUCT = 1_000
 
 
-def group_relativities(experience: DataFrame, max_newton_line_years: int = MAX_NEWTON_LINE_YEARS) -> DataFrame:
+def group_relativities(experience: DataFrame, directions_per_pass: int = DIRECTIONS_PER_PASS) -> DataFrame:
     """Factors under which fitted claims add up to the actual ones for every group and line-year.
 
-    Only cells with positive premium and claims take part. Newton's method needs a handful of passes
-    even where lines hardly share a group. With more line-years than it can hold, the two kinds of
-    factor are balanced in turn, which takes more passes but nothing in memory.
+    Only cells with positive premium and claims take part. A handful of steps is enough even where
+    lines hardly share a group. ``directions_per_pass`` trades memory for passes and changes no result.
     """
     cells = materialize(group_years(experience).where("earnedprem > 0 AND incclaims > 0"))
-    start = cells.groupBy(*_LINE_YEAR).agg(
+    factors = cells.groupBy(*_LINE_YEAR).agg(
         ratio("sum(incclaims)", "sum(earnedprem)").alias("line_year_factor"),
         F.expr("double(sum(incclaims)) AS claims"),
     )
-    line_years = start.limit(max_newton_line_years + 1).toArrow()
-    if 0 < len(line_years) <= max_newton_line_years:
-        return _fit_groups(cells, F.broadcast(_solve_by_newton(cells, line_years)))
-    return _fit_groups(cells, _solve_in_turns(cells, start.drop("claims")))
-
-
-def _fit_groups(cells: DataFrame, line_year_factors: DataFrame) -> DataFrame:
+    if line_years := factors.toArrow():
+        factors = _balance(cells, line_years, directions_per_pass)
     group = "OVER (PARTITION BY grpnum)"
-    return cells.join(line_year_factors, _LINE_YEAR).selectExpr(
+    return cells.join(factors, _LINE_YEAR).selectExpr(
         *cells.columns,
         f"double(sum(incclaims) {group}) / sum(earnedprem * line_year_factor) {group} AS group_factor",
         "line_year_factor",
@@ -56,30 +54,13 @@ def _fit_groups(cells: DataFrame, line_year_factors: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_turns(cells: DataFrame, factors: DataFrame) -> DataFrame:
-    """Iterative proportional fitting. Its steps shrink geometrically, which bounds what is left."""
-    previous_step = None
-    for _ in range(_MAX_PASSES):
-        corrected = _fit_groups(cells, factors).groupBy(*_LINE_YEAR).agg(
-            F.expr("max(line_year_factor) * sum(incclaims) / sum(fitted_claims) AS line_year_factor"),
-            F.expr("abs(ln(sum(incclaims) / sum(fitted_claims))) AS step"),
-        )
-        corrected, state = materialize_and_measure(corrected, step=F.expr("coalesce(max(step), 0)"))
-        factors, step = corrected.drop("step"), state["step"]
-        shrinkage = 1 - step / previous_step if previous_step else 0
-        if step <= TOLERANCE * max(shrinkage, TOLERANCE):
-            return factors
-        previous_step = step
-    raise RuntimeError(f"The rating factors did not balance in {_MAX_PASSES} passes.")
-
-
-def _solve_by_newton(cells: DataFrame, line_years: pa.Table) -> DataFrame:
+def _balance(cells: DataFrame, line_years: pa.Table, directions_per_pass: int) -> DataFrame:
     """Minimise the Poisson deviance over the logarithms of the line-year factors."""
     spark = cells.sparkSession
     names = line_years.select(_LINE_YEAR)
     numbered = spark.createDataFrame(names.append_column("index", pa.array(range(len(names)))))
     groups = materialize(
-        cells.join(F.broadcast(numbered), _LINE_YEAR)
+        cells.join(numbered, _LINE_YEAR)
         .groupBy("grpnum")
         .agg(
             F.expr("double(sum(incclaims)) AS claims"),
@@ -88,56 +69,90 @@ def _solve_by_newton(cells: DataFrame, line_years: pa.Table) -> DataFrame:
         .select("claims", "cells.index", "cells.premium")
     )
     actual = line_years["claims"].to_numpy()
+    scale = np.sqrt(actual)[:, None]
+    probes = np.random.default_rng(0).normal(size=(len(actual), min(len(actual), directions_per_pass)))
+    probes = np.linalg.qr(probes)[0] / scale
+
     accepted = np.log(line_years["line_year_factor"].to_numpy())
     step, lowest = np.zeros_like(accepted), math.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(_MAX_STEPS):
         trial = accepted + step
-        cost, overlap = _measure(groups, np.exp(trial))
+        cost, fitted, bent_probes = _measure(groups, np.exp(trial), probes)
         cost -= actual @ trial
         # A step this short cannot overshoot, and its gain may be lost in floating-point noise.
         if cost > lowest and np.abs(step).max() > 0.1:
             step /= 2
             continue
-        accepted, lowest, step = trial, cost, _newton_step(overlap, actual)
-        # Convergence is quadratic, so a step leaves an error of about its own square.
-        if np.abs(step).max() ** 2 <= TOLERANCE:
+        accepted, lowest = trial, cost
+        step = _solve(
+            lambda directions: _measure(groups, np.exp(accepted), directions / scale)[2] / scale,
+            (actual - fitted)[:, None] / scale,
+            bent_probes / scale,
+        )
+        step = (step / scale).ravel()
+        # A cell's fitted claims change by its line-year's step less a mean of the steps.
+        if np.ptp(step) <= LAST_CHANGE:
             return spark.createDataFrame(names.append_column("line_year_factor", pa.array(np.exp(accepted + step))))
-    raise RuntimeError(f"The rating factors did not balance in {_MAX_PASSES} passes.")
-
+        step /= max(1.0, np.abs(step).max() / _MAX_LOG_STEP)
+    raise RuntimeError(f"The rating factors did not balance in {_MAX_STEPS} steps.")
 
-def _newton_step(overlap: np.ndarray, actual: np.ndarray) -> np.ndarray:
-    fitted = overlap.sum(axis=1)
-    scale = np.sqrt(fitted)
-    curvature = np.eye(len(fitted)) - overlap / np.outer(scale, scale)
-    # The matrix is singular, as scale can move between the two kinds of factor; any solution will do.
-    step = np.linalg.lstsq(curvature, (actual - fitted) / scale, rcond=1e-12)[0] / scale
-    return step / max(1.0, np.abs(step).max() / _MAX_LOG_STEP)
 
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Solve a symmetric system within a block Krylov space, which grows until nothing is left over.
 
-def _measure(groups: DataFrame, factors: np.ndarray) -> tuple[float, np.ndarray]:
-    """One pass over the groups: their part of the cost, and how their claims tie line-years together.
-
-    With ``s`` a group's fitted claims per line-year as shares, the overlap is the sum of
-    ``claims * outer(s, s)``. Its rows add up to the fitted claims of each line-year.
+    The matrix is singular, as scale can move between the two kinds of factor. All directions are
+    products with it, so the solution has no part that merely moves scale.
+    """
+    basis = products = np.zeros((len(target), 0))
+    solution, candidates = np.zeros_like(target), start
+    while (directions := _new_directions(candidates, basis)).size:
+        candidates = multiply(directions)
+        basis, products = np.hstack([basis, directions]), np.hstack([products, candidates])
+        curvatures, axes = np.linalg.eigh(basis.T @ products)
+        axes, curvatures = axes[:, curvatures > _NOISE], curvatures[curvatures > _NOISE, None]
+        weights = axes @ (axes.T @ (basis.T @ target) / curvatures)
+        solution, rest = basis @ weights, target - products @ weights
+        if np.linalg.norm(rest) <= 1e-9 * max(np.linalg.norm(target), 1):
+            break
+        candidates = np.hstack([candidates, rest / np.linalg.norm(rest)])
+    return solution
+
+
+def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of what the candidates add to ``basis``. A second go removes what rounding left."""
+    for least in (_NOISE, 0.5):
+        directions, sizes, _ = np.linalg.svd(candidates - basis @ (basis.T @ candidates), full_matrices=False)
+        candidates = directions[:, sizes > least]
+    return candidates
+
+
+def _measure(groups: DataFrame, factors: np.ndarray, directions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass over the groups: their part of the cost, the fitted claims, and the curvature times ``directions``.
+
+    With ``s`` a group's fitted claims per line-year as shares, the curvature is the sum of
+    ``claims * (diag(s) - outer(s, s))``.
     """
-    size = len(factors)
-    cost_entry = size * size
+    vectors = np.hstack([np.ones((len(factors), 1)), directions])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(cost_entry + 1)
+        cost, sums = 0.0, np.zeros_like(vectors)
         for batch in batches:
-            claims, index = batch["claims"].to_numpy(), batch["index"].flatten().to_numpy()
-            group = np.repeat(np.arange(len(batch)), batch["index"].value_lengths().to_numpy())
-            rated = np.zeros((len(batch), size))
-            rated[group, index] = batch["premium"].flatten().to_numpy() * factors[index]
-            exposure = rated.sum(axis=1)
-            weighted = rated * (np.sqrt(claims) / exposure)[:, None]
-            sums += np.append(weighted.T @ weighted, claims @ np.log(exposure))
-        entries = np.flatnonzero(sums)
-        yield pa.record_batch({"entry": entries, "value": sums[entries]})
+            for part in pa.table(batch).to_batches(_GROUPS_PER_PRODUCT):
+                claims, index = part["claims"].to_numpy(), part["index"].flatten().to_numpy()
+                group = np.repeat(np.arange(len(part)), part["index"].value_lengths().to_numpy())
+                present, column = np.unique(index, return_inverse=True)
+                rated = np.zeros((len(part), len(present)))
+                rated[group, column] = part["premium"].flatten().to_numpy() * factors[index]
+                exposure = rated.sum(axis=1)
+                weighted = rated * (np.sqrt(claims) / exposure)[:, None]
+                sums[present] += weighted.T @ (weighted @ vectors[present])
+                cost += claims @ np.log(exposure)
+        values = np.append(sums, cost)
+        yield pa.record_batch({"entry": np.flatnonzero(values), "value": values[values != 0]})
 
     parts = groups.mapInArrow(partial_sums, "entry bigint, value double")
     merged = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(cost_entry + 1)
+    total = np.zeros(vectors.size + 1)
     total[merged["entry"].to_numpy()] = merged["value"].to_numpy()
-    return total[cost_entry], total[:cost_entry].reshape(size, size)
+    fitted, overlaps = np.split(total[:-1].reshape(vectors.shape), [1], axis=1)
+    return total[-1], fitted.ravel(), fitted * directions - overlaps

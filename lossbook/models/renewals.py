@@ -1,17 +1,19 @@
 """What to expect of each group's claims in a renewal year.
 
-Both models learn from the renewals of the years before, each described only by its own premium and
-by the experience before it. The claims of the year being predicted never reach a model; they are
-returned beside the prediction so that it can be tested.
+Both models learn from the renewals of the ``training_years`` before, each described only by its own
+premium and by the ``history_years`` of experience before it. The claims of the year being predicted
+never reach a model; they are returned beside the prediction so that it can be tested.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.analytics.book import group_years
@@ -23,7 +25,6 @@ from lossbook.session import materialize
 
 TRAINING_YEARS = 2
 HISTORY_YEARS = 6
-MIN_TRAINING_ROWS = 30
 
 # A year counts this much less for each year of its age.
 _YEARLY_DECAY = 0.8
@@ -35,12 +36,16 @@ _GROUP_PRIOR = 2
 _SIBLING_PRIOR = 4
 # A slight ridge keeps a fit well defined when features coincide or separate the outcomes.
 _RIDGE = 1e-3
+# A line with this many renewals is scaled half-way to its own median outcome.
+_HALF_TRUST_RENEWALS = 30
 
 _FORECAST_FEATURES = ("level_gap", "smallness")
 _RISK_FEATURES = ("log_own", "log_group", "log_siblings", "log_line_ratio", "smallness", "high_loss_share")
 
 
-def forecast_claims(experience: DataFrame, year: int) -> DataFrame:
+def forecast_claims(
+    experience: DataFrame, year: int, training_years: int = TRAINING_YEARS, history_years: int = HISTORY_YEARS
+) -> DataFrame:
     """Predict the claims of every group and line with positive premium in ``year``.
 
     A regression corrects the group's past level in the line by its level in all lines and by its
@@ -48,14 +53,13 @@ def forecast_claims(experience: DataFrame, year: int) -> DataFrame:
     absolute error smallest. The larger the group, the less skewed its claims and the less the
     scale counts. ``baseline_claims`` is the premium at the line's ratio of the three years before.
     """
-    renewals = _describe_renewals(experience, year).selectExpr("*", "group_level - own_level AS level_gap")
+    renewals = _describe_renewals(experience, year, training_years, history_years)
+    renewals = renewals.selectExpr("*", "group_level - own_level AS level_gap")
     is_training = f"renewal_year < {year:d} AND expected_claims > 0"
     training = renewals.where(is_training).selectExpr(
         "*", f"{_level('incclaims / expected_claims')} - own_level AS label", "sqrt(expected_claims) AS weight"
     )
-    correction = "0"
-    if _label_spread(training).is_learnable:
-        correction = _linear_predictor(training, _FORECAST_FEATURES, family="gaussian", fitIntercept=False)
+    correction = _linear_predictor(training, _FORECAST_FEATURES, (-1, 1), family="gaussian", fitIntercept=False)
     scored = renewals.selectExpr("*", f"expected_claims * greatest(own_level + {correction}, 0) AS mean_claims")
 
     scales = materialize(_median_scales(scored.where(f"{is_training} AND mean_claims > 0")))
@@ -70,9 +74,16 @@ def forecast_claims(experience: DataFrame, year: int) -> DataFrame:
     )
 
 
-def high_loss_risk(experience: DataFrame, members: DataFrame, year: int) -> DataFrame:
+def high_loss_risk(
+    experience: DataFrame,
+    members: DataFrame,
+    year: int,
+    training_years: int = TRAINING_YEARS,
+    history_years: int = HISTORY_YEARS,
+) -> DataFrame:
     """The probability, from a logistic regression, that claims exceed a positive premium in ``year``."""
-    renewals = _with_sibling_level(_describe_renewals(experience, year), members).selectExpr(
+    renewals = _describe_renewals(experience, year, training_years, history_years)
+    renewals = _with_sibling_level(renewals, members).selectExpr(
         "*",
         "incclaims > earnedprem AS high_loss",
         "ln(own_level) AS log_own",
@@ -81,29 +92,26 @@ def high_loss_risk(experience: DataFrame, members: DataFrame, year: int) -> Data
         "ln(greatest(expected_claims / earnedprem, 0.05)) AS log_line_ratio",
     )
     training = renewals.where(f"renewal_year < {year:d}").selectExpr("*", "double(high_loss) AS label", "1D AS weight")
-    spread = _label_spread(training)
-    risk = f"{spread.smoothed_mean!r}D"
-    if spread.is_learnable:
-        risk = f"1 / (1 + exp(-{_linear_predictor(training, _RISK_FEATURES, family='binomial')}))"
+    risk = f"1 / (1 + exp(-{_linear_predictor(training, _RISK_FEATURES, (0, 1), family='binomial')}))"
     return renewals.where(f"renewal_year = {year:d}").selectExpr(
         "grpnum", "lob", "high_loss", f"bround({risk}, 6) AS risk"
     )
 
 
-def _describe_renewals(experience: DataFrame, year: int) -> DataFrame:
+def _describe_renewals(experience: DataFrame, year: int, training_years: int, history_years: int) -> DataFrame:
     """One row per group, line and ``renewal_year`` with positive premium, for ``year`` and its training years.
 
     ``own_level`` is the group's past claims in the line relative to the line's, and ``group_level``
     the same over all its lines. Both lean towards 1 where there is little history. ``smallness`` is
     1 at the line's typical premium, and tends to 0 above it and to 2 below.
     """
-    first_renewal = year - TRAINING_YEARS
-    in_reach = F.col("expyr").between(first_renewal - HISTORY_YEARS, year)
+    first_renewal = year - training_years
+    in_reach = F.col("expyr").between(first_renewal - history_years, year)
     cells = (
         materialize(group_years(experience.where(in_reach)))
         .selectExpr("*", f"explode(sequence({first_renewal:d}, {year:d})) AS renewal_year")
         .selectExpr("*", "renewal_year - expyr AS age")
-        .where(f"age BETWEEN 0 AND {HISTORY_YEARS}")
+        .where(f"age BETWEEN 0 AND {history_years:d}")
     )
     lines = materialize(_line_levels(cells))
     past_weight = f"pow({_YEARLY_DECAY}, age - 1) * sqrt(earnedprem / typical_premium)"
@@ -166,17 +174,19 @@ def _level(relative_claims: str) -> str:
     return f"least(greatest({relative_claims}, 0), {_SHOCK_LEVEL})"
 
 
-def _label_spread(training: DataFrame) -> Row:
-    """Whether there is enough to learn from, and a mean label that is 0.5 without any rows."""
-    return training.selectExpr(
-        f"count(*) >= {MIN_TRAINING_ROWS} AND min(label) < max(label) AS is_learnable",
-        "(coalesce(sum(label), 0) + 0.5) / (count(*) + 1) AS smoothed_mean",
-    ).first()
+def _linear_predictor(
+    training: DataFrame, features: Sequence[str], prior_labels: tuple[int, int], **model_settings: object
+) -> str:
+    """Fit a generalised linear model, and return its linear predictor as a SQL expression.
 
-
-def _linear_predictor(training: DataFrame, features: Sequence[str], **model_settings: object) -> str:
-    """Fit a generalised linear model, and return its linear predictor as a SQL expression."""
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+    A few imagined renewals, in which both ``prior_labels`` are as likely whatever the features, join
+    the real ones. The same model can thus be fitted to any number of those, or none.
+    """
+    points = np.vstack([np.eye(len(features)), -np.eye(len(features))] * 2)
+    columns = dict(zip(features, points.T)) | {"label": np.repeat(prior_labels, len(points) // 2).astype(float)}
+    imagined = training.sparkSession.createDataFrame(pa.table(columns)).withColumn("weight", F.lit(0.25)).coalesce(1)
+    rows = training.select(*imagined.columns).union(imagined)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     model = GeneralizedLinearRegression(weightCol="weight", regParam=_RIDGE, **model_settings).fit(vectors)
     terms = (f"{float(weight)!r}D * {name}" for name, weight in zip(features, model.coefficients))
     return f"({model.intercept!r}D + {' + '.join(terms)})"
@@ -193,5 +203,5 @@ def _median_scales(training: DataFrame) -> DataFrame:
         histogram.selectExpr("*", f"{past_half} AS past_half")
         .groupBy("lob")
         .agg(F.expr("min(outcome) FILTER (WHERE past_half) AS scale"), *totals("renewals"))
-        .where(f"renewals >= {MIN_TRAINING_ROWS}")
+        .selectExpr("lob", f"1 + (scale - 1) * renewals / (renewals + {_HALF_TRUST_RENEWALS}) AS scale")
     )

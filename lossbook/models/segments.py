@@ -15,8 +15,6 @@ from lossbook.functions.amounts import totals
 from lossbook.operators.families import with_values
 from lossbook.session import materialize, materialize_and_measure
 
-MAX_PASSES = 20
-
 # The squared distance from a mix to a centre, less the part that is the same for every centre.
 _REMOTENESS = """
     centre.offset - 2 * aggregate(mix, 0D, (sum, use) -> sum + use.share * coalesce(centre.shares[use.benefit], 0))
@@ -30,10 +28,11 @@ def benefit_mix_segments(
 
     ``distance`` is the squared distance from the group's mix to the mean mix of its segment.
     Fitting ends with the first pass that shrinks the summed distance by less than ``min_gain`` of it.
+    No assignment can come twice before that, so the passes need no limit.
     """
     mixes, overall = materialize_and_measure(_mixes(utilization, min_uses), squares=F.sum("squares"))
     centres, previous_distance = materialize(_first_centres(mixes, segments)), math.inf
-    for _ in range(MAX_PASSES):
+    while True:
         assigned = _assign(mixes, centres)
         centres, fit = materialize_and_measure(_mean_mixes(assigned), explained=F.sum("explained"))
         distance = (overall["squares"] or 0) - (fit["explained"] or 0)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lossbook.models import queries
@@ -64,10 +65,25 @@ def test_relativities_of_lines_that_hardly_share_a_group(spark):
     check_relativities(group_relativities(frame(spark, "experience", postings)))
 
 
-def test_relativities_without_the_matrix_in_memory(spark):
-    cells = [(group, year) for group in range(1, 6) for year in range(2020, 2024) if (group + year) % 5]
+@pytest.mark.parametrize("line_years", [4, 1_000, 1_001])
+def test_a_weak_link_is_balanced_among_any_number_of_line_years(spark, line_years):
+    vision = [("p", 2023, 100, 10), ("p", 2024, 110, 30), ("q", 2023, 110, 90), ("q", 2024, 100, 200)]
+    postings = [
+        posting("d", 1e7, 2e6),
+        posting("l", 1e7, 9e6, lob="TL"),
+        posting("link", 10, 9),
+        posting("link", 10, 1, lob="TL"),
+        *(posting(group, premium, claims, year, lob="VS") for group, year, premium, claims in vision),
+        *(posting(f"alone{number}", 10, 5, lob=f"line{number}") for number in range(line_years - 4)),
+    ]
+    fitted = group_relativities(frame(spark, "experience", postings)).where("grpnum = 'link'")
+    assert values(fitted, "fitted_claims") == pytest.approx([1, 9], rel=1e-3)
+
+
+def test_relativities_with_fewer_directions_a_pass_than_line_years(spark):
+    cells = [(group, year) for group in range(1, 6) for year in range(2018, 2024) if (group + year) % 5]
     postings = [posting(str(group), group * 10 + year % 7, (group * year) % 13 + 1, year) for group, year in cells]
-    check_relativities(group_relativities(frame(spark, "experience", postings), max_newton_line_years=2))
+    check_relativities(group_relativities(frame(spark, "experience", postings), directions_per_pass=2))
 
 
 def test_no_group_earns_credibility_where_nothing_can_be_learned(spark):
@@ -199,8 +215,44 @@ def test_only_departures_from_both_history_and_peers_are_flagged(spark):
         ("1", None, "premium", "high"),
         ("2", 7, "loss_ratio", "high"),
         ("3", None, "uses", "low"),
+        ("new", None, "loss_ratio", "high"),
+        ("new", None, "uses_per_premium", "low"),
     ]
 
 
+@pytest.mark.parametrize("groups", [1, 19, 20])
+def test_a_hundredfold_jump_is_flagged_in_a_line_of_any_size(spark, groups):
+    def claims(group, year):
+        return (600 + (group * year) % 7 * 10) * (100 if (group, year) == (0, 2024) else 1)
+
+    postings = [posting(str(n), 2_000, claims(n, year), year) for n in range(groups) for year in range(2021, 2025)]
+    assert flagged_in(spark, postings) == [("0", "loss_ratio", "history", "high")]
+
+
+def test_claims_without_premium_and_groups_with_little_history_are_examined(spark):
+    steady = [posting(str(n), 2_000, 1_300 + n * year % 90, year) for n in range(3) for year in range(2021, 2025)]
+    unbilled = [
+        *(posting("unbilled", 2_000, 1_300, year) for year in range(2021, 2024)), posting("unbilled", 0, 500_000)
+    ]
+    young = [posting("young", 2_000, 1_300, 2023), posting("young", 2_000, 90_000)]
+    others = [
+        posting("new", 2_000, 20_000), posting("new and plain", 2_000, 1_400), posting("gone", 2_000, 1_300, 2023)
+    ]
+    assert flagged_in(spark, steady + unbilled + young + others) == [
+        ("new", "loss_ratio", "peers", "high"),
+        ("unbilled", "loss_ratio", "history", "high"),
+        ("unbilled", "premium", "history", "low"),
+        ("young", "loss_ratio", "history", "high"),
+    ]
+
+
+def flagged_in(spark, postings):
+    tables = tables_of(spark, experience=postings)
+    flagged = unusual_experience(
+        tables["experience"], tables["utilization"], family_members(tables["group_control"]), 2024
+    )
+    return values(flagged, "grpnum", "measure", "basis", "direction")
+
+
 def test_flags_are_few_enough_to_review(spark, folder):
     assert queries.unusual_experience(spark, folder).count() <= 0.05 * len(renewals(folder)[1])
