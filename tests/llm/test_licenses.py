@@ -49,7 +49,7 @@ def test_every_known_text_stands_for_its_own_licence(spark):
 
 
 def test_a_catalogue_of_ones_own_with_odd_rows(spark):
-    rows = [("B", "Do as you please."), ("A", "do as you please"), ("A", "do as you please"), ("C", None), ("D", "..."), (None, "x")]
+    rows = [("B", "Do as you please."), *[("A", "do as you please")] * 2, ("C", None), ("D", "..."), (None, "x")]
     catalogue = with_clashing_columns(spark.createDataFrame(rows, "license_id string, text string"))
     found = scanned(spark, ["DO AS YOU PLEASE!", "", "x", MIT], catalogue)
     assert found == [("A", "text", ["A", "B"])] + [(None, None, [])] * 3

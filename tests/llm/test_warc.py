@@ -56,7 +56,8 @@ def read_here(path, schema, *filters, split_bytes=1 << 20):
     """What the tasks of a scan would return, one list each."""
     reader = FilteringWarcReader(str(path), StructType.fromDDL(schema), split_bytes)
     assert list(reader.pushFilters(list(filters))) == []
-    return [[tuple(row.values()) for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
+    tasks = map(reader.read, reader.partitions())
+    return [[tuple(row.values()) for batch in batches for row in batch.to_pylist()] for batches in tasks]
 
 
 @pytest.mark.parametrize(("compression", "min_bytes"), [("gzip", 0), ("none", 1)])
@@ -77,9 +78,9 @@ def test_an_empty_table_gives_an_empty_archive(spark, output):
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize("content", [b"".join(FOREIGN), gzip.compress(b"".join(FOREIGN)), b"".join(map(gzip.compress, FOREIGN))], ids=range(3))
-def test_archives_of_other_writers(tmp_path, content):
-    (tmp_path / "crawl.warc.gz").write_bytes(content)
+@pytest.mark.parametrize(("per_record", "per_file"), [(bytes, bytes), (gzip.compress, bytes), (bytes, gzip.compress)])
+def test_archives_of_other_writers(tmp_path, per_record, per_file):
+    (tmp_path / "crawl.warc.gz").write_bytes(per_file(b"".join(map(per_record, FOREIGN))))
     schema = "record_type string, warc_ip_address string, note string, content_length int, payload binary"
     info, response = ("warcinfo", None, None, 3, b"hi\n"), ("response", "192.0.2.1", "one two", 27, b"bo\r\n\r\ndy")
     assert read_here(tmp_path, schema) == [[info, response]]
