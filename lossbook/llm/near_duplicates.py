@@ -4,10 +4,13 @@
    of its shingles occur nowhere else.
 2. Documents with as many shingles and the same shared ones are *twins*: they overlap equally with everything.
    Exact copies are twins, and so are pages that differ only in a serial number. One stands for all.
-3. Similar sets share one of their rarest shingles, their *prefix*. Documents are put into bounded *shards* with
-   the others on their prefix lists, and each also visits any other shard that those lists reach.
+3. Similar sets share one of their rarest shingles, their *prefix*. Documents form *teams* with the others on their
+   prefix lists, and each also visits any other team that those lists reach. Teams are cut into bounded *shards*.
 4. Where two shards meet, one is indexed and the other's documents search it by DivideSkip. The task returns link
    counts and a spanning forest, never the pairs. A huge group of near copies is many shards, and so many tasks.
+
+Counting links means that all shards of a team meet. Where only the components are wanted, each first meets just
+one, and the documents that this has connected need not meet again.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import list_array, offsets_of, owners_of, ranges, run_starts
@@ -53,40 +56,40 @@ class JoinSettings:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
 
-def jaccard_components(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def jaccard_components(
+    documents: DataFrame, settings: JoinSettings = JoinSettings(), *, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose sets of shingles reach the threshold, and follow the links.
 
     Words are whatever stands between ASCII white space, with A to Z in lower case. A text with fewer words than
     a shingle is one shingle. A text that is null or has no word has none, and links with nothing.
 
     Each document gives ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that its links lead to, its
-    own included) and ``n_links``, the number of other documents that it is similar to. A row that is repeated,
-    id and all, counts once. Rows without an id are left out.
+    own included) and, with ``count_links``, ``n_links``: the number of other documents that it is similar to. A
+    row that is repeated, id and all, counts once. Rows without an id are left out.
     """
     with temporary_tables(documents.sparkSession) as keep:
         profiles = _profiles(documents.where(F.col("doc_id").isNotNull()), settings)
         members = profiles.select("doc_id", "n_shingles", "twins").distinct()
         standing = _stand_ins(profiles)
-        links = materialize(_search(standing, settings))
-        roots = connected_components(links.selectExpr("node AS a", "root AS b"))
+        links = _all_links(standing, settings, count_links)
         outcomes = (
             standing.select("twins", "node", "members", "twins_link")
             .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(roots, "node", "left")
+            .join(_roots(links), "node", "left")
             .withColumn("links", F.expr("nvl(links, 0) + if(twins_link, members - 1, 0)"))
             .where("links > 0")
             .selectExpr("twins", "coalesce(root, node) AS root", "links")
         )
-        return keep(
-            members.join(materialize(outcomes), "twins", "left").selectExpr(
-                "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "nvl(links, 0) AS n_links"
-            )
+        components = members.join(materialize(outcomes), "twins", "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "nvl(links, 0) AS n_links"
         )
+        return keep(components if count_links else components.drop("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of the document with the smallest id in each of the ``jaccard_components``."""
-    firsts = jaccard_components(documents, settings).where("doc_id = component_id")
+    firsts = jaccard_components(documents, settings, count_links=False).where("doc_id = component_id")
     return one_row_per_document(documents.join(firsts, documents["doc_id"] == firsts["doc_id"], "left_semi"))
 
 
@@ -150,33 +153,76 @@ def _stand_ins(profiles: DataFrame) -> DataFrame:
     return materialize(linkable.groupBy("twins").agg(*alike).join(members, "twins"))
 
 
-def _visits(standing: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each ``node`` with its own ``shard`` and every ``other`` one that holds a node of its prefix lists."""
+def _all_links(standing: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """The result of ``_search`` for every pair of nodes, or else for enough of them to give the same components."""
     entries = standing.selectExpr("node", "n_shingles", "explode(prefix) AS shingle")
     heads = entries.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("nodes")).where("nodes > 1")
     entries = materialize(lookup_join(entries, heads.drop("nodes"), ["shingle"]))
+    teams = entries.groupBy("node").agg(F.min("head").alias("team"), F.max("n_shingles").alias("n_shingles"))
+    placed = _in_shards(teams.withColumn("is_connected", F.lit(False)), settings)
+    if count_links:
+        return _search(standing, _visits(entries, placed), settings)
+
+    to_first_shard = "explode(if(shard = xxhash64(team, 0L), sequence(1L, splits - 1), array(0L))) AS split"
+    visits = placed.where("splits > 1").selectExpr("*", to_first_shard).withColumn("other", F.xxhash64("team", "split"))
+    first_links = _search(standing, visits, settings)
+    placed = _in_shards(_connected_teams(placed, _roots(first_links), settings), settings)
+    return first_links.union(_search(standing, _visits(entries, placed), settings))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "root AS b"))
+
+
+def _splits(settings: JoinSettings) -> Column:
+    """The number of shards that some nodes fill."""
+    loads = F.count("*") / settings.shard_documents, F.sum("n_shingles") / settings.shard_shingles
+    return F.ceil(F.greatest(*loads)).alias("splits")
 
-    anchored = entries.groupBy("node").agg(F.min("head").alias("anchor"), F.max("n_shingles").alias("n_shingles"))
-    load = F.greatest(F.count("*") / settings.shard_documents, F.sum("n_shingles") / settings.shard_shingles)
-    splits = anchored.groupBy("anchor").agg(F.ceil(load).alias("splits"))
-    shard = "xxhash64(anchor, pmod(xxhash64(node), splits)) AS shard"
-    shards = lookup_join(anchored, splits, ["anchor"]).selectExpr("node", shard)
 
-    entries = materialize(entries.select("node", "shingle").join(shards, "node"))
-    reached = entries.selectExpr("shingle", "shard AS other").distinct()
-    return lookup_join(entries, reached, ["shingle"]).select("node", "shard", "other").distinct()
+def _in_shards(teams: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Give each node one ``shard`` of the ``splits`` of its team."""
+    sized = lookup_join(teams, teams.groupBy("team").agg(_splits(settings)), ["team"])
+    return materialize(sized.withColumn("shard", F.expr("xxhash64(team, pmod(xxhash64(node), splits))")))
+
+
+def _connected_teams(placed: DataFrame, roots: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Make a team of each component that is larger than a shard; all other nodes stay in theirs."""
+    rooted = placed.drop("splits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    large = rooted.groupBy("root").agg(_splits(settings)).where("splits > 1")
+    return lookup_join(rooted, large, ["root"], "left").selectExpr(
+        "node",
+        "n_shingles",
+        "splits IS NOT NULL AS is_connected",
+        "if(splits IS NULL, 'near ' || team, 'connected to ' || root) AS team",
+    )
+
+
+def _visits(entries: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each ``node`` with its own ``shard`` and every ``other`` one of the teams that are on its prefix lists."""
+    entries = materialize(entries.select("node", "shingle").join(placed, "node"))
+    reached = entries.selectExpr("shingle", "team AS host", "splits").distinct()
+    return (
+        lookup_join(entries.drop("splits"), reached, ["shingle"])
+        .where("team != host OR NOT is_connected")
+        .select("node", "shard", "host", "splits")
+        .distinct()
+        .selectExpr("*", "explode(sequence(0L, splits - 1)) AS split")
+        .withColumn("other", F.xxhash64("host", "split"))
+    )
 
 
-def _search(standing: DataFrame, settings: JoinSettings) -> DataFrame:
+def _search(standing: DataFrame, visits: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each meeting of shards, the nodes with ``links`` there, and the smallest node, ``root``, that these reach."""
-    visitors = standing.join(_visits(standing, settings), "node").selectExpr(
+    visitors = standing.join(visits.select("node", "shard", "other"), "node").selectExpr(
         "least(shard, other) AS indexed",
         "greatest(shard, other) AS asking",
         *("shard", "node", "n_shingles", "members", "shared"),
     )
     # A fixed task count keeps adaptive execution from merging partitions by their small input.
     meetings = visitors.repartition(task_count(standing.sparkSession), "indexed", "asking").groupBy("indexed", "asking")
-    return meetings.applyInArrow(lambda meeting: _links(meeting, settings), "node bigint, root bigint, links bigint")
+    schema = "node bigint, root bigint, links bigint"
+    return materialize(meetings.applyInArrow(lambda meeting: _links(meeting, settings), schema))
 
 
 def _links(meeting: pa.Table, settings: JoinSettings) -> pa.Table:
@@ -191,7 +237,7 @@ def _links(meeting: pa.Table, settings: JoinSettings) -> pa.Table:
     firsts = np.searchsorted(sizes[:indexed] * denominator, sizes * numerator)
     stops = np.minimum(np.searchsorted(sizes[:indexed] * numerator, sizes * denominator, "right"), np.arange(len(sets)))
     roots, links = nodes.copy(), np.zeros(len(sets), np.int64)
-    for asker in range(indexed if indexed < len(sets) else 0, len(sets)):
+    for asker in range(0 if meeting["indexed"][0] == meeting["asking"][0] else indexed, len(sets)):
         if numbers := range(firsts[asker], stops[asker]):
             needed = -(-(sizes + sizes[asker]) * numerator // (numerator + denominator))
             found, overlaps = index.search(sets[asker], int(needed[numbers.start]), numbers)

@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lossbook.llm import queries
+from lossbook.llm import near_duplicates, queries
 from lossbook.llm.corpus import read_table
 from lossbook.llm.divide_skip import InvertedLists
 from lossbook.llm.near_duplicates import JoinSettings, drop_near_duplicates, jaccard_components
@@ -76,6 +76,20 @@ def test_small_shards_and_blocks_lose_no_link(spark):
         assert values(jaccard_components(corpus(spark, hard_rows()), tiny)) == compared_pairwise(hard_rows(), 3, "0.8")
 
 
+def test_components_alone_are_the_same_from_far_fewer_meetings(spark, monkeypatch):
+    def counted(standing, visits, settings):
+        visit_counts.append(visits.count())
+        return search(standing, visits, settings)
+
+    visit_counts, search = [], near_duplicates._search
+    monkeypatch.setattr(near_duplicates, "_search", counted)
+    rows = hard_rows() + [document(1_000 + copy, edited(prose("crowd", 100), 1, copy)) for copy in range(300)]
+    found = jaccard_components(corpus(spark, rows), JoinSettings(shard_documents=4), count_links=False)
+    assert values(found) == [row[:3] for row in compared_pairwise(rows)]
+    jaccard_components(corpus(spark, rows), JoinSettings(shard_documents=4))
+    assert sum(visit_counts[:-1]) < visit_counts[-1] / 2
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [document(5, prose(1, 90)), document(3, edited(prose(1, 90), 1, 1)), *ODD_ROWS]
     documents = with_clashing_columns(corpus(spark, rows))
