@@ -14,6 +14,15 @@ from lossbook.schemas import MONEY
 # Variant types of JSON integers: those beyond 64 bits are parsed as long decimals.
 _INTEGER_TYPES = r"BIGINT|DECIMAL\((19|[23][0-9]),0\)"
 
+# Spark parses an integer of 39 digits or more as a double. This matches all that precedes the next one, and then it.
+_LONG_INTEGER = r"-?[1-9]\d{38,}+(?![.eE]|\s*:)"
+_UP_TO_LONG_INTEGER = rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_LONG_INTEGER})[-+.\deE]++)*+)({_LONG_INTEGER})'
+
+
+def quote_long_integers(text: Column) -> Column:
+    """JSON text with the integers that are too long for a variant turned into strings, which keep their digits."""
+    return F.when(text.rlike(r"\d{39}"), F.regexp_replace(text, _UP_TO_LONG_INTEGER, '$1"$2"')).otherwise(text)
+
 
 def member(value: Column | str, path: str) -> Column:
     """What an object holds under a dotted, case-sensitive path; null if missing or JSON null."""

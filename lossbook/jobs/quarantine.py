@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import MONEY_COLUMNS, totals
 from lossbook.operators.families import known_numbers
-from lossbook.session import map_concurrently
+from lossbook.operators.skew import hot_keys, salted_lookup
+from lossbook.session import map_concurrently, materialize, run_concurrently, temporary_tables
 from lossbook.sources.tables import Tables
 from lossbook.stores.commits import CommitFolder, write_dataset
 
@@ -28,7 +29,7 @@ def quarantine_facts(tables: Tables, output: str) -> DataFrame:
     """
     known = known_numbers(tables["group_control"])
     spark = known.sparkSession
-    with CommitFolder(spark, output).commit("quarantine", snapshot=True) as path:
+    with temporary_tables(spark), CommitFolder(spark, output).commit("quarantine", snapshot=True) as path:
         written = map_concurrently(spark, lambda name: _split(tables[name], name, known, path), _LAST_CHECK)
     rows = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), written)
     return rows.groupBy("source_table", "verdict").agg(
@@ -39,8 +40,13 @@ def quarantine_facts(tables: Tables, output: str) -> DataFrame:
 def _split(facts: DataFrame, name: str, known: DataFrame, commit_path: str) -> DataFrame:
     # Unknown numbers are far fewer than known ones. Once they are a table, Spark sees its size and
     # can as a rule broadcast it, so that the fact rows are not shuffled at all.
-    numbers = facts.groupBy("grpnum").count().where("grpnum IS NOT NULL")
-    unlisted = write_dataset(numbers.join(known, "grpnum", "left_anti"), commit_path, f"{name}_unlisted")
+    numbers = materialize(facts.groupBy("grpnum").count())
+    unknown = numbers.where("grpnum IS NOT NULL").join(known, "grpnum", "left_anti")
+    unlisted, hot = run_concurrently(
+        facts.sparkSession,
+        lambda: write_dataset(unknown, commit_path, f"{name}_unlisted"),
+        lambda: materialize(hot_keys(numbers, "grpnum", weight="count")),
+    )
 
     column, missing = _LAST_CHECK[name]
     verdict = f"""
@@ -51,7 +57,7 @@ def _split(facts: DataFrame, name: str, known: DataFrame, commit_path: str) -> D
              ELSE 'usable'
         END
     """
-    sorted_out = facts.join(unlisted, "grpnum", "left").selectExpr(
+    sorted_out = salted_lookup(facts, unlisted, "grpnum", hot, "left").selectExpr(
         *facts.columns, f"{verdict} AS verdict", "if(verdict = 'usable', 'usable', 'quarantine') AS zone"
     )
     path = f"{commit_path}/{name}"

@@ -21,7 +21,7 @@ _ORDINARY_SPREAD = 0.3
 
 # Circles of peers, from the widest to the narrowest: the columns that they share, the share at either end that their
 # spread leaves out, and how many peers it takes to count as much as all wider circles.
-_PEER_CIRCLES = (([], 0.1, 5), ([], 0.05, 30), (["lob"], 0.05, 30), (["lob", "size_band"], 0.05, 30))
+_PEER_CIRCLES = (([], 0.1, 10), ([], 0.05, 30), (["lob"], 0.05, 30), (["lob", "size_band"], 0.05, 30))
 # Peers that all move alike must not make a change of a few percent look extreme.
 _MIN_SPREAD = 0.1
 

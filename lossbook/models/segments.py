@@ -1,7 +1,7 @@
 """Segments of groups that use a line's benefits in a similar mix.
 
 This is k-means with all lines fitted in the same passes. Mixes stay sparse, and the centres are a
-table with one row per line, which Spark broadcasts while it is small.
+table with one row per line. It is broadcast if it has few shares; otherwise each line is salted.
 """
 
 from __future__ import annotations
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.amounts import totals
 from lossbook.operators.families import with_values
-from lossbook.session import materialize, materialize_and_measure
+from lossbook.operators.skew import hot_keys, salted_join
+from lossbook.session import materialize_and_measure
+
+MAX_BROADCAST_SHARES = 200_000
 
 # The squared distance from a mix to a centre, less the part that is the same for every centre.
 _REMOTENESS = """
     centre.offset - 2 * aggregate(mix, 0D, (sum, use) -> sum + use.share * coalesce(centre.shares[use.benefit], 0))
 """
+_NEAREST = f"array_min(transform(centres, centre -> struct({_REMOTENESS}, centre.segment))).segment"
 
 
 def benefit_mix_segments(
@@ -31,10 +35,12 @@ def benefit_mix_segments(
     No assignment can come twice before that, so the passes need no limit.
     """
     mixes, overall = materialize_and_measure(_mixes(utilization, min_uses), squares=F.sum("squares"))
-    centres, previous_distance = materialize(_first_centres(mixes, segments)), math.inf
+    shares = F.expr("coalesce(sum(aggregate(centres, 0L, (sum, centre) -> sum + size(centre.shares))), 0)")
+    centres, fit = materialize_and_measure(_first_centres(mixes, segments), shares=shares)
+    previous_distance = math.inf
     while True:
-        assigned = _assign(mixes, centres)
-        centres, fit = materialize_and_measure(_mean_mixes(assigned), explained=F.sum("explained"))
+        assigned = _with_centres(mixes, centres, fit["shares"]).selectExpr(*mixes.columns, f"{_NEAREST} AS segment")
+        centres, fit = materialize_and_measure(_mean_mixes(assigned), explained=F.sum("explained"), shares=shares)
         distance = (overall["squares"] or 0) - (fit["explained"] or 0)
         if distance >= (1 - min_gain) * previous_distance or distance <= 0:
             break
@@ -42,7 +48,7 @@ def benefit_mix_segments(
 
     own_centre = "filter(centres, centre -> centre.segment = segment)[0]"
     return (
-        assigned.join(centres, "lob")
+        _with_centres(assigned, centres, fit["shares"])
         .selectExpr("*", f"{own_centre} AS centre")
         .selectExpr("grpnum", "lob", "utilization", "segment", f"greatest(squares + {_REMOTENESS}, 0) AS distance")
     )
@@ -72,9 +78,10 @@ def _first_centres(mixes: DataFrame, segments: int) -> DataFrame:
     return shares.where(F.col("segment") < segments).groupBy("lob").agg(F.expr(f"collect_list({centre}) AS centres"))
 
 
-def _assign(mixes: DataFrame, centres: DataFrame) -> DataFrame:
-    nearest = f"array_min(transform(centres, centre -> struct({_REMOTENESS}, centre.segment))).segment"
-    return mixes.join(centres, "lob").selectExpr(*mixes.columns, f"{nearest} AS segment")
+def _with_centres(mixes: DataFrame, centres: DataFrame, share_count: int) -> DataFrame:
+    if share_count <= MAX_BROADCAST_SHARES:
+        return mixes.join(F.broadcast(centres), "lob")
+    return salted_join(mixes, centres, ["lob"], hot_keys(mixes, "lob"))
 
 
 def _mean_mixes(assigned: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.session import materialize_and_measure, task_count
+from lossbook.session import materialize, materialize_and_measure, task_count
 
 ROWS_PER_SALT = 500
 MAX_HOT_KEYS = 10_000
@@ -82,6 +82,12 @@ def salted_join(
     return left.repartition(tasks, *tile).join(right, tile).drop("_left_salt", "_right_salt")
 
 
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
+    """Join raw rows to narrow ones that Spark broadcasts while they are few. If it shuffles, hot keys are dealt out."""
+    rows, copies = _deal_out(rows, lookup, key, hot, "_salt")
+    return rows.join(materialize(copies), [key, "_salt"], how).drop("_salt")
+
+
 def _deal_out(rows: DataFrame, partners: DataFrame, key: str, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each row one salt of its key, and copy each partner to all of them.
 

@@ -103,14 +103,12 @@ class Book:
 
     def narrowed_to(self, checked: DataFrame) -> Book:
         """A book that gives these requests the same reports, and totals only their families and years."""
-        if self._stored:
-            return self
         numbers = requested_numbers(checked, list(_DEMAND)).groupBy("grpnum").agg(*_demands())
         return self.covering(lookup_join(self.tables["group_control"], numbers, ["grpnum"]))
 
     def covering(self, demand: DataFrame) -> Book:
         """A book for rows that each want some sections and a ``PERIOD`` of a ``grpuid``, as a plan's coverage does."""
-        return _NarrowedBook(self, demand)
+        return self if self._stored else _NarrowedBook(self, demand)
 
     def as_far_as_readable(self, checked: DataFrame) -> Book:
         """As ``narrowed_to``, after trying the tables that the requests need. The others are never opened."""

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.functions.json_values import quote_long_integers
 from lossbook.session import materialize, session_settings, spread
 
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
@@ -69,17 +70,18 @@ def decode_files(files: DataFrame) -> DataFrame:
     return decoded.withColumn("undecoded", F.when(F.isnull("payload"), F.col("content"))).drop("content")
 
 
-def with_document(files: DataFrame) -> DataFrame:
+def with_document(files: DataFrame, integers_are_text: bool = False) -> DataFrame:
     """Add ``document``: the ``payload`` as a variant, or null unless all of it is strictly valid JSON.
 
     Spark's parser stops after the first value and overlooks whatever follows. The payload is
     therefore parsed inside a list that ends in its own hash: the hash is the second element only
-    if the payload is exactly one value.
+    if the payload is exactly one value. Where ``integers_are_text``, those of any length keep their digits.
 
     JSON allows a key to be repeated, the last one counting. Spark accepts that only through a
     setting. In a session without it, the files are parsed at once, with the setting on for that long.
     """
-    sealed = "try_parse_json('[' || payload || ',' || xxhash64(payload) || ']')"
+    text = quote_long_integers(F.col("payload")) if integers_are_text else F.col("payload")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.expr("',' || xxhash64(payload) || ']'")))
     is_whole = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload)"
     spark = files.sparkSession
     can_wait = spark.conf.get(_REPEATED_KEYS).lower() == "true"
@@ -87,7 +89,7 @@ def with_document(files: DataFrame) -> DataFrame:
         # A generator parses each file once; a plain column would be parsed again by every filter on it.
         parsed = (
             spread(files)
-            .selectExpr("*", f"explode(array({sealed})) AS _sealed")
+            .withColumn("_sealed", F.explode(F.array(sealed)))
             .selectExpr("* EXCEPT (_sealed)", f"if({is_whole}, variant_get(_sealed, '$[0]'), NULL) AS document")
         )
         return parsed if can_wait else materialize(parsed)

@@ -40,6 +40,6 @@ def _decode(configs: DataFrame) -> DataFrame:
         number & start & end, F.array("document")
     )
     refusal = F.when(F.isnull("document"), "bad_json").when(requests.isNull(), "no_request")
-    return with_document(configs).withColumns(
+    return with_document(configs, integers_are_text=True).withColumns(
         {"has_config": config.isNotNull(), "requests": requests, "refusal": refusal}
     )

@@ -57,4 +57,4 @@ def _decode(uploads: DataFrame) -> DataFrame:
         .when(F.isnull("document"), "bad_json")
         .when(requests.isNull(), "no_batch_list")
     )
-    return with_document(uploads).withColumns({"requests": requests, "refusal": refusal})
+    return with_document(uploads, integers_are_text=True).withColumns({"requests": requests, "refusal": refusal})

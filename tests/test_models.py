@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook.models import queries
+from lossbook.models import queries, segments
 from lossbook.models.anomalies import unusual_experience
 from lossbook.models.credibility import credibility_loss_ratios
 from lossbook.models.relativities import group_relativities
@@ -189,7 +189,9 @@ def test_segments_explain_most_of_the_variety_in_mixes(spark, sample_folder):
     assert segment_distances(spark, sample_folder) < 0.45
 
 
-def test_segments_of_odd_rows(spark, odd_folder):
+@pytest.mark.parametrize("max_broadcast_shares", [0, 10**6])
+def test_segments_of_odd_rows(spark, odd_folder, monkeypatch, max_broadcast_shares):
+    monkeypatch.setattr(segments, "MAX_BROADCAST_SHARES", max_broadcast_shares)
     assert segment_distances(spark, odd_folder) < 1
 
 

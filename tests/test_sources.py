@@ -174,3 +174,13 @@ def test_repeated_keys_need_no_lasting_change_to_the_session(spark):
     with session_settings(spark, {setting: "false"}):
         assert values(read_batch_requests(frame(spark, "batch_uploads", [upload])), "title") == ["last"]
         assert spark.conf.get(setting) == "false"
+
+
+def test_an_integer_of_any_length_reads_as_its_digits(spark):
+    long = "9" * 39
+    numbers = f'[{long[1:]}, {long}, -{long}0, {long}.5, 0.{long}, "\\" {long}", true]'
+    padding = '{"grpnums": [1, "2"]}, ' * 20_000
+    payloads = [f'{{"x": [{padding} 0], "batchdata": [{{"grpnums": {numbers}}}]}}', f'{{"batchdata": [{{{long}: 1}}]}}']
+    uploads = frame(spark, "batch_uploads", [{"file_name": "a.json", "payload": payload} for payload in payloads])
+    expected = [long[1:], long, f"-{long}0", None, None, f'" {long}', None]
+    assert values(read_batch_requests(uploads), "grpnums") == [expected]
