@@ -1,4 +1,4 @@
-"""The built-in catalogue of licences: the texts of the short ones, standard headers and one-line notices.
+"""The built-in catalogue of licences: short texts, standard headers, one-line notices and the digests of long texts.
 
 Licences go by their SPDX identifiers.
 """
@@ -10,6 +10,23 @@ from collections.abc import Iterator
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The digests that ``catalogue_of`` gives for the full texts of long licences, as Debian ships them.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
+    "Artistic-1.0-Perl": "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2",
+    "CC0-1.0": "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
+    "GFDL-1.2": "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de",
+    "GFDL-1.3": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
+    "GPL-1.0": "38f7ffedf6f90ecfd8a9f9648f3ca219851d401ab9649e1ed23dcf53a728ad27",
+    "GPL-2.0": "6b0593b5fafa9ab7a6f7dbaabdb9ef339a4011dafc15d1a157cd626b5adac273",
+    "GPL-3.0": "8523271614e4d44f9d07d2cd76ea44c9932a986c326af4d9590f3bd99a04cb84",
+    "LGPL-2.0": "9cdf0399447b3e7196a53dc634bf3f36696863cf57f3cd9f9a9b670303c84449",
+    "LGPL-2.1": "3267c2d9493182be7168d4cba359fd9bd1b31d3103be70178c01558186f9bcab",
+    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
+    "MPL-1.1": "a7dad95978f506c642d3935585e0a33d63e1b2284ee8a87044178d7029154dc4",
+    "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
+}
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit

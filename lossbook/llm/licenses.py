@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.llm.license_texts import ALL_RIGHTS_RESERVED, known_texts
+from lossbook.llm.license_texts import ALL_RIGHTS_RESERVED, LONG_TEXT_DIGESTS, known_texts
 from lossbook.session import materialize
 
 SCOPES = ("text", "paragraph", "line")
@@ -51,10 +51,19 @@ _COPYRIGHT_LINE = (
 _RESERVATION = "allrightsreserved"
 
 
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """The ``digest`` of each ``text`` that stands for a ``license_id``. Rows that lack either are left out."""
+    canonical = _canonical(texts, "license_id").select("license_id", _joined(F.col("lines")).alias("piece"))
+    return canonical.select("license_id", _digest("piece")).dropna()
+
+
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """The ``license_id`` and ``text`` of common licences and notices. Add rows to it to know more of them."""
-    license_ids, texts = zip(*known_texts())
-    return spark.createDataFrame(pa.table({"license_id": license_ids, "text": texts}))
+    """The catalogue of common licences and notices. Unite it with a ``catalogue_of`` your own to know more."""
+    texts, digests = (
+        spark.createDataFrame(pa.table(list(map(list, zip(*pairs))), ["license_id", name]))
+        for name, pairs in (("text", known_texts()), ("digest", LONG_TEXT_DIGESTS.items()))
+    )
+    return catalogue_of(texts).union(digests)
 
 
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -66,8 +75,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     a match has nulls there. So has a text that is null or has no letter or digit, and it has no digest either.
     """
     catalogue = builtin_catalogue(documents.sparkSession) if catalogue is None else catalogue
-    known = _canonical(catalogue, "license_id").select("license_id", _joined(F.col("lines")).alias("piece"))
-    known = materialize(known.select("license_id", _digest("piece")).dropna().distinct().hint("rebalance"))
+    known = materialize(catalogue.select("license_id", "digest").distinct().hint("rebalance"))
 
     parts = F.array(F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n+"))
     pieces = (

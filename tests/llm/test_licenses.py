@@ -1,17 +1,21 @@
 """Licences are found in any dress, and nothing else is."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from lossbook.llm import queries
 from lossbook.llm.corpus import read_table
 from lossbook.llm.license_texts import ALL_RIGHTS_RESERVED, MIT, known_texts
-from lossbook.llm.licenses import scan_licenses
+from lossbook.llm.licenses import catalogue_of, scan_licenses
 from tests.llm import support
 from tests.llm.support import ODD_ROWS, corpus, document, prose, with_clashing_columns
 from tests.support import values
 
 # The copyright holders are made up for the tests.
 CLAIM = "Copyright (c) 2019-2024 Ada Example <ada@example.org>"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def scanned(spark, texts, catalogue=None):
@@ -48,9 +52,16 @@ def test_every_known_text_stands_for_its_own_licence(spark):
     assert [found[:2] for found in scanned(spark, texts)] == [(license_id, "text") for license_id in license_ids]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="This system has no folder of common licences.")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    found = scanned(spark, [textwrap.indent((SYSTEM_LICENSES / name).read_text(), "# ") for name in files])
+    assert [row[:2] for row in found] == [(license_id, "text") for license_id in files.values()]
+
+
 def test_a_catalogue_of_ones_own_with_odd_rows(spark):
     rows = [("B", "Do as you please."), *[("A", "do as you please")] * 2, ("C", None), ("D", "..."), (None, "x")]
-    catalogue = with_clashing_columns(spark.createDataFrame(rows, "license_id string, text string"))
+    catalogue = catalogue_of(with_clashing_columns(spark.createDataFrame(rows, "license_id string, text string")))
     found = scanned(spark, ["DO AS YOU PLEASE!", "", "x", MIT], catalogue)
     assert found == [("A", "text", ["A", "B"])] + [(None, None, [])] * 3
 
