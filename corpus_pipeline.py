@@ -15,7 +15,7 @@ from lossbook.llm.mixing import mix_documents
 from lossbook.llm.near_duplicates import drop_near_duplicates
 from lossbook.llm.recipes import STANDARD_RECIPE
 from lossbook.llm.toxicity import drop_toxic, train_toxicity
-from lossbook.session import temporary_tables
+from lossbook.session import materialize, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next."""
+    *filters, last_stage = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with temporary_tables(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    with temporary_tables(spark) as keep:
+        for stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(last_stage(spark, docs, sf_dir))

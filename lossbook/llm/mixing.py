@@ -4,6 +4,8 @@ Documents hang in a tree of domain, language and source. A budget of tokens flow
 weights, but no node takes more than its documents can supply in the allowed epochs. What a node cannot take goes to
 its siblings, and passes to its parent's siblings only if they are all full. Each leaf then fills its budget from
 the start of an endless sequence of epochs, each of which is a seeded shuffle of its documents.
+
+No task sees all documents of a leaf. The children of one node do meet in a task, as one row each.
 """
 
 from __future__ import annotations
@@ -102,7 +104,8 @@ def leaf_budgets(documents: DataFrame, recipe: Recipe, tokens: Column | None = N
 def _sized(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     domain = _look_up("source", recipe.domains, recipe.other_domain).alias("domain")
-    facts = F.struct(tokens.cast("bigint").alias("n_tokens"), domain, "lang", "source")
+    names = (F.col(level).cast("string").alias(level) for level in LEVELS[1:])
+    facts = F.struct(tokens.cast("bigint").alias("n_tokens"), domain, *names)
     once = documents.where(F.col("doc_id").isNotNull()).select("doc_id", facts.alias("facts")).groupBy("doc_id")
     sized = once.agg(F.max("facts").alias("facts")).select("doc_id", "facts.*").where("n_tokens > 0")
     return sized.withColumn("leaf", _node(len(LEVELS)))
@@ -164,7 +167,7 @@ def _prefix_of_last_epoch(placed: DataFrame) -> DataFrame:
 
 def _node(depth: int) -> Column:
     """The path from the root to a row's node. It is an array, so that nulls in it match each other."""
-    return F.slice(F.array(*(F.col(level).cast("string") for level in LEVELS)), 1, depth)
+    return F.slice(F.array(*LEVELS), 1, depth)
 
 
 def _shuffle_key(recipe: Recipe, epoch: str) -> Column:

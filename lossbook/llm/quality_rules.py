@@ -36,7 +36,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     * ``n_dup_lines``: lines that have a word and equal an earlier line;
     * ``n_repeat_words``: words in a window of three that occurs twice or more, its first occurrence included.
     """
-    texts = documents.selectExpr("doc_id", "lang", "source", "coalesce(string(text), '') AS text")
+    texts = documents.selectExpr("doc_id", "string(lang)", "string(source)", "coalesce(string(text), '') AS text")
     split = texts.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0),
@@ -72,9 +72,8 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     counted = materialize(text_statistics(documents)).withColumn("base_failed", is_short | is_repetitive)
     features = [F.when(~F.col("base_failed"), feature) for feature in _features()]
-    group = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
     is_near = F.col("distance") <= chi_square_quantile(1 - rules.false_alarm_rate, len(features))
-    return robust_distances(counted, group, features, rules.covariance).select(
+    return robust_distances(counted, F.array("lang", "source"), features, rules.covariance).select(
         *counted.columns, F.coalesce(is_near, F.lit(False)).alias("kept"), F.sqrt("distance").alias("distance")
     )
 

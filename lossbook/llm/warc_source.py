@@ -4,8 +4,8 @@ A row is a record. Columns that the schema leaves out cost nothing, and any furt
 stands for the header of that name: ``warc_ip_address`` is ``WARC-IP-Address``. Predicates on header columns are
 decided before the record's block is touched.
 
-Options: ``split_bytes``, the input of one reading task; ``push_filters``, which needs the session setting
-``spark.sql.python.filterPushdown.enabled``; for writing, ``compression`` (``gzip`` or ``none``) and ``file_bytes``.
+Options: ``split_bytes``, the input of one reading task; for writing, ``compression`` (``gzip`` or ``none``) and
+``file_bytes``. Leave ``push_filters`` to ``read_warc``, which keeps one scan's filters from reaching the next.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import itertools
 import operator
 import os
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -22,7 +23,7 @@ from io import BufferedReader
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
@@ -258,4 +259,6 @@ def _integer(text: str | None) -> int | None:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+    """PyArrow's file system and path for a path as Spark spells it."""
+    path = re.sub("^s3[an]:", "s3:", re.sub("^file:(//)?", "", path))
+    return FileSystem.from_uri(path) if "://" in path else (LocalFileSystem(), os.path.abspath(path))
