@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -121,6 +122,24 @@ def assert_same_rows(actual, expected):
         assert found == wanted or all(map(_is_close, found, wanted)), f"{found} instead of {wanted}"
 
 
+def computed_ahead(request, queries):
+    """For a module's fixture: the rows of its selected queries by folder and name, a few running at a time.
+
+    On small tables one query alone leaves most cores idle.
+    """
+
+    def compute(folder, name):
+        return records(queries[name](spark, folder))
+
+    spark = request.getfixturevalue("spark")
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own if request.fixturename in item.fixturenames]
+    cases = [(request.getfixturevalue(params["folder"]), params["name"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def rows_scanned(result):
     """Run a query, and count the rows that its file scans return."""
 
