@@ -31,8 +31,12 @@ from lossbook.llm.words import CHUNK_BYTES, Words
 from lossbook.session import materialize, materialize_and_measure, session_settings, task_count
 
 WORDS_PER_PARTITION = 1_000_000
-# Each step is stored before the next begins, so its shuffle files can go at once.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Each step is stored before the next begins, so its shuffle files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task works on one block at a time, and a larger batch would only wait in memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES),
+}
 
 
 class Block(NamedTuple):
@@ -79,7 +83,8 @@ def store_blocks(documents: DataFrame, split: Callable[[pa.Array], Words], block
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text())
     schema = "doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, codes binary"
     blocks = map_chunks(texts, to_block, schema, block_bytes).withColumn("block", F.monotonically_increasing_id())
-    table, total = materialize_and_measure(blocks, words=F.expr("sum(aggregate(lengths, 0L, (sum, n) -> sum + n))"))
+    with session_settings(documents.sparkSession, _STEP_SETTINGS):
+        table, total = materialize_and_measure(blocks, words=F.expr("sum(aggregate(lengths, 0L, (sum, n) -> sum + n))"))
     return Blocks(table, total["words"] or 0)
 
 
@@ -99,7 +104,7 @@ def count_ngrams(blocks: Blocks, ngrams_of: NgramsOf, min_count: int = 1) -> Cou
     spark = blocks.table.sparkSession
     partitions = max(task_count(spark), -(-blocks.word_count // WORDS_PER_PARTITION))
     by_partition = _explode(blocks, ngrams_of, partitions).groupBy("part")
-    with session_settings(spark, _RELEASE_SHUFFLES):
+    with session_settings(spark, _STEP_SETTINGS):
         table = materialize(by_partition.applyInArrow(totals, "part bigint, hashes binary, counts binary"))
     return CountTable(table, ngrams_of, partitions)
 
@@ -162,7 +167,7 @@ def _join(blocks: Blocks, counted: CountTable) -> DataFrame:
 
     exploded = _explode(blocks, counted.ngrams_of, counted.partitions).drop("counts")
     by_partition = exploded.groupBy("part").cogroup(counted.table.groupBy("part"))
-    with session_settings(exploded.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(exploded.sparkSession, _STEP_SETTINGS):
         return materialize(by_partition.applyInArrow(look_up, "block bigint, part bigint, counts binary"))
 
 

@@ -93,7 +93,8 @@ def cover_with_windows(lengths: np.ndarray, width: int, stride: int) -> Windows:
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of whole texts of about ``chunk_bytes``, which bound a task's working memory."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW
-    starts = run_starts(offsets_of(sizes)[:-1] // chunk_bytes).tolist()
+    """Even slices of whole texts of about ``chunk_bytes``, which bound a task's working memory."""
+    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW)
+    count = max(1, round(offsets[-1] / chunk_bytes))
+    starts = run_starts(offsets[:-1] * count // max(offsets[-1], 1)).tolist()
     return itertools.starmap(slice, itertools.pairwise([*starts, len(texts)]))
