@@ -51,7 +51,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: Weights
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text, ``lang_pred``, and its probability, ``score``."""
         data, lengths = _spaced_bytes(texts)
         width = self.settings.window
@@ -127,7 +127,7 @@ def train_language_id(documents: DataFrame, settings: LanguageSettings = Languag
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Judge every byte of every text, in the scan and without a shuffle.
+    """Read every byte of every text, in the scan and without a shuffle.
 
     Each row, repeated or not, gives ``doc_id``, ``lang_pred`` and its ``score`` from 0 to 1. Of equally likely
     languages the first in the alphabet wins. A text that is null or has no letter is ``und``, with score 0.
@@ -145,7 +145,7 @@ def keep_identified(
 
 
 def _verdict(model: LanguageModel) -> Column:
-    return from_text(model.judge, "lang_pred string, score double")
+    return from_text(model.predict, "lang_pred string, score double")
 
 
 def fit(texts: pa.Array, labels: np.ndarray, stands_for: np.ndarray, settings: LanguageSettings) -> LanguageModel:

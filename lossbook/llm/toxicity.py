@@ -22,10 +22,19 @@ from lossbook.llm.arrays import offsets_of, owners_of, ranges, run_starts
 from lossbook.llm.corpus import from_text, valid_text
 from lossbook.llm.recurrent import backward, forward, initial_weights
 from lossbook.llm.training import Adam, SampleBound, Weights, balanced_batch, sigmoid, training_sample
-from lossbook.llm.words import Words, cover_with_windows, ngram_hashes, plain_words
+from lossbook.llm.words import (
+    Words,
+    chunks,
+    cover_with_windows,
+    ngram_hashes,
+    plain_words,
+    spaced_words,
+    trailing_hashes,
+)
 
 THRESHOLD = 0.5
 _WINDOWS_PER_PASS = 512
+_SHINGLE = 5
 
 
 @dataclass(frozen=True)
@@ -87,7 +96,7 @@ class ToxicityModel:
     known_ngrams: np.ndarray
     weights: Weights
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array) -> pa.StructArray:
         """The ``score`` of each text, its ``n_windows``, and the word at which the worst of them starts."""
         words = plain_words(texts)
         windows = cover_with_windows(words.lengths, self.settings.window, self.settings.stride)
@@ -132,8 +141,8 @@ def train_toxicity(
     labelled = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("label"))
     texts = documents.select("doc_id", valid_text())
     sample = training_sample(texts, labelled, F.octet_length("text"), settings.sample, settings.seed)
-    distinct = sample.group_by(["text", "label"], use_threads=False).aggregate([])
-    return fit(distinct["text"].combine_chunks(), distinct["label"].to_numpy(), settings)
+    sample = _without_copies(sample)
+    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -154,7 +163,17 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _verdict(model: ToxicityModel) -> Column:
-    return from_text(model.judge, "score double, n_windows bigint, worst_start bigint")
+    return from_text(model.predict, "score double, n_windows bigint, worst_start bigint")
+
+
+def _without_copies(sample: pa.Table) -> pa.Table:
+    """Many copies would make every word of their text look like evidence. Most share their smallest shingle hash."""
+    texts, smallest = sample["text"].combine_chunks(), []
+    for words in (spaced_words(texts[rows]) for rows in chunks(texts)):
+        shingles = np.split(trailing_hashes(words.hashes(), words.lengths, _SHINGLE), offsets_of(words.lengths)[1:-1])
+        smallest += [own[min(len(own), _SHINGLE) - 1 :].min(initial=2**64 - 1) for own in shingles]
+    last_rows = {kind: row for row, kind in enumerate(zip(smallest, sample["label"].to_pylist()))}
+    return sample.take(pa.array(sorted(last_rows.values()), pa.int64()))
 
 
 def fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:

@@ -4,14 +4,16 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lossbook.llm import queries
 from lossbook.llm.corpus import read_table
 from lossbook.llm.recurrent import backward, forward, initial_weights
 from lossbook.llm.toxicity import ToxicitySettings, drop_toxic, score_toxicity, train_toxicity
+from lossbook.llm.words import plain_words
 from tests.llm import support
-from tests.llm.support import ODD_ROWS, corpus, document, prose, with_clashing_columns
+from tests.llm.support import ODD_ROWS, corpus, document, edited, prose, with_clashing_columns
 from tests.support import records, values
 
 # These insults are made up for the tests.
@@ -71,6 +73,14 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert values(drop_toxic(documents, model)) == values(documents.where("doc_id IS DISTINCT FROM 505"))
 
 
+def test_many_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
+    shared = prose("shared", 150, "de")
+    rows = [*map(example, range(200)), *(document(n, f"{edited(shared, 1, n)} zorbak") for n in range(200, 1_200, 5))]
+    labels = spark.createDataFrame([(row[0], int(row[0] % 5 == 0)) for row in rows], LABEL)
+    model = train_toxicity(corpus(spark, rows), labels, ToxicitySettings(vocabulary_size=len(INSULTS), steps=1))
+    assert set(model.known_words) == set(plain_words(pa.array(INSULTS)).hashes())
+
+
 def test_bytes_that_are_no_text_do_no_harm(spark, model):
     assert values(
         score_toxicity(spark.sql("SELECT 1L AS doc_id, string(x'61ff20c3') AS text"), model), "predicted"
