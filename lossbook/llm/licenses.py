@@ -41,12 +41,12 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A line that claims a copyright, up to any reservation of rights. In a wrapped licence, a line may also begin with
-# the word, but then one of the listed words follows.
+# A line that claims a copyright, up to any reservation of rights, or only the first sentence of a very long line. In
+# a wrapped licence a line may also begin with the word, but then one of the listed words follows.
 _COPYRIGHT_LINE = (
     r"(?md)^[^\p{L}\p{N}\n(©]*+(?:©|\(c\) *\d{4}|copyright\b[ :]*+"
     r"(?!(?:notices?|holders?|owners?|licen[cs]es?|laws?|statements?|interest|and|or|in|on|to)\b)[^\s.,;])"
-    r".*?(?=all rights reserved|$)"
+    r"(?:.{0,200}?(?=all rights reserved|$)|.{0,200}?\. )"
 )
 _RESERVATION = "allrightsreserved"
 

@@ -29,6 +29,7 @@ def test_a_licence_is_the_same_in_any_dress(spark):
         f"MIT License\r\n\r\n{CLAIM}\r\n© Bo Sample\r\n\r\n{MIT}",
         f"# Copyright The Example Authors. All rights reserved.\n{MIT.upper()}",
         f"(C) 1999 Ada Example\nAll Rights Reserved\n{MIT}",
+        " ".join(f"{CLAIM}. {MIT}".split()),
         MIT.replace("sublicense", "sub-licence").replace('"', "“").replace("HOLDERS", "OWNERS").replace(" and ", " & "),
     ]
     assert scanned(spark, wrapped + dressed) == [("MIT", "text", ["MIT"])] * len(wrapped + dressed)
