@@ -60,7 +60,7 @@ def robust_distances(
         points = located.drop("row").dropna().withColumn("group", F.expr("explode(array(group, slice(group, 1, 0)))"))
         raw = _concentrate(points, space, settings)
         estimates = keep(space.factorized(_blend(_refit(points, raw, space, settings), space, settings)))
-    return space.measured(located.join(estimates, "group", "left")).select("row.*", "distance")
+    return space.measured(_with_estimates(located, estimates, "left")).select("row.*", "distance")
 
 
 def chi_square_cdf(value: float, dimensions: int) -> float:
@@ -113,6 +113,15 @@ class _Space:
         return rows.selectExpr("*", " + ".join(f"z{i} * z{i}" for i in self.axes) + " AS distance")
 
 
+def _with_estimates(points: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
+    """Spark broadcasts stored estimates while they are small, and else splits the join of a large group.
+
+    It would not split a join whose partitions the next aggregate can reuse, so the key is the group's text.
+    """
+    points, estimates = (rows.withColumn("group_text", F.to_json("group")) for rows in (points, estimates))
+    return points.drop("group").join(estimates, "group_text", how)
+
+
 def _starts(points: DataFrame, space: _Space) -> DataFrame:
     """The classical estimate, and a ball around the medians, which a cluster of outliers cannot draw away."""
     classical = space.estimated(points.groupBy("group").agg(*space.moment_sums()), "group").drop("n")
@@ -142,7 +151,7 @@ def _concentrate(points: DataFrame, space: _Space, settings: CovarianceSettings)
 def _step(points: DataFrame, estimates: DataFrame, space: _Space, support: float) -> DataFrame:
     """Estimate again from the nearest rows. The ring in which they end counts in part, so ties are shared."""
     keys = ["group", "start", "previous"]
-    measured = space.measured(points.join(estimates.withColumn("previous", F.col("log_determinant")), "group"))
+    measured = space.measured(_with_estimates(points, estimates.withColumn("previous", F.col("log_determinant"))))
     ring = F.floor(F.log2(F.col("distance") + 1) * _RINGS_PER_DOUBLING).alias("ring")
     rings = measured.groupBy(*keys, ring).agg(*space.moment_sums())
     whole = Window.partitionBy(*keys)
@@ -154,7 +163,8 @@ def _step(points: DataFrame, estimates: DataFrame, space: _Space, support: float
 
 def _refit(points: DataFrame, raw: DataFrame, space: _Space, settings: CovarianceSettings) -> DataFrame:
     """The reweighted estimate, which wins back the ordinary rows that the MCD left out."""
-    measured = space.measured(points.join(materialize(space.factorized(space.widened(raw, settings.support))), "group"))
+    consistent = materialize(space.factorized(space.widened(raw, settings.support)))
+    measured = space.measured(_with_estimates(points, consistent))
     is_ordinary = F.col("distance") <= chi_square_quantile(_ORDINARY_SHARE, len(space.axes))
     sums = materialize(measured.groupBy("group", is_ordinary.alias("is_ordinary")).agg(*space.moment_sums()))
     return space.widened(space.estimated(sums.where("is_ordinary"), "group"), _ORDINARY_SHARE)
