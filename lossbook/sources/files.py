@@ -15,6 +15,8 @@ from lossbook.session import materialize, session_settings, spread
 
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+# Shredding would store an integer as a decimal where its neighbours are decimals, and so change its type.
+_WHILE_PARSING = {_REPEATED_KEYS: "true", "spark.sql.variant.writeShredding.enabled": "false"}
 
 # How a file starts, in hexadecimal: with a byte-order mark, or else with zero bytes around its first character.
 _STARTS = (
@@ -85,7 +87,7 @@ def with_document(files: DataFrame, integers_are_text: bool = False) -> DataFram
     is_whole = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload)"
     spark = files.sparkSession
     can_wait = spark.conf.get(_REPEATED_KEYS).lower() == "true"
-    with session_settings(spark, {} if can_wait else {_REPEATED_KEYS: "true"}):
+    with session_settings(spark, {} if can_wait else _WHILE_PARSING):
         # A generator parses each file once; a plain column would be parsed again by every filter on it.
         parsed = (
             spread(files)

@@ -10,13 +10,14 @@ from pyspark.errors import PySparkException
 
 from lossbook import schemas
 from lossbook.session import session_settings
+from lossbook.sources import queries
 from lossbook.sources.extracts import load_extracts, profile_tables, read_extract
 from lossbook.sources.figure_files import validate_report_inputs
 from lossbook.sources.jdbc import database_tables, read_sql_source
 from lossbook.sources.legacy_configs import read_legacy_requests, validate_legacy_configs
 from lossbook.sources.tables import Tables, conform_table
 from lossbook.sources.uploads import decode_batch_files, read_batch_requests
-from tests.support import NOW, assert_same_rows, frame, posting, run, tables_of, values
+from tests.support import NOW, assert_same_rows, defined, frame, posting, run, tables_of, values
 
 POSTINGS = [
     *[posting("0000000001", "9999999999999999.99", "-0.01")] * 2,
@@ -176,6 +177,12 @@ def test_repeated_keys_need_no_lasting_change_to_the_session(spark):
         assert spark.conf.get(setting) == "false"
 
 
+@pytest.mark.parametrize("name", ["read_batch_requests", "read_legacy_requests", "read_report_inputs"])
+def test_files_read_the_same_in_a_session_without_the_recommended_settings(spark, odd_folder, name):
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        assert_same_rows(getattr(queries, name)(spark, odd_folder), defined(odd_folder, name))
+
+
 def test_an_integer_of_any_length_reads_as_its_digits(spark):
     long = "9" * 39
     numbers = f'[{long[1:]}, {long}, -{long}0, {long}.5, 0.{long}, "\\" {long}", true]'
