@@ -71,7 +71,7 @@ def write_odd_tables(folder, seed=7):
         batch_uploads=[draw.upload() | {"upload_id": n} for n in range(40)],
         legacy_configs=[{"config_id": n, "payload": draw.file(draw.legacy_config())} for n in range(60)],
         report_inputs=[{"input_id": n, "payload": draw.file(draw.figures())} for n in range(40)],
-        prior_group_control=draw.with_repeats(draw.sample(control, len(control) - 8) + draw.sample(draw.control(), 8)),
+        prior_group_control=draw.with_repeats(draw.sample(control, len(control) - 8) + draw.control()[::3]),
         large_claims=draw.with_repeats([draw.large_claim() for _ in range(300)]),
     )
 
