@@ -31,17 +31,18 @@ class CovarianceSettings:
     """How the estimates are made.
 
     ``support`` is the share of a group that the MCD rests on, so the rest may be anything. A group's estimate is
-    blended with that of all rows as if it had ``prior_rows`` more of those, which steadies small groups and
-    leaves large ones alone. Steps end once they lower the log determinant by less than ``tolerance``.
+    blended with that of all rows, in equal parts if it has ``half_trust_rows``. The blend fades with the square of
+    its size, so it steadies a handful of rows but does not pull a real group away from itself. Steps end once they
+    lower the log determinant by less than ``tolerance``.
     """
 
     support: float = 0.7
-    prior_rows: int = 30
+    half_trust_rows: int = 10
     tolerance: float = 0.01
 
     def __post_init__(self):
-        if not 0.5 <= self.support < 1 or self.prior_rows < 0 or self.tolerance <= 0:
-            raise ValueError("The support must be from 0.5 to below 1, the prior not negative, the tolerance positive.")
+        if not 0.5 <= self.support < 1 or self.tolerance <= 0:
+            raise ValueError("The support must be from 0.5 to below 1, and the tolerance positive.")
 
 
 def robust_distances(
@@ -174,6 +175,6 @@ def _blend(estimates: DataFrame, space: _Space, settings: CovarianceSettings) ->
     overall = estimates.where("size(group) = 0").first()
     if overall is None:
         return estimates
-    own = F.col("n") / (F.col("n") + settings.prior_rows)
+    own = F.col("n") ** 2 / (F.col("n") ** 2 + settings.half_trust_rows**2)
     names = space.means + space.covariances
     return estimates.withColumns({name: own * F.col(name) + (1 - own) * overall[name] for name in names})

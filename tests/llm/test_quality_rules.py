@@ -74,7 +74,7 @@ def test_distances_are_those_of_the_tightest_majority(spark):
     frame = spark.createDataFrame(
         [*rows, ("a", -1, None, 0.0, 0.0)], "name string, at int, x double, y double, z double"
     )
-    features, settings = [F.col(name) for name in "xyz"], CovarianceSettings(prior_rows=0)
+    features, settings = [F.col(name) for name in "xyz"], CovarianceSettings(half_trust_rows=0)
     found = values(robust_distances(frame.coalesce(2), F.array("name"), features, settings), "name", "at", "distance")
 
     assert ("a", -1, None) in found
