@@ -6,6 +6,9 @@ but the last return a subset of their input's rows, with its columns untouched.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.llm.corpus import read_table
@@ -15,29 +18,63 @@ from lossbook.llm.mixing import mix_documents
 from lossbook.llm.near_duplicates import drop_near_duplicates
 from lossbook.llm.recipes import STANDARD_RECIPE
 from lossbook.llm.toxicity import drop_toxic, train_toxicity
-from lossbook.session import materialize, temporary_tables
+from lossbook.session import materialize, session_settings, temporary_tables
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Spark's defaults suit rows of a few bytes. These keep the buffers for rows of whole texts small, and change no result.
+TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Vectored reads leave a native buffer the size of a column chunk with each of their many threads.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def _open_settings(spark: SparkSession) -> dict[str, str]:
+    return {name: value for name, value in TEXT_SETTINGS.items() if spark.conf.get(name, None) is None}
+
+
+def _tuned_for_texts(stage: Stage) -> Stage:
+    """Apply those ``TEXT_SETTINGS`` that the caller has left open.
+
+    A stage's result is computed only after it has returned, so they stay. ``run`` takes them back at its end.
+    """
+
+    @functools.wraps(stage)
+    def tuned(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for name, value in _open_settings(spark).items():
+            spark.conf.set(name, value)
+        return stage(spark, docs, sf_dir)
+
+    return tuned
 
 
+@_tuned_for_texts
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the table ``labels``, and drop what scores 0.5 or more. Null and empty texts pass."""
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
+@_tuned_for_texts
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts without a letter or without a language that prevails."""
     return keep_identified(docs, train_language_id(docs))
 
 
+@_tuned_for_texts
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of exact and near copies, once. Rows without an id go."""
     return drop_near_duplicates(docs)
 
 
+@_tuned_for_texts
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of an item of the table ``benchmark``."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_tuned_for_texts
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the standard mixture: a row for each use of a document, with its domain, epoch and place in the shuffle."""
     return mix_documents(docs, STANDARD_RECIPE)
@@ -56,7 +93,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next."""
     *filters, last_stage = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    with temporary_tables(spark) as keep:
+    with session_settings(spark, _open_settings(spark)), temporary_tables(spark) as keep:
         for stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last_stage(spark, docs, sf_dir))

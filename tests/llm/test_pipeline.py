@@ -64,5 +64,6 @@ def test_the_stages_remove_what_was_planted(spark, tmp_path, inputs):
     assert len(set(uses)) == len(uses) > 100 and {use[:2] for use in uses} <= {row[:2] for row in inputs[-1]}
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_and_the_session_as_it_was(spark, tmp_path):
     assert values(corpus_pipeline.run(spark, folder_with(spark, tmp_path, []))) == []
+    assert {spark.conf.get(name, None) for name in corpus_pipeline.TEXT_SETTINGS} == {None}
