@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import offsets_of, owners_of, ranges, run_starts
+from lossbook.llm.arrays import offsets_of, owners_of, ranges
 from lossbook.llm.corpus import from_text, valid_text
 from lossbook.llm.recurrent import backward, forward, initial_weights
 from lossbook.llm.training import Adam, SampleBound, Weights, balanced_batch, sigmoid, training_sample
@@ -179,6 +179,7 @@ def _without_copies(sample: pa.Table) -> pa.Table:
 def fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """Train on a sample in memory. Both kinds of text weigh the same, however rare the toxic ones are."""
     words, random = plain_words(texts), np.random.default_rng(settings.seed)
+    pa.default_memory_pool().release_unused()
     model = _untrained_model(words, is_toxic, settings, random)
     classes = [np.flatnonzero((is_toxic == label) & (words.lengths > 0)) for label in (False, True)]
     if not all(map(len, classes)):
@@ -213,11 +214,7 @@ def _untrained_model(
     words: Words, is_toxic: np.ndarray, settings: ToxicitySettings, random: np.random.Generator
 ) -> ToxicityModel:
     """Give embeddings to the words and n-grams that tell the classes apart best, and start them at that evidence."""
-    size = len(words.vocabulary)
-    uses = np.sort(owners_of(words.lengths) * size + words.codes)
-    texts, codes = np.divmod(uses[run_starts(uses)], max(size, 1))
-    in_all, in_toxic = np.bincount(codes, minlength=size), np.bincount(codes, is_toxic[texts], size)
-
+    in_all, in_toxic = _texts_with_each_word(words, is_toxic)
     known_words, word_evidence = _most_telling(words.vocabulary_hashes(), in_all, in_toxic, settings.vocabulary_size)
     by_length = [
         _most_telling(hashes, in_all[spelled], in_toxic[spelled], settings.vocabulary_size)
@@ -232,6 +229,14 @@ def _untrained_model(
     return ToxicityModel(settings, known_words, known_ngrams, weights)
 
 
+def _texts_with_each_word(words: Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts each distinct word occurs, and in how many toxic ones."""
+    counts = np.zeros((2, len(words.vocabulary)), np.float32)
+    for label, codes in zip(is_toxic, np.split(words.codes, offsets_of(words.lengths)[1:])):
+        counts[int(label), codes] += 1
+    return counts.sum(axis=0), counts[1]
+
+
 def _most_telling(
     hashes: np.ndarray, in_all: np.ndarray, in_toxic: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:

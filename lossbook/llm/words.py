@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from lossbook.llm.arrays import offsets_of, ranges, run_starts
+from lossbook.llm.arrays import list_array, offsets_of, ranges, run_starts
 
 CHUNK_BYTES = 4 << 20
 # The base of all polynomial hashes. It is odd, and so has an inverse modulo 2 ** 64.
 HASH_BASE = 0x9E3779B97F4A7C15
 _BYTES_PER_ROW = 256
+# Splitting needs several times the room of its input, so it takes this much at a time.
+_SPLIT_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -38,30 +40,36 @@ class Words(NamedTuple):
 
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, with A to Z in lower case. A null text has no words."""
-    return _encode(pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(""))))
+    parts = [texts[rows].fill_null("") for rows in chunks(texts, _SPLIT_BYTES)] or [texts]
+    return _encode(pc.ascii_split_whitespace(pc.ascii_lower(part)) for part in parts)
 
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, of any script, in lower case. A null text has no words."""
     spaced = spaced_words(texts)
     # The regular expression is the slow part, so it sees each distinct word only once.
-    parts = _encode(pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), r"[^\pL\pN\pM]+"))
-    part_counts = parts.lengths[spaced.codes]
-    codes = parts.codes[ranges(offsets_of(parts.lengths)[spaced.codes], part_counts)]
-    return Words(parts.vocabulary, codes, np.diff(offsets_of(part_counts)[offsets_of(spaced.lengths)]))
+    parts = _encode([pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), r"[^\pL\pN\pM]+")])
+    of_words = list_array(parts.codes, parts.lengths).take(spaced.codes)
+    lengths = np.diff(of_words.offsets.to_numpy()[offsets_of(spaced.lengths)]).astype(np.int64)
+    return Words(parts.vocabulary, of_words.flatten().to_numpy(), lengths)
 
 
-def _encode(pieces: pa.ListArray) -> Words:
-    flat = pieces.flatten()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    encoded = flat.filter(is_word).dictionary_encode()
-    lengths = np.diff(offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())])
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
+def _encode(parts: Iterable[pa.ListArray]) -> Words:
+    """Number the pieces of split texts, leaving out the empty ones."""
+    words, lengths = [], []
+    for pieces in parts:
+        is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+        words.append(pieces.flatten().filter(is_word))
+        lengths.append(np.diff(offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())]))
+    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(lengths))
 
 
 def ngram_hashes(symbols: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every ``n`` consecutive symbols within a sequence, and how many each sequence has."""
-    return trailing_hashes(symbols, lengths, n)[ranges(0, lengths) >= n - 1], np.maximum(lengths - n + 1, 0)
+    too_early, is_whole = np.minimum(lengths, n - 1), np.ones(len(symbols), bool)
+    is_whole[ranges(offsets_of(lengths)[:-1], too_early)] = False
+    return trailing_hashes(symbols, lengths, n)[is_whole], lengths - too_early
 
 
 def trailing_hashes(symbols: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
