@@ -10,12 +10,17 @@ size of the text. So the three relations involved hold many entries to a row, as
 Every block counts its n-grams before it sends them, so the most frequent n-gram costs one entry per block and no
 partition is hot. The number of partitions follows the size of the corpus, which bounds the memory of a task.
 An n-gram is known by a 64-bit hash.
+
+Blocks and partitions both grow with the corpus, so a row from each to each would in the end hold a single n-gram.
+No sender therefore writes more than about ``MAX_FAN_OUT`` rows. Beyond that, n-grams travel in *hops*: a *cell* adds
+up a wide range of hashes from some of the senders, and passes it on in narrower ranges. Counts return the same way.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -28,9 +33,12 @@ from pyspark.sql import functions as F
 from lossbook.llm.arrays import pack, positions_in, run_starts, unpack
 from lossbook.llm.corpus import map_chunks, valid_text
 from lossbook.llm.words import CHUNK_BYTES, Words
-from lossbook.session import materialize, materialize_and_measure, session_settings, task_count
+from lossbook.session import materialize, materialize_and_measure, session_settings, task_count, temporary_tables
 
 WORDS_PER_PARTITION = 1_000_000
+# One hop serves about 50 GB of text, and two serve 400 TB.
+MAX_FAN_OUT = 8_192
+_TOTALS = "cell bigint, hashes binary, counts binary"
 _STEP_SETTINGS = {
     # Each step is stored before the next begins, so its shuffle files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -49,6 +57,8 @@ class Block(NamedTuple):
 
 # The hashes of a block's n-grams, each as often as it is to be counted.
 NgramsOf = Callable[[Block], np.ndarray]
+# The sorted, distinct hashes that a stored row sends, and their counts.
+_EntriesOf = Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]]
 
 
 class Blocks(NamedTuple):
@@ -66,6 +76,13 @@ class CountTable(NamedTuple):
     partitions: int
 
 
+class _Hop(NamedTuple):
+    """Stored rows, each with a number as its ``block``, and the exploded n-grams that they send to the next cells."""
+
+    senders: DataFrame
+    exploded: DataFrame
+
+
 def store_blocks(documents: DataFrame, split: Callable[[pa.Array], Words], block_bytes: int = CHUNK_BYTES) -> Blocks:
     """Split the texts into words. Once stored, a block and its number stay the same whichever task is run again."""
 
@@ -90,22 +107,10 @@ def store_blocks(documents: DataFrame, split: Callable[[pa.Array], Words], block
 
 def count_ngrams(blocks: Blocks, ngrams_of: NgramsOf, min_count: int = 1) -> CountTable:
     """Count over all blocks, and keep the n-grams that reach ``min_count``."""
-
-    def totals(exploded: pa.Table) -> pa.Table:
-        hashes = np.concatenate([_unpack_sorted(packed) for packed in exploded["hashes"].to_pylist()])
-        counts = np.concatenate([unpack(packed) for packed in exploded["counts"].to_pylist()])
-        order = np.argsort(hashes)
-        starts = run_starts(hashes[order])
-        counts = np.add.reduceat(counts[order], starts)
-        kept = counts >= min_count
-        packed = {"hashes": [_pack_sorted(hashes[order[starts[kept]]])], "counts": [pack(counts[kept])]}
-        return pa.table({"part": exploded["part"][:1], **packed})
-
     spark = blocks.table.sparkSession
-    partitions = max(task_count(spark), -(-blocks.word_count // WORDS_PER_PARTITION))
-    by_partition = _explode(blocks, ngrams_of, partitions).groupBy("part")
-    with session_settings(spark, _STEP_SETTINGS):
-        table = materialize(by_partition.applyInArrow(totals, "part bigint, hashes binary, counts binary"))
+    partitions = max(task_count(spark), _cells_needed(blocks))
+    with session_settings(spark, _STEP_SETTINGS), temporary_tables(spark) as keep:
+        table = keep(_add_up(_route(blocks, ngrams_of, partitions)[-1].exploded, min_count))
     return CountTable(table, ngrams_of, partitions)
 
 
@@ -132,12 +137,38 @@ def map_with_counts(
     return blocks.table.groupBy("block").cogroup(by_block).applyInArrow(with_counts, schema)
 
 
-def _explode(blocks: Blocks, ngrams_of: NgramsOf, partitions: int) -> DataFrame:
+def _cells_needed(blocks: Blocks) -> int:
+    return max(1, -(-blocks.word_count // WORDS_PER_PARTITION))
+
+
+def _route(blocks: Blocks, ngrams_of: NgramsOf, partitions: int) -> list[_Hop]:
+    """The hops from the blocks to the partitions, which are the cells of the last one."""
+
+    def count_block(stored: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(ngrams_of(_read_block(stored, row)), return_counts=True)
+
+    hop_count = next(count for count in itertools.count(1) if MAX_FAN_OUT**count >= partitions)
+    senders, entries_of, hops = blocks.table, count_block, []
+    for number in range(1, hop_count + 1):
+        if hops:
+            senders, entries_of = _as_senders(materialize(_add_up(hops[-1].exploded))), _read_totals
+        parts = math.ceil(partitions ** (number / hop_count))
+        hops.append(_Hop(senders, _explode(senders, entries_of, parts, -(-_cells_needed(blocks) // parts))))
+    return hops
+
+
+def _as_senders(totals: DataFrame) -> DataFrame:
+    return totals.withColumnRenamed("cell", "block")
+
+
+def _explode(senders: DataFrame, entries_of: _EntriesOf, part_count: int, cells_per_part: int = 1) -> DataFrame:
+    """Cut the entries of each sender by ranges of hashes, and address each ``part`` to one ``cell`` of its range."""
+
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in batches:
             for row, number in enumerate(stored["block"].to_pylist()):
-                hashes, counts = np.unique(ngrams_of(_read_block(stored, row)), return_counts=True)
-                parts = ((hashes >> 32) * partitions >> 32).astype(np.int64)
+                hashes, counts = entries_of(stored, row)
+                parts = ((hashes >> 32) * part_count >> 32).astype(np.int64)
                 starts = run_starts(parts)
                 pieces = list(itertools.starmap(slice, itertools.pairwise([*starts, len(parts)])))
                 if pieces:
@@ -150,25 +181,68 @@ def _explode(blocks: Blocks, ngrams_of: NgramsOf, partitions: int) -> DataFrame:
                         }
                     )
 
-    return blocks.table.mapInArrow(explode, "block bigint, part bigint, hashes binary, counts binary")
+    exploded = senders.mapInArrow(explode, "block bigint, part bigint, hashes binary, counts binary")
+    return exploded.withColumn("cell", F.expr(f"part * {cells_per_part} + pmod(xxhash64(block), {cells_per_part})"))
+
+
+def _add_up(exploded: DataFrame, min_count: int = 1) -> DataFrame:
+    """A row for each cell, with the n-grams that reach ``min_count`` in it."""
+
+    def totals(received: pa.Table) -> pa.Table:
+        hashes = np.concatenate([_unpack_sorted(packed) for packed in received["hashes"].to_pylist()])
+        counts = np.concatenate([unpack(packed) for packed in received["counts"].to_pylist()])
+        order = np.argsort(hashes)
+        starts = run_starts(hashes[order])
+        counts = np.add.reduceat(counts[order], starts)
+        kept = counts >= min_count
+        packed = {"hashes": [_pack_sorted(hashes[order[starts[kept]]])], "counts": [pack(counts[kept])]}
+        return pa.table({"cell": received["cell"][:1], **packed})
+
+    return exploded.groupBy("cell").applyInArrow(totals, _TOTALS)
 
 
 def _join(blocks: Blocks, counted: CountTable) -> DataFrame:
-    """The left join of the exploded n-grams to the count table, partition by partition."""
+    """The left join of the exploded n-grams to the count table, partition by partition.
 
-    def look_up(exploded: pa.Table, totals: pa.Table) -> pa.Table:
+    A table that was counted on a smaller corpus is cut finer first, so that no task is asked for more than it can hold.
+    """
+    spark, totals = blocks.table.sparkSession, counted.table
+    partitions = max(counted.partitions, _cells_needed(blocks))
+    with session_settings(spark, _STEP_SETTINGS), temporary_tables(spark) as keep:
+        if partitions > counted.partitions:
+            totals = materialize(_add_up(_explode(_as_senders(totals), _read_totals, partitions)))
+        first, *later = _route(blocks, counted.ngrams_of, partitions)
+        for hop in reversed(later):
+            totals = materialize(_answered(hop.senders, _look_up(hop.exploded, totals)))
+        return keep(_look_up(first.exploded, totals))
+
+
+def _look_up(exploded: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each ``block`` and ``part``, the ``counts`` that the totals of its cell have for its n-grams."""
+
+    def look_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        known, counts = _read_totals(stored, 0) if stored.num_rows else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
         # The last count is the 0 of all n-grams that are not found.
-        known, counts = np.zeros(0, np.uint64), np.zeros(1, np.int64)
-        if totals.num_rows:
-            known = _unpack_sorted(totals["hashes"][0].as_py())
-            counts = np.append(unpack(totals["counts"][0].as_py()), counts)
-        found = [pack(counts[positions_in(known, _unpack_sorted(packed))]) for packed in exploded["hashes"].to_pylist()]
-        return exploded.select(["block", "part"]).append_column("counts", pa.array(found, pa.binary()))
-
-    exploded = _explode(blocks, counted.ngrams_of, counted.partitions).drop("counts")
-    by_partition = exploded.groupBy("part").cogroup(counted.table.groupBy("part"))
-    with session_settings(exploded.sparkSession, _STEP_SETTINGS):
-        return materialize(by_partition.applyInArrow(look_up, "block bigint, part bigint, counts binary"))
+        counts = np.append(counts, 0)
+        found = [pack(counts[positions_in(known, _unpack_sorted(packed))]) for packed in asked["hashes"].to_pylist()]
+        return asked.select(["block", "part"]).append_column("counts", pa.array(found, pa.binary()))
+
+    by_cell = exploded.drop("counts").groupBy("cell").cogroup(totals.groupBy("cell"))
+    return by_cell.applyInArrow(look_up, "block bigint, part bigint, counts binary")
+
+
+def _answered(senders: DataFrame, answers: DataFrame) -> DataFrame:
+    """The totals of the cells that passed n-grams on, with the counts that came back in place of their own."""
+
+    def with_answers(stored: pa.Table, found: pa.Table) -> pa.Table:
+        counts = np.concatenate([unpack(packed) for packed in found.sort_by("part")["counts"].to_pylist()])
+        return pa.table({"cell": stored["block"], "hashes": stored["hashes"], "counts": [pack(counts)]})
+
+    return senders.drop("counts").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(with_answers, _TOTALS)
+
+
+def _read_totals(stored: pa.Table | pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    return _unpack_sorted(stored["hashes"][row].as_py()), unpack(stored["counts"][row].as_py())
 
 
 def _read_block(stored: pa.Table | pa.RecordBatch, row: int) -> Block:
