@@ -49,8 +49,8 @@ def in_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES)
     return (batch[rows] for batch in batches for rows in chunks(batch["text"], chunk_bytes))
 
 
-def one_row_per_document(documents: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, keep the one with the smallest text."""
+def one_row_per_document(documents: DataFrame, *preference: Column) -> DataFrame:
+    """Of rows that share a ``doc_id``, keep the first in the order of ``preference``, and then of the text."""
     rank = "_" + max(documents.columns, key=len)
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    return documents.withColumn(rank, F.row_number().over(by_text)).where(F.col(f"`{rank}`") == 1).drop(rank)
+    in_order = Window.partitionBy("doc_id").orderBy(*preference, F.asc_nulls_last("text"))
+    return documents.withColumn(rank, F.row_number().over(in_order)).where(F.col(f"`{rank}`") == 1).drop(rank)

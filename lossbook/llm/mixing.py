@@ -67,7 +67,7 @@ def plan_mixture(documents: DataFrame, recipe: Recipe, tokens: Column | None = N
     budget, and is taken whole. ``shuffle_key`` gives the order within an epoch, and ties go by id.
 
     A null language or source is a node like any other. Rows without an id or without tokens are never chosen,
-    and rows that share an id count once. The result does not depend on partitioning.
+    and of rows that share an id only the longest counts. The result does not depend on partitioning.
     """
     with temporary_tables(documents.sparkSession) as keep:
         sized = materialize(_sized(documents, recipe, tokens))
@@ -92,7 +92,7 @@ def mix_documents(documents: DataFrame, recipe: Recipe, tokens: Column | None =
     """
     use = F.struct("domain", "epoch", "shuffle_key")
     uses = plan_mixture(documents, recipe, tokens).groupBy("doc_id").agg(F.collect_list(use).alias("uses"))
-    rows = one_row_per_document(documents.drop("domain", "epoch", "shuffle_key"))
+    rows = one_row_per_document(documents, _precedence(tokens).desc()).drop("domain", "epoch", "shuffle_key")
     return rows.join(uses, rows["doc_id"] == uses["doc_id"]).select(rows["*"], F.inline(uses["uses"]))
 
 
@@ -102,13 +102,19 @@ def leaf_budgets(documents: DataFrame, recipe: Recipe, tokens: Column | None = N
 
 
 def _sized(documents: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
-    tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
+    count = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     domain = _look_up("source", recipe.domains, recipe.other_domain).alias("domain")
     names = (F.col(level).cast("string").alias(level) for level in LEVELS[1:])
-    facts = F.struct(tokens.cast("bigint").alias("n_tokens"), domain, *names)
+    facts = F.struct(_precedence(tokens).alias("precedence"), count.cast("bigint").alias("n_tokens"), domain, *names)
     once = documents.where(F.col("doc_id").isNotNull()).select("doc_id", facts.alias("facts")).groupBy("doc_id")
     sized = once.agg(F.max("facts").alias("facts")).select("doc_id", "facts.*").where("n_tokens > 0")
-    return sized.withColumn("leaf", _node(len(LEVELS)))
+    return sized.drop("precedence").withColumn("leaf", _node(len(LEVELS)))
+
+
+def _precedence(tokens: Column | None) -> Column:
+    """Highest for the row that stands for its id. It needs no count of words, as it is worked out twice."""
+    size = F.struct(F.octet_length("text"), F.xxhash64("text")) if tokens is None else tokens
+    return F.struct(size.alias("size"), F.xxhash64(F.to_json(F.struct(*LEVELS[1:]))).alias("leaf"))
 
 
 def _budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:

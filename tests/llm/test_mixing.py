@@ -70,6 +70,13 @@ def test_mixed_rows_keep_their_columns(spark):
     ]
 
 
+@pytest.mark.parametrize("counted_by", [None, "n_chars"])
+def test_of_rows_that_share_an_id_the_one_that_was_budgeted_is_given(spark, counted_by):
+    rows = [document(1, ""), document(1, None), document(1, "a", source="spam"), document(1, "x y z", source="novel")]
+    mixed = mix_documents(corpus(spark, rows), RECIPE, counted_by and F.col(counted_by))
+    assert values(mixed, "text", "source", "domain") == [("x y z", "novel", "books")]
+
+
 def test_an_empty_table(spark):
     assert values(mix_documents(corpus(spark, []), RECIPE)) == []
 
