@@ -1,8 +1,8 @@
 """The data source ``warc``, for folders of ``.warc`` and ``.warc.gz`` files on any file system that PyArrow knows.
 
 A row is a record. Columns that the schema leaves out cost nothing, and any further text or integer column in it
-stands for the header of that name: ``warc_ip_address`` is ``WARC-IP-Address``. Predicates on header columns are
-decided before the record's block is touched.
+stands for the header of that name: ``warc_ip_address`` is ``WARC-IP-Address``. An integer column is null where its
+header is no number of its size. Predicates on header columns are decided before the record's block is touched.
 
 Options: ``split_bytes``, the input of one reading task; for writing, ``compression`` (``gzip`` or ``none``) and
 ``file_bytes``. Leave ``push_filters`` to ``read_warc``, which keeps one scan's filters from reaching the next.
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import datasource
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from lossbook.llm.warc_records import Record, encode_record, gzip_member, scan_records
 
@@ -100,7 +100,8 @@ class WarcReader(datasource.DataSourceReader):
         self._files, self._path = _locate(path)
         self._schema, self._split_bytes = to_arrow_schema(schema), split_bytes
         self._headers = {name: _header_name(name).lower() for name in schema.names if name not in _OTHER_COLUMNS}
-        self._numbers = [name for name in self._headers if isinstance(schema[name].dataType, IntegralType)]
+        types = {name: self._schema.field(name).type for name in self._headers}
+        self._integer_bits = {name: kind.bit_width for name, kind in types.items() if pa.types.is_integer(kind)}
         self._filters: list[datasource.Filter] = []
 
     def partitions(self) -> list[datasource.InputPartition]:
@@ -146,7 +147,7 @@ class WarcReader(datasource.DataSourceReader):
             try:
                 for record in scan_records(archive, start, end):
                     row = {name: record.headers.get(header) for name, header in self._headers.items()}
-                    row |= {name: _integer(row[name]) for name in self._numbers}
+                    row |= {name: _integer(row[name], bits) for name, bits in self._integer_bits.items()}
                     if all(_holds(predicate, row) for predicate in self._filters):
                         row |= {"headers": record.headers, "file": file, "offset": record.offset}
                         yield row | _block_columns(record) if wants_block else row
@@ -254,8 +255,13 @@ def _header_name(column: str) -> str:
     return _HEADER_NAMES.get(column) or column.replace("_", "-").title()
 
 
-def _integer(text: str | None) -> int | None:
-    return int(text) if text and text.removeprefix("-").isdecimal() else None
+def _integer(text: str | None, bits: int) -> int | None:
+    """The number in a header, or None if it holds none that fits its column."""
+    found = re.fullmatch("(-?)0*([1-9][0-9]{0,18}|0)", text or "")
+    if not found:
+        return None
+    number = int(found[1] + found[2])
+    return number if -(1 << bits - 1) <= number < 1 << bits - 1 else None
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:

@@ -142,3 +142,11 @@ def test_the_named_query(spark, tiny_folder):
     found = queries.archived_pages(spark, tiny_folder)
     assert found.columns == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     assert values(found) == listed_by_hand(values(read_table(spark, tiny_folder, "pages")))
+
+
+def test_a_header_that_does_not_fit_its_integer_column_is_null(spark, tmp_path):
+    numbers = ["-0007", 2**31 - 1, 2**31, -(2**63), 2**63, "9" * 5_000, "1e3"]
+    records = (encode_record({"Small": number, "Large": number}, b"") for number in numbers)
+    (tmp_path / "numbers.warc").write_bytes(b"".join(records))
+    expected = [(-7, -7), (2**31 - 1, 2**31 - 1), (None, 2**31), (None, -(2**63)), *[(None, None)] * 3]
+    assert read_here(tmp_path, "small int, large bigint") == [expected]
