@@ -8,12 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.amounts import MONEY_COLUMNS, totals
-from lossbook.operators.experience import PERIOD, total_experience
+from lossbook.functions.amounts import MONEY_COLUMNS
+from lossbook.operators.experience import EXPERIENCE_CELL, PERIOD, total_experience
 from lossbook.operators.families import FAMILY_KEY, resolve_families
 from lossbook.operators.requests import route_sections, validate_requests
 from lossbook.operators.skew import lookup_join, stored_hot_keys
-from lossbook.operators.utilization import total_utilization
+from lossbook.operators.utilization import UTILIZATION_CELL, total_utilization
 from lossbook.plans.batch_plan import plan_batch
 from lossbook.plans.book import Book
 from lossbook.plans.reports import CONTROL_TOTALS
@@ -104,8 +104,8 @@ def _waypoints(old: StoredRun, new: StoredRun) -> list[DataFrame]:
     popular = stored_hot_keys(coverage, "grpuid")
     redated = coverage.drop(*PERIOD).join(new.checked.select("set_id", *PERIOD), "set_id")
     book = Book(new.tables.replaced(group_control=old.tables["group_control"])).covering(coverage.unionByName(redated))
-    yearly = materialize(book.experience.groupBy("grpuid", "expyr").agg(*totals(*MONEY_COLUMNS)))
-    uses = book.utilization.groupBy("grpuid").agg(*totals("utilization"))
+    yearly = materialize(book.rolled_up("experience", EXPERIENCE_CELL, ["expyr"], MONEY_COLUMNS))
+    uses = book.rolled_up("utilization", UTILIZATION_CELL, [], ["utilization"])
 
     as_dated, as_redated = (
         total_experience(route_sections(rows, "experience"), yearly, popular, key, by=())

@@ -40,6 +40,11 @@ def filter_experience_years(rows: DataFrame) -> DataFrame:
     return rows.where("expyr BETWEEN first_year AND last_year")
 
 
+def is_in_period(cell: Column) -> Column:
+    """The condition of ``filter_experience_years`` for an element of a list, in a row with a ``PERIOD``."""
+    return cell["expyr"].between(*map(F.col, PERIOD))
+
+
 def total_experience(
     coverage: DataFrame,
     family_totals: DataFrame,
@@ -118,8 +123,8 @@ def experience_sections(summary: DataFrame, key: Sequence[str], tie_break: Seque
     ``tie_break`` orders rows that share both year and description.
     """
     row = F.struct("expyr", "lobdesc", *tie_break, *printed_figures())
-    sections = summary.groupBy(*key, "lob").agg(
-        F.sort_array(F.collect_list(row)).alias("rows"), *totals(*MONEY_COLUMNS)
+    sections = summary.withColumn("row", row).groupBy(*key, "lob").agg(
+        F.sort_array(F.collect_list("row")).alias("rows"), *totals(*MONEY_COLUMNS)
     )
     return sections.selectExpr(
         *key,

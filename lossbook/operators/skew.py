@@ -60,13 +60,19 @@ def stored_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], hot_left: HotKeys, hot_right: HotKeys = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    hot_left: HotKeys,
+    hot_right: HotKeys = None,
+    pack: str | None = None,
 ) -> DataFrame:
     """An inner join whose output for a hot key is produced by many tasks.
 
     The hot keys are those of the first join column, taken from that side or from any cheaper table
     with about as many rows per key. They steer only the balance, never the result. Leave
-    ``hot_right`` out when a key has a bounded number of right rows.
+    ``hot_right`` out when a key has a bounded number of right rows. If those have just one more
+    column, ``pack`` may name it: a left row then gets all its values as one sorted list.
     """
     tile = list(on)
     if hot_left is not None:
@@ -78,8 +84,10 @@ def salted_join(
 
     # A fixed task count keeps adaptive execution from merging partitions by their small input.
     tasks = task_count(left.sparkSession)
-    right = right.repartition(tasks, *tile).hint("merge")
-    return left.repartition(tasks, *tile).join(right, tile).drop("_left_salt", "_right_salt")
+    right = right.repartition(tasks, *tile)
+    if pack:
+        right = right.groupBy(*tile).agg(F.sort_array(F.collect_list(pack)).alias(pack))
+    return left.repartition(tasks, *tile).join(right.hint("merge"), tile).drop("_left_salt", "_right_salt")
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:

@@ -14,11 +14,14 @@ from lossbook.operators.families import FAMILY_KEY, popular_families, resolve_fa
 from lossbook.operators.requests import REQUEST_KEY
 from lossbook.operators.skew import HotKeys, lookup_join, stored_hot_keys
 from lossbook.plans.book import FACT_TABLES, Book
-from lossbook.session import materialize, run_concurrently
+from lossbook.session import materialize, materialize_and_measure, run_concurrently
 
 COMBINED_REPORT = -1
 LINK_PREFIX = "/reports/"
 
+# A report on more families than this is too much for one task to sum.
+WIDE_REPORT_FAMILIES = 5_000
+
 # The reason that the run log gives for a head record without a name, and for a table that cannot be read.
 CANNOT_RUN = "Could not run REPORTSET"
 
@@ -26,6 +29,7 @@ _SETTINGS = (
     "report_type", "run_separate", "wants_experience", "wants_utilization",
     "fromdate", "thrudate", "first_year", "last_year", "run_ts",
 )
+_COVERAGE_SETTINGS = ("run_separate", "wants_experience", "wants_utilization", "first_year", "last_year")
 
 
 @dataclass(frozen=True)
@@ -38,8 +42,11 @@ class BatchPlan:
         entries: One row per report and one per failed request, as the run log lists them.
             ``report_id`` is -1 for a request's combined report and counts its families from 0.
         coverage: One row per report and family whose figures it includes. ``on_roster`` tells
-            whether the report also lists the family, and ``is_alone`` whether it covers no other.
+            whether the report also lists the family, ``is_alone`` whether it covers no other, and
+            ``is_wide`` whether it covers very many.
         popular: The families that very many reports cover.
+        may_be_wide: False where it is known that no report is wide.
+        name_key: The columns under which a report is stored, once the plan is ``named``.
     """
 
     key: tuple[str, ...]
@@ -47,12 +54,19 @@ class BatchPlan:
     entries: DataFrame
     coverage: DataFrame
     popular: HotKeys
+    may_be_wide: bool = True
+    name_key: tuple[str, ...] = ()
 
     @property
     def report_key(self) -> list[str]:
         """The columns that identify a report."""
         return [*self.key, "report_id"]
 
+    @property
+    def home(self) -> list[str]:
+        """The columns that choose the task in which a report is built. They identify it too."""
+        return list(self.name_key) or self.report_key
+
     @property
     def reports(self) -> DataFrame:
         """One row per report: its ``grpuid`` unless combined, its title and its request's settings."""
@@ -66,6 +80,15 @@ class BatchPlan:
             coverage=self.coverage.join(reports, self.report_key, "left_semi"),
         )
 
+    def named(self) -> BatchPlan:
+        """A stored plan of the reports alone, which gives each its ``report_name`` and has it built by that name."""
+        key = self.report_key
+        reports = materialize(report_names(self.reports).drop("slug", "report_link"))
+        covered = self.coverage.select(*key, "grpuid", "on_roster", "is_alone", "is_wide", *_COVERAGE_SETTINGS)
+        coverage = materialize(covered.join(reports.select(*key, "report_name"), key))
+        scope = (name for name in self.key if name not in REQUEST_KEY)
+        return replace(self, entries=reports, coverage=coverage, name_key=(*scope, "report_name"))
+
 
 def plan_batch(checked: DataFrame, book: Book, key: Sequence[str] = REQUEST_KEY) -> BatchPlan:
     """Plan the requests that ``validate_requests`` has checked. Nothing is computed yet."""
@@ -81,8 +104,9 @@ def prepare_batch(
     """
 
     def stored_plan() -> BatchPlan:
-        rows = materialize(_request_families(checked, book, key))
-        return _plan_of(rows, key, stored_hot_keys(rows, "grpuid"))
+        wide = F.count_if(F.col("family_count") > WIDE_REPORT_FAMILIES)
+        rows, found = materialize_and_measure(_request_families(checked, book, key), wide=wide)
+        return replace(_plan_of(rows, key, stored_hot_keys(rows, "grpuid")), may_be_wide=bool(found["wide"]))
 
     steps = (stored_plan, lambda: book.precompute(*sections), lambda: book.many_headed)
     return run_concurrently(checked.sparkSession, *steps)[0]
@@ -116,8 +140,10 @@ def _plan_of(rows: DataFrame, key: Sequence[str], popular: HotKeys) -> BatchPlan
         *_SETTINGS,
     )
     covered = rows.where("reason = '' AND grpuid IS NOT NULL")
+    is_alone = f"NOT {is_combined} OR family_count = 1 AS is_alone"
+    is_wide = f"{is_combined} AND family_count > {WIDE_REPORT_FAMILIES} AS is_wide"
     coverage = _per_report(covered, counts_for_combined="true").selectExpr(
-        *key, "report_id", "grpuid", "on_roster", f"NOT {is_combined} OR family_count = 1 AS is_alone", *_SETTINGS
+        *key, "report_id", "grpuid", "on_roster", is_alone, is_wide, *_SETTINGS
     )
     return BatchPlan(tuple(key), statuses, entries, coverage, popular)
 

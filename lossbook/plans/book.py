@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lossbook import schemas
 from lossbook.operators.experience import PERIOD, family_experience_totals
-from lossbook.operators.families import facts_of, family_members, primary_records
+from lossbook.operators.families import facts_of, family_members, primary_records, total_by_family, with_values
 from lossbook.operators.requests import requested_numbers
 from lossbook.operators.run_history import last_runs
 from lossbook.operators.skew import HotKeys, lookup_join, stored_hot_keys
@@ -76,6 +76,10 @@ class Book:
         """The families with very many head records; worked out on first use."""
         return stored_hot_keys(self.primaries, "grpuid")
 
+    def rolled_up(self, table: str, cell: Sequence[str], by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """Family totals by only some columns of a fact table's ``cell``. As in reports, no column of it may be null."""
+        return total_by_family(with_values(self.tables[table], *cell), self._counted_members(), by, measures)
+
     def source_error(self) -> Column:
         """For a checked request that needs unreadable tables, a text that names them; null for any other."""
         errors = (F.when(F.col(_NEEDS[name]), f"The table {name} cannot be read.") for name in self.unreadable)

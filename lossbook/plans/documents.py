@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lossbook.plans.batch_plan import BatchPlan, report_names
+from lossbook.plans.batch_plan import BatchPlan
 from lossbook.plans.book import Book
 from lossbook.plans.rendering import STANDARD_LAYOUT, Layout, render_reports
 from lossbook.plans.reports import assemble_reports
@@ -31,7 +31,11 @@ DEFAULT_SETTINGS = ReportSettings()
 
 
 def build_documents(plan: BatchPlan, book: Book, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per report: its key, ``report_name``, ``html`` and ``control_totals``."""
-    reports = assemble_reports(plan, book, settings.min_utilization, settings.other_text, settings.protect_small_counts)
-    documents = render_reports(report_names(reports), settings.layout)
+    """One row per report: its key, ``report_name``, ``html`` and ``control_totals``.
+
+    The rows are partitioned by name as a ``DocumentStore`` is, so that storing them moves no page
+    unless the store has another number of buckets.
+    """
+    folding = settings.min_utilization, settings.other_text, settings.protect_small_counts
+    documents = render_reports(assemble_reports(plan.named(), book, *folding), settings.layout)
     return documents.select(*plan.report_key, "report_name", "html", "control_totals")

@@ -1,9 +1,12 @@
 """The content of a planned batch's reports, flat and nested.
 
-Most reports cover a single family, and popular families are asked for again and again. Their
+Most reports cover a single family, and popular families are asked for again and again. Their flat
 figures are shaped once per family and period and then copied; only a report on several families is
 summed and shaped on its own. Both kinds read the book's family totals, which are therefore stored first.
 
+Printed sections are much larger than the totals behind them. A nested report therefore has the totals
+of its families sent to one task, and is summed, folded and printed there without moving again.
+
 A nested report is one row. Its sections are bounded by the lines, years and benefits that exist,
 not by the number of postings, and its roster by the families that its request reaches.
 """
@@ -24,9 +27,11 @@ from lossbook.operators.experience import (
     PERIOD,
     experience_sections,
     filter_experience_years,
+    is_in_period,
     total_experience,
 )
 from lossbook.operators.families import FAMILY_KEY, join_primaries
+from lossbook.operators.packed_totals import PackedTotals
 from lossbook.operators.requests import route_sections
 from lossbook.operators.skew import salted_join
 from lossbook.operators.utilization import (
@@ -115,7 +120,7 @@ def withheld_benefits(
 
 def group_lists(plan: BatchPlan, book: Book) -> DataFrame:
     """Every report with its ``roster``: the head records of the families it lists, in order."""
-    key = plan.report_key
+    key = plan.home
     listed = plan.coverage.where("on_roster").select(*key, "grpuid")
     records = join_primaries(listed, book.primaries, plan.popular, book.many_headed)
     return with_roster(plan.reports, records, key, order_by="grpuid")
@@ -133,12 +138,16 @@ def assemble_reports(
     With ``protect_small_counts``, the ``withheld_benefits`` are folded too.
     """
     book.precompute(*FACT_TABLES)
-    withheld = withheld_benefits(plan, book, min_utilization, other_text) if protect_small_counts else None
-    key = plan.report_key
+    key = plan.home
     fold_and_nest = partial(nest_utilization, min_utilization=min_utilization, other_text=other_text)
     reports = group_lists(plan, book)
-    reports = with_sections(reports, experience_by_family(plan, book, nest_experience), key, "experience")
-    reports = with_sections(reports, utilization_by_family(plan, book, fold_and_nest, withheld), key, "utilization")
+    reports = with_sections(reports, nest_experience(_experience_at_home(plan, book), key), key, "experience")
+    if protect_small_counts:
+        withheld = withheld_benefits(plan, book, min_utilization, other_text)
+        uses = utilization_by_family(plan, book, fold_and_nest, withheld)
+        reports = with_sections(reports, uses, plan.report_key, "utilization")
+    else:
+        reports = with_sections(reports, fold_and_nest(_utilization_at_home(plan, book), key), key, "utilization")
     names = [f"total_{name}" for name in CONTROL_TOTALS.names]
     totals = F.struct(*(F.expr(f"coalesce({name}, 0)") for name in names)).cast(CONTROL_TOTALS)
     return reports.withColumn("control_totals", totals).drop(*names)
@@ -193,6 +202,23 @@ def _copy_to(alone: DataFrame, shaped: DataFrame, subject: Sequence[str], plan:
     return salted_join(alone.select(*plan.report_key, *subject), shaped, subject, plan.popular).drop(*subject)
 
 
+def _experience_at_home(plan: BatchPlan, book: Book) -> DataFrame:
+    """The rows of ``experience_by_family`` by the plan's ``home``. Wide reports are summed by many tasks first."""
+    coverage, key = route_sections(plan.coverage, "experience"), plan.home
+    wide = total_experience(coverage.where("is_wide"), book.experience, plan.popular, key) if plan.may_be_wide else None
+    narrow = coverage.where("NOT is_wide").select(*key, "grpuid", *PERIOD)
+    packed = PackedTotals(book.experience, EXPERIENCE_CELL, MONEY_COLUMNS)
+    return packed.per_report(narrow, plan.popular, key, wanted=is_in_period, summed=wide)
+
+
+def _utilization_at_home(plan: BatchPlan, book: Book) -> DataFrame:
+    """The rows of ``utilization_by_family`` by the plan's ``home``. Wide reports are summed by many tasks first."""
+    coverage, key, uses = route_sections(plan.coverage, "utilization"), plan.home, book.utilization
+    wide = total_utilization(coverage.where("is_wide"), uses, plan.popular, key) if plan.may_be_wide else None
+    narrow = coverage.where("NOT is_wide").select(*key, "grpuid")
+    return PackedTotals(uses, UTILIZATION_CELL, ["utilization"]).per_report(narrow, plan.popular, key, summed=wide)
+
+
 def _nest(
     sections: DataFrame, key: Sequence[str], kind: str, fields: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
