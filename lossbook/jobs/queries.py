@@ -144,7 +144,7 @@ def refresh_stale_reports(spark: SparkSession, sf_dir: str, output: str | None =
     plan = prepare_batch(data.checked, earlier)
     store = DocumentStore(spark, output or scratch_folder(spark, "documents"))
     store.store(build_documents(plan, earlier))
-    return reissue.refresh_stale_reports(store, plan, data.book, arrivals)
+    return reissue.refresh_stale_reports(store, plan, earlier.plus(arrivals), arrivals)
 
 
 def refresh_experience_totals(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

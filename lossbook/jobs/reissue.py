@@ -8,7 +8,7 @@ from lossbook.operators.experience import total_experience
 from lossbook.operators.requests import route_sections
 from lossbook.operators.utilization import total_utilization
 from lossbook.plans.batch_plan import BatchPlan
-from lossbook.plans.book import Book
+from lossbook.plans.book import FACT_TABLES, Book
 from lossbook.plans.documents import DEFAULT_SETTINGS, ReportSettings, build_documents
 from lossbook.session import temporary_tables
 from lossbook.stores.documents import DocumentStore
@@ -24,8 +24,10 @@ def refresh_stale_reports(
     """Rebuild and replace just the documents that new rows touch; return ``count_new_rows``.
 
     ``book`` is over all fact rows, and ``arrivals`` over those that came after the stored edition.
-    Only the families of the stale reports are totalled again.
+    Only the families of the stale reports are totalled again. A caller who still has the book of the
+    stored edition gives ``earlier.plus(arrivals)``, and then no old fact row is read at all.
     """
+    arrivals.precompute(*FACT_TABLES)
     with temporary_tables(plan.entries.sparkSession) as keep:
         counts = keep(count_new_rows(plan, arrivals))
         stale = plan.restricted_to(counts.where("reissued"))

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook import schemas
-from lossbook.operators.experience import PERIOD, family_experience_totals
+from lossbook.functions.amounts import MONEY_COLUMNS, totals
+from lossbook.operators.experience import EXPERIENCE_CELL, PERIOD, family_experience_totals
 from lossbook.operators.families import facts_of, family_members, primary_records, total_by_family, with_values
 from lossbook.operators.requests import requested_numbers
 from lossbook.operators.run_history import last_runs
 from lossbook.operators.skew import HotKeys, lookup_join, stored_hot_keys
-from lossbook.operators.utilization import family_utilization_totals
+from lossbook.operators.utilization import UTILIZATION_CELL, family_utilization_totals
 from lossbook.session import empty_table, map_concurrently, materialize, materialize_and_measure
 from lossbook.sources.tables import Tables
 
@@ -114,6 +115,13 @@ class Book:
         """A book for rows that each want some sections and a ``PERIOD`` of a ``grpuid``, as a plan's coverage does."""
         return self if self._stored else _NarrowedBook(self, demand)
 
+    def plus(self, arrivals: Book) -> Book:
+        """This book after more fact rows have arrived under the same control rows.
+
+        Totals are added to totals, so the facts behind those that are stored are not read again.
+        """
+        return _GrownBook(self, arrivals)
+
     def as_far_as_readable(self, checked: DataFrame) -> Book:
         """As ``narrowed_to``, after trying the tables that the requests need. The others are never opened."""
         if self._stored:
@@ -169,5 +177,35 @@ class _NarrowedBook(Book):
         return facts_of(facts, groups)
 
 
+class _GrownBook(Book):
+    """The totals of two books together. They have no ``group_count``, as a group may be in both."""
+
+    def __init__(self, earlier: Book, arrivals: Book, demand: DataFrame | None = None):
+        super().__init__(Tables(self._open), earlier.unreadable)
+        self._earlier, self._arrivals, self._demand = earlier, arrivals, demand
+
+    @cached_property
+    def experience(self) -> DataFrame:
+        return self._added("experience", EXPERIENCE_CELL, MONEY_COLUMNS)
+
+    @cached_property
+    def utilization(self) -> DataFrame:
+        return self._added("utilization", UTILIZATION_CELL, ["utilization"])
+
+    def covering(self, demand: DataFrame) -> Book:
+        return _GrownBook(self._earlier.covering(demand), self._arrivals, demand)
+
+    def _added(self, part: str, cell: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        rows = getattr(self._earlier, part).unionByName(getattr(self._arrivals, part), allowMissingColumns=True)
+        if self._demand is not None:
+            families = self._demand.where(_NEEDS[part]).select("grpuid").distinct()
+            rows = rows.join(families, "grpuid")
+        return rows.groupBy("grpuid", *cell).agg(*totals(*measures, "row_count"))
+
+    def _open(self, name: str) -> DataFrame:
+        rows = self._earlier.tables[name]
+        return rows.unionByName(self._arrivals.tables[name]) if name in FACT_TABLES else rows
+
+
 def _demands() -> list[Column]:
     return [F.expr(aggregate).alias(name) for name, aggregate in _DEMAND.items()]

@@ -103,7 +103,12 @@ def _links(layout: Layout, kind: str) -> Column:
 
 def _experience(layout: Layout) -> Column:
     def cells(values: Column, fragment: str) -> Column:
-        return _each(values, lambda value: _fill(fragment, value=value))
+        before, placeholder, after = fragment.partition("$value<")
+        if not placeholder or "$" in before + after:
+            return _each(values, lambda value: _fill(fragment, value=value))
+        # Most of a page's cells are figures between fixed tags. Joining them is quicker than filling in each.
+        joined = F.concat(F.lit(before), F.array_join(values, f"<{after}{before}"), F.lit(f"<{after}"))
+        return F.when(F.isnull(F.array_min(values)), "").otherwise(joined)
 
     def table(section: Column, index: Column) -> Column:
         years = section["years"].cast("array<string>")

@@ -36,6 +36,7 @@ from tests.support import (
     tables_of,
     use,
     values,
+    write_tables,
 )
 
 
@@ -302,3 +303,24 @@ def test_a_reissue_totals_only_the_families_of_stale_reports(spark, tables, outp
     arrivals = Book(tables.filtered(F.col("loadts") == wall_clock(NOW), *FACT_TABLES))
     refresh_stale_reports(DocumentStore(spark, output), prepare_batch(checked, book, sections=()), book, arrivals)
     assert totalled == [2]
+
+
+def test_a_reissue_from_stored_totals_reads_no_old_fact(spark, tmp_path, output):
+    control = [listing("a", 1), listing("a", 1), listing("b", 2), listing("c", 3)]
+    old = {"experience": [posting(number, 10, 5) for number in "abc"], "utilization": [use("a", "Exam", 2)]}
+    new = {"experience": [posting("a", 1, 2), posting("a", 3, 4, year=2025)], "utilization": [use("a", "Exam", 1)]}
+    requests = [request(1, ["a", "b"], run_separate=True), request(2, ["c"])]
+    checked = validate_requests(frame(spark, "report_requests", requests), NOW)
+    folder = write_tables(tmp_path / "tables", group_control=control, **old)
+    earlier = Book(Tables.in_folder(spark, folder)).narrowed_to(checked)
+    plan, store = prepare_batch(checked, earlier), DocumentStore(spark, output)
+    store.store(build_documents(plan, earlier))
+    for name in FACT_TABLES:
+        # Damage made up for the test: any further read of the old facts fails.
+        Path(folder, f"{name}.parquet").write_text("unreadable")
+
+    arrivals = Book(tables_of(spark, group_control=control, **new))
+    counts = refresh_stale_reports(store, plan, earlier.plus(arrivals), arrivals)
+    assert values(counts.where("reissued")) == [(1, -1, 4, 2, True), (1, 0, 4, 2, True)]
+    whole = Book(tables_of(spark, group_control=control, **{name: old[name] + new[name] for name in FACT_TABLES}))
+    assert_same_rows(store.read(), build_documents(plan, whole))
